@@ -11,15 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.functions.dates import is_month_after
 from loanmart.functions.delinquency import DPD_BUCKETS, dpd_bucket
-from loanmart.operators.loans import loan_timeline
-
-
-def next_month(value: Column | str) -> Column:
-    """A loan month's value exactly one calendar month later; null without such a row."""
-    follows = is_month_after(F.lead("snapshot_date").over(loan_timeline()), "snapshot_date")
-    return F.when(follows, F.lead(value).over(loan_timeline()))
+from loanmart.functions.vectors import array_sum
+from loanmart.operators.loans import next_month
 
 
 def monthly_roll_rates(loan_months: DataFrame) -> DataFrame:
@@ -54,7 +48,7 @@ def bucket_forecast(loan_months: DataFrame, months: int = 6) -> DataFrame:
 
     def one_month_on(mix: Column) -> Column:
         def arriving(_: Column, to: Column) -> Column:
-            return _sum(F.zip_with(mix, "chances", lambda loans, row: loans * row[to]))
+            return array_sum(F.zip_with(mix, "chances", lambda loans, row: loans * row[to]))
 
         return F.transform(mix, arriving)
 
@@ -101,7 +95,7 @@ def default_chance_by_depth(loan_months: DataFrame, default_depth: int = 6) -> D
     return (
         terms.withColumn("matrix", F.transform(depths, moves_from))
         .withColumn("outcomes", solved)
-        .select("tenure", "outcomes", F.posexplode(F.transform("matrix", _sum)).alias("depth", "moves"))
+        .select("tenure", "outcomes", F.posexplode(F.transform("matrix", array_sum)).alias("depth", "moves"))
         .where(F.col("moves") > 0)
         .select(
             "tenure",
@@ -140,14 +134,10 @@ def _shares(weights: Column, otherwise_at: Column) -> Column:
 
     def share(weight: Column, position: Column) -> Column:
         fallback = (position == otherwise_at).cast("double")
-        return F.coalesce(F.try_divide(weight, _sum(weights)), fallback)
+        return F.coalesce(F.try_divide(weight, array_sum(weights)), fallback)
 
     return F.transform(weights, share)
 
 
 def _count(matches: Callable[[Column], Column]) -> Column:
-    return _sum(F.filter("cells", matches)["count"])
-
-
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return array_sum(F.filter("cells", matches)["count"])

@@ -9,12 +9,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators import customers, labels, loans
-from loanmart.runtime import materialize, work_folder
-from loanmart.schemas import DATED_FEATURES, GOLD_FEATURES, SILVER_CUSTOMERS, SILVER_LOANS
+from loanmart.runtime import materialize, use_idle_cores, work_folder
+from loanmart.schemas import (
+    DATED_FEATURES,
+    GOLD_FEATURES,
+    LOAN_MONTH_KEY,
+    SILVER_CUSTOMERS,
+    SILVER_LOANS,
+)
 from loanmart.settings import month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_delivery
-from loanmart.sources.files import Location
 
 
 class LoanBook:
@@ -49,12 +54,13 @@ class LoanBook:
     @cached_property
     def loans(self) -> DataFrame:
         """Silver loan rows, repeats included."""
-        return loans.to_silver_loans(self.raw_ledger, self.dates).select(*SILVER_LOANS)
+        return self._to_silver(self.raw_ledger)
 
     @cached_property
     def loan_months(self) -> DataFrame:
         """One silver row per loan and month."""
-        return loans.to_loan_months(self.loans)
+        ledger = use_idle_cores(self.raw_ledger, *LOAN_MONTH_KEY)
+        return loans.to_loan_months(self._to_silver(ledger))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -109,6 +115,9 @@ class LoanBook:
         """Each labeled loan with the features known at its start."""
         return labels.to_labeled_features(self.loan_months, self.feature_versions)
 
+    def _to_silver(self, ledger: DataFrame) -> DataFrame:
+        return loans.to_silver_loans(ledger, self.dates).select(*SILVER_LOANS)
+
 
 class StoredLoanBook(LoanBook):
     """A book that reads a built datamart, so nothing that is stored is derived again."""
@@ -141,6 +150,10 @@ class StoredLoanBook(LoanBook):
     def loans(self) -> DataFrame:
         return self.stored_loans
 
+    @cached_property
+    def loan_months(self) -> DataFrame:
+        return loans.to_loan_months(self.loans)
+
     @cached_property
     def labels(self) -> DataFrame:
         return self.stored_labels
@@ -156,5 +169,5 @@ class StoredLoanBook(LoanBook):
 
 def open_book(spark: SparkSession, data_dir: str) -> LoanBook:
     """The book in ``data_dir``, which is either a datamart's root or a folder of raw extracts."""
-    is_datamart = Location(spark, Datamart(spark, data_dir).silver_loans.path).exists()
+    is_datamart = Datamart(spark, data_dir).silver_loans.exists()
     return (StoredLoanBook if is_datamart else LoanBook)(spark, data_dir)

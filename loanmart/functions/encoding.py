@@ -8,15 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanmart.functions.parsing import parse_text
-
 
 def ordinal(category: Column, levels: Sequence[str]) -> Column:
-    """The position of an exact match in ``levels``, from 1; 0 for anything else."""
-    scale = F.when(category == levels[0], 1)
-    for position, level in enumerate(levels[1:], start=2):
-        scale = scale.when(category == level, position)
-    return scale.otherwise(0)
+    """The position of an exact match among comma-free ``levels``, from 1; else 0."""
+    return F.coalesce(F.find_in_set(category, F.lit(",".join(levels))), F.lit(0))
 
 
 def ordinal_before(text: Column, levels: Sequence[str], suffix: str) -> Column:
@@ -38,8 +33,7 @@ def one_hot(category: Column, level: str) -> Column:
 
 def count_before(text: Column, unit: str) -> Column:
     """The leftmost run of digits followed by a space and ``unit``; null if absent or too big."""
-    digits = F.regexp_extract(text, rf"(?<!\d)(\d++) {re.escape(unit)}", 1)
-    return parse_text(digits).try_cast("int")
+    return F.regexp_substr(text, F.lit(rf"(?<!\d)\d++(?= {re.escape(unit)})")).try_cast("int")
 
 
 def total_months(years: Column, months: Column) -> Column:
@@ -52,9 +46,3 @@ def smoothed_ratio(numerator: Column, denominator: Column) -> Column:
     ratio = F.coalesce(F.try_divide(numerator, denominator + 1), F.lit(0.0))
     # Adding zero turns -0.0 into 0.0.
     return ratio + 0.0
-
-
-def signed_log(value: Column) -> Column:
-    """``sign(x) * ln(1 + |x|)``, which tames outliers of either sign. Infinity gives null."""
-    size = F.abs(value.cast("double"))
-    return F.when(size < float("inf"), F.signum(value) * F.log1p(size))

@@ -27,17 +27,17 @@ def is_number(cell: Column) -> Column:
 
 def parse_double(cell: Column) -> Column:
     """A finite 64-bit number."""
-    return _finite(cell, "double")
+    return _finite(_number(cell, "double"))
 
 
 def parse_float(cell: Column) -> Column:
     """The nearest 32-bit number, or null beyond that range."""
-    return _finite(cell, "float")
+    return _finite(_number(cell, "float"))
 
 
 def parse_int(cell: Column) -> Column:
     """A 32-bit whole number; any fraction is dropped toward zero, so ``7.0`` and ``7.9`` are 7."""
-    return F.when(~cell.rlike(_FOREIGN_TO_NUMBERS), cell.try_cast("double").try_cast("int"))
+    return _number(cell, "double").try_cast("int")
 
 
 def parse_date(cell: Column) -> Column:
@@ -50,9 +50,14 @@ def parse(cell: Column, kind: str) -> Column:
     return _PARSERS[kind](cell)
 
 
-def _finite(cell: Column, kind: str) -> Column:
-    value = cell.try_cast(kind)
-    return F.when((F.abs(value) < float("inf")) & ~cell.rlike(_FOREIGN_TO_NUMBERS), value)
+def _number(cell: Column, kind: str) -> Column:
+    return F.when(~cell.rlike(_FOREIGN_TO_NUMBERS), cell.try_cast(kind))
+
+
+def _finite(value: Column) -> Column:
+    # x - x is 0 unless x is infinite. As the test names x twice, Spark parses the cell once, in
+    # a method of its own, and a wide row's code stays small enough for the JVM to compile.
+    return F.when(value - value == 0, value)
 
 
 _PARSERS = {

@@ -1,0 +1,38 @@
+"""Arithmetic on short arrays of doubles.
+
+Looping over an array keeps a plan small. The same sums written out term by term generate methods
+too long for the JVM to compile, and run many times slower.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loanmart.schemas import quoted
+
+
+def as_array(columns: Iterable[str]) -> Column:
+    """The named numeric columns as one array of 64-bit numbers."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+
+
+def constants(values: Iterable[float | None]) -> Column:
+    """A constant array of 64-bit numbers."""
+    literals = ("double(NULL)" if x is None else f"double('{float(x)!r}')" for x in values)
+    return F.expr(f"array({', '.join(literals)})")
+
+
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def products(a: Column | str, b: Column | str) -> Column:
+    """The element-wise product."""
+    return F.zip_with(a, b, lambda x, y: x * y)
+
+
+def squared_distance(a: Column | str, b: Column | str) -> Column:
+    return array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)))

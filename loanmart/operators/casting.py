@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.parsing import parse
 from loanmart.schemas import Schema
 
 
+@cache
+def parsed_column(name: str, kind: str) -> Column:
+    """The typed value of a text column. Expressions are immutable, so each is built only once."""
+    return parse(F.col(name), kind)
+
+
 def enforce_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     """Type the listed columns in place; unreadable and empty cells become null.
 
@@ -16,7 +24,7 @@ def enforce_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     """
     current = dict(rows.dtypes)
     typed = {
-        name: parse(F.col(name), kind)
+        name: parsed_column(name, kind)
         for name, kind in schema.items()
         if kind == "string" or current.get(name) != kind
     }

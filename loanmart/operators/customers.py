@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions import encoding
 from loanmart.functions.cleaning import NumberRule, clean_age, repair_loan_count, zero_fill
-from loanmart.operators.casting import enforce_schema
+from loanmart.operators.casting import enforce_schema, parsed_column
 from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.skew import skew_join
 from loanmart.schemas import ATTRIBUTES, CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS, FINANCIALS
@@ -56,18 +58,7 @@ def to_financial_records(financials: DataFrame) -> DataFrame:
 
     This is one narrow pass, and Spark computes only the columns that the caller selects.
     """
-    read, repaired = {}, {}
-    for name, kind in FINANCIAL_NUMBERS.items():
-        read[name] = FINANCIAL_RULES[name].read(F.col(name), kind)
-        repaired[name] = FINANCIAL_RULES[name].repair(F.col(name), kind)
-    repaired["num_of_loan"] = repair_loan_count(F.col("num_of_loan"), F.col("type_of_loan"))
-
-    history = F.col("credit_history_age")
-    read["years"] = encoding.count_before(history, "Years")
-    read["months"] = encoding.count_before(history, "Months")
-
-    typed = enforce_schema(financials.withColumns(read | _ratios()), FINANCIALS)
-    return typed.withColumns(repaired | _codes())
+    return financials.withColumns(_read_cells()).withColumns(_finished_values())
 
 
 def join_customer_records(
@@ -115,6 +106,31 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["customer_id"], ["valid_from"])
 
 
+@cache
+def _read_cells() -> dict[str, Column]:
+    """Everything that is taken from a financial record's raw text."""
+    cells = {
+        name: FINANCIAL_RULES[name].read(F.col(name), kind)
+        if name in FINANCIAL_RULES
+        else parsed_column(name, kind)
+        for name, kind in FINANCIALS.items()
+    }
+    cells["years"] = encoding.count_before(F.col("credit_history_age"), "Years")
+    cells["months"] = encoding.count_before(F.col("credit_history_age"), "Months")
+    return cells | _ratios()
+
+
+@cache
+def _finished_values() -> dict[str, Column]:
+    """Everything that is computed from the values of ``_read_cells``."""
+    values = {
+        name: FINANCIAL_RULES[name].repair(F.col(name), kind)
+        for name, kind in FINANCIAL_NUMBERS.items()
+    }
+    values["num_of_loan"] = repair_loan_count(values["num_of_loan"], F.col("type_of_loan"))
+    return values | _codes()
+
+
 def _ratios() -> dict[str, Column]:
     """The ratios, from raw cells: they use 64 bits although the amounts are stored in 32."""
 

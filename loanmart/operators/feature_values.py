@@ -9,22 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.functions.vectors import as_array
 from loanmart.schemas import FEATURES
 
 
-def feature_array() -> Column:
-    """A row's features as one array of 64-bit numbers."""
-    return F.expr(f"array({', '.join(f'CAST({name} AS DOUBLE)' for name in FEATURES)})")
-
-
-def feature_name(feature_no: Column | str) -> Column:
-    """The column name of the feature at a position."""
-    return F.get(F.expr(f"array({', '.join(map(repr, FEATURES))})"), feature_no)
+def feature_names() -> Column:
+    """The features' column names as a constant array."""
+    return F.split(F.lit(",".join(FEATURES)), ",")
 
 
 def feature_values(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """One row of ``feature_no`` and ``value`` per input row and feature, nulls included."""
-    return rows.select(*keep, F.posexplode(feature_array()).alias("feature_no", "value"))
+    return rows.select(*keep, F.posexplode(as_array(FEATURES)).alias("feature_no", "value"))
 
 
 def for_every_feature(per_feature: DataFrame) -> DataFrame:
@@ -36,5 +32,5 @@ def for_every_feature(per_feature: DataFrame) -> DataFrame:
 
 def with_feature_names(rows: DataFrame) -> DataFrame:
     """Replace ``feature_no`` by ``feature``, in the same place."""
-    named = rows.withColumn("feature_no", feature_name("feature_no"))
+    named = rows.withColumn("feature_no", F.get(feature_names(), "feature_no"))
     return named.withColumnRenamed("feature_no", "feature")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanmart.functions import delinquency
 from loanmart.functions.cleaning import zero_fill
+from loanmart.functions.dates import is_month_after, month_index
 from loanmart.operators.casting import enforce_schema
 from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.snapshots import on_dates
@@ -38,15 +40,9 @@ def type_ledger(ledger: DataFrame) -> DataFrame:
 
 def with_delinquency(loans: DataFrame) -> DataFrame:
     """Add ``mob``, ``installments_missed``, ``first_missed_date`` and ``dpd`` to typed rows."""
-    overdue, snapshot = F.col("overdue_amt"), F.col("snapshot_date")
-    missed = delinquency.installments_missed(overdue, F.col("due_amt"))
-    first_missed = delinquency.first_missed_date(snapshot, F.col("installments_missed"))
-    dpd = delinquency.days_past_due(overdue, snapshot, F.col("first_missed_date"))
-    return (
-        loans.withColumns({"mob": F.col("installment_num"), "installments_missed": missed})
-        .withColumn("first_missed_date", first_missed)
-        .withColumn("dpd", dpd)
-    )
+    for step in _delinquency_steps():
+        loans = loans.withColumns(step)
+    return loans
 
 
 def to_silver_loans(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -55,8 +51,7 @@ def to_silver_loans(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
     Each row stands alone, so there is no shuffle and a stream works as well as a batch.
     """
     typed = type_ledger(on_dates(ledger, dates))
-    filled = {name: zero_fill(F.col(name), kind) for name, kind in LEDGER_NUMBERS.items()}
-    return with_delinquency(typed.withColumns(filled))
+    return with_delinquency(typed.withColumns(_zero_filled_numbers()))
 
 
 def to_loan_months(loans: DataFrame) -> DataFrame:
@@ -92,3 +87,41 @@ def loan_timeline() -> WindowSpec:
 def loan_so_far() -> WindowSpec:
     """The part of ``loan_timeline`` up to and including the current month."""
     return loan_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def loan_months_within(first: int | None, last: int) -> WindowSpec:
+    """The loan's rows from ``first`` to ``last`` calendar months after the current one.
+
+    A ``first`` of None reaches back without limit, and a missing month does not stretch the span.
+    The rows need the column that ``with_month_no`` adds.
+    """
+    start = Window.unboundedPreceding if first is None else first
+    return Window.partitionBy("loan_id").orderBy("month_no").rangeBetween(start, last)
+
+
+def with_month_no(loan_months: DataFrame) -> DataFrame:
+    """Number the calendar months, so that all ``loan_months_within`` spans share one sort."""
+    return loan_months.withColumn("month_no", month_index("snapshot_date"))
+
+
+def next_month(value: Column | str) -> Column:
+    """A loan month's value exactly one calendar month later; null without such a row."""
+    follows = is_month_after(F.lead("snapshot_date").over(loan_timeline()), "snapshot_date")
+    return F.when(follows, F.lead(value).over(loan_timeline()))
+
+
+@cache
+def _zero_filled_numbers() -> dict[str, Column]:
+    return {name: zero_fill(F.col(name), kind) for name, kind in LEDGER_NUMBERS.items()}
+
+
+@cache
+def _delinquency_steps() -> tuple[dict[str, Column], ...]:
+    overdue, snapshot = F.col("overdue_amt"), F.col("snapshot_date")
+    missed = delinquency.installments_missed(overdue, F.col("due_amt"))
+    first_missed = delinquency.first_missed_date(snapshot, F.col("installments_missed"))
+    return (
+        {"mob": F.col("installment_num"), "installments_missed": missed},
+        {"first_missed_date": first_missed},
+        {"dpd": delinquency.days_past_due(overdue, snapshot, F.col("first_missed_date"))},
+    )

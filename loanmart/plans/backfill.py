@@ -13,7 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.operators.snapshots import coverage
+from loanmart.operators.snapshots import coverage, date_spine
 from loanmart.plans import stages
 from loanmart.runtime import run_together
 from loanmart.schemas import ATTRIBUTES, FINANCIALS, LEDGER
@@ -100,10 +100,14 @@ class Backfill:
         self._journal = Journal(mart, f"{start} to {end}, {definition.name}, from {versions}")
 
     def run(self) -> DataFrame:
-        """Build whatever is not complete yet and return ``stored_row_counts``."""
+        """``build``, and return the ``stored_row_counts`` of the range."""
+        self.build()
+        return stored_row_counts(self.mart, self.dates)
+
+    def build(self) -> None:
+        """Write whatever is not complete yet. Loans and customers proceed side by side."""
         run_together(self.mart.spark, self._run_loan_stages, self._run_customer_stages)
         self._journal.close()
-        return stored_row_counts(self.mart, self.dates)
 
     def land_loans(self) -> None:
         land = partial(stages.land_loans, self.mart, self._ledger)
@@ -164,3 +168,19 @@ def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in per_date + whole)
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
     return counts.select("table_name", "snapshot_date", "row_count")
+
+
+def monthly_totals(mart: Datamart, dates: Sequence[date]) -> DataFrame:
+    """Per date, the rows stored in each loan layer and the bad labels, to check a run by."""
+    one = F.lit(1)
+    measures = [
+        (mart.bronze_loans, {"bronze_rows": one}),
+        (mart.silver_loans, {"silver_rows": one}),
+        (mart.gold_labels, {"label_rows": one, "bad_labels": F.col("label")}),
+    ]
+    rows = date_spine(mart.spark, dates)
+    for table, counted in measures:
+        layer = table.read(dates).withColumns(counted).select("snapshot_date", *counted)
+        rows = rows.unionByName(layer, allowMissingColumns=True)
+    totals = (F.sum(name).alias(name) for name in rows.columns[1:])
+    return rows.groupBy("snapshot_date").agg(*totals).fillna(0)

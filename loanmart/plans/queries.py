@@ -68,7 +68,7 @@ def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     book, mart = _trial(spark, data_dir)
     updates.load_snapshots(mart, book.raw_ledger, book.dates)
     updates.load_snapshots(mart, book.delivery("ledger_restated"), book.dates)
-    return mart.silver_loans.read()
+    return mart.silver_loans.read_or_empty()
 
 
 def label_store_redefinition(

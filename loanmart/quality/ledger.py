@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.dates import is_month_after, is_one_of, month_index
-from loanmart.functions.parsing import parse
+from loanmart.operators.casting import parsed_column
 from loanmart.operators.labels import to_labels
 from loanmart.operators.loans import LEDGER_NUMBERS, loan_timeline, to_silver_loans, type_ledger
 from loanmart.operators.snapshots import distinct_dates
@@ -19,7 +19,7 @@ from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefin
 
 def with_failure_reasons(ledger: DataFrame) -> DataFrame:
     """Add ``reasons`` to raw rows: the rules that each fails, comma-separated; empty if none."""
-    typed = F.struct(*(parse(F.col(name), kind).alias(name) for name, kind in LEDGER.items()))
+    typed = F.struct(*(parsed_column(name, kind).alias(name) for name, kind in LEDGER.items()))
     cell = F.col("_typed")
 
     def any_null(*names: str) -> Column:

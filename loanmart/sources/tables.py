@@ -13,7 +13,6 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.functions.dates import is_one_of
 from loanmart.runtime import run_together
 from loanmart.schemas import Schema, ddl, quoted
 from loanmart.sources.extracts import CSV_OPTIONS, bind_columns, csv_reader, read_extract
@@ -50,6 +49,9 @@ class Table:
     schema: Schema
     format: str = "parquet"
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def read(self, *, extra_columns: bool = False) -> DataFrame:
         """The declared columns, followed by any others in the files if ``extra_columns``."""
         if self.format == "csv":
@@ -58,6 +60,10 @@ class Table:
             rows = self._read_parquet([self.path], extra_columns)
         return rows if extra_columns else rows.select(*self.schema)
 
+    def read_or_empty(self) -> DataFrame:
+        """``read``, for a table that may not have been written yet."""
+        return self.read() if self.exists() else self.empty()
+
     def replace(self, rows: DataFrame) -> WriteReport:
         """Store ``rows`` in place of all earlier content, even if there are none."""
         counted = Observation()
@@ -108,7 +114,7 @@ class SnapshotTable(Table):
 
         Asking for all of a table that was never written is an error; a missing date is not.
         """
-        if dates is None and not Location(self.spark, self.path).exists():
+        if dates is None and not self.exists():
             raise FileNotFoundError(f"no {self.name} table at {self.path}")
         if dates is None and self.format == "parquet":
             return self._read_parquet([self.path], extra_columns and bool(self.stored_dates()))
@@ -148,9 +154,10 @@ class SnapshotTable(Table):
             if not clustered:
                 rows = rows.hint("rebalance", self.date_column)
             counted = Observation()
-            per_date = (F.count_if(is_one_of(self.date_column, [d])).alias(str(d)) for d in counts)
-            self._save_split(rows.observe(counted, *per_date), "dynamic")
-            counts = {date.fromisoformat(day): count for day, count in counted.get.items()}
+            # A frequency sketch with a counter for every date never has to estimate.
+            tally = F.expr(f"approx_top_k({self.date_column}, {len(counts)}, {2 * len(counts)})")
+            self._save_split(rows.observe(counted, tally.alias("tally")), "dynamic")
+            counts.update(map(tuple, counted.get["tally"]))
         emptied = {day for day in even_if_empty if not counts.get(day)}
         self.clear_snapshots(emptied)
         stored = {day: count for day, count in counts.items() if count or day in emptied}
