@@ -12,13 +12,13 @@ from loanmart.schemas import EXTRACTS, FINANCIAL_NUMBERS
 
 ODD_NUMBERS = [
     *(None, "", " ", "n/a", "NaN", "Infinity", "-inf", "5d", "2f", "0x1p3", "1,250.00", "12..5"),
-    *("１２", "7 ", "\x017", "7 ", "1 2", "e5", ".", "+", "_", "5_", "__90.5__", "-2_"),
+    *("１２", "7\u00a0", "\x017", "7\u2028", "1 2", "e5", ".", "+", "_", "5_", "__90.5__", "-2_"),
     *("7.0", "3.7", "-3.7", "+4", "5.", ".5", "35000E-2", "1e1", " 12 ", "\t6\x0b", "-0", "-0.5"),
     *("-1", "0", "0.1", "0.3", "1e-3", "1e-60", "3e9", "2147483647.5", "-2147483648", "1e39", "1e999"),
 ]
 ODD_DATES = [
     *(None, "", "pending", "01/03/2024", "2023-02-30", "2024-3-1", "2024-03", "20240301"),
-    *("2024-03-01 00:00:00", "2024-03-01T", "+2024-03-01", "0000-01-01", "2024-03-01 "),
+    *("2024-03-01 00:00:00", "2024-03-01T", "+2024-03-01", "0000-01-01", "2024-03-01\u2028"),
     *(" 2024-03-01\t", "2024-03-15", "2024-02-29", "2034-01-01", "0001-01-01", "9999-12-31"),
 ]
 ODD_IDS = [None, "", " C1", "c1", "C1 ", "é", "Ａ", "\U0001f600", 'a,"b"', "#1", "\\"]
@@ -156,7 +156,7 @@ class _Maker:
         files = [(name, self.csv_file(name, rows)) for name, rows in sources.items() for _ in range(20)]
         header = ",".join(EXTRACTS["customer_attributes"])
         texts = [
-            *("", "﻿", "\r\n\n", header, f"\n\r\n{header}\n", f"﻿﻿{header}", f"{header}\r"),
+            *("", "\ufeff", "\r\n\n", header, f"\n\r\n{header}\n", f"\ufeff\ufeff{header}", f"{header}\r"),
             f'{header},age,\nC1,"a\nb",1,2,3,4,5,6\nC2,x\ry,9223372036854775808,3000000000, ,,7,8\r',
             f'{header}\nC1,"{"long, " * 20_000}",{"0" * 30}1, +5 ,\x0b7,2024-02-29\n \n,,,,,\n',
         ]
@@ -183,7 +183,7 @@ class _Maker:
             faults = [line + ",", line.partition(",")[2], '"' + line, line + '"x', ' "x"' + line, ""]
             lines.append(self.cell(line, faults, 0.25))
         line_end = self.pick(["\n", "\r\n"])
-        return self.pick(["", "﻿"]) + line_end.join(lines) + self.pick(["", line_end])
+        return self.pick(["", "\ufeff"]) + line_end.join(lines) + self.pick(["", line_end])
 
     def field(self, text: str) -> str:
         needs_quotes = "," in text or '"' in text or self.chance(0.1)

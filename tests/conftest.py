@@ -23,3 +23,11 @@ def data_dirs(tmp_path_factory):
 @pytest.fixture
 def mart(spark, tmp_path):
     return Datamart(spark, str(tmp_path / "mart"))
+
+
+@pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
+def either_mode(request, spark):
+    """A session with ANSI mode on, then one with it off."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", request.param)
+    return session

@@ -234,18 +234,14 @@ def test_models_predict_later_outcomes(spark, scale, least_default_auc, least_wa
     results = run_all(spark, sample_dir(scale), MODEL_QUERIES[4:8])
 
     loans = results["default_scores_out_of_time"]
-    print(scale, "default", auc(loans.label, loans.score), loans.score.mean(), loans.label.mean())
     assert auc(loans.label, loans.score) >= least_default_auc
     assert loans.score.mean() == pytest.approx(loans.label.mean(), abs=0.05)
 
     cases = results["next_month_delinquency_model"].dropna()
-    print(scale, "warn", auc(cases.outcome, cases.score), len(cases))
     assert auc(cases.outcome, cases.score) >= least_warning_auc
 
     arrears = results["final_arrears_model"].dropna()
     error = np.sqrt(((arrears.predicted_arrears - arrears.final_arrears) ** 2).mean())
-    print(scale, "arrears", error / arrears.final_arrears.std(ddof=0), len(arrears))
-    print(results["default_feature_importance"].head(8))
     assert error <= 0.8 * arrears.final_arrears.std(ddof=0)
 
 
@@ -295,7 +291,6 @@ def test_segments_use_the_nearest_saved_center_and_explain_variance(spark, tmp_p
     assert sorted(set(rows.segment)) == list(range(6))
     assert list(rows.segment) == list(distances.argmin(axis=1))
     np.testing.assert_allclose(rows.distance, distances.min(axis=1), rtol=1e-8)
-    print(scale, "sse", (rows.distance**2).sum() / (vectors**2).sum())
     assert (rows.distance**2).sum() <= 0.85 * (vectors**2).sum()
 
 
