@@ -111,7 +111,7 @@ def history_at_origination(loan_months: DataFrame, dpd: int = BAD_DPD) -> DataFr
 
 
 def linked_groups(attributes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each customer's group of ids joined by shared national numbers, with the group's bad labels."""
+    """Each customer's group of ids joined by shared national numbers, and its bad labels."""
     customer = F.col("customer_id")
     known = attributes.where(customer.isNotNull())
     holders = known.where(F.col("ssn").rlike(_NATIONAL_NUMBER)).select("ssn", customer).distinct()

@@ -62,11 +62,17 @@ def outliers(dated_features: DataFrame, reach: float = 3.0) -> DataFrame:
         (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     )
     return with_feature_names(outside).select(
-        *CUSTOMER_KEY, "feature", F.col("value").alias("feature_value"), "lower_fence", "upper_fence"
+        *CUSTOMER_KEY,
+        "feature",
+        F.col("value").alias("feature_value"),
+        "lower_fence",
+        "upper_fence",
     )
 
 
-def quarterly_drift(dated_features: DataFrame, baseline_year: int = 2023, bins: int = 10) -> DataFrame:
+def quarterly_drift(
+    dated_features: DataFrame, baseline_year: int = 2023, bins: int = 10
+) -> DataFrame:
     """The population stability index of each feature and later quarter against a baseline year."""
     year = F.year("snapshot_date")
     baseline = feature_values(dated_features.where(year == baseline_year))
@@ -74,7 +80,8 @@ def quarterly_drift(dated_features: DataFrame, baseline_year: int = 2023, bins:
 
     # The baseline is the period without a quarter. Repeated cuts only add bins that stay empty.
     quarter = F.when(year > baseline_year, F.trunc("snapshot_date", "quarter"))
-    cuts_below = sum(F.when(F.col("cuts")[k] < F.col("value"), 1).otherwise(0) for k in range(bins - 1))
+    is_above = (F.col("value") > F.col("cuts")[k] for k in range(bins - 1))
+    cuts_below = sum(F.when(above, 1).otherwise(0) for above in is_above)
     binned = (
         feature_values(dated_features.where(year >= baseline_year), quarter.alias("quarter_start"))
         .join(F.broadcast(cuts), "feature_no", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions.delinquency import default_flag, dpd_bucket, is_bad
-from loanmart.settings import BAD_DPD, COMPLETED_BEFORE
+from loanmart.settings import BAD_DPD, COMPLETED_BEFORE, FINAL_INSTALLMENT
 
 _AGING_AMOUNTS = {
     "total_balance": "balance",
@@ -32,7 +32,7 @@ def bad_rate_by_mob(
 
 def at_installment(
     loans: DataFrame,
-    installment: int = 10,
+    installment: int = FINAL_INSTALLMENT,
     dpd: int = BAD_DPD,
     started_before: date = COMPLETED_BEFORE,
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from loanmart.analytics import (
 )
 from loanmart.book import open_book
 from loanmart.operators.loans import to_loan_months
-from loanmart.runtime import store, work_folder
+from loanmart.runtime import store, target_folder
 from loanmart.schemas import FEATURES
 from loanmart.settings import BAD_DPD, COMPLETED_BEFORE
 
@@ -157,7 +157,7 @@ def approx_distinct_customers(
 ) -> DataFrame:
     """Distinct customers and loans per month, year and overall, from stored monthly sketches."""
     monthly = sketches.monthly_id_sketches(open_book(spark, data_dir).loans)
-    stored = store(monthly, target or work_folder(spark, "id-sketches"))
+    stored = store(monthly, f"{target_folder(spark, target)}/monthly_id_sketches")
     return sketches.distinct_ids_by_period(stored)
 
 

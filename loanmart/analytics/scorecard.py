@@ -35,7 +35,8 @@ def bad_rate_by_listed_loan(labeled: DataFrame, financials: DataFrame) -> DataFr
     A loan counts once under each kind, or under null if none was listed.
     """
     record = ["customer_id", "feature_date"]
-    items = F.split(F.translate("type_of_loan", string.ascii_uppercase, string.ascii_lowercase), ",")
+    ascii_lowered = F.translate("type_of_loan", string.ascii_uppercase, string.ascii_lowercase)
+    items = F.split(ascii_lowered, ",")
     listed = (
         financials.withColumnRenamed("snapshot_date", "feature_date")
         .select(*record, F.explode(items).alias("item"))

@@ -22,4 +22,5 @@ WITH RECURSIVE depths AS (
 )
 SELECT tenure, depth, moves, coalesce(chance, 0) AS default_chance
 FROM (SELECT tenure, depth, sum(moves)::BIGINT AS moves FROM steps GROUP BY ALL)
-LEFT JOIN (SELECT tenure, depth, sum(chance) AS chance FROM arrivals GROUP BY ALL) USING (tenure, depth)
+LEFT JOIN (SELECT tenure, depth, sum(chance) AS chance FROM arrivals GROUP BY ALL)
+    USING (tenure, depth)

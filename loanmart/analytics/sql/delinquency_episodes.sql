@@ -4,7 +4,8 @@ WITH RECURSIVE overdue AS (
 ), spells AS (
     SELECT b.*, b.snapshot_date AS start_date
     FROM overdue b
-    ANTI JOIN overdue a ON a.loan_id = b.loan_id AND a.snapshot_date + INTERVAL 1 MONTH = b.snapshot_date
+    ANTI JOIN overdue a
+        ON a.loan_id = b.loan_id AND a.snapshot_date + INTERVAL 1 MONTH = b.snapshot_date
     UNION ALL
     SELECT b.*, a.start_date
     FROM spells a

@@ -1,6 +1,7 @@
 -- uses: gold_features, feature_names
 WITH numbered AS MATERIALIZED (
-    SELECT row_number() OVER () AS record, COLUMNS(* EXCLUDE (customer_id))::DOUBLE FROM gold_features
+    SELECT row_number() OVER () AS record, COLUMNS(* EXCLUDE (customer_id))::DOUBLE
+    FROM gold_features
 ), cells AS (
     FROM numbered UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (record))))
 ), measured AS (

@@ -5,7 +5,9 @@ WITH baselines AS (
     WHERE year(snapshot_date) = 2023 AND value IS NOT NULL
     GROUP BY ALL
 ), deciles AS (
-    SELECT feature, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
+    SELECT
+        feature,
+        list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
     FROM baselines
 ), periods AS (
     SELECT

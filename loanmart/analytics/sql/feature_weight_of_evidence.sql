@@ -4,7 +4,9 @@ WITH features AS (
     FROM labeled_feature_values
     GROUP BY ALL
 ), deciles AS (
-    SELECT feature, list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
+    SELECT
+        feature,
+        list_distinct([sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)]) AS cuts
     FROM features
 ), bins AS (
     SELECT

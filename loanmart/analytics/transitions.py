@@ -21,7 +21,8 @@ def monthly_roll_rates(loan_months: DataFrame) -> DataFrame:
     moves = (
         _with_buckets(loan_months)
         .where(F.col("to_bucket").isNotNull())
-        .groupBy(F.add_months("snapshot_date", 1).alias("snapshot_date"), "from_bucket", "to_bucket")
+        .withColumn("snapshot_date", F.add_months("snapshot_date", 1))
+        .groupBy("snapshot_date", "from_bucket", "to_bucket")
         .agg(F.count("*").alias("loans"), F.sum("balance").alias("from_balance"))
     )
     leaving = F.sum("loans").over(Window.partitionBy("snapshot_date", "from_bucket"))
@@ -62,7 +63,7 @@ def bucket_forecast(loan_months: DataFrame, months: int = 6) -> DataFrame:
         table.withColumn("moves", F.transform(buckets, moves_from))
         .withColumn("chances", chances)
         .select(F.posexplode(mixes).alias("months_ahead", "mix"))
-        .select("*", F.explode(F.map_from_arrays(buckets, "mix")).alias("dpd_bucket", "expected_loans"))
+        .select("*", F.inline(F.arrays_zip(buckets, "mix")).alias("dpd_bucket", "expected_loans"))
         .drop("mix")
     )
 
@@ -95,7 +96,7 @@ def default_chance_by_depth(loan_months: DataFrame, default_depth: int = 6) -> D
     return (
         terms.withColumn("matrix", F.transform(depths, moves_from))
         .withColumn("outcomes", solved)
-        .select("tenure", "outcomes", F.posexplode(F.transform("matrix", array_sum)).alias("depth", "moves"))
+        .select("*", F.posexplode(F.transform("matrix", array_sum)).alias("depth", "moves"))
         .where(F.col("moves") > 0)
         .select(
             "tenure",

@@ -113,7 +113,7 @@ class LoanBook:
     @cached_property
     def labeled_features(self) -> DataFrame:
         """Each labeled loan with the features known at its start."""
-        return labels.to_labeled_features(self.loan_months, self.feature_versions)
+        return labels.to_labeled_features(self.loans, self.feature_versions)
 
     def _to_silver(self, ledger: DataFrame) -> DataFrame:
         return loans.to_silver_loans(ledger, self.dates).select(*SILVER_LOANS)

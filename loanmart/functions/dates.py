@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 from datetime import date
 
@@ -34,6 +35,17 @@ def is_one_of(column: str, dates: Iterable[date]) -> Column:
     return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
 
 
+def spells_one_of(column: str, dates: Iterable[date]) -> Column:
+    """Whether a text column would be read as one of ``dates``.
+
+    A date has only one spelling, so the text is looked up instead of parsed. Only a cell that is
+    not found is stripped of its outer white space and looked up again.
+    """
+    cell, listed = quoted(column), ", ".join(f"'{day.isoformat()}'" for day in dates)
+    stripped = f"btrim({cell}, '{string.whitespace}')"
+    return F.expr(f"{cell} IN ({listed}) OR {stripped} IN ({listed})") if listed else F.lit(False)
+
+
 def date_array(dates: Iterable[date]) -> Column:
     """A constant array of dates, which may be empty."""
     return F.expr(f"array({_literals(dates)})").cast("array<date>")

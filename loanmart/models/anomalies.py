@@ -37,19 +37,17 @@ def anomaly_scores(
     """
     plausible = without_implausible_values(dated_features)
     scaled = plausible.withColumn("scaled", Standardizer.fit(plausible).values(unknown=None))
-
-    def disagreement(pair: Column) -> Column:
-        gap = F.abs(F.col("scaled")[pair.a] - F.signum(pair.r) * F.col("scaled")[pair.b])
-        usual = F.sqrt(2 * (1 - F.least(F.abs(pair.r), F.lit(_STRONGEST_CORRELATION))))
-        measured = F.struct((gap / usual).alias("score"), pair.a.alias("a"), pair.b.alias("b"))
-        return F.when(gap.isNotNull(), measured)
-
-    gaps = F.transform(_related_pairs(scaled, min_correlation), disagreement)
-    score = F.coalesce("worst.score", F.lit(0.0))
-    return scaled.withColumns({"worst": F.array_max(gaps), "values": as_array(FEATURES)}).select(
+    pairs, z = _related_pairs(scaled, min_correlation), F.col("scaled")
+    gaps = F.transform(pairs, lambda p: F.abs(z[p.a] - p.sign * z[p.b]) / p.usual_gap)
+    widest = {
+        "anomaly_score": F.coalesce(F.array_max("gaps"), F.lit(0.0)),
+        "worst": F.get(pairs, F.array_position("gaps", F.array_max("gaps")).cast("int") - 1),
+    }
+    measured = scaled.withColumns({"gaps": gaps, "values": as_array(FEATURES)}).withColumns(widest)
+    return measured.select(
         *CUSTOMER_KEY,
-        score.alias("anomaly_score"),
-        (score >= review_from).alias("needs_review"),
+        "anomaly_score",
+        (F.col("anomaly_score") >= review_from).alias("needs_review"),
         F.get(feature_names(), "worst.a").alias("feature_a"),
         F.get("values", "worst.a").alias("value_a"),
         F.get(feature_names(), "worst.b").alias("feature_b"),
@@ -78,9 +76,14 @@ def without_implausible_values(features: DataFrame, reach: float = 3.0) -> DataF
 
 
 def _related_pairs(scaled: DataFrame, min_correlation: float) -> Column:
-    """A constant array of the well-correlated pairs: both feature positions and their ``r``."""
+    """A constant array of the well-correlated pairs: feature positions and how they relate."""
     position = {name: number for number, name in enumerate(FEATURES)}
     columns = scaled.select(*(F.col("scaled")[position[name]].alias(name) for name in COMPARED))
-    related = pairwise_correlations(columns, COMPARED).where(F.abs("correlation") >= min_correlation)
-    pairs = (f"({position[a]}, {position[b]}, {r!r}D)" for a, b, _, r in sorted(related.collect()))
-    return F.expr(f"array({', '.join(pairs)})").cast("array<struct<a: int, b: int, r: double>>")
+    correlations = pairwise_correlations(columns, COMPARED)
+    related = correlations.where(F.abs("correlation") >= min_correlation)
+    pairs = []
+    for a, b, _, r in sorted(related.collect()):
+        usual_gap = math.sqrt(2 * (1 - min(abs(r), _STRONGEST_CORRELATION)))
+        pairs.append(f"({position[a]}, {position[b]}, {math.copysign(1, r)}D, {usual_gap}D)")
+    fields = "a: int, b: int, sign: double, usual_gap: double"
+    return F.expr(f"array({', '.join(pairs)})").cast(f"array<struct<{fields}>>")

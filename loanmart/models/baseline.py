@@ -76,7 +76,7 @@ def fit_baselines(training: DataFrame, penalties: Sequence[float]) -> list[Basel
     def fit(vectors: DataFrame, penalty: float) -> BaselineModel:
         # Spark's regParam multiplies half the sum of squared weights.
         fitted = LogisticRegression(
-            regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-7
+            regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-6
         ).fit(vectors)
         return BaselineModel(standardizer, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
@@ -142,6 +142,7 @@ def gains_table(scored: DataFrame, groups: int = 10) -> DataFrame:
         F.sum("label").alias("bad_loans"),
         F.avg("score").alias("mean_score"),
     )
+    # One row per group is left, so these windows need no partitioning.
     in_order = Window.orderBy("decile")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     caught = F.try_divide(F.sum("bad_loans").over(in_order), F.sum("bad_loans").over(everything))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.functions.vectors import array_sum, constants, products
 from loanmart.models.training import no_rows, training_set
 from loanmart.operators.labels import first_month_at
 from loanmart.operators.loans import loan_months_within, with_month_no
@@ -66,6 +66,6 @@ def predict_final_arrears(
     with training_set(training, row_count, ["loan_id"], F.col("inputs"), "final_arrears") as rows:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(rows)
     later = cases.where(F.col("snapshot_date") >= F.lit(cutoff))
-    predicted = model.transform(later.withColumn("features", array_to_vector("inputs")))
-    at_least_zero = F.greatest("prediction", F.lit(0.0)).alias("predicted_arrears")
-    return predicted.select(*LOAN_MONTH_KEY, "final_arrears", at_least_zero)
+    estimate = array_sum(products("inputs", constants(model.coefficients))) + model.intercept
+    at_least_zero = F.greatest(estimate, F.lit(0.0)).alias("predicted_arrears")
+    return later.select(*LOAN_MONTH_KEY, "final_arrears", at_least_zero)

@@ -17,7 +17,7 @@ from loanmart.models.forest import Forest
 from loanmart.models.segments import Segmentation
 from loanmart.models.training import no_rows
 from loanmart.operators.customers import current_versions
-from loanmart.runtime import materialize, store, work_folder
+from loanmart.runtime import materialize, store, target_folder
 from loanmart.schemas import FEATURES
 from loanmart.settings import TRAINING_CUTOFF
 
@@ -28,7 +28,7 @@ def default_logistic_model(
     """Fit and save the baseline default model; returns its centers, spreads and weights."""
     training, _ = _split_by_label_date(open_book(spark, data_dir), cutoff)
     model = baseline.fit_baseline(training)
-    return baseline.save_baseline(spark, model, f"{_folder(spark, target)}/baseline_model")
+    return baseline.save_baseline(spark, model, f"{target_folder(spark, target)}/baseline_model")
 
 
 def default_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +52,15 @@ def customer_default_scoring(
 
     Without ``model_path`` a model is trained and saved first.
     """
-    book, target = open_book(spark, data_dir), _folder(spark, target)
+    book, target = open_book(spark, data_dir), target_folder(spark, target)
     if model_path is None:
         model_path = f"{target}/baseline_model"
         training, _ = _split_by_label_date(book, TRAINING_CUTOFF)
         baseline.save_baseline(spark, baseline.fit_baseline(training), model_path)
 
     model = baseline.load_baseline(spark, model_path)
-    current = current_versions(book.feature_versions).withColumnRenamed("valid_from", "feature_date")
-    scored = model.score(current) if model else no_rows(current, score="double", top_reason="string")
+    rows = current_versions(book.feature_versions).withColumnRenamed("valid_from", "feature_date")
+    scored = model.score(rows) if model else no_rows(rows, score="double", top_reason="string")
     scores = scored.select("customer_id", "feature_date", "score", "top_reason")
     return store(scores, f"{target}/customer_scores")
 
@@ -73,7 +73,7 @@ def default_scores_out_of_time(
     forest = Forest.fit(training, ["loan_id"], list(FEATURES), "label")
     if forest is None:
         return no_rows(later.select("loan_id", "label"), score="double")
-    forest.save(f"{_folder(spark, target)}/default_forest")
+    forest.save(f"{target_folder(spark, target)}/default_forest")
     return forest.score(later).select("loan_id", "label", "score")
 
 
@@ -116,7 +116,7 @@ def customer_segments(spark: SparkSession, data_dir: str, target: str | None = N
     segmentation = Segmentation.fit(customers)
     if segmentation is None:
         return no_rows(customers.select("customer_id"), segment="int", distance="double")
-    segmentation.save(spark, f"{_folder(spark, target)}/segmentation")
+    segmentation.save(spark, f"{target_folder(spark, target)}/segmentation")
     return segmentation.assign(customers).select("customer_id", "segment", "distance")
 
 
@@ -129,7 +129,3 @@ def _split_by_label_date(book: LoanBook, cutoff: date) -> tuple[DataFrame, DataF
     labeled = materialize(book.labeled_features)
     is_earlier = F.col("label_date") < F.lit(cutoff)
     return labeled.where(is_earlier), labeled.where(~is_earlier)
-
-
-def _folder(spark: SparkSession, target: str | None) -> str:
-    return target or work_folder(spark, "models")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanmart.functions.delinquency import default_flag
 from loanmart.operators.asof import as_of_join
 from loanmart.operators.dedupe import first_per_key
+from loanmart.operators.loans import loan_months_at
 from loanmart.schemas import GOLD_LABELS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 
@@ -57,10 +58,10 @@ def with_features_as_of(rows: DataFrame, versions: DataFrame, day: str) -> DataF
 
 
 def to_labeled_features(
-    loan_months: DataFrame, versions: DataFrame, definition: LabelDefinition = DEFAULT_LABEL
+    loans: DataFrame, versions: DataFrame, definition: LabelDefinition = DEFAULT_LABEL
 ) -> DataFrame:
     """One row per labeled loan, with the features known when it began and none from later."""
-    labels = first_month_at(loan_months, definition.mob).select(
+    labels = first_month_at(loan_months_at(loans, definition.mob), definition.mob).select(
         "loan_id",
         "customer_id",
         "loan_start_date",

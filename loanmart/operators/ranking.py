@@ -46,7 +46,7 @@ def running_totals(
 
 
 def holds_quantile(amount: str, part: int, parts: int) -> Column:
-    """On ``running_totals`` of counts: whether the row covers position ``ceil(n * part / parts)``."""
+    """Whether a row of ``running_totals`` of counts covers position ``ceil(n * part / parts)``."""
     before, target = F.col(f"{amount}_before"), F.col(f"{amount}_total") * part
     return (before * parts < target) & ((before + F.col(amount)) * parts >= target)
 

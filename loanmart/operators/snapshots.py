@@ -8,8 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.functions.dates import date_array, is_one_of
-from loanmart.operators.casting import enforce_schema
+from loanmart.functions.dates import date_array, is_one_of, spells_one_of
 
 
 def date_spine(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
@@ -21,7 +20,10 @@ def date_spine(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
 
 def on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The rows whose ``snapshot_date``, raw or typed, is exactly one of ``dates``."""
-    return enforce_schema(rows, {"snapshot_date": "date"}).where(is_one_of("snapshot_date", dates))
+    if dict(rows.dtypes)["snapshot_date"] == "date":
+        return rows.where(is_one_of("snapshot_date", dates))
+    wanted = rows.where(spells_one_of("snapshot_date", dates))
+    return wanted.withColumn("snapshot_date", F.col("snapshot_date").try_cast("date"))
 
 
 def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]:

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from loanmart.operators.labels import to_label_grid
 from loanmart.operators.snapshots import on_dates
 from loanmart.schemas import GOLD_LABELS
-from loanmart.settings import LabelDefinition
+from loanmart.settings import CANDIDATE_LABELS, LabelDefinition
 from loanmart.sources.tables import SnapshotTable, Table
 
-STANDARD_GRID = [LabelDefinition(dpd, mob) for dpd in (30, 60, 90) for mob in (3, 6, 9)]
-
 _SPLIT = ["label_def", "snapshot_date"]
 _STORED = {name: kind for name, kind in GOLD_LABELS.items() if name != "label_def"}
 
@@ -35,7 +33,7 @@ class LabelGrid:
         self,
         loans: DataFrame,
         dates: Sequence[date],
-        definitions: Sequence[LabelDefinition] = STANDARD_GRID,
+        definitions: Sequence[LabelDefinition] = CANDIDATE_LABELS,
     ) -> None:
         """Replace these definitions' labels of ``dates`` from one pass over the silver loans.
 

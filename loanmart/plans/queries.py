@@ -1,7 +1,7 @@
-"""Trial builds: run a datamart job over a data folder and return what it stored.
+"""Run a job that builds tables over a data folder, and return what it stored.
 
-Each call writes to a new folder under ``spark.checkpoint.dir``, so it shows what a job would
-publish without touching a live datamart.
+The datamart jobs run as trial builds in a new folder under ``spark.checkpoint.dir``, which shows
+what they would publish without touching a live datamart. The further tables go under ``target``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from loanmart.functions.dates import is_one_of
 from loanmart.operators.customers import with_validity
 from loanmart.plans import stages, updates
 from loanmart.plans.label_grid import LabelGrid
-from loanmart.runtime import run_together, store, work_folder
+from loanmart.runtime import run_together, store, target_folder, work_folder
 from loanmart.schemas import DATED_FEATURES
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
@@ -111,24 +111,28 @@ def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.gold_dated_features.read().select(*DATED_FEATURES)
 
 
-def label_definition_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_definition_grid(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Labels for 30, 60 and 90 days past due at months 3, 6 and 9, stored side by side."""
     book = open_book(spark, data_dir)
-    grid = LabelGrid(spark, work_folder(spark, "label-grid"))
+    grid = LabelGrid(spark, f"{target_folder(spark, target)}/label_grid")
     grid.rebuild(book.loans, book.dates)
     return grid.read()
 
 
-def customer_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_feature_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each customer's features as versions with validity periods, for point-in-time lookups."""
     history = with_validity(open_book(spark, data_dir).feature_versions)
-    return store(history, work_folder(spark, "feature-history"))
+    return store(history, f"{target_folder(spark, target)}/feature_history")
 
 
-def labeled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The table that default models learn from: each loan's label and its starting features."""
     labeled = open_book(spark, data_dir).labeled_features
-    return store(labeled, work_folder(spark, "labeled-features"))
+    return store(labeled, f"{target_folder(spark, target)}/labeled_features")
 
 
 def _trial(spark: SparkSession, data_dir: str) -> tuple[LoanBook, Datamart]:

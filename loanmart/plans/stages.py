@@ -6,7 +6,7 @@ a backfill of years are the same call. Every stage can be repeated without chang
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from loanmart.schemas import GOLD_FEATURES, SILVER_CUSTOMERS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import bind_columns
-from loanmart.sources.tables import Table, WriteReport
+from loanmart.sources.tables import RowCounter, Table, WriteReport
 
 
 def land_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
@@ -51,14 +51,18 @@ def load_silver_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date])
 
 def build_silver_customers(mart: Datamart) -> WriteReport:
     """Clean both bronze customer tables and join the financials onto the attributes."""
-    attributes = _with_unique_extras(mart.bronze_attributes, taken=SILVER_CUSTOMERS)
-    financials = _with_unique_extras(
-        mart.bronze_financials, taken=[*SILVER_CUSTOMERS, *attributes.columns]
-    )
+    attributes = RowCounter(_with_unique_extras(mart.bronze_attributes, SILVER_CUSTOMERS))
+    taken = [*SILVER_CUSTOMERS, *attributes.rows.columns]
+    financials = RowCounter(_with_unique_extras(mart.bronze_financials, taken))
     joined = customers.join_customer_records(
-        customers.to_attribute_records(attributes), customers.to_financial_records(financials)
+        customers.to_attribute_records(attributes.rows),
+        customers.to_financial_records(financials.rows),
+    )
+    return mart.silver_customers.replace(
+        bind_columns(joined, SILVER_CUSTOMERS, "the customer join"),
+        bronze_attributes=attributes,
+        bronze_financials=financials,
     )
-    return mart.silver_customers.replace(bind_columns(joined, SILVER_CUSTOMERS, "customer join"))
 
 
 def build_gold_labels(
@@ -81,7 +85,7 @@ def build_gold_features(mart: Datamart) -> WriteReport:
     return mart.gold_features.replace(mart.silver_customers.read().select(*GOLD_FEATURES))
 
 
-def _with_unique_extras(table: Table, taken: Sequence[str]) -> DataFrame:
+def _with_unique_extras(table: Table, taken: Iterable[str]) -> DataFrame:
     """Read a table with its extra columns, prefixing those whose names are already taken."""
     rows = table.read(extra_columns=True)
     taken = {name.lower() for name in taken}

@@ -40,7 +40,9 @@ def join_issues(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     return key_counts(attributes, financials).where(F.col("issue").isNotNull())
 
 
-def undated_join_risks(labels: DataFrame, attributes: DataFrame, financials: DataFrame) -> DataFrame:
+def undated_join_risks(
+    labels: DataFrame, attributes: DataFrame, financials: DataFrame
+) -> DataFrame:
     """Per label date, what a join to the feature store by customer alone would get wrong."""
     customers = (
         key_counts(attributes, financials)

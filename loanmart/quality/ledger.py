@@ -1,20 +1,17 @@
-"""Checks on the loan ledger and on the labels made from it."""
+"""Checks on the loan ledger."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.dates import is_month_after, is_one_of, month_index
+from loanmart.functions.dates import is_month_after, month_index
 from loanmart.operators.casting import parsed_column
-from loanmart.operators.labels import to_labels
-from loanmart.operators.loans import LEDGER_NUMBERS, loan_timeline, to_silver_loans, type_ledger
-from loanmart.operators.snapshots import distinct_dates
+from loanmart.operators.loans import LEDGER_NUMBERS, loan_timeline, type_ledger
 from loanmart.schemas import LEDGER, LOAN_MONTH_KEY
-from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition
+from loanmart.settings import FIRST_MONTH, LAST_MONTH
 
 
 def with_failure_reasons(ledger: DataFrame) -> DataFrame:
@@ -38,8 +35,10 @@ def with_failure_reasons(ledger: DataFrame) -> DataFrame:
 
 
 def quarantine_ledger(ledger: DataFrame, path: str) -> DataFrame:
-    """Split raw rows, in one pass, into ``verdict=passed`` and ``verdict=quarantined`` under
-    ``path``. Returns the quarantined rows with their reasons."""
+    """Store raw rows under ``verdict=passed`` or ``verdict=quarantined``, in one pass.
+
+    Returns the quarantined rows with their reasons.
+    """
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
     judged = with_failure_reasons(ledger).withColumn("verdict", verdict)
     writer = judged.write.option("partitionOverwriteMode", "static")
@@ -111,39 +110,3 @@ def rollforward_breaks(loan_months: DataFrame, tolerance: float = 0.5) -> DataFr
     return checked.where(F.col("follows") & broken).select(
         *LOAN_MONTH_KEY, "overdue_amt", "expected_overdue", "balance", "expected_balance"
     )
-
-
-def label_totals(labels: DataFrame) -> DataFrame:
-    """One row: the number of labels and of distinct customers, where null counts as one."""
-    per_customer = labels.groupBy("customer_id").count()
-    return per_customer.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-        F.count("*").alias("distinct_customers"),
-    )
-
-
-def label_changes(
-    labels: DataFrame,
-    restated_ledger: DataFrame,
-    dates: Sequence[date],
-    definition: LabelDefinition = DEFAULT_LABEL,
-) -> DataFrame:
-    """The labels that loading a restated extract would add, remove or flip.
-
-    Only the months that the extract holds can change, so only their labels are read.
-    """
-    restated = to_silver_loans(restated_ledger, dates)
-    old = labels.where(is_one_of("snapshot_date", distinct_dates(restated)))
-    both = old.withColumnRenamed("label", "old_label").unionByName(
-        to_labels(restated, definition).withColumnRenamed("label", "new_label"),
-        allowMissingColumns=True,
-    )
-    old_label, new_label = F.col("old_label"), F.col("new_label")
-    kind = F.when(old_label.isNull(), "added").when(new_label.isNull(), "removed")
-    return (
-        both.where(F.col("loan_id").isNotNull())
-        .groupBy(*LOAN_MONTH_KEY)
-        .agg(F.max(old_label).alias("old_label"), F.max(new_label).alias("new_label"))
-        .where(~old_label.eqNullSafe(new_label))
-        .withColumn("change_kind", kind.otherwise("flipped"))
-    )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.book import open_book
 from loanmart.operators.snapshots import coverage
-from loanmart.quality import customers, ledger
-from loanmart.runtime import work_folder
+from loanmart.quality import customers, labels, ledger
+from loanmart.runtime import target_folder
 from loanmart.settings import FIRST_MONTH, LAST_MONTH, month_firsts
 
 
@@ -23,7 +23,7 @@ def snapshot_coverage(
 def ledger_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the ledger rows that silver would zero-fill or mislabel, with the reasons."""
     rows = open_book(spark, data_dir).raw_ledger
-    return ledger.quarantine_ledger(rows, target or work_folder(spark, "ledger-validation"))
+    return ledger.quarantine_ledger(rows, f"{target_folder(spark, target)}/validated_ledger")
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +44,23 @@ def arrears_rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and distinct customers of the whole stored label store."""
-    return ledger.label_totals(open_book(spark, data_dir).stored_labels)
+    return labels.label_totals(open_book(spark, data_dir).stored_labels)
+
+
+def unlabeled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loans that the label store lacks and why, since a model never learns from them."""
+    return labels.loans_without_label(open_book(spark, data_dir).loans)
+
+
+def label_definition_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each candidate definition of default foretells a loan's state at its last month."""
+    return labels.definition_accuracy(open_book(spark, data_dir).loans)
 
 
 def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the restated extract would add, remove or flip if it were published."""
     book = open_book(spark, data_dir)
-    return ledger.label_changes(book.labels, book.delivery("ledger_restated"), book.dates)
+    return labels.label_changes(book.labels, book.delivery("ledger_restated"), book.dates)
 
 
 def customer_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

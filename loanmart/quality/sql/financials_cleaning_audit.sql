@@ -19,7 +19,8 @@ WITH rules(column_name, zero_filled, clamped) AS (
     WHERE origin = 'extract'
 ), cells AS (
     SELECT column_name, coalesce(raw ->> column_name, '') AS cell, value, recount
-    FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (raw, recount))))
+    FROM numbers
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (raw, recount))))
 )
 SELECT
     column_name,

@@ -9,7 +9,6 @@ WITH earlier AS (
 )
 SELECT
     *,
-    CASE WHEN old_label IS NULL THEN 'added' WHEN new_label IS NULL THEN 'removed' ELSE 'flipped' END
-        AS change_kind
+    if(old_label IS NULL, 'added', if(new_label IS NULL, 'removed', 'flipped')) AS change_kind
 FROM earlier FULL JOIN later USING (loan_id, snapshot_date)
 WHERE loan_id IS NOT NULL AND old_label IS DISTINCT FROM new_label

@@ -50,6 +50,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loanmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def target_folder(spark: SparkSession, target: str | None) -> str:
+    """The folder in which a query keeps its tables: ``target``, or else a new work folder."""
+    return target.rstrip("/") if target else work_folder(spark, "query")
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and read it back."""
     rows.write.mode("overwrite").parquet(path)

@@ -11,6 +11,8 @@ LAST_MONTH = date(2025, 12, 1)
 BAD_DPD = 30
 # Loans that began before this day have run their full term.
 COMPLETED_BEFORE = date(2024, 1, 1)
+# The last installment of a loan with the usual term.
+FINAL_INSTALLMENT = 10
 # Models learn from what was known before this day and are judged on what came later.
 TRAINING_CUTOFF = date(2025, 1, 1)
 
@@ -28,6 +30,7 @@ class LabelDefinition:
 
 
 DEFAULT_LABEL = LabelDefinition()
+CANDIDATE_LABELS = tuple(LabelDefinition(dpd, mob) for dpd in (30, 60, 90) for mob in (3, 6, 9))
 
 
 def month_firsts(start: date = FIRST_MONTH, end: date = LAST_MONTH) -> list[date]:

@@ -31,14 +31,27 @@ class WriteReport:
     row_count: int
     rows_by_date: dict[date, int] = field(default_factory=dict)
     dates_without_rows: list[date] = field(default_factory=list)
+    input_rows: dict[str, int] = field(default_factory=dict)
 
     def __str__(self) -> str:
         lines = [f"{self.table}: {self.row_count} rows"]
+        lines += [f"  from {name}: {count} rows" for name, count in self.input_rows.items()]
         lines += [f"  {day}: {count} rows" for day, count in self.rows_by_date.items()]
         lines += [f"  {day}: no rows, skipped" for day in self.dates_without_rows]
         return "\n".join(lines)
 
 
+class RowCounter:
+    """Counts a frame in passing: use ``rows`` in its place, and ask after the first action."""
+
+    def __init__(self, rows: DataFrame):
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def count(self) -> int:
+        return self._observation.get["rows"]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that is always read and replaced as a whole."""
@@ -64,11 +77,15 @@ class Table:
         """``read``, for a table that may not have been written yet."""
         return self.read() if self.exists() else self.empty()
 
-    def replace(self, rows: DataFrame) -> WriteReport:
-        """Store ``rows`` in place of all earlier content, even if there are none."""
-        counted = Observation()
-        self._writer(rows.observe(counted, F.count("*").alias("rows"))).save(self.path)
-        return _logged(WriteReport(self.name, counted.get["rows"]))
+    def replace(self, rows: DataFrame, **inputs: RowCounter) -> WriteReport:
+        """Store ``rows`` in place of all earlier content, even if there are none.
+
+        The counts of any ``inputs`` that ``rows`` were made from are reported as well.
+        """
+        written = RowCounter(rows)
+        self._writer(written.rows).save(self.path)
+        input_rows = {name: counter.count() for name, counter in inputs.items()}
+        return _logged(WriteReport(self.name, written.count(), input_rows=input_rows))
 
     def with_columns(self, optional: Schema) -> Self:
         """The same Parquet table with more declared columns, null in files that lack them."""
@@ -86,8 +103,7 @@ class Table:
         return bind_columns(reader.parquet(*paths), self.schema, self.path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = CSV_OPTIONS if self.format == "csv" else {}
-        return rows.write.format(self.format).options(**options).mode("overwrite")
+        return _overwriting(rows, self.format)
 
 
 @dataclass(frozen=True)
@@ -126,11 +142,8 @@ class SnapshotTable(Table):
         rows = self._read_csv(paths)
         return rows if extra_columns else rows.select(*self.schema)
 
-    def replace(self, rows: DataFrame) -> WriteReport:
-        counted = Observation()
-        rows = rows.hint("rebalance", self.date_column).observe(counted, F.count("*").alias("rows"))
-        self._save_split(rows, "static")
-        return _logged(WriteReport(self.name, counted.get["rows"]))
+    def replace(self, rows: DataFrame, **inputs: RowCounter) -> WriteReport:
+        return super().replace(rows.hint("rebalance", self.date_column), **inputs)
 
     def replace_snapshots(
         self,
@@ -156,7 +169,7 @@ class SnapshotTable(Table):
             counted = Observation()
             # A frequency sketch with a counter for every date never has to estimate.
             tally = F.expr(f"approx_top_k({self.date_column}, {len(counts)}, {2 * len(counts)})")
-            self._save_split(rows.observe(counted, tally.alias("tally")), "dynamic")
+            self._writer(rows.observe(counted, tally.alias("tally")), "dynamic").save(self.path)
             counts.update(map(tuple, counted.get["tally"]))
         emptied = {day for day in even_if_empty if not counts.get(day)}
         self.clear_snapshots(emptied)
@@ -168,13 +181,14 @@ class SnapshotTable(Table):
         """Store these dates as empty snapshots, which dynamic overwrite alone cannot do."""
 
         def clear(day: date) -> None:
-            self._writer(self.empty().drop(self.date_column)).save(self.snapshot_path(day))
+            nothing = self.empty().drop(self.date_column)
+            _overwriting(nothing, self.format).save(self.snapshot_path(day))
 
         run_together(self.spark, *(partial(clear, day) for day in dates))
 
-    def _save_split(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.date_column).save(self.path)
+    def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+        writer = super()._writer(rows).partitionBy(self.date_column)
+        return writer.option("partitionOverwriteMode", overwrite)
 
     def _read_csv(self, paths: Sequence[str]) -> DataFrame:
         # Snapshots landed from different extracts can carry different extra columns.
@@ -191,6 +205,11 @@ class SnapshotTable(Table):
         return rows.withColumn(self.date_column, F.col(self.date_column).cast("date"))
 
 
+def _overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    options = CSV_OPTIONS if file_format == "csv" else {}
+    return rows.write.format(file_format).options(**options).mode("overwrite")
+
+
 def _logged(report: WriteReport) -> WriteReport:
     log.info("%s", report)
     return report

@@ -38,6 +38,7 @@ def upsert(
         return table.replace_snapshots(rows, dates)
 
     stored = table.read(dates, extra_columns=True)
+    # A hot stored key is on the side of an anti join that adaptive execution splits.
     kept = stored.join(replaced.select(*keys), list(keys), "left_anti")
     merged = rows.unionByName(kept, allowMissingColumns=True).hint("rebalance", table.date_column)
     staged = store(merged, _staged_rows_path(table))

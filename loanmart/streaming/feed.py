@@ -64,7 +64,8 @@ class LiveLabelStore(StreamJob):
         super().__init__(spark, target)
         self.dates = dates
         self.definition = definition
-        self.table = SnapshotTable(spark, "labels", f"{self.target}/labels", GOLD_LABELS | _MESSAGE_ID)
+        schema = GOLD_LABELS | _MESSAGE_ID
+        self.table = SnapshotTable(spark, "labels", f"{self.target}/labels", schema)
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()

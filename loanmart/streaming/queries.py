@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.book import open_book
-from loanmart.runtime import work_folder
+from loanmart.runtime import target_folder
 from loanmart.schemas import DELIVERIES
 from loanmart.settings import month_firsts
 from loanmart.streaming.base import read_stream
@@ -22,19 +22,19 @@ from loanmart.streaming.uploads import UploadLanding
 
 def stream_silver_loans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Turn the ledger feed into silver loan rows, storing each message exactly once."""
-    job = SilverLoanLog(spark, _folder(spark, target), month_firsts())
+    job = SilverLoanLog(spark, target_folder(spark, target), month_firsts())
     return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
 
 
 def stream_label_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep a label store current from the ledger feed as corrections add, flip or remove labels."""
-    job = LiveLabelStore(spark, _folder(spark, target), month_firsts())
+    job = LiveLabelStore(spark, target_folder(spark, target), month_firsts())
     return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Watch the ledger feed by day for redeliveries, undated rows and rows about past months."""
-    job = FeedMonitor(spark, _folder(spark, target))
+    job = FeedMonitor(spark, target_folder(spark, target))
     return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
 
 
@@ -43,7 +43,8 @@ def stream_default_alerts(
 ) -> DataFrame:
     """Alert, with the borrower's risk features, on defaults that the ledger does not show yet."""
     book = open_book(spark, data_dir)
-    job = DefaultAlerts(spark, _folder(spark, target), book.dates, book.loans, book.feature_versions)
+    folder = target_folder(spark, target)
+    job = DefaultAlerts(spark, folder, book.dates, book.loans, book.feature_versions)
     return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
 
 
@@ -51,13 +52,13 @@ def stream_bad_rate_curve(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the bad-rate curve up to date as ledger rows arrive."""
-    job = LiveBadRateCurve(spark, _folder(spark, target), month_firsts())
+    job = LiveBadRateCurve(spark, target_folder(spark, target), month_firsts())
     return job.catch_up(_stream(spark, data_dir, "loan_ledger"))
 
 
 def stream_loan_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep one current status row per loan as ledger rows arrive in any order."""
-    job = LoanStatusTable(spark, _folder(spark, target), month_firsts())
+    job = LoanStatusTable(spark, target_folder(spark, target), month_firsts())
     return job.catch_up(_stream(spark, data_dir, "loan_ledger"))
 
 
@@ -65,7 +66,7 @@ def stream_customer_features(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Publish a customer's features once both the attribute and the financial record are in."""
-    return CustomerFeatureLog(spark, _folder(spark, target)).catch_up(
+    return CustomerFeatureLog(spark, target_folder(spark, target)).catch_up(
         _stream(spark, data_dir, "customer_attributes"),
         _stream(spark, data_dir, "customer_financials"),
     )
@@ -75,13 +76,9 @@ def stream_upload_landing(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Land uploaded CSV files in bronze, each once, setting aside bad files and records."""
-    job = UploadLanding(spark, _folder(spark, target))
+    job = UploadLanding(spark, target_folder(spark, target))
     return job.catch_up(_stream(spark, data_dir, "csv_uploads"))
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", DELIVERIES[name])
-
-
-def _folder(spark: SparkSession, target: str | None) -> str:
-    return target or work_folder(spark, "stream")

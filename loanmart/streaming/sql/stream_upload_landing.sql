@@ -7,5 +7,7 @@ SELECT
     count(*) AS row_count,
     count(DISTINCT upload_id) AS file_count
 FROM csv_scan
-WHERE upload_id IN (SELECT min(upload_id) FROM csv_uploads GROUP BY target_table, file_name, csv_text)
+WHERE upload_id IN (
+    SELECT min(upload_id) FROM csv_uploads GROUP BY target_table, file_name, csv_text
+)
 GROUP BY 1, 2

@@ -1,4 +1,4 @@
-"""Judge uploads and set aside the files and records that must not reach bronze."""
+"""Check uploads and set aside the files and records that must not reach bronze."""
 
 from __future__ import annotations
 
@@ -29,8 +29,8 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
             *_FILE,
             "accepted",
             "missing_columns",
-            (F.array_size("records") - F.array_size("bad_lines")).cast("long").alias("good_records"),
-            F.array_size("bad_lines").cast("long").alias("bad_records"),
+            (F.size("records") - F.size("bad_lines")).cast("long").alias("good_records"),
+            F.size("bad_lines").cast("long").alias("bad_records"),
             "bad_lines",
             F.when(~F.col("accepted"), F.col("csv_text")).alias("rejected_text"),
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.runtime import work_folder
+from loanmart.runtime import target_folder
 from loanmart.sources.extracts import read_delivery
 from loanmart.uploads.parsing import infer_column_types, scan_uploads
 from loanmart.uploads.quarantine import quarantine_uploads
@@ -13,8 +13,10 @@ from loanmart.uploads.quarantine import quarantine_uploads
 def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether each upload has its table's columns; bad files and records are quarantined."""
     uploads = read_delivery(spark, data_dir, "csv_uploads")
-    verdicts = quarantine_uploads(uploads, target or work_folder(spark, "upload-quarantine"))
-    return verdicts.select("upload_id", "accepted", "missing_columns", "good_records", "bad_records")
+    verdicts = quarantine_uploads(uploads, target_folder(spark, target))
+    return verdicts.select(
+        "upload_id", "accepted", "missing_columns", "good_records", "bad_records"
+    )
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

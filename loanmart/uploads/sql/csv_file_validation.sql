@@ -6,4 +6,5 @@ SELECT
     coalesce(good, 0) AS good_records,
     len(records) - good_records AS bad_records
 FROM upload_files
-LEFT JOIN (SELECT upload_id, count(*) AS good FROM good_upload_records GROUP BY ALL) USING (upload_id)
+LEFT JOIN (SELECT upload_id, count(*) AS good FROM good_upload_records GROUP BY ALL)
+    USING (upload_id)

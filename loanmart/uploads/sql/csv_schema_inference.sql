@@ -18,7 +18,8 @@ SELECT
         WHEN 0 THEN 'string'
         WHEN count(TRY_CAST(digits AS INT)) THEN 'int'
         WHEN count(TRY_CAST(digits AS BIGINT)) THEN 'bigint'
-        WHEN count_if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN count_if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN 'double'
         WHEN count_if(year(day) > 0) THEN 'date'
         ELSE 'string'
     END AS inferred_type,

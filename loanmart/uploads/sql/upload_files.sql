@@ -11,7 +11,8 @@ WITH required AS (
     ) AS lines
     FROM csv_uploads LEFT JOIN targets USING (target_table)
 ), headed AS (
-    SELECT *, coalesce([trim(lower(n), ' "') FOR n IN split(lines[1], ',')], []) AS header FROM split
+    SELECT *, coalesce([trim(lower(n), ' "') FOR n IN split(lines[1], ',')], []) AS header
+    FROM split
 )
 SELECT
     *,

@@ -14,7 +14,8 @@ ODD_NUMBERS = [
     *(None, "", " ", "n/a", "NaN", "Infinity", "-inf", "5d", "2f", "0x1p3", "1,250.00", "12..5"),
     *("１２", "7\u00a0", "\x017", "7\u2028", "1 2", "e5", ".", "+", "_", "5_", "__90.5__", "-2_"),
     *("7.0", "3.7", "-3.7", "+4", "5.", ".5", "35000E-2", "1e1", " 12 ", "\t6\x0b", "-0", "-0.5"),
-    *("-1", "0", "0.1", "0.3", "1e-3", "1e-60", "3e9", "2147483647.5", "-2147483648", "1e39", "1e999"),
+    *("-1", "0", "0.1", "0.3", "1e-3", "1e-60", "3e9"),
+    *("2147483647.5", "-2147483648", "1e39", "1e999"),
 ]
 ODD_DATES = [
     *(None, "", "pending", "01/03/2024", "2023-02-30", "2024-3-1", "2024-03", "20240301"),
@@ -29,9 +30,11 @@ LOAN_LISTS = [
 ]
 HISTORIES = [
     *(None, "", "12 Years and 3 Months", "7 Years and 11 Months", "5 Years", "8 Months"),
-    *("1 Year and 2 Months", "2.5 Years and 0 Months", "3 Months 4 Years 9 Years", "٣ Years 1 Months"),
+    *("1 Year and 2 Months", "2.5 Years and 0 Months"),
+    *("3 Months 4 Years 9 Years", "٣ Years 1 Months"),
     *("99999999999 Years and 1 Months", "200000000 Years and 1 Months", "007 Years and 01 Months"),
 ]
+CREDIT_MIXES = ["Bad", "Standard", "Good", "good", " Bad", "Bad,Standard", None]
 BEHAVIOURS = [
     *(None, "???", "Low_spent_Small_value_payments", "High_spent_Medium_value_payments"),
     *("low_spent_Large_value_payments", "High_spent", "was High_spent, now Low_spent"),
@@ -41,7 +44,10 @@ BEHAVIOURS = [
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     ledger = maker.ledger()
-    keys = [(maker.customer(), maker.cell(_month(maker.pick(range(-3, 34))), ODD_DATES)) for _ in range(260)]
+    keys = [
+        (maker.customer(), maker.cell(_month(maker.pick(range(-3, 34))), ODD_DATES))
+        for _ in range(260)
+    ]
     attributes = [maker.attribute(*maker.pick(keys)) for _ in range(350)]
     financials = [maker.financial(*maker.pick(keys)) for _ in range(380)]
     restated_months = {_month(2), _month(14), _month(35)}
@@ -84,7 +90,8 @@ class _Maker:
             customer, risk, overdue = self.customer(), self.pick([0.05, 0.3, 0.8]), 0
             for mob in range(tenure + 1):
                 due = 100 if mob else 0
-                paid = self.pick([0, 0, 50]) if self.chance(risk) else due + self.pick([0, overdue, 100])
+                payments = [0, 0, 50] if self.chance(risk) else [due, due + overdue, due + 100]
+                paid = self.pick(payments)
                 overdue += due - paid
                 amounts = {
                     "tenure": tenure,
@@ -134,7 +141,7 @@ class _Maker:
             "snapshot_date": day,
             "credit_utilization_ratio": "0.1",
             "type_of_loan": self.pick(LOAN_LISTS),
-            "credit_mix": self.pick(["Bad", "Standard", "Good", "good", " Bad", "Bad,Standard", None]),
+            "credit_mix": self.pick(CREDIT_MIXES),
             "credit_history_age": self.pick(HISTORIES),
             "payment_of_min_amount": self.pick(["Yes", "No", "Yes ", "NO", "", None]),
             "payment_behaviour": self.pick(BEHAVIOURS),
@@ -153,11 +160,12 @@ class _Maker:
         return messages
 
     def uploads(self, sources: dict[str, list[dict]]) -> list[dict]:
-        files = [(name, self.csv_file(name, rows)) for name, rows in sources.items() for _ in range(20)]
+        files = [(name, self.csv_file(name, sources[name])) for name in sources for _ in range(20)]
         header = ",".join(EXTRACTS["customer_attributes"])
         texts = [
-            *("", "\ufeff", "\r\n\n", header, f"\n\r\n{header}\n", f"\ufeff\ufeff{header}", f"{header}\r"),
-            f'{header},age,\nC1,"a\nb",1,2,3,4,5,6\nC2,x\ry,9223372036854775808,3000000000, ,,7,8\r',
+            *("", "\ufeff", "\r\n\n", header, f"\n\r\n{header}\n"),
+            *(f"\ufeff\ufeff{header}", f"{header}\r"),
+            f'{header},age,\nC1,"a\nb",1,2,3,4,5,6\nC2,x\ry,{2**63},3000000000, ,,7,8\r',
             f'{header}\nC1,"{"long, " * 20_000}",{"0" * 30}1, +5 ,\x0b7,2024-02-29\n \n,,,,,\n',
         ]
         files += [("customer_attributes", text) for text in texts]
@@ -180,7 +188,8 @@ class _Maker:
         lines = [",".join(self.pick([c, c.upper(), f' "{c}" ']) for c in columns)]
         for row in self.random.sample(rows, self.pick(range(8))):
             line = ",".join(self.field(row.get(column) or "") for column in columns)
-            faults = [line + ",", line.partition(",")[2], '"' + line, line + '"x', ' "x"' + line, ""]
+            faults = [f"{line},", line.partition(",")[2], f'"{line}', f'{line}"x', f' "x"{line}']
+            faults.append("")
             lines.append(self.cell(line, faults, 0.25))
         line_end = self.pick(["\n", "\r\n"])
         return self.pick(["", "\ufeff"]) + line_end.join(lines) + self.pick(["", line_end])

@@ -129,7 +129,8 @@ def test_a_stopped_run_counts_for_nothing_once_its_inputs_change(mart, tmp_path)
 
     sources = small_extracts(tmp_path, THREE_LOANS * 2)
     Backfill(mart, sources, JULY, JULY).build()
-    assert tuples(monthly_totals(mart, [JULY, AUGUST])) == [(JULY, 2, 2, 2, 2), (AUGUST, 0, 0, 0, 0)]
+    totals = monthly_totals(mart, [JULY, AUGUST])
+    assert tuples(totals) == [(JULY, 2, 2, 2, 2), (AUGUST, 0, 0, 0, 0)]
     Backfill(mart, sources, JULY, JULY, LabelDefinition(90, 6)).build()
     assert tuples(mart.gold_labels.read(), "label", "label_def") == [(0, "90dpd_6mob")] * 2
 
@@ -150,6 +151,18 @@ def test_months_one_by_one_equal_the_range_and_extra_columns_pass_through(mart,
     assert "Branch" not in mart.gold_features.read(extra_columns=True).columns
 
 
+def test_every_stage_reports_its_rows(mart, tmp_path):
+    run = Backfill(mart, small_extracts(tmp_path, THREE_LOANS[:1] * 2), JULY, AUGUST)
+    run.build()
+    reports = {report.table: report for report in run.reports}
+    assert len(reports) == 7
+    for table in mart.loan_tables:
+        assert reports[table.name].rows_by_date == {JULY: 2}
+        assert reports[table.name].dates_without_rows == [AUGUST]
+    inputs = reports["silver_customers"].input_rows
+    assert inputs == {"bronze_attributes": 1, "bronze_financials": 1}
+
+
 def test_an_empty_range_builds_only_the_customer_tables(mart, tmp_path):
     counts = Backfill(mart, small_extracts(tmp_path), AUGUST, JULY).run()
     assert tuples(counts) == sorted((table.name, None, 1) for table in mart.customer_tables)

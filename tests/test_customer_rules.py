@@ -3,7 +3,7 @@ from datetime import date
 
 from loanmart.operators import customers
 from loanmart.operators.labels import to_labeled_features
-from loanmart.operators.loans import to_loan_months, to_silver_loans
+from loanmart.operators.loans import to_silver_loans
 from loanmart.schemas import SILVER_CUSTOMERS
 from loanmart.settings import month_firsts
 from tests.support import ledger_row, raw_frame, tuples
@@ -96,13 +96,13 @@ def test_the_join_is_exact_and_multiplies_repeats(spark):
 def test_a_loan_sees_no_record_from_after_its_start(spark):
     days = ["2022-06-15", "2023-01-01", "2023-01-02"]
     versions = customers.feature_versions(
-        attribute_records(spark, *(("C1", day, str(age)) for age, day in enumerate(days, start=30))),
+        attribute_records(spark, *(("C1", day, str(age)) for age, day in enumerate(days, 30))),
         financial_records(spark, ("C1", days[0], "100")),
     )
     starts = {"early": "2022-01-01", "between": "2022-12-31", "same day": "2023-01-01", "no": None}
     rows = [ledger_row(loan, "2023-07-01", 6, loan_start_date=day) for loan, day in starts.items()]
-    months = to_loan_months(to_silver_loans(raw_frame(spark, "loan_ledger", rows), month_firsts()))
-    labeled = to_labeled_features(months, versions)
+    loans = to_silver_loans(raw_frame(spark, "loan_ledger", rows), month_firsts())
+    labeled = to_labeled_features(loans, versions)
     assert tuples(labeled, "loan_id", "feature_date", "age", "annual_income") == [
         ("between", date(2022, 6, 15), 30, 100),
         ("early", None, None, None),

@@ -4,8 +4,14 @@ import pytest
 
 from loanmart.analytics import loan_history, transitions
 from loanmart.operators.labels import to_labels
-from loanmart.operators.loans import loan_months_with_conflicts, to_loan_months, to_silver_loans
-from loanmart.quality.ledger import label_totals, quarantine_ledger
+from loanmart.operators.loans import (
+    loan_months_at,
+    loan_months_with_conflicts,
+    to_loan_months,
+    to_silver_loans,
+)
+from loanmart.quality.labels import label_totals
+from loanmart.quality.ledger import quarantine_ledger
 from loanmart.schemas import LEDGER, SILVER_LOANS
 from loanmart.settings import LabelDefinition, month_firsts
 from tests.support import ledger_row, raw_frame, tuples
@@ -62,7 +68,8 @@ def test_delinquency_of_single_rows(either_mode):
 def test_a_label_describes_its_own_month_only(spark):
     loans = silver(spark, loan_with_arrears("L1", [0, 0, 0, 100, 300, 100, 0, 200]))
     assert tuples(to_labels(loans), "label", "label_def") == [(0, "30dpd_6mob")]
-    assert tuples(to_labels(loans, LabelDefinition(60, 4)), "label", "label_def") == [(1, "60dpd_4mob")]
+    earlier = to_labels(loans, LabelDefinition(60, 4))
+    assert tuples(earlier, "label", "label_def") == [(1, "60dpd_4mob")]
     assert tuples(to_labels(loans, LabelDefinition(30, 8))) == []
     ever = loan_history.ever_bad_labels(to_loan_months(loans))
     assert tuples(ever, "label", "ever_label", "first_bad_date") == [(0, 1, date(2023, 4, 1))]
@@ -84,6 +91,14 @@ def test_conflicts_go_to_the_row_with_most_arrears(spark):
     assert tuples(resolved, *SILVER_LOANS) == tuples(to_loan_months(loans))
 
 
+@pytest.mark.parametrize("most_to_broadcast", [0, 100])
+def test_a_row_at_another_month_on_book_can_win_its_month(spark, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr("loanmart.operators.loans.MAX_BROADCAST_HASHES", most_to_broadcast)
+    rivals = [("loses", 6, 0), ("loses", 5, 100), ("wins", 6, 100), ("wins", 5, 0), ("never", 5, 0)]
+    loans = silver(spark, [ledger_row(loan, "2023-07-01", *rest) for loan, *rest in rivals])
+    assert tuples(loan_months_at(loans, 6), "loan_id") == [("wins",)]
+
+
 def test_episodes_end_by_cure_gap_or_not_at_all(spark):
     months = to_loan_months(silver(spark, loan_with_arrears("L1", [50, 150, 0, 70, None, 80])))
     episodes = loan_history.arrears_episodes(months)

@@ -13,6 +13,7 @@ from loanmart.models.forest import Forest
 from loanmart.models.segments import Segmentation
 from loanmart.runtime import run_together
 from loanmart.schemas import FEATURES, SILVER_LOANS
+from loanmart.sources.tables import Table
 from tests.support import defined_result, sample_dir, tuples
 
 CUTOFF = date(2025, 1, 1)
@@ -77,7 +78,8 @@ def expected(data_dir: str, name: str) -> pd.DataFrame:
 
 def run_all(spark, data_dir: str, selected) -> dict[str, pd.DataFrame]:
     jobs = (lambda query=query: query(spark, data_dir).toArrow().to_pandas() for query in selected)
-    return dict(zip((query.__name__ for query in selected), run_together(spark, *jobs), strict=True))
+    names = (query.__name__ for query in selected)
+    return dict(zip(names, run_together(spark, *jobs), strict=True))
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -155,7 +157,7 @@ def test_customers_get_the_exact_score_and_its_main_reason(results, exact, curre
 
 def test_forest_scores_every_later_loan(results, labeled):
     later = labeled[labeled.label_date >= CUTOFF]
-    scored = results["default_scores_out_of_time"].merge(later, on=["loan_id", "label"], how="outer")
+    scored = results["default_scores_out_of_time"].merge(later, "outer", ["loan_id", "label"])
     assert len(scored) == len(later)
     assert scored.score.between(0, 1).all()
     assert scored.groupby(NAMES, dropna=False).score.nunique().max() == 1
@@ -183,7 +185,8 @@ def by_loan_month(rows: pd.DataFrame, column: str) -> dict:
 def test_early_warning_has_one_case_per_up_to_date_month(results, data_dir):
     cases = months_with_later_row(data_dir, 1)
     cases = cases[(cases.dpd == 0) & (cases.snapshot_date >= CUTOFF)]
-    cases = cases.assign(outcome=(cases.dpd_later >= 30).astype(float).where(cases.mob_later.notna()))
+    outcome = (cases.dpd_later >= 30).astype(float).where(cases.mob_later.notna())
+    cases = cases.assign(outcome=outcome)
     scored = results["next_month_delinquency_model"]
     assert len(scored) == len(cases)
     assert by_loan_month(scored, "outcome") == by_loan_month(cases, "outcome")
@@ -228,7 +231,8 @@ def test_one_label_alone_gives_no_model(spark):
 
 
 @pytest.mark.parametrize(
-    ("scale", "least_default_auc", "least_warning_auc"), [("sf0.01", 0.65, 0.63), ("sf0.1", 0.70, 0.68)]
+    ("scale", "least_default_auc", "least_warning_auc"),
+    [("sf0.01", 0.65, 0.63), ("sf0.1", 0.70, 0.68)],
 )
 def test_models_predict_later_outcomes(spark, scale, least_default_auc, least_warning_auc):
     results = run_all(spark, sample_dir(scale), MODEL_QUERIES[4:8])
@@ -246,7 +250,8 @@ def test_models_predict_later_outcomes(spark, scale, least_default_auc, least_wa
 
 
 def test_later_ledger_rows_do_not_change_earlier_predictions(spark):
-    months = spark.createDataFrame(defined_result(sample_dir(), "loan_months")).select(*SILVER_LOANS)
+    resolved = spark.createDataFrame(defined_result(sample_dir(), "loan_months"))
+    months = resolved.select(*SILVER_LOANS)
     history = spark.createDataFrame(defined_result(sample_dir(), "customer_feature_history"))
     versions = history.drop("valid_to", "is_current")
     known = F.col("snapshot_date") <= F.lit(date(2025, 3, 1))
@@ -271,12 +276,15 @@ def test_forest_finds_an_interaction_and_survives_saving(spark, tmp_path):
     )
     rows = rows.withColumn("label", ((F.col("a") > 0.5) & (F.col("b") < 0.3)).cast("int"))
     training, held_out = rows.where("id < 2000"), rows.where("id >= 2000")
+    # A counted write leaves the session in a state that cannot be sent along with a model.
+    Table(spark, "rows", str(tmp_path / "rows"), {}).replace(rows)
     forest = Forest.fit(training, ["id"], inputs, "label", trees=10)
     forest.save(str(tmp_path / "forest"))
     loaded = Forest.load(str(tmp_path / "forest"), inputs)
     assert tuples(loaded.score(held_out)) == tuples(forest.score(held_out))
 
-    increase = dict(tuples(forest.importance(held_out, "id", "label"), "feature", "log_loss_increase"))
+    ranking = forest.importance(held_out, "id", "label")
+    increase = dict(tuples(ranking, "feature", "log_loss_increase"))
     assert min(increase["a"], increase["b"]) > 0.1 > 0.01 > increase["noise"]
 
 
@@ -303,11 +311,12 @@ def test_a_salary_at_odds_with_income_is_flagged_but_absurd_values_are_not(spark
     rows.loc[high[:5], "monthly_inhand_salary"] = rows.monthly_inhand_salary.quantile(0.3)
     rows.loc[high[5:10], "customer_id"] = "absurd"
     rows.loc[high[5:10], "annual_income"] = 1e9
-    scores = anomalies.anomaly_scores(spark.createDataFrame(pa.Table.from_pandas(rows, table.schema)))
-    scores = scores.toArrow().to_pandas()
+    features = spark.createDataFrame(pa.Table.from_pandas(rows, table.schema))
+    scores = anomalies.anomaly_scores(features).toArrow().to_pandas()
 
     at_odds = scores[scores.customer_id == "at odds"]
     assert at_odds.needs_review.all()
-    assert set(at_odds.feature_a) | set(at_odds.feature_b) == {"annual_income", "monthly_inhand_salary"}
+    assert set(at_odds.feature_a) == {"annual_income"}
+    assert set(at_odds.feature_b) == {"monthly_inhand_salary"}
     assert not scores[scores.customer_id == "absurd"].needs_review.any()
     assert scores.needs_review.mean() < 0.03

@@ -17,8 +17,8 @@ def data_dir(request, data_dirs):
 
 def test_distinct_ids_are_within_five_percent(spark, data_dir):
     periods = defaultdict(list, all=[])
-    loans = defined_result(data_dir, "silver_loans").select(["snapshot_date", "customer_id", "loan_id"])
-    for row in loans.to_pylist():
+    loans = defined_result(data_dir, "silver_loans")
+    for row in loans.select(["snapshot_date", "customer_id", "loan_id"]).to_pylist():
         for name in (str(row["snapshot_date"])[:7], str(row["snapshot_date"])[:4], "all"):
             periods[name].append(row)
 

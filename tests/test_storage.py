@@ -27,7 +27,8 @@ cell_text = st.text(
 def table(spark, tmp_path):
     schema = {"key": "string", "snapshot_date": "date", "value": "int"}
     table = SnapshotTable(spark, "example", str(tmp_path / "table"), schema)
-    table.replace_snapshots(rows(spark, ("a", JANUARY, 1), ("b", JANUARY, 2), ("a", FEBRUARY, 3)), MONTHS)
+    content = rows(spark, ("a", JANUARY, 1), ("b", JANUARY, 2), ("a", FEBRUARY, 3))
+    table.replace_snapshots(content, MONTHS)
     return table
 
 
@@ -42,7 +43,8 @@ def test_any_cell_reaches_bronze_unchanged(spark, tmp_path_factory, cells):
     folder, cells = tmp_path_factory.mktemp("landing"), [*cells, *ODD_NAMES]
     records = [dict(zip(ATTRIBUTES, cells[first:] + cells)) for first in range(len(cells))]
     records += [dict.fromkeys(ATTRIBUTES), dict(zip(ATTRIBUTES, ATTRIBUTES))]
-    extract = read_extract(spark, write_csv(folder / "a.csv", list(ATTRIBUTES), records), ATTRIBUTES)
+    path = write_csv(folder / "attributes.csv", list(ATTRIBUTES), records)
+    extract = read_extract(spark, path, ATTRIBUTES)
     mart = Datamart(spark, str(folder / "mart"))
     assert stages.land_attributes(mart, extract).row_count == len(records)
     expected = ({name: cell or None for name, cell in record.items()} for record in records)

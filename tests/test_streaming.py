@@ -1,4 +1,4 @@
-"""Every streaming job ends with its defined result, however input arrives and runs are cut short."""
+"""Every streaming job ends with its defined result, however input arrives or runs are stopped."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor

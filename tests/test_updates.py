@@ -78,7 +78,8 @@ def test_a_correction_rewrites_only_its_month_and_can_withdraw_a_label(loaded, t
 
 
 def test_a_financial_correction_reaches_the_dated_features(spark, loaded, tmp_path):
-    keys = [{"customer_id": "C1", "snapshot_date": day} for day in ("2023-07-15", "2023-08-01", None)]
+    days = ("2023-07-15", "2023-08-01", None)
+    keys = [{"customer_id": "C1", "snapshot_date": day} for day in days]
     stages.land_attributes(loaded, raw_frame(spark, "customer_attributes", keys))
     stages.land_financials(loaded, raw_frame(spark, "customer_financials", keys * 2))
     stages.build_silver_customers(loaded)
@@ -131,7 +132,8 @@ def test_rebuilding_one_definition_leaves_the_others(spark, tmp_path):
     def loans(rows):
         return to_silver_loans(raw_frame(spark, "loan_ledger", rows), month_firsts())
 
-    grid, lenient, strict = LabelGrid(spark, str(tmp_path)), LabelDefinition(60), LabelDefinition(30)
+    grid = LabelGrid(spark, str(tmp_path))
+    lenient, strict = LabelDefinition(60), LabelDefinition(30)
     grid.rebuild(loans(LEDGER_ROWS), month_firsts(), [lenient, strict])
     untouched = data_files(f"{tmp_path}/label_def=60dpd_6mob")
     corrected = [ledger_row("L1", "2023-07-01", 5), ledger_row("L2", "2023-08-01", 6, 100)]

@@ -20,7 +20,8 @@ def uploads(spark, *texts, target="customer_attributes"):
 def test_column_order_and_line_ends_change_no_row(either_mode):
     plain = f'{HEADER}\nbad\nC1,"Lee, ""A"" \\", 30 ,"",,2024-01-01\n'
     shuffled = (
-        '\ufeff\r\n "Snapshot_Date" ,AGE,balance,age,ssn,occupation,Name,customer_id\r\n\r\n"bad\r\n'
+        '\ufeff\r\n "Snapshot_Date" ,AGE,balance,age,ssn,occupation,Name,customer_id\r\n'
+        '\r\n"bad\r\n'
         '2024-01-01, 30 ,9,99,,,"Lee, ""A"" \\",C1'
     )
     records = scan_uploads(uploads(either_mode, plain, shuffled))
