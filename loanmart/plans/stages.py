@@ -1,4 +1,4 @@
-"""The seven stages of the datamart. Each reads its input once and writes one table.
+"""The stages of the datamart, each of which writes one table.
 
 The loan stages take a list of dates and handle all of them in a single job, so a monthly run and
 a backfill of years are the same call. Every stage can be repeated without changing its result.
@@ -15,11 +15,12 @@ from loanmart.operators import customers
 from loanmart.operators.labels import to_labels
 from loanmart.operators.loans import to_silver_loans
 from loanmart.operators.snapshots import on_dates
+from loanmart.runtime import run_together
 from loanmart.schemas import GOLD_FEATURES, SILVER_CUSTOMERS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import bind_columns
-from loanmart.sources.tables import RowCounter, Table, WriteReport
+from loanmart.sources.tables import Table, WriteReport
 
 
 def land_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
@@ -51,17 +52,19 @@ def load_silver_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date])
 
 def build_silver_customers(mart: Datamart) -> WriteReport:
     """Clean both bronze customer tables and join the financials onto the attributes."""
-    attributes = RowCounter(_with_unique_extras(mart.bronze_attributes, SILVER_CUSTOMERS))
-    taken = [*SILVER_CUSTOMERS, *attributes.rows.columns]
-    financials = RowCounter(_with_unique_extras(mart.bronze_financials, taken))
-    joined = customers.join_customer_records(
-        customers.to_attribute_records(attributes.rows),
-        customers.to_financial_records(financials.rows),
+    attributes = _with_unique_extras(mart.bronze_attributes, SILVER_CUSTOMERS)
+    taken = [*SILVER_CUSTOMERS, *attributes.columns]
+    financials = _with_unique_extras(mart.bronze_financials, taken)
+    records = customers.to_attribute_records(attributes), customers.to_financial_records(financials)
+    joined, attribute_rows, financial_rows = run_together(
+        mart.spark,
+        lambda: customers.join_customer_records(*records),
+        attributes.count,
+        financials.count,
     )
     return mart.silver_customers.replace(
         bind_columns(joined, SILVER_CUSTOMERS, "the customer join"),
-        bronze_attributes=attributes,
-        bronze_financials=financials,
+        input_rows={"bronze_attributes": attribute_rows, "bronze_financials": financial_rows},
     )
 
 

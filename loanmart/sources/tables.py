@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial, reduce
@@ -41,17 +41,6 @@ class WriteReport:
         return "\n".join(lines)
 
 
-class RowCounter:
-    """Counts a frame in passing: use ``rows`` in its place, and ask after the first action."""
-
-    def __init__(self, rows: DataFrame):
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
-
-    def count(self) -> int:
-        return self._observation.get["rows"]
-
-
 @dataclass(frozen=True)
 class Table:
     """A table that is always read and replaced as a whole."""
@@ -77,15 +66,14 @@ class Table:
         """``read``, for a table that may not have been written yet."""
         return self.read() if self.exists() else self.empty()
 
-    def replace(self, rows: DataFrame, **inputs: RowCounter) -> WriteReport:
+    def replace(self, rows: DataFrame, input_rows: Mapping[str, int] | None = None) -> WriteReport:
         """Store ``rows`` in place of all earlier content, even if there are none.
 
-        The counts of any ``inputs`` that ``rows`` were made from are reported as well.
+        ``input_rows``, the sizes of the tables that the rows were made from, go into the report.
         """
-        written = RowCounter(rows)
-        self._writer(written.rows).save(self.path)
-        input_rows = {name: counter.count() for name, counter in inputs.items()}
-        return _logged(WriteReport(self.name, written.count(), input_rows=input_rows))
+        counted = Observation()
+        self._writer(rows.observe(counted, F.count("*").alias("n"))).save(self.path)
+        return _logged(WriteReport(self.name, counted.get["n"], input_rows=dict(input_rows or {})))
 
     def with_columns(self, optional: Schema) -> Self:
         """The same Parquet table with more declared columns, null in files that lack them."""
@@ -142,8 +130,8 @@ class SnapshotTable(Table):
         rows = self._read_csv(paths)
         return rows if extra_columns else rows.select(*self.schema)
 
-    def replace(self, rows: DataFrame, **inputs: RowCounter) -> WriteReport:
-        return super().replace(rows.hint("rebalance", self.date_column), **inputs)
+    def replace(self, rows: DataFrame, input_rows: Mapping[str, int] | None = None) -> WriteReport:
+        return super().replace(rows.hint("rebalance", self.date_column), input_rows)
 
     def replace_snapshots(
         self,
