@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.functions.arrays import constants
 from loanmart.operators.feature_values import feature_values, for_every_feature, with_feature_names
-from loanmart.operators.skew import frequent_values
+from loanmart.operators.skew import frequent_values, partition_lane
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 # 2 ** 14 HyperLogLog registers: about 8 kB per sketch, and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 1_000
+# A KLL sketch of this size places a percentile within 0.1% of its rank, with 99% confidence.
+_QUANTILE_SKETCH_SIZE = 4_000
 
 
 def monthly_id_sketches(loans: DataFrame) -> DataFrame:
@@ -42,14 +43,18 @@ def distinct_ids_by_period(sketches: DataFrame) -> DataFrame:
 
 def feature_percentiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Estimated percentiles of every feature; each estimate is a value that occurs."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = constants(percentile / 100 for percentile in percentiles)
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     summaries = (
         feature_values(features)
-        .groupBy("feature_no")
+        .where(F.col("value").isNotNull())
+        .groupBy("feature_no", partition_lane())
         .agg(
-            F.count("value").alias("value_count"),
-            F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimates"),
+            F.count("*").alias("value_count"),
+            F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
+        .groupBy("feature_no")
+        .agg(F.sum("value_count").alias("value_count"), estimates.alias("estimates"))
     )
     return with_feature_names(
         for_every_feature(summaries)

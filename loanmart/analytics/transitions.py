@@ -11,8 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanmart.functions.arrays import array_sum
 from loanmart.functions.delinquency import DPD_BUCKETS, dpd_bucket
-from loanmart.functions.vectors import array_sum
 from loanmart.operators.loans import next_month
 
 

@@ -9,14 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators import customers, labels, loans
+from loanmart.plans import stages
 from loanmart.runtime import materialize, use_idle_cores, work_folder
-from loanmart.schemas import (
-    DATED_FEATURES,
-    GOLD_FEATURES,
-    LOAN_MONTH_KEY,
-    SILVER_CUSTOMERS,
-    SILVER_LOANS,
-)
+from loanmart.schemas import DATED_FEATURES, GOLD_FEATURES, SILVER_CUSTOMERS, SILVER_LOANS
 from loanmart.settings import month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_delivery
@@ -59,8 +54,7 @@ class LoanBook:
     @cached_property
     def loan_months(self) -> DataFrame:
         """One silver row per loan and month."""
-        ledger = use_idle_cores(self.raw_ledger, *LOAN_MONTH_KEY)
-        return loans.to_loan_months(self._to_silver(ledger))
+        return loans.to_loan_months(self._to_silver(use_idle_cores(self.raw_ledger)))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -70,8 +64,8 @@ class LoanBook:
     @cached_property
     def stored_loans(self) -> DataFrame:
         """``loans`` as read from stored snapshots, for checks that must see what is published."""
-        self.mart.silver_loans.replace(self.loans)
-        return self.mart.silver_loans.read()
+        stages.load_silver_loans(self.mart, self.raw_ledger, self.dates)
+        return self.mart.silver_loans.read_or_empty()
 
     @cached_property
     def stored_labels(self) -> DataFrame:

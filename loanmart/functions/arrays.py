@@ -1,4 +1,4 @@
-"""Arithmetic on short arrays of doubles.
+"""Constant arrays, and arithmetic on short arrays of doubles.
 
 Looping over an array keeps a plan small. The same sums written out term by term generate methods
 too long for the JVM to compile, and run many times slower.
@@ -25,6 +25,11 @@ def constants(values: Iterable[float | None]) -> Column:
     return F.expr(f"array({', '.join(literals)})")
 
 
+def name_array(names: Iterable[str]) -> Column:
+    """A constant array of names, none of which holds a comma."""
+    return F.split(F.lit(",".join(names)), ",")
+
+
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

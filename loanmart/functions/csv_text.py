@@ -9,15 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanmart.functions.parsing import is_number, parse_date, parse_text
+from loanmart.functions.parsing import is_number, parse_date
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas. The
 # quantifiers are possessive so that very long fields neither backtrack nor overflow the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# Types that a column of fields can have besides ``string``, narrowest first.
-FIELD_TYPES = ("int", "bigint", "double", "date")
-
 
 def file_lines(csv_text: Column) -> Column:
     """The non-empty lines of a file. LF and CRLF always end a line; a byte order mark goes."""
@@ -39,14 +36,13 @@ def is_good_record(line: Column, width: Column) -> Column:
 
 
 def record_cells(line: Column) -> Column:
-    """The unquoted fields of a good record; an empty field is null."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-    return F.transform(fields, lambda field: parse_text(_unquote(field)))
+    """The fields of a good record, without their quoting."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def fitting_types(text: Column) -> dict[str, Column]:
-    """For each of ``FIELD_TYPES``, whether the text can be read as that type."""
+    """For each type but ``string``, narrowest first, whether the text can be read as it."""
     whole = F.when(text.rlike(r"\A\s*+[+-]?\d++\s*+\z"), text.try_cast("bigint"))
     return {
         "int": F.coalesce(whole.between(-(2**31), 2**31 - 1), F.lit(False)),

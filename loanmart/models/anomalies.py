@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanmart.analytics.correlation import pairwise_correlations
 from loanmart.analytics.sketches import feature_percentiles
-from loanmart.functions.vectors import as_array
+from loanmart.functions.arrays import as_array
 from loanmart.models.standardize import Standardizer
 from loanmart.operators.feature_values import feature_names
 from loanmart.schemas import CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS

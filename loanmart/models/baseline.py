@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanmart.functions.vectors import array_sum, constants, products
+from loanmart.functions.arrays import array_sum, constants, products
 from loanmart.models.standardize import SCALE_FIELDS, Standardizer
 from loanmart.models.training import count_if_learnable, parameter_table, training_set
 from loanmart.operators.feature_values import feature_names
@@ -61,7 +61,9 @@ class BaselineModel:
         )
 
 
-def fit_baselines(training: DataFrame, penalties: Sequence[float]) -> list[BaselineModel | None]:
+def fit_baselines(
+    training: DataFrame, penalties: Sequence[float], tolerance: float = 1e-6
+) -> list[BaselineModel | None]:
     """One model per penalty, minimizing mean log loss plus penalty times the squared weights.
 
     The models are None if the loans lack either label. ``training`` is read three times.
@@ -76,7 +78,7 @@ def fit_baselines(training: DataFrame, penalties: Sequence[float]) -> list[Basel
     def fit(vectors: DataFrame, penalty: float) -> BaselineModel:
         # Spark's regParam multiplies half the sum of squared weights.
         fitted = LogisticRegression(
-            regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-6
+            regParam=2 * penalty, standardization=False, maxIter=500, tol=tolerance
         ).fit(vectors)
         return BaselineModel(standardizer, fitted.coefficients.toArray().tolist(), fitted.intercept)
 
@@ -151,7 +153,8 @@ def gains_table(scored: DataFrame, groups: int = 10) -> DataFrame:
 
 def _fold_losses(labeled: DataFrame, penalties: Sequence[float], start: date) -> DataFrame:
     is_training = F.col("label_date") < F.lit(start)
-    models = fit_baselines(labeled.where(is_training), penalties)
+    # Under a weak penalty the optimum is very flat, and stopping near it would blur the losses.
+    models = fit_baselines(labeled.where(is_training), penalties, tolerance=1e-10)
     log_odds = [model.log_odds() if model else F.lit(None).cast("double") for model in models]
 
     def summary(number: int) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.vectors import array_sum, constants, products
+from loanmart.functions.arrays import array_sum, constants, products
 from loanmart.models.training import no_rows, training_set
 from loanmart.operators.labels import first_month_at
 from loanmart.operators.loans import loan_months_within, with_month_no

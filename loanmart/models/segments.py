@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.functions.vectors import constants, squared_distance
+from loanmart.functions.arrays import constants, squared_distance
 from loanmart.models.standardize import SCALE_FIELDS, Standardizer
 from loanmart.models.training import SEED, parameter_table, training_set
 from loanmart.runtime import run_together, store

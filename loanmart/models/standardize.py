@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.vectors import as_array, constants
+from loanmart.functions.arrays import as_array, constants
 from loanmart.operators.feature_values import feature_values
 from loanmart.schemas import FEATURES
 

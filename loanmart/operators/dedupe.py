@@ -1,4 +1,4 @@
-"""Choose one row among several with the same key."""
+"""Choose between rows with the same key."""
 
 from __future__ import annotations
 
@@ -34,3 +34,15 @@ def newer_messages(messages: DataFrame, stored: DataFrame, keys: Sequence[str])
     )
     latest = greatest_per_key(candidates, keys, [*MESSAGE_ORDER, "_applied"])
     return latest.where(~F.col("_applied")).drop("_applied")
+
+
+def replace_by_key(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+) -> DataFrame:
+    """The new rows, and the old ones whose key is not in ``replaced``, by default not in ``new``.
+
+    A hot key among the old rows is on the side of the join that adaptive execution splits.
+    """
+    gone = (new if replaced is None else replaced).select(*keys)
+    kept = old.join(gone, list(keys), "left_anti")
+    return new.unionByName(kept, allowMissingColumns=True)

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.vectors import as_array
+from loanmart.functions.arrays import as_array, name_array
 from loanmart.schemas import FEATURES
 
 
 def feature_names() -> Column:
     """The features' column names as a constant array."""
-    return F.split(F.lit(",".join(FEATURES)), ",")
+    return name_array(FEATURES)
 
 
 def feature_values(rows: DataFrame, *keep: Column | str) -> DataFrame:

@@ -24,6 +24,14 @@ def lane(*columns: Column | str, lanes: Column | int = LANES) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(lanes)).cast("int")
 
 
+def partition_lane() -> Column:
+    """A salt shared by all rows of an input partition.
+
+    Grouping by it first merges the partitions' sketches in many tasks instead of in one.
+    """
+    return (F.spark_partition_id() % LANES).alias("_lane")
+
+
 def frequent_values(
     rows: DataFrame, column: str, min_share: float, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -33,11 +41,16 @@ def frequent_values(
     Gives the value with its ``estimated_rows`` and the exact ``total_rows``.
     """
     most = math.ceil(2 / min_share)
-    sketch = F.expr(f"approx_top_k({quoted(column)}, {most}, {max(most, SKETCH_COUNTERS)})")
+    counters = max(most, SKETCH_COUNTERS)
+    sketch = F.expr(f"approx_top_k_accumulate({quoted(column)}, {counters})")
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
         rows.where(F.col(column).isNotNull())
-        .groupBy(*by)
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
+        .groupBy(*by, partition_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        # An aggregate without any key would try to combine no sketches on an empty partition.
+        .groupBy(*by, F.lit(True))
+        .agg(frequent.alias("frequent"), F.sum("total_rows").alias("total_rows"))
         .select(*by, F.inline("frequent").alias(column, "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )

@@ -96,8 +96,7 @@ def label_store_late_refresh(
     """The label store after a refresh for late messages, marking the months that were rebuilt."""
     book, mart = _trial(spark, data_dir)
     feed, is_late = book.delivery("ledger_feed"), F.col("sent_at") >= F.lit(cutoff)
-    stages.load_silver_loans(mart, book.raw_ledger, book.dates)
-    updates.merge_ledger_feed(mart, feed.where(~is_late), book.dates)
+    updates.load_silver_loans_with_feed(mart, book.raw_ledger, feed.where(~is_late), book.dates)
     stages.build_gold_labels(mart, book.dates)
     refreshed = updates.apply_ledger_feed(mart, feed.where(is_late), book.dates)
     return mart.gold_labels.read().withColumn("refreshed", is_one_of("snapshot_date", refreshed))

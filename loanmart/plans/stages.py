@@ -47,7 +47,9 @@ def build_silver_loans(mart: Datamart, dates: Sequence[date]) -> WriteReport:
 
 def load_silver_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
     """``build_silver_loans`` straight from an extract that is archived elsewhere than in bronze."""
-    return mart.silver_loans.replace_snapshots(to_silver_loans(ledger, dates), dates)
+    # Shuffling first lets all cores share the parsing, however few splits the extract has.
+    loans = to_silver_loans(mart.silver_loans.cluster(on_dates(ledger, dates)), dates)
+    return mart.silver_loans.replace_snapshots(loans, dates, clustered=True)
 
 
 def build_silver_customers(mart: Datamart) -> WriteReport:

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.operators import customers
-from loanmart.operators.dedupe import newer_messages
+from loanmart.operators.dedupe import (
+    MESSAGE_ORDER,
+    greatest_per_key,
+    newer_messages,
+    replace_by_key,
+)
 from loanmart.operators.loans import to_silver_loans
 from loanmart.operators.snapshots import distinct_dates
 from loanmart.plans import stages
@@ -47,6 +52,16 @@ def accepted_ledger_messages(feed: DataFrame, dates: Sequence[date]) -> DataFram
     return messages.select(*SILVER_LOANS, *MESSAGE)
 
 
+def load_silver_loans_with_feed(
+    mart: Datamart, ledger: DataFrame, feed: DataFrame, dates: Sequence[date]
+) -> WriteReport:
+    """Store silver from an extract and the messages so far, in one write instead of a merge."""
+    messages = accepted_ledger_messages(feed, dates)
+    latest = materialize(greatest_per_key(messages, LOAN_MONTH_KEY, MESSAGE_ORDER))
+    loans = replace_by_key(to_silver_loans(ledger, dates), latest, LOAN_MONTH_KEY)
+    return mart.silver_loans.replace_snapshots(loans, dates)
+
+
 def merge_ledger_feed(mart: Datamart, feed: DataFrame, dates: Sequence[date]) -> list[date]:
     """Upsert late and corrected ledger rows into silver. Returns the dates that they concern.
 

@@ -20,6 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -66,13 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, work_folder(rows.sparkSession, "step"))
 
 
-def use_idle_cores(rows: DataFrame, *keys: str) -> DataFrame:
+def use_idle_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has far fewer splits than the cluster has cores; leave others alone.
 
     Worth it before costly parsing, for a small or unsplittable file.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 4 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 4 <= cores else rows
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:

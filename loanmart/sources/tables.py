@@ -130,8 +130,12 @@ class SnapshotTable(Table):
         rows = self._read_csv(paths)
         return rows if extra_columns else rows.select(*self.schema)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each date's rows together for evenly sized files; a large date gets many tasks."""
+        return rows.hint("rebalance", self.date_column)
+
     def replace(self, rows: DataFrame, input_rows: Mapping[str, int] | None = None) -> WriteReport:
-        return super().replace(rows.hint("rebalance", self.date_column), input_rows)
+        return super().replace(self.cluster(rows), input_rows)
 
     def replace_snapshots(
         self,
@@ -146,14 +150,13 @@ class SnapshotTable(Table):
         ``rows`` must lie on ``dates``. A date without rows keeps its older snapshot and is
         reported, unless it is listed in ``even_if_empty``: then it is stored as empty.
 
-        Rows are first rebalanced by date, which splits a large date over many tasks and gives
-        evenly sized files. Pass ``clustered`` to save that shuffle when they were read from
+        Pass ``clustered`` to save the shuffle of ``cluster``, as when the rows were read from
         another table that is split by date.
         """
         counts = dict.fromkeys(dates, 0)
         if counts:
             if not clustered:
-                rows = rows.hint("rebalance", self.date_column)
+                rows = self.cluster(rows)
             counted = Observation()
             # A frequency sketch with a counter for every date never has to estimate.
             tally = F.expr(f"approx_top_k({self.date_column}, {len(counts)}, {2 * len(counts)})")

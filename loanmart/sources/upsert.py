@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from loanmart.operators.dedupe import replace_by_key
 from loanmart.operators.snapshots import distinct_dates
 from loanmart.runtime import store
 from loanmart.sources.files import Location
@@ -38,9 +39,7 @@ def upsert(
         return table.replace_snapshots(rows, dates)
 
     stored = table.read(dates, extra_columns=True)
-    # A hot stored key is on the side of an anti join that adaptive execution splits.
-    kept = stored.join(replaced.select(*keys), list(keys), "left_anti")
-    merged = rows.unionByName(kept, allowMissingColumns=True).hint("rebalance", table.date_column)
+    merged = table.cluster(replace_by_key(stored, rows, keys, replaced))
     staged = store(merged, _staged_rows_path(table))
     _staged_dates(table).write_line(json.dumps([day.isoformat() for day in dates]))
     return _publish(table, staged, dates)

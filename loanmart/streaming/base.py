@@ -14,10 +14,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanmart.operators.skew import LANES
+from loanmart.operators.skew import partition_lane
 from loanmart.schemas import Schema, ddl
 from loanmart.sources.files import Location
 from loanmart.sources.tables import Table
@@ -54,7 +53,7 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     Streaming deduplication has no map-side step, so a storm of copies would all meet in one
     task. Copies are therefore first dropped within lanes of input partitions.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % LANES)
+    laned = stream.select("*", partition_lane())
     return laned.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
 
 

@@ -150,12 +150,11 @@ class DefaultAlerts(StreamJob):
         self.table = self._table("alerts", {name: types[name] for name in columns})
 
         # The tables that stand still are reduced once here, not again for every micro-batch.
-        defaults = stored_loans.where(is_bad(dpd)).groupBy("loan_id")
+        known_since = F.min(F.when(is_bad(dpd), F.col("snapshot_date"))).alias("known_since")
+        defaults = stored_loans.where(F.col("overdue_amt") > 0).groupBy("loan_id").agg(known_since)
         versions = feature_versions.select("customer_id", "valid_from", *self.RISK_FEATURES)
         self._known_defaults, self._versions = run_together(
-            spark,
-            lambda: materialize(defaults.agg(F.min("snapshot_date").alias("known_since"))),
-            lambda: materialize(versions),
+            spark, lambda: materialize(defaults), lambda: materialize(versions)
         )
 
     def read(self) -> DataFrame:

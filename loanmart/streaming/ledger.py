@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from loanmart.analytics.portfolio import bad_rate_by_mob
 from loanmart.functions.delinquency import is_bad
 from loanmart.operators.loans import CONFLICT_ORDER, to_loan_months, to_silver_loans
+from loanmart.operators.snapshots import distinct_dates
 from loanmart.runtime import store
 from loanmart.schemas import SILVER_LOANS, ddl
 from loanmart.settings import BAD_DPD, COMPLETED_BEFORE
@@ -92,12 +93,19 @@ class LoanStatusTable(StreamJob):
         finish_upsert(self.table)
         before = self.table.empty()
         if self.table.stored_dates():
-            touched = self.table.read().join(rows.select("loan_id").distinct(), "loan_id", "semi")
-            before = store(touched, f"{self.target}/current_batch/before")
+            rows = store(to_loan_months(rows), f"{self.target}/current_batch/rows")
+            before = store(self._stored_status(rows), f"{self.target}/current_batch/before")
         months = to_loan_months(before.select("loan_id", F.inline("months")).unionByName(rows))
         after = store(self._summarize(months), f"{self.target}/current_batch/after")
         upsert(self.table, after, ["loan_id"], replaced=before.unionByName(after))
 
+    def _stored_status(self, rows: DataFrame) -> DataFrame:
+        """These rows' loans as stored. Only the ids are read of months that hold none of them."""
+        loans = rows.select("loan_id")
+        located = self.table.read().join(loans, "loan_id", "left_semi")
+        dates = distinct_dates(located, self.table.date_column)
+        return self.table.read(dates).join(loans, "loan_id", "left_semi")
+
     def _summarize(self, months: DataFrame) -> DataFrame:
         bad = is_bad(self.dpd)
         # There is one row per month by now, so the dates bound the length of the list.

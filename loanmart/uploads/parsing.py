@@ -1,7 +1,7 @@
 """Read uploaded CSV files, each by its own header.
 
-An upload is one row with the whole file in ``csv_text``. Files are independent, so checking and
-reading them needs no shuffle, and no file can make the job fail.
+An upload is one row with the whole file in ``csv_text``. Files are independent of each other, and
+none can make the job fail.
 """
 
 from __future__ import annotations
@@ -12,25 +12,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions import csv_text
+from loanmart.functions.arrays import name_array
+from loanmart.functions.parsing import parse_text
 from loanmart.schemas import EXTRACTS
 
 ALL_EXTRACT_COLUMNS = list(dict.fromkeys(name for schema in EXTRACTS.values() for name in schema))
+RECORDS_PER_CHUNK = 1_000
 
 
 def open_uploads(uploads: DataFrame) -> DataFrame:
-    """Add each file's ``header`` and ``records``, its ``missing_columns`` and ``accepted``.
+    """Cut the files into chunks of ``records``, spread out so that a huge file has many tasks.
 
-    ``missing_columns`` is null when the target table is not known.
+    Every file has a chunk with ``records_before`` 0, even if it has no records. Each chunk
+    carries its file's ``header``, ``missing_columns`` (null for an unknown target table) and
+    whether it is ``accepted``. The first chunk of any other file keeps its ``rejected_text``.
     """
-    lines = F.col("_lines")
+    lines, before = F.col("lines"), F.col("records_before")
     header = F.coalesce(csv_text.header_names(F.get(lines, 0)), F.array())
     missing = F.array_join(F.array_except(_target_columns(), "header"), ",")
+    last_record = F.greatest(F.size(lines) - 2, F.lit(0))
+    chunk = {
+        "records": F.slice(lines, before + 2, RECORDS_PER_CHUNK),
+        "rejected_text": F.when(~F.col("accepted") & (before == 0), F.col("csv_text")),
+    }
+    starts = F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))
     return (
-        uploads.withColumn("_lines", csv_text.file_lines(F.col("csv_text")))
-        .withColumns({"header": header, "records": F.slice(lines, 2, F.array_size(lines))})
-        .withColumn("missing_columns", missing)
-        .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
-        .drop("_lines")
+        uploads.withColumn("lines", csv_text.file_lines(F.col("csv_text")))
+        .withColumn("header", header)
+        .withColumns({"missing_columns": missing, "accepted": missing.eqNullSafe("")})
+        .withColumn("records_before", F.explode(starts))
+        .withColumns(chunk)
+        .drop("lines", "csv_text")
+        .repartition("upload_id", "records_before")
     )
 
 
@@ -44,20 +57,17 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMN
         found = F.array_position("header", name).cast("int") - 1
         return F.when(F.array_contains(_target_columns(), name), found)
 
-    files = (
+    cells = (f"nullif(get(cells, positions[{i}]), '') AS {name}" for i, name in enumerate(columns))
+    return (
         open_uploads(uploads)
         .where("accepted")
-        .withColumn("width", F.array_size("header"))
-        .withColumn("positions", F.transform(F.lit(list(columns)), position))
-    )
-    records = (
-        files.select("*", F.posexplode(_records()).alias("index", "line"))
+        .withColumn("width", F.size("header"))
+        .withColumn("positions", F.transform(name_array(columns), position))
+        .select("*", F.posexplode_outer("records").alias("index", "line"))
         .where(csv_text.is_good_record(F.col("line"), F.col("width")))
         .withColumn("cells", csv_text.record_cells(F.col("line")))
+        .selectExpr("upload_id", "records_before + index + 1 AS record_no", "target_table", *cells)
     )
-    cells = (F.get("cells", F.col("positions")[i]).alias(name) for i, name in enumerate(columns))
-    record_no = (F.col("index") + 1).alias("record_no")
-    return records.select("upload_id", record_no, "target_table", *cells)
 
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
@@ -65,15 +75,15 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     first_names = F.transform(
         "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name)
     )
-    files = open_uploads(uploads).where("accepted").withColumn("names", first_names)
+    chunks = open_uploads(uploads).where("accepted").withColumn("names", first_names)
     # Bad records and files without records stay, with null cells, so every name gets its row.
-    is_good = csv_text.is_good_record(F.col("line"), F.array_size("names"))
+    is_good = csv_text.is_good_record(F.col("line"), F.size("names"))
     fields = (
-        files.select("upload_id", "names", F.explode_outer(_records()).alias("line"))
+        chunks.select("upload_id", "names", F.explode_outer("records").alias("line"))
         .withColumn("cells", F.when(is_good, csv_text.record_cells(F.col("line"))))
         .select("*", F.posexplode_outer("names").alias("index", "column_name"))
         .where(F.col("column_name").isNotNull())
-        .withColumns({"column_no": F.col("index") + 1, "cell": F.get("cells", "index")})
+        .withColumns({"column_no": F.col("index") + 1, "cell": parse_text(F.get("cells", "index"))})
     )
     cell = F.col("cell")
     inferred = F.when(F.count(cell) == 0, "string")
@@ -89,10 +99,5 @@ def _target_columns() -> Column:
     """The sorted column names of the upload's target table, or null for an unknown one."""
     target = F.col("target_table")
     return F.coalesce(
-        *(F.when(target == table, F.lit(sorted(schema))) for table, schema in EXTRACTS.items())
+        *(F.when(target == table, name_array(sorted(schema))) for table, schema in EXTRACTS.items())
     )
-
-
-def _records() -> Column:
-    # Exploding a bare column makes Spark add an emptiness filter that splits each file again.
-    return F.coalesce("records", F.array())

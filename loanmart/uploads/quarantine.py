@@ -12,56 +12,50 @@ from loanmart.uploads.parsing import open_uploads
 _FILE = ["upload_id", "target_table", "file_name"]
 
 
-def check_uploads(uploads: DataFrame) -> DataFrame:
-    """One verdict per file, with its record counts and whatever has to go to quarantine."""
+def quarantine_uploads(uploads: DataFrame, folder: str, part: str = "") -> DataFrame:
+    """Check the uploads in one pass, and return each file's verdict and record counts.
 
+    Under ``folder``, ``rejected_files`` gets the files that were not accepted, whole and with the
+    reason, and ``rejected_records`` the malformed lines of the others. ``part`` names a subfolder
+    of each table, such as ``batch_id=7``, to replace instead of the whole table.
+    """
+    findings = store(_check_chunks(open_uploads(uploads)), f"{folder}/findings/{part}")
+    bad_records = findings.where("accepted").select(*_FILE, F.inline("bad_lines"))
+    run_together(
+        uploads.sparkSession,
+        lambda: store(_rejected_files(findings), f"{folder}/rejected_files/{part}"),
+        lambda: store(bad_records, f"{folder}/rejected_records/{part}"),
+    )
+    return findings.groupBy("upload_id", "accepted", "missing_columns").agg(
+        F.sum(F.col("record_count") - F.col("bad_count")).alias("good_records"),
+        F.sum("bad_count").alias("bad_records"),
+    )
+
+
+def _check_chunks(chunks: DataFrame) -> DataFrame:
     def numbered(line: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("record_no"), line.alias("line"))
+        record_no = F.col("records_before") + index + 1
+        return F.struct(record_no.alias("record_no"), line.alias("line"))
 
     bad = F.filter(
         F.transform("records", numbered),
-        lambda record: ~is_good_record(record["line"], F.array_size("header")),
+        lambda record: ~is_good_record(record["line"], F.size("header")),
     )
-    return (
-        open_uploads(uploads)
-        .withColumn("bad_lines", bad)
-        .select(
-            *_FILE,
-            "accepted",
-            "missing_columns",
-            (F.size("records") - F.size("bad_lines")).cast("long").alias("good_records"),
-            F.size("bad_lines").cast("long").alias("bad_records"),
-            "bad_lines",
-            F.when(~F.col("accepted"), F.col("csv_text")).alias("rejected_text"),
-        )
+    return chunks.withColumn("bad_lines", bad).select(
+        *_FILE,
+        "accepted",
+        "missing_columns",
+        "rejected_text",
+        "bad_lines",
+        F.size("records").alias("record_count"),
+        F.size("bad_lines").alias("bad_count"),
     )
 
 
-def rejected_files(verdicts: DataFrame) -> DataFrame:
-    """The files that were not accepted, whole, each with the ``reason``."""
+def _rejected_files(findings: DataFrame) -> DataFrame:
     reason = F.coalesce(
         F.concat(F.lit("missing columns: "), "missing_columns"), F.lit("unknown target table")
     )
-    return verdicts.where(~F.col("accepted")).select(
+    return findings.where(F.col("rejected_text").isNotNull()).select(
         *_FILE, reason.alias("reason"), F.col("rejected_text").alias("csv_text")
     )
-
-
-def rejected_records(verdicts: DataFrame) -> DataFrame:
-    """The malformed records of accepted files, each with its number and raw line."""
-    return verdicts.where("accepted").select(*_FILE, F.inline("bad_lines"))
-
-
-def quarantine_uploads(uploads: DataFrame, folder: str, part: str = "") -> DataFrame:
-    """Store ``verdicts``, ``rejected_files`` and ``rejected_records`` in a folder.
-
-    The files are parsed once. ``part`` names a subfolder of each table, such as ``batch_id=7``,
-    to replace instead of the whole table. Returns the verdicts.
-    """
-    verdicts = store(check_uploads(uploads), f"{folder}/verdicts/{part}")
-    run_together(
-        uploads.sparkSession,
-        lambda: store(rejected_files(verdicts), f"{folder}/rejected_files/{part}"),
-        lambda: store(rejected_records(verdicts), f"{folder}/rejected_records/{part}"),
-    )
-    return verdicts

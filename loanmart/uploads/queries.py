@@ -13,10 +13,7 @@ from loanmart.uploads.quarantine import quarantine_uploads
 def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Whether each upload has its table's columns; bad files and records are quarantined."""
     uploads = read_delivery(spark, data_dir, "csv_uploads")
-    verdicts = quarantine_uploads(uploads, target_folder(spark, target))
-    return verdicts.select(
-        "upload_id", "accepted", "missing_columns", "good_records", "bad_records"
-    )
+    return quarantine_uploads(uploads, target_folder(spark, target))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ def start_test_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests are too short to gain from the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",

@@ -13,8 +13,6 @@ from loanmart.book import LoanBook
 from loanmart.operators.labels import to_labels
 from loanmart.operators.loans import to_loan_months
 from loanmart.plans import stages
-from loanmart.uploads.parsing import scan_uploads
-from loanmart.uploads.quarantine import check_uploads
 from tests.support import sample_dir
 
 # The JVM leaves longer methods to its interpreter.
@@ -42,8 +40,7 @@ def book(spark):
 
 
 def test_row_rules_need_no_shuffle_and_no_python(book):
-    uploads = book.delivery("csv_uploads")
-    for rows in (book.labels, book.financials, scan_uploads(uploads), check_uploads(uploads)):
+    for rows in (book.labels, book.attributes, book.financials):
         assert not re.search("Exchange|Python|Arrow", plan(rows))
 
 

@@ -65,9 +65,12 @@ def test_heavy_customers_are_all_found(spark, data_dir):
     assert_lists_heavy_customers(listed, Counter(customers))
 
 
-def test_heavy_customers_right_at_the_limits(spark):
+@pytest.mark.parametrize("partitions", [2, 300])
+def test_heavy_customers_right_at_the_limits(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", partitions > 2)
     n = F.col("id")
     customer = F.when(n < 1000, "at the limit").when(n < 1799, "below").otherwise(n.cast("string"))
-    loans = spark.range(200_000).repartition(20, "id").select(customer.alias("customer_id"))
+    loans = session.range(200_000).repartition(partitions, n).select(customer.alias("customer_id"))
     true_rows = Counter(loans.toArrow()["customer_id"].to_pylist())
     assert_lists_heavy_customers(sketches.dominant_customers(loans).collect(), true_rows)

@@ -1,6 +1,8 @@
 from datetime import UTC, datetime
 
-from loanmart.uploads.parsing import infer_column_types, scan_uploads
+from pyspark.sql import functions as F
+
+from loanmart.uploads.parsing import RECORDS_PER_CHUNK, infer_column_types, scan_uploads
 from loanmart.uploads.quarantine import quarantine_uploads
 from tests.support import raw_frame, tuples
 
@@ -59,3 +61,21 @@ def test_one_dirty_cell_turns_a_column_into_text(either_mode):
         (5, "string", 2),
         (6, "date", 1),
     ]
+
+
+def test_a_huge_file_is_shared_between_tasks_and_counted_whole(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    count = 40 * RECORDS_PER_CHUNK + 1
+    lines = (f"{n},,,,," if n % RECORDS_PER_CHUNK else "bad" for n in range(1, count + 1))
+    text = "\n".join([HEADER, *lines])
+    files = uploads(session, text, text.removeprefix("customer"))
+
+    records = scan_uploads(files)
+    assert records.where("customer_id = string(record_no)").count() == count - 40
+    assert max(n for _, n in records.groupBy(F.spark_partition_id()).count().collect()) < count / 3
+    verdicts = quarantine_uploads(files, str(tmp_path))
+    assert tuples(verdicts, "good_records", "bad_records") == [(count - 40, 40)] * 2
+    assert session.read.parquet(f"{tmp_path}/rejected_files").count() == 1
+    bad = session.read.parquet(f"{tmp_path}/rejected_records")
+    assert tuples(bad, "record_no") == [(n * RECORDS_PER_CHUNK,) for n in range(1, 41)]
