@@ -123,7 +123,7 @@ def linked_groups(attributes: DataFrame, labels: DataFrame) -> DataFrame:
     )
     components = connected_components(links).withColumnRenamed("node", "customer_id")
 
-    bad_labels = labels.where(F.col("label") == 1).groupBy(customer).count()
+    bad_labels = labels.groupBy(customer).agg(F.sum("label").alias("bad_labels"))
     members = (
         known.select(customer)
         .distinct()
@@ -132,7 +132,7 @@ def linked_groups(attributes: DataFrame, labels: DataFrame) -> DataFrame:
         .select(
             customer,
             F.coalesce("component", customer).alias("component"),
-            F.coalesce("count", F.lit(0)).alias("bad_labels"),
+            F.coalesce("bad_labels", F.lit(0)).alias("bad_labels"),
         )
     )
     totals = {

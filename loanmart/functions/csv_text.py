@@ -14,6 +14,8 @@ from loanmart.functions.parsing import is_number, parse_date
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas. The
 # quantifiers are possessive so that very long fields neither backtrack nor overflow the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A run of spaces and quotes that begins or ends a header name.
+_NAME_PADDING = r'(?<![^,])[ "]++|(?<![ "])[ "]++(?![^,])'
 
 
 def file_lines(csv_text: Column) -> Column:
@@ -24,7 +26,7 @@ def file_lines(csv_text: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The names in a header line, in lower case and without outer spaces and quotes."""
-    return F.transform(F.split(F.lower(line), ","), lambda name: F.btrim(name, F.lit(' "')))
+    return F.split(F.regexp_replace(F.lower(line), _NAME_PADDING, ""), ",")
 
 
 def is_good_record(line: Column, width: Column) -> Column:

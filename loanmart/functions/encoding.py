@@ -43,6 +43,6 @@ def total_months(years: Column, months: Column) -> Column:
 
 def smoothed_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / (denominator + 1)``, or 0 where that is undefined."""
-    ratio = F.coalesce(F.try_divide(numerator, denominator + 1), F.lit(0.0))
-    # Adding zero turns -0.0 into 0.0.
-    return ratio + 0.0
+    ratio = F.try_divide(numerator, denominator + 1)
+    # Both null and -0.0 fail this test.
+    return F.when((ratio > 0) | (ratio < 0), ratio).otherwise(0.0)

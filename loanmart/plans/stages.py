@@ -15,7 +15,7 @@ from loanmart.operators import customers
 from loanmart.operators.labels import to_labels
 from loanmart.operators.loans import to_silver_loans
 from loanmart.operators.snapshots import on_dates
-from loanmart.runtime import run_together
+from loanmart.runtime import run_together, use_idle_cores
 from loanmart.schemas import GOLD_FEATURES, SILVER_CUSTOMERS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
@@ -47,9 +47,8 @@ def build_silver_loans(mart: Datamart, dates: Sequence[date]) -> WriteReport:
 
 def load_silver_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
     """``build_silver_loans`` straight from an extract that is archived elsewhere than in bronze."""
-    # Shuffling first lets all cores share the parsing, however few splits the extract has.
-    loans = to_silver_loans(mart.silver_loans.cluster(on_dates(ledger, dates)), dates)
-    return mart.silver_loans.replace_snapshots(loans, dates, clustered=True)
+    loans = to_silver_loans(use_idle_cores(ledger), dates)
+    return mart.silver_loans.replace_snapshots(loans, dates)
 
 
 def build_silver_customers(mart: Datamart) -> WriteReport:

@@ -18,7 +18,7 @@ from loanmart.operators.dedupe import (
 from loanmart.operators.loans import to_silver_loans
 from loanmart.operators.snapshots import distinct_dates
 from loanmart.plans import stages
-from loanmart.runtime import materialize
+from loanmart.runtime import materialize, use_idle_cores
 from loanmart.schemas import CUSTOMER_KEY, DATED_FEATURES, LOAN_MONTH_KEY, MESSAGE, SILVER_LOANS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
@@ -107,7 +107,7 @@ def merge_financials_feed(mart: Datamart, feed: DataFrame, attributes: DataFrame
     the table equals a full rebuild however the messages were batched or repeated.
     """
     table = mart.gold_dated_features
-    messages = customers.with_customer_key(customers.to_financial_records(feed))
+    messages = customers.with_customer_key(customers.to_financial_records(use_idle_cores(feed)))
     months = distinct_dates(_with_month(messages), "snapshot_month")
     finish_upsert(table)
     latest = materialize(newer_messages(messages, table.read(months), CUSTOMER_KEY))

@@ -91,12 +91,13 @@ class LoanStatusTable(StreamJob):
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         finish_upsert(self.table)
-        before = self.table.empty()
-        if self.table.stored_dates():
-            rows = store(to_loan_months(rows), f"{self.target}/current_batch/rows")
-            before = store(self._stored_status(rows), f"{self.target}/current_batch/before")
-        months = to_loan_months(before.select("loan_id", F.inline("months")).unionByName(rows))
-        after = store(self._summarize(months), f"{self.target}/current_batch/after")
+        if not self.table.stored_dates():
+            self.table.replace_snapshots(self._summarize(rows), self.dates)
+            return
+        rows = store(to_loan_months(rows), f"{self.target}/current_batch/rows")
+        before = store(self._stored_status(rows), f"{self.target}/current_batch/before")
+        known = before.select("loan_id", F.inline("months")).unionByName(rows)
+        after = store(self._summarize(known), f"{self.target}/current_batch/after")
         upsert(self.table, after, ["loan_id"], replaced=before.unionByName(after))
 
     def _stored_status(self, rows: DataFrame) -> DataFrame:
@@ -106,9 +107,10 @@ class LoanStatusTable(StreamJob):
         dates = distinct_dates(located, self.table.date_column)
         return self.table.read(dates).join(loans, "loan_id", "left_semi")
 
-    def _summarize(self, months: DataFrame) -> DataFrame:
-        bad = is_bad(self.dpd)
-        # There is one row per month by now, so the dates bound the length of the list.
+    def _summarize(self, rows: DataFrame) -> DataFrame:
+        # The dates bound a loan's list of months. Partial lists would be no smaller than the rows,
+        # so the rows are shuffled as they are.
+        months, bad = to_loan_months(rows).repartition("loan_id"), is_bad(self.dpd)
         loans = months.groupBy("loan_id").agg(
             F.sort_array(F.collect_list(F.struct(*self.MONTH)), asc=False).alias("months"),
             F.count_if(bad).cast("int").alias("bad_months"),

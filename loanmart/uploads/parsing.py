@@ -39,7 +39,8 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.withColumn("lines", csv_text.file_lines(F.col("csv_text")))
         .withColumn("header", header)
-        .withColumns({"missing_columns": missing, "accepted": missing.eqNullSafe("")})
+        .withColumn("missing_columns", missing)
+        .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
         .withColumn("records_before", F.explode(starts))
         .withColumns(chunk)
         .drop("lines", "csv_text")
@@ -57,7 +58,8 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMN
         found = F.array_position("header", name).cast("int") - 1
         return F.when(F.array_contains(_target_columns(), name), found)
 
-    cells = (f"nullif(get(cells, positions[{i}]), '') AS {name}" for i, name in enumerate(columns))
+    bound = F.transform("positions", lambda index: parse_text(F.get("cells", index)))
+    cells = (f"get(bound, {index}) AS {name}" for index, name in enumerate(columns))
     return (
         open_uploads(uploads)
         .where("accepted")
@@ -66,6 +68,7 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMN
         .select("*", F.posexplode_outer("records").alias("index", "line"))
         .where(csv_text.is_good_record(F.col("line"), F.col("width")))
         .withColumn("cells", csv_text.record_cells(F.col("line")))
+        .withColumn("bound", bound)
         .selectExpr("upload_id", "records_before + index + 1 AS record_no", "target_table", *cells)
     )
 
