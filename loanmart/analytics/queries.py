@@ -17,7 +17,7 @@ from loanmart.analytics import (
     sketches,
     transitions,
 )
-from loanmart.book import open_book
+from loanmart.book import Data, open_book
 from loanmart.operators.loans import to_loan_months
 from loanmart.runtime import store, target_folder
 from loanmart.schemas import FEATURES
@@ -25,147 +25,147 @@ from loanmart.settings import BAD_DPD, COMPLETED_BEFORE
 
 
 def bad_rate_curve(
-    spark: SparkSession, data_dir: str, dpd: int = BAD_DPD, started_before: date = COMPLETED_BEFORE
+    spark: SparkSession, data: Data, dpd: int = BAD_DPD, started_before: date = COMPLETED_BEFORE
 ) -> DataFrame:
     """The share of completed loans that are bad at each month on book, to choose a label by."""
-    loans = open_book(spark, data_dir).stored_loans
+    loans = open_book(spark, data).stored_loans
     return portfolio.bad_rate_by_mob(loans, dpd, started_before).orderBy("mob")
 
 
-def final_installment(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_installment(spark: SparkSession, data: Data) -> DataFrame:
     """How completed loans stood at their tenth and last installment."""
-    return portfolio.at_installment(open_book(spark, data_dir).loans)
+    return portfolio.at_installment(open_book(spark, data).loans)
 
 
-def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def vintage_curves(spark: SparkSession, data: Data) -> DataFrame:
     """A bad-rate curve for each month of origination, by count and by amount."""
-    return portfolio.bad_rate_by_vintage(open_book(spark, data_dir).loans)
+    return portfolio.bad_rate_by_vintage(open_book(spark, data).loans)
 
 
-def portfolio_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_aging(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's loans, balance, arrears and collections by delinquency bucket."""
-    return portfolio.aging(open_book(spark, data_dir).loan_months)
+    return portfolio.aging(open_book(spark, data).loan_months)
 
 
-def default_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_survival_curve(spark: SparkSession, data: Data) -> DataFrame:
     """The chance of no default so far by month on book, allowing for unfinished loans."""
-    return portfolio.survival_by_start_year(open_book(spark, data_dir).loan_months)
+    return portfolio.survival_by_start_year(open_book(spark, data).loan_months)
 
 
-def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's transition matrix of loans between delinquency buckets."""
-    return transitions.monthly_roll_rates(open_book(spark, data_dir).loan_months)
+    return transitions.monthly_roll_rates(open_book(spark, data).loan_months)
 
 
-def delinquency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """The latest delinquency mix, projected six months ahead from the observed roll rates."""
-    return transitions.bucket_forecast(open_book(spark, data_dir).loan_months)
+    return transitions.bucket_forecast(open_book(spark, data).loan_months)
 
 
-def default_before_cure(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_before_cure(spark: SparkSession, data: Data) -> DataFrame:
     """By term and depth of arrears, the chance of missing six installments before catching up."""
-    return transitions.default_chance_by_depth(open_book(spark, data_dir).loan_months)
+    return transitions.default_chance_by_depth(open_book(spark, data).loan_months)
 
 
-def loan_behavior_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_behavior_windows(spark: SparkSession, data: Data) -> DataFrame:
     """Each loan's payment behavior over the last three and six months, at every month."""
-    behavior = loan_history.with_recent_behavior(open_book(spark, data_dir).loan_months)
+    behavior = loan_history.with_recent_behavior(open_book(spark, data).loan_months)
     return behavior.select("loan_id", "snapshot_date", *loan_history.BEHAVIOR_COLUMNS)
 
 
-def ever_delinquent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def ever_delinquent_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Labels beside ever-delinquent ones, which show the loans that had caught up by month 6."""
-    return loan_history.ever_bad_labels(open_book(spark, data_dir).loan_months)
+    return loan_history.ever_bad_labels(open_book(spark, data).loan_months)
 
 
-def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def delinquency_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """Each loan's unbroken spells in arrears, how deep they went and how they ended."""
-    return loan_history.arrears_episodes(open_book(spark, data_dir).loan_months)
+    return loan_history.arrears_episodes(open_book(spark, data).loan_months)
 
 
-def oldest_unpaid_dpd(spark: SparkSession, data_dir: str) -> DataFrame:
+def oldest_unpaid_dpd(spark: SparkSession, data: Data) -> DataFrame:
     """Days past due recomputed from the payment history, beside the single-row estimate."""
-    return loan_history.dpd_from_payments(open_book(spark, data_dir).loan_months)
+    return loan_history.dpd_from_payments(open_book(spark, data).loan_months)
 
 
-def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """Each customer's monthly balance, arrears and worst delinquency over all their loans."""
-    return borrowers.monthly_exposure(open_book(spark, data_dir).loan_months)
+    return borrowers.monthly_exposure(open_book(spark, data).loan_months)
 
 
-def top_overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_overdue_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Each month's 20 customers with the most money in arrears, and their share of the total."""
     # Conflicts go to the row with the most arrears, so the others can be left out beforehand.
-    in_arrears = open_book(spark, data_dir).loans.where(F.col("overdue_amt") > 0)
+    in_arrears = open_book(spark, data).loans.where(F.col("overdue_amt") > 0)
     return borrowers.largest_arrears(to_loan_months(in_arrears))
 
 
-def borrower_history_at_origination(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_history_at_origination(spark: SparkSession, data: Data) -> DataFrame:
     """For every loan, how the same customer's loans had performed before it began."""
-    return borrowers.history_at_origination(open_book(spark, data_dir).loan_months)
+    return borrowers.history_at_origination(open_book(spark, data).loan_months)
 
 
-def linked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Groups of customer ids that share national numbers, with each group's bad labels."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return borrowers.linked_groups(book.attributes, book.labels)
 
 
-def bad_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_rate_by_segment(spark: SparkSession, data: Data) -> DataFrame:
     """The default rate by age band, credit mix and spending level, with all subtotals."""
-    return scorecard.bad_rate_cube(open_book(spark, data_dir).labeled_features)
+    return scorecard.bad_rate_cube(open_book(spark, data).labeled_features)
 
 
-def bad_rate_by_loan_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_rate_by_loan_type(spark: SparkSession, data: Data) -> DataFrame:
     """The default rate by the kinds of other loans that borrowers listed when they applied."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return scorecard.bad_rate_by_listed_loan(book.labeled_features, book.financials)
 
 
-def feature_weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_weight_of_evidence(spark: SparkSession, data: Data) -> DataFrame:
     """Every feature in deciles with their evidence about default, as for a scorecard."""
-    return scorecard.weight_of_evidence(open_book(spark, data_dir).labeled_features)
+    return scorecard.weight_of_evidence(open_book(spark, data).labeled_features)
 
 
-def feature_ranking_power(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_ranking_power(spark: SparkSession, data: Data) -> DataFrame:
     """How well each feature alone separates bad loans from good ones: exact AUC and KS."""
-    return scorecard.ranking_power(open_book(spark, data_dir).labeled_features)
+    return scorecard.ranking_power(open_book(spark, data).labeled_features)
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Every feature's gaps, zeros, range, mean, spread and median."""
-    return distributions.profile(open_book(spark, data_dir).features)
+    return distributions.profile(open_book(spark, data).features)
 
 
-def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_outliers(spark: SparkSession, data: Data) -> DataFrame:
     """The absurd feature values that cleaning lets through, such as ages in the hundreds."""
-    return distributions.outliers(open_book(spark, data_dir).dated_features)
+    return distributions.outliers(open_book(spark, data).dated_features)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data: Data) -> DataFrame:
     """By quarter, how far each feature's distribution has moved from 2023."""
-    return distributions.quarterly_drift(open_book(spark, data_dir).dated_features)
+    return distributions.quarterly_drift(open_book(spark, data).dated_features)
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data: Data) -> DataFrame:
     """The correlation of every pair of features, to find redundant ones."""
-    return correlation.pairwise_correlations(open_book(spark, data_dir).features, list(FEATURES))
+    return correlation.pairwise_correlations(open_book(spark, data).features, list(FEATURES))
 
 
 def approx_distinct_customers(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Distinct customers and loans per month, year and overall, from stored monthly sketches."""
-    monthly = sketches.monthly_id_sketches(open_book(spark, data_dir).loans)
+    monthly = sketches.monthly_id_sketches(open_book(spark, data).loans)
     stored = store(monthly, f"{target_folder(spark, target)}/monthly_id_sketches")
     return sketches.distinct_ids_by_period(stored)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated percentiles of every feature, to set caps and bin edges by."""
-    return sketches.feature_percentiles(open_book(spark, data_dir).features)
+    return sketches.feature_percentiles(open_book(spark, data).features)
 
 
-def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_customers(spark: SparkSession, data: Data) -> DataFrame:
     """The few accounts that dominate the ledger and would distort unweighted bad rates."""
-    return sketches.dominant_customers(open_book(spark, data_dir).loans)
+    return sketches.dominant_customers(open_book(spark, data).loans)

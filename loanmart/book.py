@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
@@ -12,7 +13,7 @@ from loanmart.operators import customers, labels, loans
 from loanmart.plans import stages
 from loanmart.runtime import materialize, use_idle_cores, work_folder
 from loanmart.schemas import DATED_FEATURES, GOLD_FEATURES, SILVER_CUSTOMERS, SILVER_LOANS
-from loanmart.settings import month_firsts
+from loanmart.settings import FIRST_MONTH, LAST_MONTH, month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_delivery
 
@@ -22,7 +23,7 @@ class LoanBook:
 
     def __init__(self, spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None):
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = data_dir.rstrip("/")
         self.dates = month_firsts() if dates is None else list(dates)
 
     def delivery(self, name: str) -> DataFrame:
@@ -48,7 +49,7 @@ class LoanBook:
 
     @cached_property
     def loans(self) -> DataFrame:
-        """Silver loan rows, repeats included."""
+        """The silver loan rows of the book's months, repeats included."""
         return self._to_silver(self.raw_ledger)
 
     @cached_property
@@ -58,18 +59,18 @@ class LoanBook:
 
     @cached_property
     def labels(self) -> DataFrame:
-        """The label store."""
+        """The labels of the book's months."""
         return labels.to_labels(self.loans)
 
     @cached_property
     def stored_loans(self) -> DataFrame:
-        """``loans`` as read from stored snapshots, for checks that must see what is published."""
+        """All stored silver snapshots, for checks that must see what is published."""
         stages.load_silver_loans(self.mart, self.raw_ledger, self.dates)
         return self.mart.silver_loans.read_or_empty()
 
     @cached_property
     def stored_labels(self) -> DataFrame:
-        """``labels`` as read from stored snapshots."""
+        """All stored label snapshots."""
         self.mart.gold_labels.replace(self.labels)
         return self.mart.gold_labels.read()
 
@@ -142,7 +143,7 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def loans(self) -> DataFrame:
-        return self.stored_loans
+        return self.mart.silver_loans.read(self.dates)
 
     @cached_property
     def loan_months(self) -> DataFrame:
@@ -150,7 +151,7 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def labels(self) -> DataFrame:
-        return self.stored_labels
+        return self.mart.gold_labels.read(self.dates)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -161,7 +162,20 @@ class StoredLoanBook(LoanBook):
         return self.customers.select(*DATED_FEATURES)
 
 
-def open_book(spark: SparkSession, data_dir: str) -> LoanBook:
-    """The book in ``data_dir``, which is either a datamart's root or a folder of raw extracts."""
-    is_datamart = Datamart(spark, data_dir).silver_loans.exists()
-    return (StoredLoanBook if is_datamart else LoanBook)(spark, data_dir)
+# What a query runs on: a datamart's root, a folder of raw tables, or a book opened from either.
+Data = str | os.PathLike | LoanBook
+
+
+def open_book(
+    spark: SparkSession, data: Data, start: date | None = None, end: date | None = None
+) -> LoanBook:
+    """The book in a folder, for the months from ``start`` through ``end``.
+
+    By default these are all the months that a datamart holds, or for raw tables the usual range.
+    """
+    if isinstance(data, LoanBook):
+        return data
+    data = os.fspath(data)
+    if stored := Datamart(spark, data).silver_loans.stored_dates():
+        return StoredLoanBook(spark, data, month_firsts(start or stored[0], end or stored[-1]))
+    return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH))

@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from loanmart.book import StoredLoanBook
+from loanmart.book import StoredLoanBook, open_book
 from loanmart.catalog import QUERIES
 from loanmart.plans import stages, updates
 from loanmart.plans.backfill import Backfill, ExtractPaths
 from loanmart.runtime import create_session
 from loanmart.schemas import DELIVERIES, LEDGER
-from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition, month_firsts
+from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_extract
 
@@ -26,9 +26,9 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     job = Backfill(
         Datamart(spark, args.datamart),
         ExtractPaths(args.ledger, args.attributes, args.financials),
-        args.start,
-        args.end,
-        _definition(args),
+        args.start or FIRST_MONTH,
+        args.end or LAST_MONTH,
+        _definition(spark, args),
         args.months_per_step,
     )
     counts = job.run().orderBy("table_name", "snapshot_date")
@@ -37,32 +37,36 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take one snapshot date from a ledger extract through bronze and silver to the labels."""
-    ledger = read_extract(spark, args.ledger, LEDGER)
-    updates.load_snapshots(Datamart(spark, args.datamart), ledger, [args.date], _definition(args))
+    mart, ledger = Datamart(spark, args.datamart), read_extract(spark, args.ledger, LEDGER)
+    updates.load_snapshots(mart, ledger, [args.date], _definition(spark, args))
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the months that a restated ledger extract holds, and keep all others."""
-    ledger = read_extract(spark, args.ledger, LEDGER)
-    updates.load_snapshots(Datamart(spark, args.datamart), ledger, _months(args), _definition(args))
+    book, ledger = _stored_book(spark, args), read_extract(spark, args.ledger, LEDGER)
+    updates.load_snapshots(book.mart, ledger, book.dates, _definition(spark, args))
 
 
 def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the label store from silver, usually under another definition of default."""
-    stages.build_gold_labels(_built_datamart(spark, args), _months(args), _definition(args))
+    book = _stored_book(spark, args)
+    stored = book.mart.silver_loans.stored_dates()
+    dates = [day for day in stored if day.replace(day=1) in book.dates]
+    stages.build_gold_labels(book.mart, dates, _definition(spark, args))
 
 
 def merge_ledger_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert late and corrected ledger rows into silver and refresh their months' labels."""
     feed = read_extract(spark, args.feed, DELIVERIES["ledger_feed"])
-    updates.apply_ledger_feed(_built_datamart(spark, args), feed, _months(args), _definition(args))
+    book = _stored_book(spark, args)
+    updates.apply_ledger_feed(book.mart, feed, book.dates, _definition(spark, args))
 
 
 def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert financial records into the dated feature table, which is built first if need be."""
-    book = StoredLoanBook(spark, _built_datamart(spark, args).root)
+    book = _stored_book(spark, args)
     feed = read_extract(spark, args.feed, DELIVERIES["financials_feed"])
-    if not book.mart.gold_dated_features.exists():
+    if args.rebuild or not book.mart.gold_dated_features.stored_dates():
         updates.store_dated_features(book.mart, book.customers)
     updates.merge_financials_feed(book.mart, feed, book.attributes)
 
@@ -70,7 +74,7 @@ def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, model or streaming job over a datamart or a folder of raw tables."""
     options = {"target": args.target} if args.target else {}
-    result = QUERIES[args.name](spark, args.data, **options)
+    result = QUERIES[args.name](spark, open_book(spark, args.data, args.start, args.end), **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -80,12 +84,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     datamart, months, label = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     datamart.add_argument("--datamart", required=True, help="the datamart's root folder")
-    months.add_argument("--start", type=date.fromisoformat, default=FIRST_MONTH, help="first month")
-    months.add_argument("--end", type=date.fromisoformat, default=LAST_MONTH, help="last month")
-    label.add_argument("--dpd", type=int, default=DEFAULT_LABEL.dpd, help="days past due")
-    label.add_argument("--mob", type=int, default=DEFAULT_LABEL.mob, help="month on book")
+    months.add_argument("--start", type=date.fromisoformat, help="a day of the first month")
+    months.add_argument("--end", type=date.fromisoformat, help="a day of the last month")
+    label.add_argument("--dpd", type=int, help="days past due that make a default")
+    label.add_argument("--mob", type=int, help="month on book at which loans are labeled")
 
     parser = argparse.ArgumentParser(prog="loanmart", description=__doc__)
+    parser.set_defaults(start=None, end=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
@@ -104,8 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(restate, datamart, months, label, paths=["ledger"])
     add(relabel, datamart, months, label)
     add(merge_ledger_feed, datamart, months, label, paths=["feed"])
-    add(merge_financials_feed, datamart, paths=["feed"])
-    command = add(query, paths=["data"])
+    command = add(merge_financials_feed, datamart, paths=["feed"])
+    command.add_argument("--rebuild", action="store_true", help="start again from silver")
+    command = add(query, months, paths=["data"])
     command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     command.add_argument("--target", help="where the query keeps its model, quarantine or stream")
     command.add_argument("--output", help="a new folder to write the result to, as Parquet")
@@ -128,16 +134,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args.job(spark or create_session(), args)
 
 
-def _built_datamart(spark: SparkSession, args: argparse.Namespace) -> Datamart:
-    mart = Datamart(spark, args.datamart)
-    if not mart.silver_loans.exists():
+def _stored_book(spark: SparkSession, args: argparse.Namespace) -> StoredLoanBook:
+    """The datamart, by default from its first month to the current one, so it can gain months."""
+    book = open_book(spark, args.datamart, args.start, args.end or date.today())
+    if not isinstance(book, StoredLoanBook):
         raise FileNotFoundError(f"no datamart at {args.datamart}; run a backfill first")
-    return mart
+    return book
 
 
-def _months(args: argparse.Namespace) -> list[date]:
-    return month_firsts(args.start, args.end)
-
-
-def _definition(args: argparse.Namespace) -> LabelDefinition:
-    return LabelDefinition(args.dpd, args.mob)
+def _definition(spark: SparkSession, args: argparse.Namespace) -> LabelDefinition:
+    """The definition asked for. What is left open follows the stored labels, so none get mixed."""
+    label = Datamart(spark, args.datamart).gold_labels.read_or_empty().select("label_def").first()
+    stored = LabelDefinition.from_name(label.label_def) if label else DEFAULT_LABEL
+    return LabelDefinition(
+        stored.dpd if args.dpd is None else args.dpd, stored.mob if args.mob is None else args.mob
+    )

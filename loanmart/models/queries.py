@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.book import LoanBook, open_book
+from loanmart.book import Data, LoanBook, open_book
 from loanmart.models import anomalies, baseline, early_warning, final_arrears
 from loanmart.models.forest import Forest
 from loanmart.models.segments import Segmentation
@@ -23,36 +23,36 @@ from loanmart.settings import TRAINING_CUTOFF
 
 
 def default_logistic_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Fit and save the baseline default model; returns its centers, spreads and weights."""
-    training, _ = _split_by_label_date(open_book(spark, data_dir), cutoff)
+    training, _ = _split_by_label_date(open_book(spark, data), cutoff)
     model = baseline.fit_baseline(training)
     return baseline.save_baseline(spark, model, f"{target_folder(spark, target)}/baseline_model")
 
 
-def default_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_model_tuning(spark: SparkSession, data: Data) -> DataFrame:
     """Choose the baseline model's penalty by walk-forward validation over time."""
-    return baseline.walk_forward_losses(materialize(open_book(spark, data_dir).labeled_features))
+    return baseline.walk_forward_losses(materialize(open_book(spark, data).labeled_features))
 
 
 def default_model_gains(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The baseline model on later loans by score decile: predicted and observed defaults."""
-    training, later = _split_by_label_date(open_book(spark, data_dir), cutoff)
+    training, later = _split_by_label_date(open_book(spark, data), cutoff)
     model = baseline.fit_baseline(training)
     return baseline.gains_table(model.score(later) if model else no_rows(later, score="double"))
 
 
 def customer_default_scoring(
-    spark: SparkSession, data_dir: str, target: str | None = None, model_path: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None, model_path: str | None = None
 ) -> DataFrame:
     """Score every customer's current features with a saved baseline model, giving the main reason.
 
     Without ``model_path`` a model is trained and saved first.
     """
-    book, target = open_book(spark, data_dir), target_folder(spark, target)
+    book, target = open_book(spark, data), target_folder(spark, target)
     if model_path is None:
         model_path = f"{target}/baseline_model"
         training, _ = _split_by_label_date(book, TRAINING_CUTOFF)
@@ -66,10 +66,10 @@ def customer_default_scoring(
 
 
 def default_scores_out_of_time(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Train and save a random forest on earlier loans, and score the later ones."""
-    training, later = _split_by_label_date(open_book(spark, data_dir), cutoff)
+    training, later = _split_by_label_date(open_book(spark, data), cutoff)
     forest = Forest.fit(training, ["loan_id"], list(FEATURES), "label")
     if forest is None:
         return no_rows(later.select("loan_id", "label"), score="double")
@@ -78,10 +78,10 @@ def default_scores_out_of_time(
 
 
 def default_feature_importance(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Rank the features by how much worse the forest does on later loans without each of them."""
-    training, later = _split_by_label_date(open_book(spark, data_dir), cutoff)
+    training, later = _split_by_label_date(open_book(spark, data), cutoff)
     forest = Forest.fit(training, ["loan_id"], list(FEATURES), "label")
     if forest is None:
         return no_rows(
@@ -95,24 +95,24 @@ def default_feature_importance(
 
 
 def next_month_delinquency_model(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Early warning: each up-to-date loan's chance of being 30 days past due next month."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return early_warning.next_month_scores(book.loan_months, book.feature_versions, cutoff)
 
 
 def final_arrears_model(
-    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+    spark: SparkSession, data: Data, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Predict at month 6 how much each loan will have in arrears at its tenth installment."""
-    loan_months = open_book(spark, data_dir).loan_months
+    loan_months = open_book(spark, data).loan_months
     return final_arrears.predict_final_arrears(loan_months, cutoff=cutoff)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def customer_segments(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Group customers into six segments by their current features, and save the centers."""
-    customers = materialize(current_versions(open_book(spark, data_dir).feature_versions))
+    customers = materialize(current_versions(open_book(spark, data).feature_versions))
     segmentation = Segmentation.fit(customers)
     if segmentation is None:
         return no_rows(customers.select("customer_id"), segment="int", distance="double")
@@ -120,9 +120,9 @@ def customer_segments(spark: SparkSession, data_dir: str, target: str | None = N
     return segmentation.assign(customers).select("customer_id", "segment", "distance")
 
 
-def financial_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Score customer records by how badly two plausible values disagree, and name the two."""
-    return anomalies.anomaly_scores(open_book(spark, data_dir).dated_features)
+    return anomalies.anomaly_scores(open_book(spark, data).dated_features)
 
 
 def _split_by_label_date(book: LoanBook, cutoff: date) -> tuple[DataFrame, DataFrame]:

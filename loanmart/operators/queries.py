@@ -4,37 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.book import open_book
+from loanmart.book import Data, open_book
 from loanmart.operators.loans import loan_months_with_conflicts, type_ledger
 from loanmart.schemas import CUSTOMER_KEY, FINANCIAL_CODES, FINANCIAL_RATIOS, FINANCIALS
 
 
-def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_ledger(spark: SparkSession, data: Data) -> DataFrame:
     """Every ledger row with typed cells; an unreadable cell is null and fails nothing."""
-    return type_ledger(open_book(spark, data_dir).raw_ledger)
+    return type_ledger(open_book(spark, data).raw_ledger)
 
 
-def loan_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_months(spark: SparkSession, data: Data) -> DataFrame:
     """One silver row per loan and month, showing where repeated rows disagreed."""
-    return loan_months_with_conflicts(open_book(spark, data_dir).loans)
+    return loan_months_with_conflicts(open_book(spark, data).loans)
 
 
-def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """Every customer attribute record, typed and with its age cleaned."""
-    return open_book(spark, data_dir).attributes
+    return open_book(spark, data).attributes
 
 
-def clean_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_financials(spark: SparkSession, data: Data) -> DataFrame:
     """Every financial record, typed, with stray underscores, negatives and loan counts repaired."""
-    return open_book(spark, data_dir).financials.select(*FINANCIALS)
+    return open_book(spark, data).financials.select(*FINANCIALS)
 
 
-def financial_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_codes(spark: SparkSession, data: Data) -> DataFrame:
     """Each financial record's text fields as numbers: history length, scales and flags."""
-    financials = open_book(spark, data_dir).financials
+    financials = open_book(spark, data).financials
     return financials.select(*CUSTOMER_KEY, "years", "months", *FINANCIAL_CODES)
 
 
-def financial_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_ratios(spark: SparkSession, data: Data) -> DataFrame:
     """Each financial record's three affordability ratios."""
-    return open_book(spark, data_dir).financials.select(*CUSTOMER_KEY, *FINANCIAL_RATIOS)
+    return open_book(spark, data).financials.select(*CUSTOMER_KEY, *FINANCIAL_RATIOS)

@@ -15,8 +15,8 @@ from loanmart.schemas import quoted
 LANES = 1024
 # Counters in a frequent-items sketch. Its estimates are off by under 0.03% of all rows.
 SKETCH_COUNTERS = 12_000
-# A join key is looked at more closely from this share of either side's rows.
-HOT_KEY_SHARE = 0.005
+# A join key is hot from this share of either side's rows, which is all that a lane can get.
+HOT_KEY_SHARE = 1 / LANES
 
 
 def lane(*columns: Column | str, lanes: Column | int = LANES) -> Column:
@@ -116,9 +116,11 @@ def _hot_key_lanes(
     for hot in frequent_values(both, "key", HOT_KEY_SHARE, by=["side"]).collect():
         sizes[hot.key][hot.side] = hot.estimated_rows
 
+    # Far more lanes than partitions would only make more copies.
+    most_lanes = min(LANES, 16 * _shuffle_partitions(left))
     left_lanes, right_lanes = {}, {}
     for key, (on_left, on_right) in sizes.items():
-        lanes = min(math.ceil(on_left * on_right / pairs_per_lane), LANES)
+        lanes = min(math.ceil(on_left * on_right / pairs_per_lane), most_lanes)
         if lanes > 1:
             (left_lanes if on_left >= on_right else right_lanes)[key] = lanes
     return left_lanes, right_lanes
@@ -137,5 +139,9 @@ def _spread(
     every = F.sequence(F.lit(0), _lanes_of(keys, copied) - 1)
     lanes = F.coalesce(every, F.array(F.coalesce(own, F.lit(0))))
     # A fixed partition count keeps adaptive execution from merging the lanes again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     return rows.withColumn("_lane", F.explode(lanes)).repartition(partitions, *keys, "_lane")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.book import LoanBook, open_book
+from loanmart.book import Data, LoanBook, open_book
 from loanmart.functions.dates import is_one_of
 from loanmart.operators.customers import with_validity
 from loanmart.plans import stages, updates
@@ -25,17 +25,17 @@ STRICTER_LABEL = LabelDefinition(dpd=60, mob=9)
 LATE_FROM = datetime(2025, 12, 1, tzinfo=UTC)
 
 
-def silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_loans(spark: SparkSession, data: Data) -> DataFrame:
     """Land the ledger and build silver: typed monthly rows with their days past due."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     stages.land_loans(mart, book.raw_ledger, book.dates)
     stages.build_silver_loans(mart, book.dates)
     return mart.silver_loans.read(extra_columns=True)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Land both customer extracts and build silver: attributes joined to financial features."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     run_together(
         spark,
         lambda: stages.land_attributes(mart, book.raw_attributes),
@@ -46,55 +46,55 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_labels(
-    spark: SparkSession, data_dir: str, definition: LabelDefinition = DEFAULT_LABEL
+    spark: SparkSession, data: Data, definition: LabelDefinition = DEFAULT_LABEL
 ) -> DataFrame:
     """Build the label store: was each loan 30 or more days past due at month 6 on book?"""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     stages.load_silver_loans(mart, book.raw_ledger, book.dates)
     stages.build_gold_labels(mart, book.dates, definition)
     return mart.gold_labels.read()
 
 
-def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_features(spark: SparkSession, data: Data) -> DataFrame:
     """Build the feature store: the customer id and 25 model inputs per customer record."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     mart.silver_customers.replace(book.customers)
     stages.build_gold_features(mart)
     return mart.gold_features.read()
 
 
-def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_overwrite(spark: SparkSession, data: Data) -> DataFrame:
     """Silver loans after the restated extract has replaced the months that it holds."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     updates.load_snapshots(mart, book.raw_ledger, book.dates)
     updates.load_snapshots(mart, book.delivery("ledger_restated"), book.dates)
     return mart.silver_loans.read_or_empty()
 
 
 def label_store_redefinition(
-    spark: SparkSession, data_dir: str, definition: LabelDefinition = STRICTER_LABEL
+    spark: SparkSession, data: Data, definition: LabelDefinition = STRICTER_LABEL
 ) -> DataFrame:
     """The label store after a rebuild in place under another definition, with no stale label."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     stages.load_silver_loans(mart, book.raw_ledger, book.dates)
     stages.build_gold_labels(mart, book.dates)
     stages.build_gold_labels(mart, book.dates, definition)
     return mart.gold_labels.read()
 
 
-def ledger_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_feed_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Silver loans after the feed's late and corrected rows are merged in."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     stages.load_silver_loans(mart, book.raw_ledger, book.dates)
     updates.merge_ledger_feed(mart, book.delivery("ledger_feed"), book.dates)
     return mart.silver_loans.with_columns({"message_id": "bigint"}).read()
 
 
 def label_store_late_refresh(
-    spark: SparkSession, data_dir: str, cutoff: datetime = LATE_FROM
+    spark: SparkSession, data: Data, cutoff: datetime = LATE_FROM
 ) -> DataFrame:
     """The label store after a refresh for late messages, marking the months that were rebuilt."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     feed, is_late = book.delivery("ledger_feed"), F.col("sent_at") >= F.lit(cutoff)
     updates.load_silver_loans_with_feed(mart, book.raw_ledger, feed.where(~is_late), book.dates)
     stages.build_gold_labels(mart, book.dates)
@@ -102,37 +102,35 @@ def label_store_late_refresh(
     return mart.gold_labels.read().withColumn("refreshed", is_one_of("snapshot_date", refreshed))
 
 
-def feature_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_upsert(spark: SparkSession, data: Data) -> DataFrame:
     """The dated feature table after the feed's corrected financial records are merged in."""
-    book, mart = _trial(spark, data_dir)
+    book, mart = _trial(spark, data)
     updates.store_dated_features(mart, book.customers)
     updates.merge_financials_feed(mart, book.delivery("financials_feed"), book.attributes)
     return mart.gold_dated_features.read().select(*DATED_FEATURES)
 
 
-def label_definition_grid(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def label_definition_grid(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Labels for 30, 60 and 90 days past due at months 3, 6 and 9, stored side by side."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     grid = LabelGrid(spark, f"{target_folder(spark, target)}/label_grid")
     grid.rebuild(book.loans, book.dates)
     return grid.read()
 
 
 def customer_feature_history(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Each customer's features as versions with validity periods, for point-in-time lookups."""
-    history = with_validity(open_book(spark, data_dir).feature_versions)
+    history = with_validity(open_book(spark, data).feature_versions)
     return store(history, f"{target_folder(spark, target)}/feature_history")
 
 
-def labeled_features(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def labeled_features(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """The table that default models learn from: each loan's label and its starting features."""
-    labeled = open_book(spark, data_dir).labeled_features
+    labeled = open_book(spark, data).labeled_features
     return store(labeled, f"{target_folder(spark, target)}/labeled_features")
 
 
-def _trial(spark: SparkSession, data_dir: str) -> tuple[LoanBook, Datamart]:
-    return open_book(spark, data_dir), Datamart(spark, work_folder(spark, "datamart"))
+def _trial(spark: SparkSession, data: Data) -> tuple[LoanBook, Datamart]:
+    return open_book(spark, data), Datamart(spark, work_folder(spark, "datamart"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,6 @@ from loanmart.functions.dates import is_month_after, month_index
 from loanmart.operators.casting import parsed_column
 from loanmart.operators.loans import LEDGER_NUMBERS, loan_timeline, type_ledger
 from loanmart.schemas import LEDGER, LOAN_MONTH_KEY
-from loanmart.settings import FIRST_MONTH, LAST_MONTH
 
 
 def with_failure_reasons(ledger: DataFrame) -> DataFrame:
@@ -47,14 +47,13 @@ def quarantine_ledger(ledger: DataFrame, path: str) -> DataFrame:
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 
-def reconcile(
-    ledger: DataFrame, silver: DataFrame, start: date = FIRST_MONTH, end: date = LAST_MONTH
-) -> DataFrame:
+def reconcile(ledger: DataFrame, silver: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Source rows and balances by month and by what a backfill does with them, beside silver's."""
     day = F.col("snapshot_date")
+    in_range = day.between(min(dates), max(dates)) if dates else F.lit(False)
     fate = (
         F.when(day.isNull(), "no_date")
-        .when(~day.between(start.replace(day=1), end), "out_of_range")
+        .when(~in_range, "out_of_range")
         .when(F.dayofmonth(day) != 1, "not_month_first")
         .otherwise("loaded")
     )

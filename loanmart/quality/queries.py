@@ -2,79 +2,75 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.book import open_book
+from loanmart.book import Data, open_book
 from loanmart.operators.snapshots import coverage
 from loanmart.quality import customers, labels, ledger
 from loanmart.runtime import target_folder
-from loanmart.settings import FIRST_MONTH, LAST_MONTH, month_firsts
 
 
-def snapshot_coverage(
-    spark: SparkSession, data_dir: str, start: date = FIRST_MONTH, end: date = LAST_MONTH
-) -> DataFrame:
+def snapshot_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """The months of a backfill range with their ledger row counts, marking those without data."""
-    return coverage(open_book(spark, data_dir).raw_ledger, month_firsts(start, end))
+    book = open_book(spark, data)
+    return coverage(book.raw_ledger, book.dates)
 
 
-def ledger_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ledger_validation(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Quarantine the ledger rows that silver would zero-fill or mislabel, with the reasons."""
-    rows = open_book(spark, data_dir).raw_ledger
+    rows = open_book(spark, data).raw_ledger
     return ledger.quarantine_ledger(rows, f"{target_folder(spark, target)}/validated_ledger")
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every source row and its balance: stored in silver, or dropped and why."""
-    book = open_book(spark, data_dir)
-    return ledger.reconcile(book.raw_ledger, book.stored_loans)
+    book = open_book(spark, data)
+    return ledger.reconcile(book.raw_ledger, book.stored_loans, book.dates)
 
 
-def ledger_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The months missing from each loan's history, which can cost a loan its label."""
-    return ledger.missing_months(open_book(spark, data_dir).loans)
+    return ledger.missing_months(open_book(spark, data).loans)
 
 
-def arrears_rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrears_rollforward_breaks(spark: SparkSession, data: Data) -> DataFrame:
     """The months in which a loan's arrears or balance do not follow from its payments."""
-    return ledger.rollforward_breaks(open_book(spark, data_dir).loan_months)
+    return ledger.rollforward_breaks(open_book(spark, data).loan_months)
 
 
-def label_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_store_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The rows and distinct customers of the whole stored label store."""
-    return labels.label_totals(open_book(spark, data_dir).stored_labels)
+    return labels.label_totals(open_book(spark, data).stored_labels)
 
 
-def unlabeled_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def unlabeled_loans(spark: SparkSession, data: Data) -> DataFrame:
     """The loans that the label store lacks and why, since a model never learns from them."""
-    return labels.loans_without_label(open_book(spark, data_dir).loans)
+    return labels.loans_without_label(open_book(spark, data).loans)
 
 
-def label_definition_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_definition_accuracy(spark: SparkSession, data: Data) -> DataFrame:
     """How well each candidate definition of default foretells a loan's state at its last month."""
-    return labels.definition_accuracy(open_book(spark, data_dir).loans)
+    return labels.definition_accuracy(open_book(spark, data).loans)
 
 
-def restatement_label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_label_changes(spark: SparkSession, data: Data) -> DataFrame:
     """The labels that the restated extract would add, remove or flip if it were published."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return labels.label_changes(book.labels, book.delivery("ledger_restated"), book.dates)
 
 
-def customer_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_join_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The customer and date keys that the silver join drops, leaves empty or multiplies."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return customers.join_issues(book.attributes, book.financials)
 
 
-def financials_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def financials_cleaning_audit(spark: SparkSession, data: Data) -> DataFrame:
     """For each numeric financial column, how many cells each cleaning rule touches."""
-    return customers.cleaning_counts(open_book(spark, data_dir).raw_financials)
+    return customers.cleaning_counts(open_book(spark, data).raw_financials)
 
 
-def label_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_feature_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """What joining labels to undated features would lose, multiply or leak from the future."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     return customers.undated_join_risks(book.labels, book.attributes, book.financials)

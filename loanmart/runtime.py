@@ -15,23 +15,33 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results depend on none of these; any session with adaptive execution will do.
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Results depend on none of these settings; any session with adaptive execution will do.
+STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+QUERY_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, as a wide row with many extra columns can need.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` override the defaults."""
     builder = SparkSession.builder.appName("loanmart")
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, QUERY_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that nobody has chosen a value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

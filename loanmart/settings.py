@@ -28,6 +28,10 @@ class LabelDefinition:
     def name(self) -> str:
         return f"{self.dpd}dpd_{self.mob}mob"
 
+    @classmethod
+    def from_name(cls, name: str) -> LabelDefinition:
+        return cls(*map(int, name.removesuffix("mob").split("dpd_")))
+
 
 DEFAULT_LABEL = LabelDefinition()
 CANDIDATE_LABELS = tuple(LabelDefinition(dpd, mob) for dpd in (30, 60, 90) for mob in (3, 6, 9))

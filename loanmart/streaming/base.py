@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanmart.operators.skew import partition_lane
+from loanmart.runtime import apply_defaults
 from loanmart.schemas import Schema, ddl
 from loanmart.sources.files import Location
 from loanmart.sources.tables import Table
@@ -125,11 +126,9 @@ class StreamJob(ABC):
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state store defaults that the session leaves open, while a query starts."""
     with _STARTING:
-        unset = [key for key in _STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_STORE_DEFAULTS[key])
+        applied = apply_defaults(spark, _STATE_STORE_DEFAULTS)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for name in applied:
+                spark.conf.unset(name)

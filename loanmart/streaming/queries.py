@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.book import open_book
+from loanmart.book import Data, LoanBook, open_book
 from loanmart.runtime import target_folder
 from loanmart.schemas import DELIVERIES
-from loanmart.settings import month_firsts
 from loanmart.streaming.base import read_stream
 from loanmart.streaming.customers import CustomerFeatureLog
 from loanmart.streaming.feed import DefaultAlerts, FeedMonitor, LiveLabelStore, SilverLoanLog
@@ -20,65 +19,66 @@ from loanmart.streaming.ledger import LiveBadRateCurve, LoanStatusTable
 from loanmart.streaming.uploads import UploadLanding
 
 
-def stream_silver_loans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_silver_loans(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Turn the ledger feed into silver loan rows, storing each message exactly once."""
-    job = SilverLoanLog(spark, target_folder(spark, target), month_firsts())
-    return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
+    book = open_book(spark, data)
+    job = SilverLoanLog(spark, target_folder(spark, target), book.dates)
+    return job.catch_up(_stream(book, "ledger_feed"))
 
 
-def stream_label_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_label_store(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep a label store current from the ledger feed as corrections add, flip or remove labels."""
-    job = LiveLabelStore(spark, target_folder(spark, target), month_firsts())
-    return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
+    book = open_book(spark, data)
+    job = LiveLabelStore(spark, target_folder(spark, target), book.dates)
+    return job.catch_up(_stream(book, "ledger_feed"))
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Watch the ledger feed by day for redeliveries, undated rows and rows about past months."""
+    book = open_book(spark, data)
     job = FeedMonitor(spark, target_folder(spark, target))
-    return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
+    return job.catch_up(_stream(book, "ledger_feed"))
 
 
-def stream_default_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_default_alerts(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Alert, with the borrower's risk features, on defaults that the ledger does not show yet."""
-    book = open_book(spark, data_dir)
+    book = open_book(spark, data)
     folder = target_folder(spark, target)
     job = DefaultAlerts(spark, folder, book.dates, book.loans, book.feature_versions)
-    return job.catch_up(_stream(spark, data_dir, "ledger_feed"))
+    return job.catch_up(_stream(book, "ledger_feed"))
 
 
-def stream_bad_rate_curve(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_bad_rate_curve(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep the bad-rate curve up to date as ledger rows arrive."""
-    job = LiveBadRateCurve(spark, target_folder(spark, target), month_firsts())
-    return job.catch_up(_stream(spark, data_dir, "loan_ledger"))
+    book = open_book(spark, data)
+    job = LiveBadRateCurve(spark, target_folder(spark, target), book.dates)
+    return job.catch_up(_stream(book, "loan_ledger"))
 
 
-def stream_loan_status(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_loan_status(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep one current status row per loan as ledger rows arrive in any order."""
-    job = LoanStatusTable(spark, target_folder(spark, target), month_firsts())
-    return job.catch_up(_stream(spark, data_dir, "loan_ledger"))
+    book = open_book(spark, data)
+    job = LoanStatusTable(spark, target_folder(spark, target), book.dates)
+    return job.catch_up(_stream(book, "loan_ledger"))
 
 
 def stream_customer_features(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data: Data, target: str | None = None
 ) -> DataFrame:
     """Publish a customer's features once both the attribute and the financial record are in."""
+    book = open_book(spark, data)
     return CustomerFeatureLog(spark, target_folder(spark, target)).catch_up(
-        _stream(spark, data_dir, "customer_attributes"),
-        _stream(spark, data_dir, "customer_financials"),
+        _stream(book, "customer_attributes"),
+        _stream(book, "customer_financials"),
     )
 
 
-def stream_upload_landing(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
+def stream_upload_landing(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Land uploaded CSV files in bronze, each once, setting aside bad files and records."""
+    book = open_book(spark, data)
     job = UploadLanding(spark, target_folder(spark, target))
-    return job.catch_up(_stream(spark, data_dir, "csv_uploads"))
+    return job.catch_up(_stream(book, "csv_uploads"))
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet", DELIVERIES[name])
+def _stream(book: LoanBook, name: str) -> DataFrame:
+    return read_stream(book.spark, f"{book.data_dir}/{name}.parquet", DELIVERIES[name])

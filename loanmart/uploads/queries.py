@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanmart.book import Data, open_book
 from loanmart.runtime import target_folder
-from loanmart.sources.extracts import read_delivery
 from loanmart.uploads.parsing import infer_column_types, scan_uploads
 from loanmart.uploads.quarantine import quarantine_uploads
 
 
-def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def csv_file_validation(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Whether each upload has its table's columns; bad files and records are quarantined."""
-    uploads = read_delivery(spark, data_dir, "csv_uploads")
+    uploads = open_book(spark, data).delivery("csv_uploads")
     return quarantine_uploads(uploads, target_folder(spark, target))
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data: Data) -> DataFrame:
     """The good records of all accepted uploads, each field bound by its own file's header."""
-    return scan_uploads(read_delivery(spark, data_dir, "csv_uploads"))
+    return scan_uploads(open_book(spark, data).delivery("csv_uploads"))
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, data: Data) -> DataFrame:
     """Each upload's column types, which show where a dirty cell turns numbers into text."""
-    return infer_column_types(read_delivery(spark, data_dir, "csv_uploads"))
+    return infer_column_types(open_book(spark, data).delivery("csv_uploads"))

@@ -4,12 +4,13 @@ from pathlib import Path
 import pytest
 
 from loanmart import cli
+from loanmart.book import open_book
 from loanmart.catalog import QUERIES
 from loanmart.plans import stages
 from loanmart.plans.backfill import Backfill, ExtractPaths, monthly_totals, stored_row_counts
 from loanmart.runtime import run_together
 from loanmart.schemas import ATTRIBUTES, EXTRACTS, FINANCIALS, LEDGER
-from loanmart.settings import LabelDefinition, month_firsts
+from loanmart.settings import FIRST_MONTH, LAST_MONTH, LabelDefinition, month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import MissingColumnsError
 from tests.support import (
@@ -81,7 +82,8 @@ def test_reports_give_the_same_from_a_datamart(spark, built):
     mart, data_dir = built
     names = ["bad_rate_curve", "label_store_audit", "snapshot_coverage", "labeled_features"]
     names += ["feature_outliers", "customer_join_audit"]
-    jobs = (lambda name=name: QUERIES[name](spark, mart.root).toArrow() for name in names)
+    book = open_book(spark, mart.root, FIRST_MONTH, LAST_MONTH)
+    jobs = (lambda name=name: QUERIES[name](spark, book).toArrow() for name in names)
     for name, result in zip(names, run_together(spark, *jobs), strict=True):
         assert_same_rows(result, defined_result(data_dir, name))
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart import cli
-from loanmart.book import LoanBook
+from loanmart.book import LoanBook, open_book
 from loanmart.operators.loans import to_silver_loans
 from loanmart.plans import stages, updates
 from loanmart.plans.label_grid import LabelGrid
@@ -67,6 +67,14 @@ def test_relabeling_empties_months_without_labels(loaded):
     assert loaded.gold_labels.stored_dates() == [JULY, AUGUST]
 
 
+def test_later_months_follow_the_stored_definition(loaded, tmp_path):
+    run(loaded, "relabel", "--dpd=60")
+    path = write_csv(tmp_path / "new.csv", list(LEDGER), [ledger_row("L3", "2026-02-01", 6, 200)])
+    run(loaded, "snapshot", f"--ledger={path}", "--date=2026-02-01")
+    assert labels(loaded) == [(f"L{n}", int(n == 3), "60dpd_6mob") for n in (1, 2, 3)]
+    assert open_book(loaded.spark, loaded.root).loan_months.count() == 3
+
+
 def test_a_correction_rewrites_only_its_month_and_can_withdraw_a_label(loaded, tmp_path):
     path = tmp_path / "feed.parquet"
     pq.write_table(raw_table("ledger_feed", [ledger_row("L1", "2023-07-01", 5) | SENT]), path)
