@@ -35,7 +35,8 @@ class Segmentation:
         if not row_count:
             return None
         with training_set(customers, row_count, ["customer_id"], standardizer.values()) as vectors:
-            model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.01).fit(vectors)
+            # The block solver fails when there are fewer distinct customers than segments.
+            model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.01, solver="row").fit(vectors)
         return cls(standardizer, [center.tolist() for center in model.clusterCenters()])
 
     @classmethod

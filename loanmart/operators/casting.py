@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.parsing import parse
+from loanmart.runtime import built_once
 from loanmart.schemas import Schema
 
 
-@cache
+@built_once
 def parsed_column(name: str, kind: str) -> Column:
-    """The typed value of a text column. Expressions are immutable, so each is built only once."""
+    """The typed value of a text column."""
     return parse(F.col(name), kind)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from loanmart.functions.cleaning import NumberRule, clean_age, repair_loan_count
 from loanmart.operators.casting import enforce_schema, parsed_column
 from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.skew import skew_join
+from loanmart.runtime import built_once
 from loanmart.schemas import ATTRIBUTES, CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS, FINANCIALS
 
 # The cleaning of each numeric financial column.
@@ -106,7 +105,7 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return greatest_per_key(versions, ["customer_id"], ["valid_from"])
 
 
-@cache
+@built_once
 def _read_cells() -> dict[str, Column]:
     """Everything that is taken from a financial record's raw text."""
     cells = {
@@ -120,7 +119,7 @@ def _read_cells() -> dict[str, Column]:
     return cells | _ratios()
 
 
-@cache
+@built_once
 def _finished_values() -> dict[str, Column]:
     """Everything that is computed from the values of ``_read_cells``."""
     values = {

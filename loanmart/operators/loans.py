@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from loanmart.functions.dates import is_month_after, month_index
 from loanmart.operators.casting import enforce_schema
 from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.snapshots import on_dates
-from loanmart.runtime import materialize
+from loanmart.runtime import built_once, materialize
 from loanmart.schemas import LEDGER, LOAN_MONTH_KEY, SILVER_LOANS
 
 # Of several rows for one loan and month, the greatest in these columns is kept: first the one
@@ -126,12 +125,12 @@ def next_month(value: Column | str) -> Column:
     return F.when(follows, F.lead(value).over(loan_timeline()))
 
 
-@cache
+@built_once
 def _zero_filled_numbers() -> dict[str, Column]:
     return {name: zero_fill(F.col(name), kind) for name, kind in LEDGER_NUMBERS.items()}
 
 
-@cache
+@built_once
 def _delinquency_steps() -> tuple[dict[str, Column], ...]:
     overdue, snapshot = F.col("overdue_amt"), F.col("snapshot_date")
     missed = delinquency.installments_missed(overdue, F.col("due_amt"))

@@ -3,60 +3,85 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.runtime import materialize
+from loanmart.runtime import materialize, shuffle_partitions
+
+# Histogram buckets per factor of e in size. All doubles together fill under 400,000 buckets.
+_BUCKETS_PER_LOG_UNIT = 256
 
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
-    """For each amount add ``<amount>_before``, its sum over the group's earlier rows, and
-    ``<amount>_total``, its sum over the whole group.
+    """Sum each amount over the group's earlier rows and over all of them.
 
-    Meant for a few huge groups, or none; ``order`` must leave no ties. A plain window would sort
-    each group in one task. Here the rows are cut into ordered slices, each slice is summed on
-    its own, and only the slice totals are accumulated across the group.
+    The sums are added as ``<amount>_before`` and ``<amount>_total``. Meant for a few huge groups,
+    or none; ``order`` must leave no ties. A plain window would sort each group in one task. Here
+    the rows are cut into ordered slices, each slice is summed on its own, and only the slice
+    totals are accumulated across the group.
     """
+    slices, slice_key = shuffle_partitions(rows.sparkSession), [*group, "_slice"]
     ranged = rows.repartitionByRange(*group, *order)
     # Range boundaries come from a sample, so the slices are stored for both uses to agree.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*group, "_slice"]
-
-    def earlier(amount: str, partition: Sequence[str], by: Sequence[Column | str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        return F.coalesce(
-            F.sum(amount).over(frame.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        )
 
     slice_sums = sliced.groupBy(*slice_key).agg(*(F.sum(name).alias(name) for name in amounts))
-    offsets = slice_sums.select(
-        *slice_key,
-        *(earlier(name, group, ["_slice"]).alias(f"{name}_before") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(*group)).alias(f"{name}_total") for name in amounts),
-    )
+    offsets = _small_running_totals(slice_sums, group, "_slice", amounts).drop(*amounts)
     before = {
-        f"{name}_before": F.col(f"{name}_before") + earlier(name, slice_key, order)
+        f"{name}_before": F.col(f"{name}_before") + _sum_before(name, slice_key, order)
         for name in amounts
     }
-    # The offsets have no more rows than there are shuffle partitions plus groups.
-    return sliced.join(F.broadcast(offsets), slice_key).withColumns(before).drop("_slice")
+    # The offsets have no more rows than there are slices plus groups.
+    placed = sliced.repartitionById(slices, "_slice").join(F.broadcast(offsets), slice_key)
+    return placed.withColumns(before).drop("_slice")
 
 
 def holds_quantile(amount: str, part: int, parts: int) -> Column:
     """Whether a row of ``running_totals`` of counts covers position ``ceil(n * part / parts)``."""
-    before, target = F.col(f"{amount}_before"), F.col(f"{amount}_total") * part
-    return (before * parts < target) & ((before + F.col(amount)) * parts >= target)
+    position = f"({amount}_total * {part} + {parts - 1}) DIV {parts}"
+    return F.expr(f"{position} - {amount}_before BETWEEN 1 AND {amount}")
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, parts: int) -> DataFrame:
     """Per group, ``cuts``: the ``parts - 1`` non-null values at positions ``ceil(n * k / parts)``.
 
-    Equal values are counted before they are shuffled, so a very common one is a single row.
+    Meant for a few huge groups, whose rows are read twice but hardly shuffled. A histogram on a
+    logarithmic scale shows which buckets hold the cuts, and only their distinct values are ranked.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    ranked = running_totals(counts, group, [value], ["count"])
-    cuts = (F.max(F.when(holds_quantile("count", k, parts), F.col(value))) for k in range(1, parts))
-    return ranked.groupBy(*group).agg(F.array(*cuts).alias("cuts"))
+    x, bucket_key = F.col(value), [*group, "_bucket"]
+    bucket = F.floor(F.signum(x) * F.log1p(F.abs(x)) * _BUCKETS_PER_LOG_UNIT)
+    bucketed = rows.where(x.isNotNull()).select(*group, value, bucket.alias("_bucket"))
+    holds_cut = [holds_quantile("count", part, parts) for part in range(1, parts)]
+
+    histogram = bucketed.groupBy(*bucket_key).count()
+    # At most one row per group and cut.
+    wanted = (
+        _small_running_totals(histogram, group, "_bucket", ["count"])
+        .where(reduce(or_, holds_cut))
+        .selectExpr(*bucket_key, "count_before AS _below", "count_total AS _all")
+    )
+    inside = bucketed.join(F.broadcast(wanted), bucket_key).groupBy(*wanted.columns, value).count()
+    ranked = running_totals(inside, bucket_key, [value], ["count"]).withColumns(
+        {"count_before": F.col("_below") + F.col("count_before"), "count_total": F.col("_all")}
+    )
+    cuts = F.array(*(F.max(F.when(holds, x)) for holds in holds_cut))
+    return ranked.groupBy(*group).agg(cuts.alias("cuts"))
+
+
+def _small_running_totals(
+    rows: DataFrame, group: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """``running_totals`` by plain windows, for groups of a bounded size."""
+    sums = {f"{name}_before": _sum_before(name, group, [order]) for name in amounts}
+    totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*group)) for name in amounts}
+    return rows.withColumns(sums | totals)
+
+
+def _sum_before(amount: str, group: Sequence[str], order: Sequence[Column | str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))

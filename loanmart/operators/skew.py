@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanmart.runtime import shuffle_partitions
 from loanmart.schemas import quoted
 
 # The most tasks that the rows of one key are spread over.
@@ -117,7 +118,7 @@ def _hot_key_lanes(
         sizes[hot.key][hot.side] = hot.estimated_rows
 
     # Far more lanes than partitions would only make more copies.
-    most_lanes = min(LANES, 16 * _shuffle_partitions(left))
+    most_lanes = min(LANES, 16 * shuffle_partitions(left.sparkSession))
     left_lanes, right_lanes = {}, {}
     for key, (on_left, on_right) in sizes.items():
         lanes = min(math.ceil(on_left * on_right / pairs_per_lane), most_lanes)
@@ -139,9 +140,5 @@ def _spread(
     every = F.sequence(F.lit(0), _lanes_of(keys, copied) - 1)
     lanes = F.coalesce(every, F.array(F.coalesce(own, F.lit(0))))
     # A fixed partition count keeps adaptive execution from merging the lanes again.
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_lane", F.explode(lanes)).repartition(partitions, *keys, "_lane")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanmart.book import Data, open_book
 from loanmart.operators.snapshots import coverage
 from loanmart.quality import customers, labels, ledger
-from loanmart.runtime import target_folder
+from loanmart.runtime import target_folder, use_idle_cores
 
 
 def snapshot_coverage(spark: SparkSession, data: Data) -> DataFrame:
@@ -18,7 +18,7 @@ def snapshot_coverage(spark: SparkSession, data: Data) -> DataFrame:
 
 def ledger_validation(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Quarantine the ledger rows that silver would zero-fill or mislabel, with the reasons."""
-    rows = open_book(spark, data).raw_ledger
+    rows = use_idle_cores(open_book(spark, data).raw_ledger)
     return ledger.quarantine_ledger(rows, f"{target_folder(spark, target)}/validated_ledger")
 
 

@@ -6,9 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -44,6 +45,10 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext
@@ -86,6 +91,15 @@ def use_idle_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 4 <= cores else rows
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the column expressions that a function returns, for as long as Spark runs.
+
+    Expressions are immutable, and building a wide set of them takes thousands of calls to the JVM.
+    """
+    remembered = cache(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

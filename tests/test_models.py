@@ -302,6 +302,12 @@ def test_segments_use_the_nearest_saved_center_and_explain_variance(spark, tmp_p
     assert (rows.distance**2).sum() <= 0.85 * (vectors**2).sum()
 
 
+def test_identical_customers_share_the_only_segment(spark):
+    one = spark.createDataFrame(defined_result(sample_dir("sf0.001"), "gold_features").slice(0, 1))
+    twins = one.union(one.withColumn("customer_id", F.lit("twin")))
+    assert tuples(Segmentation.fit(twins).assign(twins), "segment", "distance") == [(0, 0)] * 2
+
+
 def test_a_salary_at_odds_with_income_is_flagged_but_absurd_values_are_not(spark):
     table = defined_result(sample_dir(), "dated_features")
     rows = table.to_pandas()
