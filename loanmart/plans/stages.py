@@ -21,6 +21,7 @@ from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import bind_columns
 from loanmart.sources.tables import Table, WriteReport
+from loanmart.sources.upsert import finish_upsert
 
 
 def land_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
@@ -41,14 +42,21 @@ def land_financials(mart: Datamart, financials: DataFrame) -> WriteReport:
 def build_silver_loans(mart: Datamart, dates: Sequence[date]) -> WriteReport:
     """Type the bronze snapshots of ``dates`` and add their delinquency measures."""
     bronze = mart.bronze_loans.read(dates, extra_columns=True)
-    loans = to_silver_loans(bronze, dates)
-    return mart.silver_loans.replace_snapshots(loans, dates, clustered=True)
+    return store_silver_loans(mart, to_silver_loans(bronze, dates), dates, clustered=True)
 
 
 def load_silver_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
     """``build_silver_loans`` straight from an extract that is archived elsewhere than in bronze."""
-    loans = to_silver_loans(use_idle_cores(ledger), dates)
-    return mart.silver_loans.replace_snapshots(loans, dates)
+    return store_silver_loans(mart, to_silver_loans(use_idle_cores(ledger), dates), dates)
+
+
+def store_silver_loans(
+    mart: Datamart, loans: DataFrame, dates: Sequence[date], *, clustered: bool = False
+) -> WriteReport:
+    """Replace the silver snapshots that ``loans`` hold."""
+    # A merge that stopped halfway must not be completed later, on top of these newer rows.
+    finish_upsert(mart.silver_loans)
+    return mart.silver_loans.replace_snapshots(loans, dates, clustered=clustered)
 
 
 def build_silver_customers(mart: Datamart) -> WriteReport:

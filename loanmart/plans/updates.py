@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.operators import customers
+from loanmart.operators.casting import parsed_column
 from loanmart.operators.dedupe import (
     MESSAGE_ORDER,
     greatest_per_key,
@@ -59,7 +60,7 @@ def load_silver_loans_with_feed(
     messages = accepted_ledger_messages(feed, dates)
     latest = materialize(greatest_per_key(messages, LOAN_MONTH_KEY, MESSAGE_ORDER))
     loans = replace_by_key(to_silver_loans(ledger, dates), latest, LOAN_MONTH_KEY)
-    return mart.silver_loans.replace_snapshots(loans, dates)
+    return stages.store_silver_loans(mart, loans, dates)
 
 
 def merge_ledger_feed(mart: Datamart, feed: DataFrame, dates: Sequence[date]) -> list[date]:
@@ -107,12 +108,15 @@ def merge_financials_feed(mart: Datamart, feed: DataFrame, attributes: DataFrame
     the table equals a full rebuild however the messages were batched or repeated.
     """
     table = mart.gold_dated_features
+    dated = feed.select(parsed_column("snapshot_date", "date").alias("snapshot_date"))
+    months = distinct_dates(_with_month(dated), "snapshot_month")
     messages = customers.with_customer_key(customers.to_financial_records(use_idle_cores(feed)))
-    months = distinct_dates(_with_month(messages), "snapshot_month")
     finish_upsert(table)
     latest = materialize(newer_messages(messages, table.read(months), CUSTOMER_KEY))
-    changes = attributes.select(*CUSTOMER_KEY, "age").join(latest, CUSTOMER_KEY)
-    return upsert(table, materialize(_as_dated_features(changes)), CUSTOMER_KEY)
+    joined = attributes.select(*CUSTOMER_KEY, "age").join(latest, CUSTOMER_KEY)
+    changes = materialize(_as_dated_features(joined))
+    changed_keys = materialize(changes.select(*CUSTOMER_KEY, "snapshot_month").distinct())
+    return upsert(table, changes, CUSTOMER_KEY, replaced=changed_keys)
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

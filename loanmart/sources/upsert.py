@@ -42,7 +42,10 @@ def upsert(
     merged = table.cluster(replace_by_key(stored, rows, keys, replaced))
     staged = store(merged, _staged_rows_path(table))
     _staged_dates(table).write_line(json.dumps([day.isoformat() for day in dates]))
-    return _publish(table, staged, dates)
+    report = _publish(table, staged, dates)
+    # Free the space of the copy that was staged above.
+    store(table.empty(), _staged_rows_path(table))
+    return report
 
 
 def finish_upsert(table: SnapshotTable) -> None:

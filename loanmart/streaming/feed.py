@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,29 +145,34 @@ class DefaultAlerts(StreamJob):
     ):
         super().__init__(spark, target)
         self.dates = dates
+        self.stored_loans = stored_loans
+        self.feature_versions = feature_versions
         self.dpd = dpd
         types = _MESSAGE_ID | SILVER_LOANS | FEATURES
         columns = ["message_id", *self.REPORTED, *self.RISK_FEATURES]
         self.table = self._table("alerts", {name: types[name] for name in columns})
 
-        # The tables that stand still are reduced once here, not again for every micro-batch.
-        known_since = F.min(F.when(is_bad(dpd), F.col("snapshot_date"))).alias("known_since")
-        defaults = stored_loans.where(F.col("overdue_amt") > 0).groupBy("loan_id").agg(known_since)
-        versions = feature_versions.select("customer_id", "valid_from", *self.RISK_FEATURES)
-        self._known_defaults, self._versions = run_together(
-            spark, lambda: materialize(defaults), lambda: materialize(versions)
-        )
-
     def read(self) -> DataFrame:
         return self.table.read_or_empty()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
+        # The tables that stand still are reduced once per start, not again for every micro-batch.
+        versions = self.feature_versions.select("customer_id", "valid_from", *self.RISK_FEATURES)
+        lookups = run_together(
+            self.spark, lambda: materialize(self._first_defaults()), lambda: materialize(versions)
+        )
         defaults = accepted_ledger_messages(feed, self.dates).where(is_bad(self.dpd))
         reports = first_deliveries(defaults.select("message_id", *self.REPORTED), ["message_id"])
-        return self._each_batch(reports, "append", self._publish)
+        return self._each_batch(reports, "append", partial(self._publish, *lookups))
+
+    def _first_defaults(self) -> DataFrame:
+        known_since = F.min(F.when(is_bad(self.dpd), F.col("snapshot_date"))).alias("known_since")
+        return self.stored_loans.where(F.col("overdue_amt") > 0).groupBy("loan_id").agg(known_since)
 
-    def _publish(self, reports: DataFrame, batch_id: int) -> None:
+    def _publish(
+        self, first_defaults: DataFrame, versions: DataFrame, reports: DataFrame, batch_id: int
+    ) -> None:
         is_known = F.coalesce(F.col("known_since") <= F.col("snapshot_date"), F.lit(False))
-        news = reports.join(self._known_defaults, "loan_id", "left").where(~is_known)
-        alerts = with_features_as_of(news, self._versions, "snapshot_date")
+        news = reports.join(first_defaults, "loan_id", "left").where(~is_known)
+        alerts = with_features_as_of(news, versions, "snapshot_date")
         append_once(alerts.select(*self.table.schema), self.table.path, batch_id)

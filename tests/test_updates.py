@@ -1,4 +1,5 @@
 from datetime import UTC, date, datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from loanmart.plans import stages, updates
 from loanmart.plans.label_grid import LabelGrid
 from loanmart.schemas import DATED_FEATURES, LEDGER
 from loanmart.settings import LabelDefinition, month_firsts
+from loanmart.sources.tables import SnapshotTable
 from tests.support import (
     assert_same_rows,
     data_files,
@@ -85,6 +87,18 @@ def test_a_correction_rewrites_only_its_month_and_can_withdraw_a_label(loaded, t
     assert data_files(loaded.silver_loans.path) == silver
 
 
+def test_a_stopped_merge_cannot_undo_a_later_restatement(spark, loaded, monkeypatch):
+    feed = raw_frame(spark, "ledger_feed", [ledger_row("L1", "2023-07-01", 5) | SENT])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SnapshotTable, "replace_snapshots", Mock(side_effect=ConnectionError))
+        updates.merge_ledger_feed(loaded, feed, [JULY])
+
+    restated = raw_frame(spark, "loan_ledger", [ledger_row("L9", "2023-07-01", 2)])
+    updates.load_snapshots(loaded, restated, [JULY])
+    updates.merge_ledger_feed(loaded, feed.limit(0), [JULY])
+    assert tuples(loaded.silver_loans.read(), "loan_id") == [("L2",), ("L9",)]
+
+
 def test_a_financial_correction_reaches_the_dated_features(spark, loaded, tmp_path):
     days = ("2023-07-15", "2023-08-01", None)
     keys = [{"customer_id": "C1", "snapshot_date": day} for day in days]
