@@ -19,12 +19,23 @@ from loanmart.sources.extracts import read_delivery
 
 
 class LoanBook:
-    """A book that is derived on the fly from a folder of raw extracts."""
+    """A book that is derived on the fly from a folder of raw extracts.
 
-    def __init__(self, spark: SparkSession, data_dir: str, dates: Sequence[date] | None = None):
+    A book that is ``shared`` between queries stores its costly tables when they are first used,
+    so that only the first query pays for deriving them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        dates: Sequence[date] | None = None,
+        shared: bool = False,
+    ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.dates = month_firsts() if dates is None else list(dates)
+        self.shared = shared
 
     def delivery(self, name: str) -> DataFrame:
         """A raw table of the data folder, such as ``ledger_feed``."""
@@ -55,7 +66,7 @@ class LoanBook:
     @cached_property
     def loan_months(self) -> DataFrame:
         """One silver row per loan and month."""
-        return loans.to_loan_months(self._to_silver(use_idle_cores(self.raw_ledger)))
+        return self._kept(loans.to_loan_months(self._to_silver(use_idle_cores(self.raw_ledger))))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -88,7 +99,7 @@ class LoanBook:
     def customers(self) -> DataFrame:
         """Silver customer rows."""
         joined = customers.join_customer_records(self.attributes, self.financials)
-        return joined.select(*SILVER_CUSTOMERS)
+        return self._kept(joined.select(*SILVER_CUSTOMERS))
 
     @cached_property
     def features(self) -> DataFrame:
@@ -103,12 +114,15 @@ class LoanBook:
     @cached_property
     def feature_versions(self) -> DataFrame:
         """One row of features per customer and date."""
-        return customers.feature_versions(self.attributes, self.financials)
+        return self._kept(customers.feature_versions(self.attributes, self.financials))
 
     @cached_property
     def labeled_features(self) -> DataFrame:
         """Each labeled loan with the features known at its start."""
-        return labels.to_labeled_features(self.loans, self.feature_versions)
+        return self._kept(labels.to_labeled_features(self.loans, self.feature_versions))
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows) if self.shared else rows
 
     def _to_silver(self, ledger: DataFrame) -> DataFrame:
         return loans.to_silver_loans(ledger, self.dates).select(*SILVER_LOANS)
@@ -147,7 +161,7 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def loan_months(self) -> DataFrame:
-        return loans.to_loan_months(self.loans)
+        return self._kept(loans.to_loan_months(self.loans))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -167,7 +181,12 @@ Data = str | os.PathLike | LoanBook
 
 
 def open_book(
-    spark: SparkSession, data: Data, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    data: Data,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    shared: bool = False,
 ) -> LoanBook:
     """The book in a folder, for the months from ``start`` through ``end``.
 
@@ -177,5 +196,6 @@ def open_book(
         return data
     data = os.fspath(data)
     if stored := Datamart(spark, data).silver_loans.stored_dates():
-        return StoredLoanBook(spark, data, month_firsts(start or stored[0], end or stored[-1]))
-    return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH))
+        dates = month_firsts(start or stored[0], end or stored[-1])
+        return StoredLoanBook(spark, data, dates, shared)
+    return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH), shared)

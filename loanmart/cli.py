@@ -72,13 +72,16 @@ def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, model or streaming job over a datamart or a folder of raw tables."""
-    options = {"target": args.target} if args.target else {}
-    result = QUERIES[args.name](spark, open_book(spark, args.data, args.start, args.end), **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    """Run reports, models or streaming jobs over a datamart or a folder of raw tables."""
+    book = open_book(spark, args.data, args.start, args.end, shared=len(args.names) > 1)
+    for name in args.names:
+        options = {"target": f"{args.target}/{name}"} if args.target and _keeps(name) else {}
+        result = QUERIES[name](spark, book, **options)
+        if args.output:
+            result.write.parquet(f"{args.output}/{name}")
+        else:
+            print(name)
+            result.show(args.rows, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -112,9 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(merge_financials_feed, datamart, paths=["feed"])
     command.add_argument("--rebuild", action="store_true", help="start again from silver")
     command = add(query, months, paths=["data"])
-    command.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    command.add_argument("--target", help="where the query keeps its model, quarantine or stream")
-    command.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    command.add_argument("names", nargs="+", choices=QUERIES, metavar="name", help="see: list")
+    command.add_argument("--target", help="keep tables, models and checkpoints in TARGET/name")
+    command.add_argument("--output", help="write each result to a new Parquet folder OUTPUT/name")
     command.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     return parser
 
@@ -126,14 +129,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, function in QUERIES.items():
             print(f"{name:33} {inspect.getdoc(function).splitlines()[0]}")
         return
-    if args.command == "query" and args.target:
-        if "target" not in inspect.signature(QUERIES[args.name]).parameters:
-            parser.error(f"{args.name} keeps nothing, so it takes no --target")
+    if args.command == "query" and args.target and not any(map(_keeps, args.names)):
+        parser.error("a query that keeps nothing takes no --target")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("loanmart").setLevel(logging.INFO)
     args.job(spark or create_session(), args)
 
 
+def _keeps(name: str) -> bool:
+    return "target" in inspect.signature(QUERIES[name]).parameters
+
+
 def _stored_book(spark: SparkSession, args: argparse.Namespace) -> StoredLoanBook:
     """The datamart, by default from its first month to the current one, so it can gain months."""
     book = open_book(spark, args.datamart, args.start, args.end or date.today())

@@ -4,7 +4,7 @@ import pytest
 
 from loanmart import cli
 from loanmart.catalog import QUERIES
-from tests.support import ledger_row, tuples, write_data_dir
+from tests.support import assert_same_rows, defined_result, ledger_row, tuples, write_data_dir
 
 
 def test_every_query_is_listed_with_what_it_does(capsys):
@@ -16,16 +16,24 @@ def test_every_query_is_listed_with_what_it_does(capsys):
 def test_a_query_covers_the_months_asked_for(spark, tmp_path):
     rows = [ledger_row("L1", day, 1) for day in ("2025-12-01", "2026-01-01", "2026-04-01")]
     data_dir = write_data_dir(tmp_path / "data", loan_ledger=rows)
-    options = [f"--data={data_dir}", "--end=2026-12-01", f"--output={tmp_path}/gaps"]
+    options = [f"--data={data_dir}", "--end=2026-12-01", f"--output={tmp_path}"]
     cli.main(["query", "ledger_gaps", *options], spark)
-    gaps = spark.read.parquet(f"{tmp_path}/gaps")
+    gaps = spark.read.parquet(f"{tmp_path}/ledger_gaps")
     assert tuples(gaps) == [("L1", date(2026, 2, 1), date(2026, 3, 1), 2)]
 
 
+def test_queries_that_share_a_book_give_their_usual_results(spark, data_dirs, tmp_path):
+    names = ["roll_rates", "portfolio_aging", "bad_rate_by_segment", "feature_profile"]
+    cli.main(["query", *names, f"--data={data_dirs['awkward']}", f"--output={tmp_path}"], spark)
+    for name in names:
+        expected = defined_result(data_dirs["awkward"], name)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), expected)
+
+
 def test_a_target_keeps_what_else_is_in_it(spark, tmp_path):
     data_dir = write_data_dir(tmp_path, loan_ledger=[ledger_row(None, "2023-02-01", 1)])
     cli.main(["query", "ledger_validation", f"--data={data_dir}", f"--target={data_dir}"], spark)
-    assert (tmp_path / "validated_ledger" / "verdict=quarantined").exists()
+    assert (tmp_path / "ledger_validation/validated_ledger/verdict=quarantined").exists()
     assert (tmp_path / "loan_ledger.parquet").exists()
 
 
