@@ -30,16 +30,19 @@ class LoanBook:
         spark: SparkSession,
         data_dir: str,
         dates: Sequence[date] | None = None,
+        *,
         shared: bool = False,
+        deliveries_dir: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.dates = month_firsts() if dates is None else list(dates)
         self.shared = shared
+        self.deliveries_dir = (deliveries_dir or data_dir).rstrip("/")
 
     def delivery(self, name: str) -> DataFrame:
-        """A raw table of the data folder, such as ``ledger_feed``."""
-        return read_delivery(self.spark, self.data_dir, name)
+        """A later delivery, such as ``ledger_feed``. By default these are in the data folder."""
+        return read_delivery(self.spark, self.deliveries_dir, name)
 
     @cached_property
     def mart(self) -> Datamart:
@@ -48,15 +51,15 @@ class LoanBook:
 
     @cached_property
     def raw_ledger(self) -> DataFrame:
-        return self.delivery("loan_ledger")
+        return read_delivery(self.spark, self.data_dir, "loan_ledger")
 
     @cached_property
     def raw_attributes(self) -> DataFrame:
-        return self.delivery("customer_attributes")
+        return read_delivery(self.spark, self.data_dir, "customer_attributes")
 
     @cached_property
     def raw_financials(self) -> DataFrame:
-        return self.delivery("customer_financials")
+        return read_delivery(self.spark, self.data_dir, "customer_financials")
 
     @cached_property
     def loans(self) -> DataFrame:
@@ -181,21 +184,17 @@ Data = str | os.PathLike | LoanBook
 
 
 def open_book(
-    spark: SparkSession,
-    data: Data,
-    start: date | None = None,
-    end: date | None = None,
-    *,
-    shared: bool = False,
+    spark: SparkSession, data: Data, start: date | None = None, end: date | None = None, **options
 ) -> LoanBook:
     """The book in a folder, for the months from ``start`` through ``end``.
 
-    By default these are all the months that a datamart holds, or for raw tables the usual range.
+    By default a datamart runs from its first month to the current one, so that deliveries can add
+    months, and raw tables over the range in ``settings``. ``options`` are those of ``LoanBook``.
     """
     if isinstance(data, LoanBook):
         return data
     data = os.fspath(data)
     if stored := Datamart(spark, data).silver_loans.stored_dates():
-        dates = month_firsts(start or stored[0], end or stored[-1])
-        return StoredLoanBook(spark, data, dates, shared)
-    return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH), shared)
+        dates = month_firsts(start or stored[0], end or max(stored[-1], date.today()))
+        return StoredLoanBook(spark, data, dates, **options)
+    return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH), **options)

@@ -73,7 +73,10 @@ def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run reports, models or streaming jobs over a datamart or a folder of raw tables."""
-    book = open_book(spark, args.data, args.start, args.end, shared=len(args.names) > 1)
+    shared = len(args.names) > 1
+    book = open_book(
+        spark, args.data, args.start, args.end, shared=shared, deliveries_dir=args.deliveries
+    )
     for name in args.names:
         options = {"target": f"{args.target}/{name}"} if args.target and _keeps(name) else {}
         result = QUERIES[name](spark, book, **options)
@@ -116,6 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--rebuild", action="store_true", help="start again from silver")
     command = add(query, months, paths=["data"])
     command.add_argument("names", nargs="+", choices=QUERIES, metavar="name", help="see: list")
+    command.add_argument("--deliveries", help="the folder of feeds and uploads, if not --data")
     command.add_argument("--target", help="keep tables, models and checkpoints in TARGET/name")
     command.add_argument("--output", help="write each result to a new Parquet folder OUTPUT/name")
     command.add_argument("--rows", type=int, default=50, help="rows to print without --output")
@@ -141,8 +145,7 @@ def _keeps(name: str) -> bool:
 
 
 def _stored_book(spark: SparkSession, args: argparse.Namespace) -> StoredLoanBook:
-    """The datamart, by default from its first month to the current one, so it can gain months."""
-    book = open_book(spark, args.datamart, args.start, args.end or date.today())
+    book = open_book(spark, args.datamart, args.start, args.end)
     if not isinstance(book, StoredLoanBook):
         raise FileNotFoundError(f"no datamart at {args.datamart}; run a backfill first")
     return book

@@ -1,7 +1,7 @@
 """Take apart CSV files that arrive as one text cell each.
 
 Spark's ``from_csv`` needs one schema for all rows and forgives broken quoting. Uploads each have
-their own header and must be judged strictly, so their lines are split with patterns instead.
+their own header and must be checked strictly, so their lines are split with patterns instead.
 """
 
 from __future__ import annotations

@@ -9,16 +9,15 @@ by pair names the two values to check, and a missing value simply drops out.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.analytics.correlation import pairwise_correlations
-from loanmart.analytics.sketches import feature_percentiles
 from loanmart.functions.arrays import as_array
 from loanmart.models.standardize import Standardizer
-from loanmart.operators.feature_values import feature_names
+from loanmart.operators.feature_values import feature_names, feature_values
+from loanmart.operators.ranking import exact_quantiles
 from loanmart.schemas import CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS
 
 # Reported quantities only: codes and ratios would merely restate them.
@@ -60,19 +59,14 @@ def without_implausible_values(features: DataFrame, reach: float = 3.0) -> DataF
 
     These lie over ``reach`` interquartile ranges beyond the quartiles on a logarithmic scale.
     """
-    quartiles = defaultdict(list)
-    for row in feature_percentiles(features, (25, 75)).collect():
-        if row.feature in COMPARED and row.estimate is not None:
-            quartiles[row.feature].append(math.asinh(row.estimate))
-
-    def if_plausible(name: str, low: float, high: float) -> Column:
-        margin = reach * (high - low)
-        return F.when(F.asinh(name).between(low - margin, high + margin), F.col(name))
-
-    spans = {name: sorted(span) for name, span in quartiles.items()}
-    return features.withColumns(
-        {name: if_plausible(name, low, high) for name, (low, high) in spans.items() if low < high}
-    )
+    names, masked = list(FEATURES), {}
+    quartiles = exact_quantiles(feature_values(features), ["feature_no"], "value", parts=4)
+    for number, cuts in quartiles.collect():
+        name, (low, _, high) = names[number], map(math.asinh, cuts)
+        if name in COMPARED and low < high:
+            margin = reach * (high - low)
+            masked[name] = F.when(F.asinh(name).between(low - margin, high + margin), F.col(name))
+    return features.withColumns(masked)
 
 
 def _related_pairs(scaled: DataFrame, min_correlation: float) -> Column:

@@ -40,10 +40,10 @@ def quarantine_ledger(ledger: DataFrame, path: str) -> DataFrame:
     Returns the quarantined rows with their reasons.
     """
     verdict = F.when(F.col("reasons") == "", "passed").otherwise("quarantined")
-    judged = with_failure_reasons(ledger).withColumn("verdict", verdict)
-    writer = judged.write.option("partitionOverwriteMode", "static")
+    checked = with_failure_reasons(ledger).withColumn("verdict", verdict)
+    writer = checked.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy="verdict")
-    stored = ledger.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = ledger.sparkSession.read.schema(checked.schema).parquet(path)
     return stored.where(F.col("verdict") == "quarantined").drop("verdict")
 
 

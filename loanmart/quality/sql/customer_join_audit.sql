@@ -7,7 +7,7 @@ WITH counted AS (
         SELECT customer_id, snapshot_date, 1 AS f FROM clean_financials
     )
     GROUP BY ALL
-), judged AS (
+), classified AS (
     SELECT *, CASE
         WHEN customer_id IS NULL OR snapshot_date IS NULL THEN 'null_key'
         WHEN financial_rows = 0 THEN 'no_financials'
@@ -20,5 +20,5 @@ SELECT
     * EXCLUDE (issue),
     attribute_rows * if(issue = 'repeated', financial_rows, 1) AS joined_rows,
     issue
-FROM judged
+FROM classified
 WHERE issue IS NOT NULL

@@ -1,5 +1,5 @@
 -- uses: typed_ledger_rows
-WITH judged AS (
+WITH checked AS (
     SELECT raw, concat_ws(
         ',',
         CASE WHEN loan_id IS NULL OR customer_id IS NULL THEN 'missing_id' END,
@@ -14,4 +14,4 @@ WITH judged AS (
     FROM typed_ledger_rows
     WHERE origin = 'ledger'
 )
-SELECT raw.* EXCLUDE (origin, message_id, sent_at), reasons FROM judged WHERE reasons <> ''
+SELECT raw.* EXCLUDE (origin, message_id, sent_at), reasons FROM checked WHERE reasons <> ''

@@ -81,4 +81,4 @@ def stream_upload_landing(spark: SparkSession, data: Data, target: str | None =
 
 
 def _stream(book: LoanBook, name: str) -> DataFrame:
-    return read_stream(book.spark, f"{book.data_dir}/{name}.parquet", DELIVERIES[name])
+    return read_stream(book.spark, f"{book.deliveries_dir}/{name}.parquet", DELIVERIES[name])

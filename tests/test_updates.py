@@ -56,6 +56,17 @@ def test_a_single_day_goes_through_all_layers_and_leaves_the_others(loaded, tmp_
     assert [row[:2] for row in labels(loaded)] == [("L1", 1), ("L2", 0), ("L3", 1)]
 
 
+def test_a_restatement_can_be_previewed_against_the_datamart(spark, loaded, tmp_path):
+    rows = [ledger_row("L1", "2023-07-01", 6), ledger_row("L9", "2023-09-01", 6)]
+    write_csv(tmp_path / "ledger_restated.csv", list(LEDGER), rows)
+    before = data_files(loaded.root)
+    options = [f"--data={loaded.root}", f"--deliveries={tmp_path}", f"--output={tmp_path}"]
+    cli.main(["query", "restatement_label_changes", *options], spark)
+    changes = spark.read.parquet(f"{tmp_path}/restatement_label_changes")
+    assert tuples(changes, "loan_id", "change_kind") == [("L1", "flipped"), ("L9", "added")]
+    assert data_files(loaded.root) == before
+
+
 def test_a_restated_month_keeps_none_of_its_old_labels(loaded, tmp_path):
     path = write_csv(tmp_path / "restated.csv", list(LEDGER), [ledger_row("L9", "2023-07-01", 2)])
     assert run(loaded, "restate", f"--ledger={path}") == ["2023-07-01"]
