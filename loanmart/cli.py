@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from loanmart.book import StoredLoanBook, open_book
 from loanmart.catalog import QUERIES
 from loanmart.plans import stages, updates
-from loanmart.plans.backfill import Backfill, ExtractPaths
+from loanmart.plans.backfill import Backfill, ExtractPaths, stored_row_counts
 from loanmart.runtime import create_session
 from loanmart.schemas import DELIVERIES, LEDGER
 from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition
@@ -31,8 +31,10 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         _definition(spark, args),
         args.months_per_step,
     )
-    counts = job.run().orderBy("table_name", "snapshot_date")
-    counts.show(3 * len(job.dates) + 4, truncate=False)
+    job.build()
+    if args.recount:
+        counts = stored_row_counts(job.mart, job.dates).orderBy("table_name", "snapshot_date")
+        counts.show(3 * len(job.dates) + 4, truncate=False)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +112,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(backfill, datamart, months, label, paths=["ledger", "attributes", "financials"])
     command.add_argument("--months-per-step", type=int, help="months to commit at a time")
+    command.add_argument(
+        "--recount",
+        action=argparse.BooleanOptionalAction,
+        default=True,
+        help="finish by reading the stored tables to count their rows",
+    )
     command = add(snapshot, datamart, label, paths=["ledger"])
     command.add_argument("--date", type=date.fromisoformat, required=True, help="any single day")
     add(restate, datamart, months, label, paths=["ledger"])

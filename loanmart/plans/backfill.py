@@ -88,6 +88,8 @@ class Backfill:
         definition: LabelDefinition = DEFAULT_LABEL,
         months_per_step: int | None = None,
     ):
+        if months_per_step is not None and months_per_step < 1:
+            raise ValueError("months_per_step must be at least 1")
         self.mart = mart
         self.dates = month_firsts(start, end)
         self.definition = definition

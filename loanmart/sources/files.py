@@ -48,14 +48,14 @@ class Location:
             stream.close()
 
     def signature(self) -> str | None:
-        """A short text that changes whenever the data here is written again; None without data."""
-        first = next(self._data_files(), None)
-        if first is None:
+        """A short text that changes whenever the data here is written again; None if absent."""
+        if not self.exists():
             return None
         content = self._fs.getContentSummary(self._path)
+        witness = next(self._data_files(), None) or self._fs.getFileStatus(self._path)
         return (
             f"{content.getFileCount()} files, {content.getLength()} bytes, "
-            f"{first.getPath().getName()} at {first.getModificationTime()}"
+            f"{witness.getPath().getName()} at {witness.getModificationTime()}"
         )
 
     def _data_files(self):

@@ -26,4 +26,6 @@ def results(request, spark, data_dirs):
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
 def test_query_matches_its_definition(results, data_dirs, name, data):
-    assert_same_rows(results[name, data].result(), defined_result(data_dirs[data], name))
+    expected = defined_result(data_dirs[data], name)
+    assert expected.num_rows or data == "empty"
+    assert_same_rows(results[name, data].result(), expected)

@@ -1,3 +1,5 @@
+import csv
+import itertools
 from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
@@ -31,6 +33,30 @@ def test_column_order_and_line_ends_change_no_row(either_mode):
     assert found == [(2, "C1", 'Lee, "A" \\', " 30 ", None, None)] * 2
 
 
+def split_strictly(line):
+    """The fields of a line, or None if writing them out again cannot give that line."""
+    fields, rest = next(csv.reader([line])), f"{line},"
+    for field in fields:
+        quoted = '"' + field.replace('"', '""') + '",'
+        written = quoted if rest.startswith('"') or '"' in field else f"{field},"
+        if not rest.startswith(written):
+            return None
+        rest = rest.removeprefix(written)
+    return fields
+
+
+def test_every_short_record_is_read_as_strict_csv(spark):
+    endings = (map("".join, itertools.product('a ,"', repeat=length)) for length in range(8))
+    lines = [f",,,,{ending}" for ending in itertools.chain(*endings)]
+    expected = [
+        (number, fields[4] or None, fields[5] or None)
+        for number, fields in enumerate(map(split_strictly, lines), start=1)
+        if fields and len(fields) == 6
+    ]
+    records = scan_uploads(uploads(spark, "\n".join([HEADER, *lines])))
+    assert tuples(records, "record_no", "occupation", "snapshot_date") == expected
+
+
 def test_bad_files_and_records_are_quarantined(either_mode, tmp_path):
     files = uploads(either_mode, f'{HEADER}\n,,,,,\n,,,,\n,a"b,,,,', "name,ssn\nshort", "")
     files = files.union(uploads(either_mode, "a\n1", target="other").replace(0, 3, "upload_id"))
