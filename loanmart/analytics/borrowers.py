@@ -72,8 +72,8 @@ def history_at_origination(loan_months: DataFrame, dpd: int = BAD_DPD) -> DataFr
     """For each loan, how its customer's loans had performed before it began.
 
     Loans are never paired with each other. Each marks the months in which it first appeared,
-    first went bad or got worse; running totals of those marks give the customer's record at any
-    date, and every loan looks that record up once.
+    was bad or changed its days past due; running totals of those marks give the customer's record
+    at any date, and every loan looks that record up once.
     """
     with_customer = Window.partitionBy("loan_id", "customer_id").orderBy("snapshot_date")
     marked = loan_months.select(
