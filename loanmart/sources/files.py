@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def uri(self) -> str:
+        """The full address, which means the same place on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def child_names(self) -> list[str]:
         """The names directly inside this folder."""
         if not self.exists():
