@@ -14,7 +14,7 @@ from loanmart.functions.dates import is_month_after, month_index
 from loanmart.operators.casting import enforce_schema
 from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.snapshots import on_dates
-from loanmart.runtime import built_once, materialize
+from loanmart.runtime import built_once
 from loanmart.schemas import LEDGER, LOAN_MONTH_KEY, SILVER_LOANS
 
 # Of several rows for one loan and month, the greatest in these columns is kept: first the one
@@ -30,8 +30,6 @@ CONFLICT_ORDER = [
     "paid_amt",
     "balance",
 ]
-# 32 MB of 64-bit hashes.
-MAX_BROADCAST_HASHES = 4_000_000
 LEDGER_NUMBERS = {name: kind for name, kind in LEDGER.items() if kind in ("int", "float")}
 
 
@@ -63,16 +61,8 @@ def to_loan_months(loans: DataFrame) -> DataFrame:
 
 
 def loan_months_at(loans: DataFrame, mob: int) -> DataFrame:
-    """The rows of ``to_loan_months`` at one month on book.
-
-    Only a loan and month with some row at that month on book can qualify, which is about one in
-    ten. If those are few enough to broadcast, all other rows are dropped in the scan.
-    """
-    is_at_mob, key_hash = F.col("mob") == mob, F.xxhash64(*LOAN_MONTH_KEY)
-    candidates = materialize(loans.where(is_at_mob).select(key_hash.alias("candidate")).distinct())
-    if candidates.count() <= MAX_BROADCAST_HASHES:
-        loans = loans.join(F.broadcast(candidates), key_hash == F.col("candidate"), "left_semi")
-    return to_loan_months(loans).where(is_at_mob)
+    """The rows of ``to_loan_months`` at one month on book."""
+    return to_loan_months(loans).where(F.col("mob") == mob)
 
 
 def loan_months_with_conflicts(loans: DataFrame) -> DataFrame:

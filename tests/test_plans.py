@@ -88,5 +88,5 @@ def test_loan_histories_take_one_more_shuffle(book, report):
 
 def test_the_point_in_time_join_scans_each_table_once_and_joins_by_equality(book):
     text = plan(book.labeled_features)
-    assert text.count("FileScan") == text.count("BroadcastExchange") + 3
-    assert not re.search("Cartesian|NestedLoop", text)
+    assert text.count("FileScan") == 3
+    assert not re.search("Cartesian|NestedLoop|Broadcast", text)
