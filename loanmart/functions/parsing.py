@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 _NUMBER_FORM = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 # Without any such character, a cast accepts exactly that form, and this check is much cheaper.
 _FOREIGN_TO_NUMBERS = r"[^0123456789.eE+\- \t\n\x0B\f\r]"
+_FINAL_FRACTION = r"\.\d++\s*+\z"
+# A 64-bit number never rounds so few digits up to the next whole number.
+_EXACT_DIGITS = 15
 _DATE_FORM = r"\A\s*(?!0000)\d{4}-\d\d-\d\d\s*\z"
 
 
@@ -37,7 +40,9 @@ def parse_float(cell: Column) -> Column:
 
 def parse_int(cell: Column) -> Column:
     """A 32-bit whole number; any fraction is dropped toward zero, so ``7.0`` and ``7.9`` are 7."""
-    return _number(cell, "double").try_cast("int")
+    is_long = F.octet_length(cell) > _EXACT_DIGITS
+    cut = F.when(is_long, F.regexp_replace(cell, _FINAL_FRACTION, ".0")).otherwise(cell)
+    return F.when(~cell.rlike(_FOREIGN_TO_NUMBERS), cut.try_cast("double")).try_cast("int")
 
 
 def parse_date(cell: Column) -> Column:
