@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart.schemas import DELIVERIES, ddl, quoted
-from loanmart.sources.files import Location
+from loanmart.sources.files import Location, literal_pattern
 
 # RFC 4180 quoting and no trimming, so that any cell survives being written and read again.
 CSV_OPTIONS = {
@@ -17,6 +21,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_LARGER_THAN_ANY_FILE = str(2**40)
 
 
 class MissingColumnsError(ValueError):
@@ -43,32 +48,68 @@ def csv_reader(spark: SparkSession, header: str) -> DataFrameReader:
     """A reader of text columns for CSV files that all begin with the line ``header``.
 
     Nothing is inferred, so the files are scanned once and a dirty cell cannot change how its
-    neighbours are read. A file with other column names fails the scan; Spark can only check
-    that when no name is blank or repeated.
+    neighbours are read. A blank or repeated name is replaced by ``column_<position>``.
     """
-    given = next(csv.reader([header]))
     names: list[str] = []
-    for position, name in enumerate(given, start=1):
-        usable = name.strip() and name.strip().lower() not in (n.strip().lower() for n in names)
+    for position, name in enumerate(map(str.strip, next(csv.reader([header]))), start=1):
+        usable = name and name.lower() not in map(str.lower, names)
         names.append(name if usable else f"column_{position}")
-    reader = spark.read.format("csv").options(**CSV_OPTIONS, enforceSchema=names != given)
+    reader = spark.read.format("csv").options(**CSV_OPTIONS)
     return reader.schema(ddl(dict.fromkeys(names, "string")))
 
 
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, null in the columns that their own table lacks."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_extract(spark: SparkSession, path: str, required: Iterable[str]) -> DataFrame:
-    """Read a file or a folder of like files: Parquet if the path ends in ``.parquet``, else CSV.
+    """Read a file or a folder of files: Parquet if the path ends in ``.parquet``, else CSV.
 
-    A missing source or column is an error, never an empty result.
+    Every CSV file is bound by its own header, so orders and extra columns may differ. A missing
+    source, or a column missing from any file, is an error, never an empty result.
     """
-    location = Location(spark, path)
-    if not location.exists():
+    if not Location(spark, path).exists():
         raise FileNotFoundError(f"no extract at {path}")
     if path.rstrip("/").endswith(".parquet"):
         return bind_columns(spark.read.parquet(path), required, path)
-    header = location.first_line()
-    if header is None:
+    if not (by_header := _files_by_header(spark, path)):
         raise MissingColumnsError(f"{path} has no header line")
-    return bind_columns(csv_reader(spark, header).load(path), required, path)
+    return union_by_name(
+        bind_columns(csv_reader(spark, header).load(files), required, files[0])
+        for header, files in by_header.items()
+    )
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at a path by their first line. A file without any text is left out."""
+    location = Location(spark, path)
+    if not location.has_several_files():
+        header = location.first_line()
+        return {header: [literal_pattern(path)]} if header else {}
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, line in zip(batch["file_path"], batch["line"]):
+                if (header := line.as_py().removeprefix("\ufeff")).strip():
+                    yield pa.record_batch({"header": [header], "file": [file.as_py()]})
+                    return
+
+    # In this session each file is one task, which stops reading as soon as it has the header.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", _LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(literal_pattern(path), recursiveFileLookup=True).select(
+        "_metadata.file_path", F.make_valid_utf8("value").alias("line")
+    )
+    headers = lines.mapInArrow(first_line, "header string, file string")
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect()
+    return {
+        header: [literal_pattern(unquote(file)) for file in files]
+        for header, files in sorted(groups)
+    }
 
 
 def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -6,9 +6,18 @@ local folders. Only names, sizes and single lines are read here, never a table's
 
 from __future__ import annotations
 
+import hashlib
+import re
+from itertools import islice
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern by which Spark's readers find exactly this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 class Location:
     """A file or folder, which need not exist."""
 
@@ -31,6 +40,9 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def has_several_files(self) -> bool:
+        return len(list(islice(self._data_files(), 2))) > 1
+
     def first_line(self) -> str | None:
         """The first non-blank line of this file, or of a data file in this folder."""
         for status in self._data_files():
@@ -52,24 +64,25 @@ class Location:
             stream.close()
 
     def signature(self) -> str | None:
-        """A short text that changes whenever the data here is written again; None if absent."""
+        """A digest of every data file's name, length and modification time; None if absent."""
         if not self.exists():
             return None
-        content = self._fs.getContentSummary(self._path)
-        witness = next(self._data_files(), None) or self._fs.getFileStatus(self._path)
-        return (
-            f"{content.getFileCount()} files, {content.getLength()} bytes, "
-            f"{witness.getPath().getName()} at {witness.getModificationTime()}"
+        files = sorted(
+            (status.getPath().toString(), status.getLen(), status.getModificationTime())
+            for status in self._data_files()
         )
+        return hashlib.sha256(repr(files).encode()).hexdigest()
 
-    def _data_files(self):
-        if not self.exists():
+    def _data_files(self, folder=None):
+        """This file, or the files at any depth of this folder that readers do not skip."""
+        if folder is None and not self.exists():
             return
-        statuses = self._fs.listStatusIterator(self._path)
+        statuses = self._fs.listStatusIterator(self._path if folder is None else folder)
         while statuses.hasNext():
             status = statuses.next()
-            if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
-                yield status
+            path = status.getPath()
+            if not path.getName().startswith(("_", ".")):
+                yield from [status] if status.isFile() else self._data_files(path)
 
     def _open_text(self, path):
         stream = self._fs.open(path)

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanmart.runtime import run_together
 from loanmart.schemas import Schema, ddl, quoted
-from loanmart.sources.extracts import CSV_OPTIONS, bind_columns, csv_reader, read_extract
+from loanmart.sources.extracts import CSV_OPTIONS, bind_columns, csv_reader, union_by_name
 from loanmart.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,9 @@ class Table:
     def read(self, *, extra_columns: bool = False) -> DataFrame:
         """The declared columns, followed by any others in the files if ``extra_columns``."""
         if self.format == "csv":
-            rows = read_extract(self.spark, self.path, self.schema)
+            if not self.exists():
+                raise FileNotFoundError(f"no {self.name} table at {self.path}")
+            rows = self._read_csv([self.path])
         else:
             rows = self._read_parquet([self.path], extra_columns)
         return rows if extra_columns else rows.select(*self.schema)
@@ -90,6 +92,19 @@ class Table:
             reader = reader.schema(ddl(self.schema))
         return bind_columns(reader.parquet(*paths), self.schema, self.path)
 
+    def _read_csv(self, paths: Sequence[str]) -> DataFrame:
+        # The files of one write share a header; other writes may have had other extra columns.
+        by_header = defaultdict(list)
+        for path in paths:
+            by_header[Location(self.spark, path).first_line()].append(path)
+        scans = [
+            csv_reader(self.spark, header).option("basePath", self.path).load(alike)
+            for header, alike in by_header.items()
+            if header is not None
+        ]
+        bound = [bind_columns(scan, self.schema, self.path) for scan in scans]
+        return union_by_name(bound or [self.empty()])
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return _overwriting(rows, self.format)
 
@@ -182,17 +197,7 @@ class SnapshotTable(Table):
         return writer.option("partitionOverwriteMode", overwrite)
 
     def _read_csv(self, paths: Sequence[str]) -> DataFrame:
-        # Snapshots landed from different extracts can carry different extra columns.
-        by_header = defaultdict(list)
-        for path in paths:
-            by_header[Location(self.spark, path).first_line()].append(path)
-        scans = [
-            csv_reader(self.spark, header).option("basePath", self.path).load(alike)
-            for header, alike in by_header.items()
-            if header is not None
-        ]
-        scans = [bind_columns(scan, self.schema, self.path) for scan in scans] or [self.empty()]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+        rows = super()._read_csv(paths)
         return rows.withColumn(self.date_column, F.col(self.date_column).cast("date"))
 
 

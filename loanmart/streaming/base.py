@@ -7,7 +7,6 @@ tables, and never on the executors' heaps.
 
 from __future__ import annotations
 
-import re
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loanmart.operators.skew import partition_lane
 from loanmart.runtime import apply_defaults
 from loanmart.schemas import Schema, ddl
-from loanmart.sources.files import Location
+from loanmart.sources.files import Location, literal_pattern
 from loanmart.sources.tables import Table
 
 # Bounds a micro-batch, and with it the work that a failure can cost.
@@ -42,7 +41,7 @@ def read_stream(
         raise FileNotFoundError(f"nothing to stream at {path}")
     parent, slash, name = path.rstrip("/").rpartition("/")
     # A file source accepts a single file only as a pattern, so the name is written as one.
-    literal_name = re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
+    literal_name = literal_pattern(name)
     reader = spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", max_bytes_per_batch)
     # Without this, a file that is copied in with a week-old timestamp would be ignored.
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{literal_name}}}")

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -137,6 +138,22 @@ def test_a_stopped_run_counts_for_nothing_once_its_inputs_change(mart, tmp_path)
     assert tuples(mart.gold_labels.read(), "label", "label_def") == [(0, "90dpd_6mob")] * 2
 
 
+@pytest.mark.parametrize("changed", ["first", "second"])
+def test_a_change_of_the_same_length_in_any_source_file_is_noticed(mart, tmp_path, changed):
+    def send(name: str, overdue: str) -> None:
+        row = ledger_row(name, str(JULY), 6, overdue_amt=overdue)
+        write_csv(tmp_path / "ledger" / f"{name}.csv", list(LEDGER), [row])
+
+    (tmp_path / "ledger").mkdir()
+    send("first", "000")
+    send("second", "000")
+    sources = replace(small_extracts(tmp_path), ledger=str(tmp_path / "ledger"))
+    Backfill(mart, sources, JULY, JULY).land_loans()
+    send(changed, "300")
+    Backfill(mart, sources, JULY, JULY).build()
+    assert tuples(mart.gold_labels.read().where("label = 1"), "loan_id") == [(changed,)]
+
+
 def test_months_one_by_one_equal_the_range_and_extra_columns_pass_through(mart, tmp_path):
     ledger = [row | {"branch": "north"} for row in THREE_LOANS]
     Backfill(mart, small_extracts(tmp_path, ledger), JULY, JULY).build()

@@ -72,11 +72,29 @@ def test_a_missing_source_or_column_is_an_error(spark, tmp_path):
         read_extract(spark, str(tmp_path / "empty.csv"), LEDGER)
 
 
-def test_files_of_one_extract_must_agree_on_their_header(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
-        read_extract(spark, str(tmp_path), ["a", "b"]).collect()
+def test_each_file_of_an_extract_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\na1,b1\n")
+    (tmp_path / "same order.csv").write_text("a,b\na2,b2")
+    (tmp_path / "swapped [100%].csv").write_text("\ufeff\r\nB, a ,Note\r\nb3,a3,n3\r\n")
+    (tmp_path / "indexed.csv").write_text(",b,a\n0,b4,a4\n")
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later/repeated.csv").write_text("b,note,a,b\nb5,n5,a5,again\n")
+    (tmp_path / "nothing.csv").touch()
+    extract = read_extract(spark, str(tmp_path), ["a", "b"])
+    assert tuples(extract, "a", "b", "note") == [
+        ("a1", "b1", None),
+        ("a2", "b2", None),
+        ("a3", "b3", "n3"),
+        ("a4", "b4", None),
+        ("a5", "b5", "n5"),
+    ]
+
+
+def test_one_file_without_a_column_fails_the_extract(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "short.csv").write_text("a,c\n1,3\n")
+    with pytest.raises(MissingColumnsError, match="short.csv lacks the columns: b"):
+        read_extract(spark, str(tmp_path), ["a", "b"])
 
 
 def test_an_empty_extract_replaces_bronze_with_a_header(spark, mart):
