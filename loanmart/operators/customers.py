@@ -9,7 +9,7 @@ from loanmart.functions import encoding
 from loanmart.functions.cleaning import NumberRule, clean_age, repair_loan_count, zero_fill
 from loanmart.operators.casting import enforce_schema, parsed_column
 from loanmart.operators.dedupe import greatest_per_key
-from loanmart.operators.skew import skew_join
+from loanmart.operators.skew import JoinSizes, skew_join
 from loanmart.runtime import built_once
 from loanmart.schemas import ATTRIBUTES, CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS, FINANCIALS
 
@@ -61,13 +61,13 @@ def to_financial_records(financials: DataFrame) -> DataFrame:
 
 
 def join_customer_records(
-    attributes: DataFrame, financials: DataFrame, how: str = "left"
+    attributes: DataFrame, financials: DataFrame, sizes: JoinSizes | None = None
 ) -> DataFrame:
     """Pair attribute and financial records of the same customer and date.
 
-    Repeated keys multiply and null keys match nothing.
+    Every attribute record stays. Repeated keys multiply and null keys match nothing.
     """
-    return skew_join(attributes, financials, CUSTOMER_KEY, how)
+    return skew_join(attributes, financials, CUSTOMER_KEY, "left", sizes=sizes)
 
 
 def with_customer_key(records: DataFrame) -> DataFrame:

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.runtime import shuffle_partitions
+from loanmart.runtime import materialize, shuffle_partitions
 from loanmart.schemas import quoted
 
 # The most tasks that the rows of one key are spread over.
 LANES = 1024
 # Counters in a frequent-items sketch. Its estimates are off by under 0.03% of all rows.
 SKETCH_COUNTERS = 12_000
-# A join key is hot from this share of either side's rows, which is all that a lane can get.
-HOT_KEY_SHARE = 1 / LANES
+# A join key is hot if it yields more rows than this, whatever its share of the inputs.
+PAIRS_PER_LANE = 10_000
 
 
 def lane(*columns: Column | str, lanes: Column | int = LANES) -> Column:
@@ -57,33 +59,79 @@ def frequent_values(
     )
 
 
+@dataclass(frozen=True)
+class JoinSizes:
+    """The rows on each side of a join, and the stored lane counts of its hot keys, if any."""
+
+    left_rows: int
+    right_rows: int
+    hot_keys: DataFrame | None
+
+
+def measure_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_lane: int = PAIRS_PER_LANE
+) -> JoinSizes:
+    """Count each key's pairs exactly, in one pass over the key columns of both sides."""
+    key, has_key = F.xxhash64(*keys), reduce(and_, (F.col(name).isNotNull() for name in keys))
+    sides = left.select(key, F.lit(True), F.lit(False)).union(
+        right.select(key, F.lit(False), has_key)
+    )
+    per_key = (
+        sides.toDF("_key", "is_left", "is_partner")
+        .groupBy("_key")
+        .agg(
+            F.count_if("is_left").alias("on_left"),
+            F.count_if(~F.col("is_left")).alias("on_right"),
+            F.count_if("is_partner").alias("partners"),
+        )
+    )
+    on_left, partners = F.col("on_left"), F.col("partners")
+    pairs = F.greatest(on_left, F.lit(1.0)) * F.greatest(partners, F.lit(1.0))
+    # Far more lanes than partitions would only make more copies.
+    most_lanes = min(LANES, 16 * shuffle_partitions(left.sparkSession))
+    lanes = F.least(F.ceil(pairs / pairs_per_lane), F.lit(most_lanes)).cast("int")
+    spread = F.struct("_key", lanes.alias("_lanes"), (on_left >= partners).alias("_deal_left"))
+    # All other keys collapse into one row.
+    summary = materialize(
+        per_key.groupBy(F.when(lanes > 1, spread).alias("hot")).agg(
+            F.sum("on_left").alias("on_left"), F.sum("on_right").alias("on_right")
+        )
+    )
+    left_rows, right_rows, hot = summary.agg(
+        F.sum("on_left"), F.sum("on_right"), F.count("hot")
+    ).first()
+    hot_keys = summary.select("hot.*").dropna() if hot else None
+    return JoinSizes(left_rows or 0, right_rows or 0, hot_keys)
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    pairs_per_lane: int = 10_000,
+    pairs_per_lane: int = PAIRS_PER_LANE,
+    sizes: JoinSizes | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, keys, how)``, inner or left, with hot keys spread out.
 
     Adaptive execution splits neither the right side of a left join nor a key with few rows but
-    very many pairs. So the key columns are sketched first. For each hot key, the side with more
-    rows is dealt out over several lanes and the other side is copied to each of those lanes.
-    Without hot keys this is a plain join.
+    very many pairs. So the join is measured first, unless its ``sizes`` are given. For each hot
+    key, the side with more rows is dealt out over several lanes and the other side is copied to
+    each of those lanes. Without hot keys this is a plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be spread, not {how}")
     keys = list(keys)
-    left_lanes, right_lanes = _hot_key_lanes(left, right, keys, pairs_per_lane)
-    if not left_lanes and not right_lanes:
+    hot_keys = (sizes or measure_join(left, right, keys, pairs_per_lane)).hot_keys
+    if hot_keys is None:
         return left.join(right, keys, how)
 
-    left = _spread(left, keys, dealt=left_lanes, copied=right_lanes)
-    right = _spread(right, keys, dealt=right_lanes, copied=left_lanes)
+    left = _spread(left, keys, hot_keys, is_dealt=F.col("_deal_left"))
+    right = _spread(right, keys, hot_keys, is_dealt=~F.col("_deal_left")).drop("_deal_left")
     joined = left.join(right.withColumn("_matched", F.lit(True)), [*keys, "_lane"], how)
     # A copied left row has partners in some lane, so a lane without any must not emit it alone.
-    was_copied = _lanes_of(keys, right_lanes).isNotNull()
-    return joined.where(F.col("_matched") | ~was_copied).drop("_lane", "_matched")
+    wanted = F.coalesce("_matched", "_deal_left", F.lit(True))
+    return joined.where(wanted).drop("_lane", "_matched", "_deal_left")
 
 
 def with_group_totals(
@@ -103,42 +151,18 @@ def with_group_totals(
     return laned.join(subtotals.withColumns(combined), [key, "_lane"]).drop("_lane")
 
 
-def _hot_key_lanes(
-    left: DataFrame, right: DataFrame, keys: list[str], pairs_per_lane: int
-) -> tuple[dict[int, int], dict[int, int]]:
-    """For each side, the hashes of the keys that it should deal out, with their lane counts."""
-
-    def hashes(rows: DataFrame, side: int) -> DataFrame:
-        return rows.select(F.lit(side).alias("side"), F.xxhash64(*keys).alias("key"))
-
-    both = hashes(left, 0).union(hashes(right.dropna(subset=keys), 1))
-    sizes = defaultdict(lambda: [1, 1])
-    # At most 2 / HOT_KEY_SHARE rows per side, however large the tables are.
-    for hot in frequent_values(both, "key", HOT_KEY_SHARE, by=["side"]).collect():
-        sizes[hot.key][hot.side] = hot.estimated_rows
-
-    # Far more lanes than partitions would only make more copies.
-    most_lanes = min(LANES, 16 * shuffle_partitions(left.sparkSession))
-    left_lanes, right_lanes = {}, {}
-    for key, (on_left, on_right) in sizes.items():
-        lanes = min(math.ceil(on_left * on_right / pairs_per_lane), most_lanes)
-        if lanes > 1:
-            (left_lanes if on_left >= on_right else right_lanes)[key] = lanes
-    return left_lanes, right_lanes
-
-
-def _lanes_of(keys: list[str], lanes: Mapping[int, int]) -> Column:
-    entries = ", ".join(f"{key}L, {count}" for key, count in lanes.items())
-    return F.try_element_at(F.expr(f"map({entries})").cast("map<bigint,int>"), F.xxhash64(*keys))
-
-
-def _spread(
-    rows: DataFrame, keys: list[str], dealt: Mapping[int, int], copied: Mapping[int, int]
-) -> DataFrame:
+def _spread(rows: DataFrame, keys: list[str], hot_keys: DataFrame, is_dealt: Column) -> DataFrame:
     # The partition id parts exact copies of a row, and is the same when a task is retried.
-    own = lane(F.spark_partition_id(), *map(quoted, rows.columns), lanes=_lanes_of(keys, dealt))
-    every = F.sequence(F.lit(0), _lanes_of(keys, copied) - 1)
-    lanes = F.coalesce(every, F.array(F.coalesce(own, F.lit(0))))
+    salt = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    # Spark broadcasts the stored hot keys if they are few, and else splits this join itself.
+    marked = rows.withColumns({"_key": F.xxhash64(*keys), "_salt": salt}).join(
+        hot_keys, "_key", "left"
+    )
+    lanes = (
+        F.when(is_dealt, F.array(lane("_salt", lanes=F.col("_lanes"))))
+        .when(~is_dealt, F.sequence(F.lit(0), F.col("_lanes") - 1))
+        .otherwise(F.array(F.lit(0)))
+    )
+    laned = marked.withColumn("_lane", F.explode(lanes)).drop("_key", "_salt", "_lanes")
     # A fixed partition count keeps adaptive execution from merging the lanes again.
-    partitions = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn("_lane", F.explode(lanes)).repartition(partitions, *keys, "_lane")
+    return laned.repartition(shuffle_partitions(rows.sparkSession), *keys, "_lane")

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from loanmart.operators import customers
 from loanmart.operators.labels import to_labels
 from loanmart.operators.loans import to_silver_loans
+from loanmart.operators.skew import measure_join
 from loanmart.operators.snapshots import on_dates
-from loanmart.runtime import run_together, use_idle_cores
-from loanmart.schemas import GOLD_FEATURES, SILVER_CUSTOMERS
+from loanmart.runtime import use_idle_cores
+from loanmart.schemas import CUSTOMER_KEY, GOLD_FEATURES, SILVER_CUSTOMERS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import bind_columns
@@ -65,15 +66,11 @@ def build_silver_customers(mart: Datamart) -> WriteReport:
     taken = [*SILVER_CUSTOMERS, *attributes.columns]
     financials = _with_unique_extras(mart.bronze_financials, taken)
     records = customers.to_attribute_records(attributes), customers.to_financial_records(financials)
-    joined, attribute_rows, financial_rows = run_together(
-        mart.spark,
-        lambda: customers.join_customer_records(*records),
-        attributes.count,
-        financials.count,
-    )
+    sizes = measure_join(*records, CUSTOMER_KEY)
+    joined = customers.join_customer_records(*records, sizes)
     return mart.silver_customers.replace(
         bind_columns(joined, SILVER_CUSTOMERS, "the customer join"),
-        input_rows={"bronze_attributes": attribute_rows, "bronze_financials": financial_rows},
+        input_rows={"bronze_attributes": sizes.left_rows, "bronze_financials": sizes.right_rows},
     )
 
 
