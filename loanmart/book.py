@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 from datetime import date
@@ -10,19 +11,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators import customers, labels, loans
+from loanmart.operators.snapshots import distinct_dates, on_dates
 from loanmart.plans import stages
 from loanmart.runtime import materialize, use_idle_cores, work_folder
 from loanmart.schemas import DATED_FEATURES, GOLD_FEATURES, SILVER_CUSTOMERS, SILVER_LOANS
-from loanmart.settings import FIRST_MONTH, LAST_MONTH, month_firsts
+from loanmart.settings import FIRST_MONTH, LAST_MONTH, MonthRange, month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_delivery
 
+log = logging.getLogger(__name__)
+
 
 class LoanBook:
     """A book that is derived on the fly from a folder of raw extracts.
 
     A book that is ``shared`` between queries stores its costly tables when they are first used,
-    so that only the first query pays for deriving them.
+    so that only the first query pays for deriving them. One that is ``open_ended`` lets deliveries
+    and streams add months after its last.
     """
 
     def __init__(
@@ -32,18 +37,39 @@ class LoanBook:
         dates: Sequence[date] | None = None,
         *,
         shared: bool = False,
+        open_ended: bool = False,
         deliveries_dir: str | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.dates = month_firsts() if dates is None else list(dates)
         self.shared = shared
+        self.open_ended = open_ended
         self.deliveries_dir = (deliveries_dir or data_dir).rstrip("/")
 
     def delivery(self, name: str) -> DataFrame:
         """A later delivery, such as ``ledger_feed``. By default these are in the data folder."""
         return read_delivery(self.spark, self.deliveries_dir, name)
 
+    @property
+    def months(self) -> MonthRange:
+        """The months that a stream into this book takes."""
+        if not self.dates:
+            return MonthRange(LAST_MONTH, FIRST_MONTH)
+        return MonthRange(self.dates[0], None if self.open_ended else self.dates[-1])
+
+    def dates_with(self, delivery: DataFrame) -> list[date]:
+        """The book's months, and those by which a ledger delivery carries an open book on.
+
+        They must follow without a gap, which keeps out dates mistyped years ahead.
+        """
+        dates = list(self.dates)
+        if self.open_ended and dates:
+            for day in distinct_dates(on_dates(delivery, MonthRange(dates[-1]))):
+                if len(month_firsts(dates[-1], day)) == 2:
+                    dates.append(day)
+        return dates
+
     @cached_property
     def mart(self) -> Datamart:
         """Where the book's stored tables are: here, a new folder that is filled on demand."""
@@ -78,7 +104,7 @@ class LoanBook:
 
     @cached_property
     def stored_loans(self) -> DataFrame:
-        """All stored silver snapshots, for checks that must see what is published."""
+        """``loans`` as stored in silver, for checks that must see what is published."""
         stages.load_silver_loans(self.mart, self.raw_ledger, self.dates)
         return self.mart.silver_loans.read_or_empty()
 
@@ -152,7 +178,7 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def stored_loans(self) -> DataFrame:
-        return self.mart.silver_loans.read()
+        return self.loans
 
     @cached_property
     def stored_labels(self) -> DataFrame:
@@ -188,13 +214,19 @@ def open_book(
 ) -> LoanBook:
     """The book in a folder, for the months from ``start`` through ``end``.
 
-    By default a datamart runs from its first month to the current one, so that deliveries can add
-    months, and raw tables over the range in ``settings``. ``options`` are those of ``LoanBook``.
+    By default a datamart runs from its first stored month to its last and is open to later ones,
+    and raw tables run over the range in ``settings``. ``options`` are those of ``LoanBook``.
+
+    Reports compare whole months, so all of them pass over a snapshot stored for another day than
+    a month first. Only the audit of the label store counts whatever is stored.
     """
     if isinstance(data, LoanBook):
         return data
     data = os.fspath(data)
     if stored := Datamart(spark, data).silver_loans.stored_dates():
-        dates = month_firsts(start or stored[0], end or max(stored[-1], date.today()))
-        return StoredLoanBook(spark, data, dates, **options)
+        if between := [day.isoformat() for day in stored if day.day != 1]:
+            log.warning("reports pass over the mid-month snapshots of %s", ", ".join(between))
+        start = start or stored[0]
+        dates = month_firsts(start, end or max(start, stored[-1]))
+        return StoredLoanBook(spark, data, dates, open_ended=end is None, **options)
     return LoanBook(spark, data, month_firsts(start or FIRST_MONTH, end or LAST_MONTH), **options)

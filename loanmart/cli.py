@@ -16,7 +16,7 @@ from loanmart.plans import stages, updates
 from loanmart.plans.backfill import Backfill, ExtractPaths, stored_row_counts
 from loanmart.runtime import create_session
 from loanmart.schemas import DELIVERIES, LEDGER
-from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition
+from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition, month_firsts
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.extracts import read_extract
 
@@ -46,7 +46,7 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the months that a restated ledger extract holds, and keep all others."""
     book, ledger = _stored_book(spark, args), read_extract(spark, args.ledger, LEDGER)
-    updates.load_snapshots(book.mart, ledger, book.dates, _definition(spark, args))
+    updates.load_snapshots(book.mart, ledger, _months_so_far(book), _definition(spark, args))
 
 
 def relabel(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,7 +61,7 @@ def merge_ledger_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Upsert late and corrected ledger rows into silver and refresh their months' labels."""
     feed = read_extract(spark, args.feed, DELIVERIES["ledger_feed"])
     book = _stored_book(spark, args)
-    updates.apply_ledger_feed(book.mart, feed, book.dates, _definition(spark, args))
+    updates.apply_ledger_feed(book.mart, feed, _months_so_far(book), _definition(spark, args))
 
 
 def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +159,13 @@ def _stored_book(spark: SparkSession, args: argparse.Namespace) -> StoredLoanBoo
     return book
 
 
+def _months_so_far(book: StoredLoanBook) -> list[date]:
+    """The months that an update may write: unless an end was given, none that is yet to begin."""
+    if not book.open_ended:
+        return book.dates
+    return month_firsts(book.dates[0], max(book.dates[-1], date.today()))
+
+
 def _definition(spark: SparkSession, args: argparse.Namespace) -> LabelDefinition:
     """The definition asked for. What is left open follows the stored labels, so none get mixed."""
     label = Datamart(spark, args.datamart).gold_labels.read_or_empty().select("label_def").first()

@@ -16,6 +16,7 @@ from loanmart.operators.dedupe import greatest_per_key
 from loanmart.operators.snapshots import on_dates
 from loanmart.runtime import built_once
 from loanmart.schemas import LEDGER, LOAN_MONTH_KEY, SILVER_LOANS
+from loanmart.settings import MonthRange
 
 # Of several rows for one loan and month, the greatest in these columns is kept: first the one
 # with the most arrears, which is the prudent reading, then by the rest for a repeatable choice.
@@ -45,7 +46,7 @@ def with_delinquency(loans: DataFrame) -> DataFrame:
     return loans
 
 
-def to_silver_loans(ledger: DataFrame, dates: Sequence[date]) -> DataFrame:
+def to_silver_loans(ledger: DataFrame, dates: Sequence[date] | MonthRange) -> DataFrame:
     """The raw rows of ``dates``, typed, with missing numbers as 0 and with their delinquency.
 
     Each row stands alone, so there is no shuffle and a stream works as well as a batch.

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.dates import date_array, is_one_of, spells_one_of
+from loanmart.operators.casting import enforce_schema
+from loanmart.settings import MonthRange
 
 
 def date_spine(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
@@ -18,8 +20,17 @@ def date_spine(spark: SparkSession, dates: Sequence[date]) -> DataFrame:
     )
 
 
-def on_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+def is_within(day: Column, months: MonthRange) -> Column:
+    """Whether a date is one of the range's month firsts."""
+    from_start = (F.dayofmonth(day) == 1) & (day >= F.lit(months.start.replace(day=1)))
+    return from_start if months.end is None else from_start & (day <= F.lit(months.end))
+
+
+def on_dates(rows: DataFrame, dates: Sequence[date] | MonthRange) -> DataFrame:
     """The rows whose ``snapshot_date``, raw or typed, is exactly one of ``dates``."""
+    if isinstance(dates, MonthRange):
+        typed = enforce_schema(rows, {"snapshot_date": "date"})
+        return typed.where(is_within(F.col("snapshot_date"), dates))
     if dict(rows.dtypes)["snapshot_date"] == "date":
         return rows.where(is_one_of("snapshot_date", dates))
     wanted = rows.where(spells_one_of("snapshot_date", dates))

@@ -67,7 +67,8 @@ def snapshot_overwrite(spark: SparkSession, data: Data) -> DataFrame:
     """Silver loans after the restated extract has replaced the months that it holds."""
     book, mart = _trial(spark, data)
     updates.load_snapshots(mart, book.raw_ledger, book.dates)
-    updates.load_snapshots(mart, book.delivery("ledger_restated"), book.dates)
+    restated = book.delivery("ledger_restated")
+    updates.load_snapshots(mart, restated, book.dates_with(restated))
     return mart.silver_loans.read_or_empty()
 
 
@@ -86,7 +87,8 @@ def ledger_feed_merge(spark: SparkSession, data: Data) -> DataFrame:
     """Silver loans after the feed's late and corrected rows are merged in."""
     book, mart = _trial(spark, data)
     stages.load_silver_loans(mart, book.raw_ledger, book.dates)
-    updates.merge_ledger_feed(mart, book.delivery("ledger_feed"), book.dates)
+    feed = book.delivery("ledger_feed")
+    updates.merge_ledger_feed(mart, feed, book.dates_with(feed))
     return mart.silver_loans.with_columns({"message_id": "bigint"}).read()
 
 
@@ -96,9 +98,10 @@ def label_store_late_refresh(
     """The label store after a refresh for late messages, marking the months that were rebuilt."""
     book, mart = _trial(spark, data)
     feed, is_late = book.delivery("ledger_feed"), F.col("sent_at") >= F.lit(cutoff)
-    updates.load_silver_loans_with_feed(mart, book.raw_ledger, feed.where(~is_late), book.dates)
-    stages.build_gold_labels(mart, book.dates)
-    refreshed = updates.apply_ledger_feed(mart, feed.where(is_late), book.dates)
+    dates = book.dates_with(feed)
+    updates.load_silver_loans_with_feed(mart, book.raw_ledger, feed.where(~is_late), dates)
+    stages.build_gold_labels(mart, dates)
+    refreshed = updates.apply_ledger_feed(mart, feed.where(is_late), dates)
     return mart.gold_labels.read().withColumn("refreshed", is_one_of("snapshot_date", refreshed))
 
 

@@ -21,7 +21,7 @@ from loanmart.operators.snapshots import distinct_dates
 from loanmart.plans import stages
 from loanmart.runtime import materialize, use_idle_cores
 from loanmart.schemas import CUSTOMER_KEY, DATED_FEATURES, LOAN_MONTH_KEY, MESSAGE, SILVER_LOANS
-from loanmart.settings import DEFAULT_LABEL, LabelDefinition
+from loanmart.settings import DEFAULT_LABEL, LabelDefinition, MonthRange
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.tables import WriteReport
 from loanmart.sources.upsert import finish_upsert, upsert
@@ -47,7 +47,7 @@ def load_snapshots(
     return [landing, silver, stages.build_gold_labels(mart, landed, definition)]
 
 
-def accepted_ledger_messages(feed: DataFrame, dates: Sequence[date]) -> DataFrame:
+def accepted_ledger_messages(feed: DataFrame, dates: Sequence[date] | MonthRange) -> DataFrame:
     """The feed's messages as silver rows, if they name a loan and one of ``dates``."""
     messages = to_silver_loans(feed, dates).where(F.col("loan_id").isNotNull())
     return messages.select(*SILVER_LOANS, *MESSAGE)

@@ -56,7 +56,8 @@ def label_definition_accuracy(spark: SparkSession, data: Data) -> DataFrame:
 def restatement_label_changes(spark: SparkSession, data: Data) -> DataFrame:
     """The labels that the restated extract would add, remove or flip if it were published."""
     book = open_book(spark, data)
-    return labels.label_changes(book.labels, book.delivery("ledger_restated"), book.dates)
+    restated = book.delivery("ledger_restated")
+    return labels.label_changes(book.labels, restated, book.dates_with(restated))
 
 
 def customer_join_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -37,6 +37,14 @@ DEFAULT_LABEL = LabelDefinition()
 CANDIDATE_LABELS = tuple(LabelDefinition(dpd, mob) for dpd in (30, 60, 90) for mob in (3, 6, 9))
 
 
+@dataclass(frozen=True)
+class MonthRange:
+    """The month firsts from the month of ``start`` through that of ``end``, or without an end."""
+
+    start: date = FIRST_MONTH
+    end: date | None = None
+
+
 def month_firsts(start: date = FIRST_MONTH, end: date = LAST_MONTH) -> list[date]:
     """The first day of every month from that of ``start`` through that of ``end``."""
     first, last = (day.year * 12 + day.month - 1 for day in (start, end))

@@ -91,16 +91,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` so often, or by default just until the input is used up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(*streams).trigger(**trigger)
-        with _state_on_disk(self.spark):
-            return writer.option("checkpointLocation", f"{self.target}/checkpoint").start()
+        return self._launch(self._writer(*streams), every)
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return ``read()``."""
         self.start(*streams).awaitTermination()
         return self.read()
 
+    def _launch(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.target}/checkpoint")
+        with _state_on_disk(self.spark):
+            return writer.start()
+
     def _each_batch(
         self, stream: DataFrame, mode: str, publish: Callable[[DataFrame, int], None]
     ) -> DataStreamWriter:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanmart.functions.dates import is_one_of
 from loanmart.operators import customers
-from loanmart.operators.snapshots import distinct_dates
+from loanmart.operators.skew import skew_join
+from loanmart.runtime import store
 from loanmart.schemas import CUSTOMER_KEY, DATED_FEATURES
 from loanmart.streaming.base import StreamJob, append_once
+from loanmart.streaming.batch_log import BatchLog
 
 
 class CustomerFeatureLog(StreamJob):
@@ -18,16 +19,15 @@ class CustomerFeatureLog(StreamJob):
 
     A record may wait any length of time for its partner, and may get more partners later. Spark's
     stream-stream join would hold both tables in state for ever, a hot key in a single task. Here
-    the arrivals are logged to Parquet in date order instead, and each micro-batch joins only its
-    own records to the logged ones of the same dates. Names and national numbers are never stored.
+    the arrivals are logged to Parquet by key instead, and each micro-batch looks up only the logged
+    records of its own keys. Names and national numbers are never stored.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
         self.table = self._table("customer_features", DATED_FEATURES)
-        self._arrivals = self._table(
-            "arrivals", DATED_FEATURES | {"is_attribute": "boolean", "batch_id": "bigint"}
-        )
+        arrivals = self._table("arrivals", DATED_FEATURES | {"is_attribute": "boolean"})
+        self.arrivals = BatchLog(arrivals, CUSTOMER_KEY, latest_only=False)
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()
@@ -38,30 +38,32 @@ class CustomerFeatureLog(StreamJob):
         arrivals = ages.withColumn("is_attribute", F.lit(True)).unionByName(
             figures.withColumn("is_attribute", F.lit(False)), allowMissingColumns=True
         )
-        return customers.with_customer_key(arrivals).writeStream.foreachBatch(self._publish)
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        append_once(batch.sortWithinPartitions("snapshot_date"), self._arrivals.path, batch_id)
-        log, is_attribute = self._arrivals.read(), F.col("is_attribute")
-        new = log.where(F.col("batch_id") == batch_id)
-        if batch_id == 0:
-            pairs = _pairs(new.where(is_attribute), new.where(~is_attribute))
-        else:
-            so_far = log.where(is_one_of("snapshot_date", distinct_dates(new)))
-            earlier = so_far.where(F.col("batch_id") < batch_id)
-            pairs = _pairs(new.where(is_attribute), so_far.where(~is_attribute)).unionByName(
-                _pairs(earlier.where(is_attribute), new.where(~is_attribute))
-            )
-        append_once(pairs, self.table.path, batch_id)
+        return self._each_batch(customers.with_customer_key(arrivals), "append", self._publish)
+
+    def _publish(self, new: DataFrame, batch_id: int) -> None:
+        earlier = store(self.arrivals.earlier_rows(new, batch_id), f"{self.target}/current_matches")
+        # One join makes both kinds of pair: new attributes with any financials, and earlier
+        # attributes with new financials.
+        attributes = _paired_as("new", new).unionByName(_paired_as("earlier", earlier))
+        financials = _paired_as("new", new.unionByName(earlier)).unionByName(
+            _paired_as("earlier", new)
+        )
+        pairs = skew_join(
+            _ages(attributes.where("is_attribute"), "pairing"),
+            _figures(financials.where("NOT is_attribute"), "pairing"),
+            [*CUSTOMER_KEY, "pairing"],
+        )
+        append_once(pairs.drop("pairing"), self.table.path, batch_id)
+        self.arrivals.append(new, batch_id)
 
 
-def _ages(records: DataFrame) -> DataFrame:
-    return records.select(*CUSTOMER_KEY, "age")
+def _ages(records: DataFrame, *keep: str) -> DataFrame:
+    return records.select(*CUSTOMER_KEY, "age", *keep)
 
 
-def _figures(records: DataFrame) -> DataFrame:
-    return records.select(*CUSTOMER_KEY, *customers.FINANCIAL_FEATURES)
+def _figures(records: DataFrame, *keep: str) -> DataFrame:
+    return records.select(*CUSTOMER_KEY, *customers.FINANCIAL_FEATURES, *keep)
 
 
-def _pairs(attributes: DataFrame, financials: DataFrame) -> DataFrame:
-    return customers.join_customer_records(_ages(attributes), _figures(financials), "inner")
+def _paired_as(pairing: str, records: DataFrame) -> DataFrame:
+    return records.withColumn("pairing", F.lit(pairing))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +9,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanmart.functions.dates import utc_date
-from loanmart.functions.delinquency import is_bad
+from loanmart.functions.delinquency import default_flag, is_bad
 from loanmart.operators.casting import parsed_column
 from loanmart.operators.dedupe import MESSAGE_ORDER
-from loanmart.operators.labels import to_labels, with_features_as_of
+from loanmart.operators.labels import with_features_as_of
 from loanmart.operators.loans import to_silver_loans
 from loanmart.plans.updates import accepted_ledger_messages
 from loanmart.runtime import materialize, run_together
 from loanmart.schemas import FEATURES, GOLD_LABELS, LOAN_MONTH_KEY, SILVER_LOANS
-from loanmart.settings import BAD_DPD, DEFAULT_LABEL, LabelDefinition
-from loanmart.sources.tables import SnapshotTable
-from loanmart.sources.upsert import upsert
+from loanmart.settings import BAD_DPD, DEFAULT_LABEL, LabelDefinition, MonthRange
+from loanmart.sources.keyed import by_key, with_keys_of
 from loanmart.streaming.base import StreamJob, append_once, first_deliveries, replace_each_batch
+from loanmart.streaming.batch_log import BatchLog
+from loanmart.streaming.monthly import MonthlyStreamJob
 
 _MESSAGE_ID = {"message_id": "bigint"}
 _MESSAGES_PER_FILE = 2_000_000
 
 
-class SilverLoanLog(StreamJob):
+class SilverLoanLog(MonthlyStreamJob):
     """Appends every message once, as a silver row, to a table split by snapshot date."""
 
-    def __init__(self, spark: SparkSession, target: str, dates: Sequence[date]):
-        super().__init__(spark, target)
-        self.dates = dates
+    def __init__(self, spark: SparkSession, target: str, months: MonthRange):
+        super().__init__(spark, target, months)
         self.table = self._table("silver_loans", _MESSAGE_ID | SILVER_LOANS)
 
     def read(self) -> DataFrame:
         return self.table.read_or_empty()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        rows = to_silver_loans(feed, self.dates).select(*self.table.schema)
+        rows = to_silver_loans(feed, self.months).select(*self.table.schema)
         # Ids are unique by now, so runs of them split a busy date into files of bounded size.
         id_run = F.expr(f"message_id DIV {_MESSAGES_PER_FILE}")
         files = first_deliveries(rows, ["message_id"]).repartition("snapshot_date", id_run)
@@ -48,34 +46,34 @@ class SilverLoanLog(StreamJob):
         return writer.option("path", self.table.path)
 
 
-class LiveLabelStore(StreamJob):
+class LiveLabelStore(MonthlyStreamJob):
     """Adds, flips and withdraws stored labels as each loan and month's latest message changes.
 
     The state remembers the latest message even where it gives no label, so a superseded message
-    that comes late cannot bring a withdrawn label back.
+    that comes late cannot bring a withdrawn label back. A micro-batch writes only its own changes,
+    a withdrawal as a row without a label.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         target: str,
-        dates: Sequence[date],
+        months: MonthRange,
         definition: LabelDefinition = DEFAULT_LABEL,
     ):
-        super().__init__(spark, target)
-        self.dates = dates
+        super().__init__(spark, target, months)
         self.definition = definition
-        schema = GOLD_LABELS | _MESSAGE_ID
-        self.table = SnapshotTable(spark, "labels", f"{self.target}/labels", schema)
+        table = self._table("labels", GOLD_LABELS | _MESSAGE_ID)
+        self.changes = BatchLog(table, LOAN_MONTH_KEY, latest_only=True)
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty()
+        return self.changes.read().where(F.col("label").isNotNull())
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
         latest = F.max(F.struct(*MESSAGE_ORDER, "customer_id", "mob", "dpd")).alias("latest")
         ever_labeled = F.bool_or(F.col("mob") == self.definition.mob).alias("ever_labeled")
         winners = (
-            accepted_ledger_messages(feed, self.dates)
+            accepted_ledger_messages(feed, self.months)
             .groupBy(*LOAN_MONTH_KEY)
             .agg(latest, ever_labeled)
             .where("ever_labeled")
@@ -84,8 +82,9 @@ class LiveLabelStore(StreamJob):
         return self._each_batch(winners, "update", self._publish)
 
     def _publish(self, winners: DataFrame, batch_id: int) -> None:
-        labels = to_labels(winners, self.definition, keep=["message_id"])
-        upsert(self.table, labels, LOAN_MONTH_KEY, replaced=winners)
+        label = F.when(F.col("mob") == self.definition.mob, default_flag(self.definition.dpd))
+        labeled = winners.withColumns({"label": label, "label_def": F.lit(self.definition.name)})
+        self.changes.append(labeled, batch_id)
 
 
 class FeedMonitor(StreamJob):
@@ -128,7 +127,7 @@ class FeedMonitor(StreamJob):
         return replace_each_batch(days, self.table)
 
 
-class DefaultAlerts(StreamJob):
+class DefaultAlerts(MonthlyStreamJob):
     """Appends an alert for each message that reports a default the stored ledger lacks so far."""
 
     RISK_FEATURES = ["credit_mix_scale", "debt_to_income_ratio"]
@@ -138,13 +137,12 @@ class DefaultAlerts(StreamJob):
         self,
         spark: SparkSession,
         target: str,
-        dates: Sequence[date],
+        months: MonthRange,
         stored_loans: DataFrame,
         feature_versions: DataFrame,
         dpd: int = BAD_DPD,
     ):
-        super().__init__(spark, target)
-        self.dates = dates
+        super().__init__(spark, target, months)
         self.stored_loans = stored_loans
         self.feature_versions = feature_versions
         self.dpd = dpd
@@ -156,12 +154,14 @@ class DefaultAlerts(StreamJob):
         return self.table.read_or_empty()
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        # The tables that stand still are reduced once per start, not again for every micro-batch.
+        # The tables that stand still are reduced and laid out by key once per start.
         versions = self.feature_versions.select("customer_id", "valid_from", *self.RISK_FEATURES)
         lookups = run_together(
-            self.spark, lambda: materialize(self._first_defaults()), lambda: materialize(versions)
+            self.spark,
+            lambda: materialize(by_key(self._first_defaults(), ["loan_id"])),
+            lambda: materialize(by_key(versions, ["customer_id"])),
         )
-        defaults = accepted_ledger_messages(feed, self.dates).where(is_bad(self.dpd))
+        defaults = accepted_ledger_messages(feed, self.months).where(is_bad(self.dpd))
         reports = first_deliveries(defaults.select("message_id", *self.REPORTED), ["message_id"])
         return self._each_batch(reports, "append", partial(self._publish, *lookups))
 
@@ -172,6 +172,8 @@ class DefaultAlerts(StreamJob):
     def _publish(
         self, first_defaults: DataFrame, versions: DataFrame, reports: DataFrame, batch_id: int
     ) -> None:
+        first_defaults = with_keys_of(first_defaults, reports, ["loan_id"])
+        versions = with_keys_of(versions, reports, ["customer_id"])
         is_known = F.coalesce(F.col("known_since") <= F.col("snapshot_date"), F.lit(False))
         news = reports.join(first_defaults, "loan_id", "left").where(~is_known)
         alerts = with_features_as_of(news, versions, "snapshot_date")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from loanmart.analytics.portfolio import bad_rate_by_mob
 from loanmart.functions.delinquency import is_bad
 from loanmart.operators.loans import CONFLICT_ORDER, to_loan_months, to_silver_loans
-from loanmart.operators.snapshots import distinct_dates
-from loanmart.runtime import store
 from loanmart.schemas import SILVER_LOANS, ddl
-from loanmart.settings import BAD_DPD, COMPLETED_BEFORE
-from loanmart.sources.tables import SnapshotTable
-from loanmart.sources.upsert import finish_upsert, upsert
-from loanmart.streaming.base import StreamJob, replace_each_batch
+from loanmart.settings import BAD_DPD, COMPLETED_BEFORE, MonthRange
+from loanmart.streaming.base import replace_each_batch
+from loanmart.streaming.batch_log import BatchLog
+from loanmart.streaming.monthly import MonthlyStreamJob
 
 
-class LiveBadRateCurve(StreamJob):
+class LiveBadRateCurve(MonthlyStreamJob):
     """Republishes the bad-rate curve after every micro-batch."""
 
     SCHEMA = {"mob": "int", "loan_rows": "bigint", "bad_rows": "bigint", "bad_rate": "double"}
@@ -30,12 +27,11 @@ class LiveBadRateCurve(StreamJob):
         self,
         spark: SparkSession,
         target: str,
-        dates: Sequence[date],
+        months: MonthRange,
         dpd: int = BAD_DPD,
         started_before: date = COMPLETED_BEFORE,
     ):
-        super().__init__(spark, target)
-        self.dates = dates
+        super().__init__(spark, target, months)
         self.dpd = dpd
         self.started_before = started_before
         self.table = self._table("bad_rate_curve", self.SCHEMA)
@@ -44,17 +40,16 @@ class LiveBadRateCurve(StreamJob):
         return self.table.read_or_empty()
 
     def _writer(self, ledger: DataFrame) -> DataStreamWriter:
-        curve = bad_rate_by_mob(to_silver_loans(ledger, self.dates), self.dpd, self.started_before)
+        curve = bad_rate_by_mob(to_silver_loans(ledger, self.months), self.dpd, self.started_before)
         return replace_each_batch(curve, self.table)
 
 
-class LoanStatusTable(StreamJob):
+class LoanStatusTable(MonthlyStreamJob):
     """Keeps one current row per loan.
 
     A stored row also carries the row chosen so far for each of the loan's months, which is all
-    that a late or conflicting row has to be compared with. So the table is the job's only state,
-    and applying a batch twice changes nothing. It is split by each loan's latest month, so loans
-    that have ended are not rewritten along with the running ones.
+    that a late or conflicting row has to be compared with. So the table is the job's only state.
+    A micro-batch looks up its own loans and writes new rows for just those.
     """
 
     STATUS = {
@@ -70,46 +65,27 @@ class LoanStatusTable(StreamJob):
     }
     MONTH = {name: SILVER_LOANS[name] for name in ["snapshot_date", *CONFLICT_ORDER, "dpd"]}
 
-    def __init__(self, spark: SparkSession, target: str, dates: Sequence[date], dpd: int = BAD_DPD):
-        super().__init__(spark, target)
-        self.dates = dates
+    def __init__(self, spark: SparkSession, target: str, months: MonthRange, dpd: int = BAD_DPD):
+        super().__init__(spark, target, months)
         self.dpd = dpd
-        self.table = SnapshotTable(
-            spark,
-            "loan_status",
-            f"{self.target}/loan_status",
-            self.STATUS | {"months": f"array<struct<{ddl(self.MONTH)}>>"},
-            date_column="last_snapshot_date",
-        )
+        history = {"months": f"array<struct<{ddl(self.MONTH)}>>"}
+        table = self._table("loan_status", self.STATUS | history)
+        self.changes = BatchLog(table, ["loan_id"], latest_only=True)
 
     def read(self) -> DataFrame:
-        return self.table.read_or_empty().drop("months")
+        return self.changes.read().drop("months")
 
     def _writer(self, ledger: DataFrame) -> DataStreamWriter:
-        rows = to_silver_loans(ledger, self.dates).select("loan_id", *self.MONTH)
-        return rows.writeStream.foreachBatch(self._publish)
+        rows = to_silver_loans(ledger, self.months).select("loan_id", *self.MONTH)
+        return self._each_batch(rows, "append", self._publish)
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        finish_upsert(self.table)
-        if not self.table.stored_dates():
-            self.table.replace_snapshots(self._summarize(rows), self.dates)
-            return
-        rows = store(to_loan_months(rows), f"{self.target}/current_batch/rows")
-        before = store(self._stored_status(rows), f"{self.target}/current_batch/before")
-        known = before.select("loan_id", F.inline("months")).unionByName(rows)
-        after = store(self._summarize(known), f"{self.target}/current_batch/after")
-        upsert(self.table, after, ["loan_id"], replaced=before.unionByName(after))
-
-    def _stored_status(self, rows: DataFrame) -> DataFrame:
-        """These rows' loans as stored. Only the ids are read of months that hold none of them."""
-        loans = rows.select("loan_id")
-        located = self.table.read().join(loans, "loan_id", "left_semi")
-        dates = distinct_dates(located, self.table.date_column)
-        return self.table.read(dates).join(loans, "loan_id", "left_semi")
+        known = self.changes.earlier_rows(rows, batch_id).select("loan_id", F.inline("months"))
+        self.changes.append(self._summarize(rows.unionByName(known)), batch_id)
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
-        # The dates bound a loan's list of months. Partial lists would be no smaller than the rows,
-        # so the rows are shuffled as they are.
+        # The calendar bounds a loan's list of months. Partial lists would be no smaller than the
+        # rows, so the rows are shuffled as they are.
         months, bad = to_loan_months(rows).repartition("loan_id"), is_bad(self.dpd)
         loans = months.groupBy("loan_id").agg(
             F.sort_array(F.collect_list(F.struct(*self.MONTH)), asc=False).alias("months"),
@@ -125,4 +101,4 @@ class LoanStatusTable(StreamJob):
             "balance": latest.balance,
             "months_seen": F.array_size("months"),
         }
-        return loans.withColumns(current).select(*self.table.schema)
+        return loans.withColumns(current)

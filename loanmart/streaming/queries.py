@@ -2,7 +2,8 @@
 
 Each job keeps its tables and checkpoint under ``target``, by default a new folder in
 ``spark.checkpoint.dir``. Given the same ``target`` again, it processes only the files that have
-arrived since.
+arrived since. On a datamart the jobs take any new month; on raw tables they keep to the book's
+range and report the rows that they leave out.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from loanmart.streaming.uploads import UploadLanding
 def stream_silver_loans(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Turn the ledger feed into silver loan rows, storing each message exactly once."""
     book = open_book(spark, data)
-    job = SilverLoanLog(spark, target_folder(spark, target), book.dates)
+    job = SilverLoanLog(spark, target_folder(spark, target), book.months)
     return job.catch_up(_stream(book, "ledger_feed"))
 
 
 def stream_label_store(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep a label store current from the ledger feed as corrections add, flip or remove labels."""
     book = open_book(spark, data)
-    job = LiveLabelStore(spark, target_folder(spark, target), book.dates)
+    job = LiveLabelStore(spark, target_folder(spark, target), book.months)
     return job.catch_up(_stream(book, "ledger_feed"))
 
 
@@ -44,21 +45,21 @@ def stream_default_alerts(spark: SparkSession, data: Data, target: str | None =
     """Alert, with the borrower's risk features, on defaults that the ledger does not show yet."""
     book = open_book(spark, data)
     folder = target_folder(spark, target)
-    job = DefaultAlerts(spark, folder, book.dates, book.loans, book.feature_versions)
+    job = DefaultAlerts(spark, folder, book.months, book.loans, book.feature_versions)
     return job.catch_up(_stream(book, "ledger_feed"))
 
 
 def stream_bad_rate_curve(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep the bad-rate curve up to date as ledger rows arrive."""
     book = open_book(spark, data)
-    job = LiveBadRateCurve(spark, target_folder(spark, target), book.dates)
+    job = LiveBadRateCurve(spark, target_folder(spark, target), book.months)
     return job.catch_up(_stream(book, "loan_ledger"))
 
 
 def stream_loan_status(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Keep one current status row per loan as ledger rows arrive in any order."""
     book = open_book(spark, data)
-    job = LoanStatusTable(spark, target_folder(spark, target), book.dates)
+    job = LoanStatusTable(spark, target_folder(spark, target), book.months)
     return job.catch_up(_stream(book, "loan_ledger"))
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from loanmart.catalog import QUERIES
 from loanmart.schemas import DELIVERIES
-from loanmart.settings import month_firsts
+from loanmart.settings import MonthRange
 from loanmart.streaming.base import read_stream
 from loanmart.streaming.feed import LiveLabelStore
 from tests.awkward_data import awkward_tables
@@ -97,7 +97,7 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, finished
 def test_a_running_job_adds_flips_and_withdraws_a_label(spark, tmp_path):
     sent_at = awkward_tables()["ledger_feed"][0]["sent_at"]
     arrive(tmp_path, "ledger_feed", 0, [])
-    job = LiveLabelStore(spark, str(tmp_path / "target"), month_firsts())
+    job = LiveLabelStore(spark, str(tmp_path / "target"), MonthRange())
     feed = read_stream(spark, f"{tmp_path}/ledger_feed.parquet", DELIVERIES["ledger_feed"])
     query = job.start(feed, every="100 milliseconds")
 
