@@ -9,10 +9,11 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanmart.operators import customers, labels, loans
 from loanmart.operators.snapshots import distinct_dates, on_dates
-from loanmart.plans import stages
+from loanmart.plans import stages, updates
 from loanmart.runtime import materialize, use_idle_cores, work_folder
 from loanmart.schemas import DATED_FEATURES, GOLD_FEATURES, SILVER_CUSTOMERS, SILVER_LOANS
 from loanmart.settings import FIRST_MONTH, LAST_MONTH, MonthRange, month_firsts
@@ -150,6 +151,13 @@ class LoanBook:
         """Each labeled loan with the features known at its start."""
         return self._kept(labels.to_labeled_features(self.loans, self.feature_versions))
 
+    def labeled_before(self, cutoff: date) -> DataFrame:
+        """The ``labeled_features`` whose label was known before a day; later months go unread."""
+        if self.shared:
+            return self.labeled_features.where(F.col("label_date") < F.lit(cutoff))
+        earlier = self.loans.where(F.col("snapshot_date") < F.lit(cutoff))
+        return materialize(labels.to_labeled_features(earlier, self.feature_versions))
+
     def _kept(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self.shared else rows
 
@@ -202,7 +210,15 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def dated_features(self) -> DataFrame:
-        return self.customers.select(*DATED_FEATURES)
+        return updates.read_dated_features(self.mart)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        return self.dated_features.select(*GOLD_FEATURES)
+
+    @cached_property
+    def feature_versions(self) -> DataFrame:
+        return self._kept(customers.versions_of(self.dated_features))
 
 
 # What a query runs on: a datamart's root, a folder of raw tables, or a book opened from either.

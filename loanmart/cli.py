@@ -68,7 +68,7 @@ def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None
     """Upsert financial records into the dated feature table, which is built first if need be."""
     book = _stored_book(spark, args)
     feed = read_extract(spark, args.feed, DELIVERIES["financials_feed"])
-    if args.rebuild or not book.mart.gold_dated_features.stored_dates():
+    if args.rebuild or not book.mart.has_current_dated_features():
         updates.store_dated_features(book.mart, book.customers)
     updates.merge_financials_feed(book.mart, feed, book.attributes)
 
@@ -167,9 +167,8 @@ def _months_so_far(book: StoredLoanBook) -> list[date]:
 
 
 def _definition(spark: SparkSession, args: argparse.Namespace) -> LabelDefinition:
-    """The definition asked for. What is left open follows the stored labels, so none get mixed."""
-    label = Datamart(spark, args.datamart).gold_labels.read_or_empty().select("label_def").first()
-    stored = LabelDefinition.from_name(label.label_def) if label else DEFAULT_LABEL
+    """The definition asked for. What is left open follows the one that was last used."""
+    stored = Datamart(spark, args.datamart).label_definition() or DEFAULT_LABEL
     return LabelDefinition(
         stored.dpd if args.dpd is None else args.dpd, stored.mob if args.mob is None else args.mob
     )

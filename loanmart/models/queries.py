@@ -26,8 +26,7 @@ def default_logistic_model(
     spark: SparkSession, data: Data, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """Fit and save the baseline default model; returns its centers, spreads and weights."""
-    training, _ = _split_by_label_date(open_book(spark, data), cutoff)
-    model = baseline.fit_baseline(training)
+    model = baseline.fit_baseline(open_book(spark, data).labeled_before(cutoff))
     return baseline.save_baseline(spark, model, f"{target_folder(spark, target)}/baseline_model")
 
 
@@ -53,12 +52,7 @@ def customer_default_scoring(
     Without ``model_path`` a model is trained and saved first.
     """
     book, target = open_book(spark, data), target_folder(spark, target)
-    if model_path is None:
-        model_path = f"{target}/baseline_model"
-        training, _ = _split_by_label_date(book, TRAINING_CUTOFF)
-        baseline.save_baseline(spark, baseline.fit_baseline(training), model_path)
-
-    model = baseline.load_baseline(spark, model_path)
+    model = _saved_baseline(book, target, model_path)
     rows = current_versions(book.feature_versions).withColumnRenamed("valid_from", "feature_date")
     scored = model.score(rows) if model else no_rows(rows, score="double", top_reason="string")
     scores = scored.select("customer_id", "feature_date", "score", "top_reason")
@@ -125,6 +119,14 @@ def financial_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     return anomalies.anomaly_scores(open_book(spark, data).dated_features)
 
 
+def _saved_baseline(
+    book: LoanBook, target: str, model_path: str | None
+) -> baseline.BaselineModel | None:
+    if model_path is None:
+        default_logistic_model(book.spark, book, target)
+    return baseline.load_baseline(book.spark, model_path or f"{target}/baseline_model")
+
+
 def _split_by_label_date(book: LoanBook, cutoff: date) -> tuple[DataFrame, DataFrame]:
     labeled = materialize(book.labeled_features)
     is_earlier = F.col("label_date") < F.lit(cutoff)

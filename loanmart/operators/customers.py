@@ -88,6 +88,12 @@ def feature_versions(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     return versions.withColumnRenamed("snapshot_date", "valid_from")
 
 
+def versions_of(dated_features: DataFrame) -> DataFrame:
+    """``feature_versions`` of records that are joined already."""
+    greatest = greatest_per_key(with_customer_key(dated_features), CUSTOMER_KEY, list(FEATURES))
+    return greatest.withColumnRenamed("snapshot_date", "valid_from")
+
+
 def with_validity(versions: DataFrame) -> DataFrame:
     """Add when each version ends (``valid_to``, exclusive) and whether it ``is_current``."""
     valid_to = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))

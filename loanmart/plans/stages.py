@@ -84,9 +84,11 @@ def build_gold_labels(
     """
     labels = to_labels(mart.silver_loans.read(dates), definition)
     with_loans = mart.silver_loans.stored_dates(dates)
-    return mart.gold_labels.replace_snapshots(
+    report = mart.gold_labels.replace_snapshots(
         labels, dates, even_if_empty=with_loans, clustered=True
     )
+    mart.note_label_definition(definition)
+    return report
 
 
 def build_gold_features(mart: Datamart) -> WriteReport:

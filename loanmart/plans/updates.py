@@ -98,7 +98,16 @@ def store_dated_features(mart: Datamart, silver_customers: DataFrame) -> WriteRe
     """Store the features with their dates, split by month so that corrections rewrite little."""
     no_message = {name: F.lit(None).cast(kind) for name, kind in MESSAGE.items()}
     rows = _as_dated_features(silver_customers.withColumns(no_message))
-    return mart.gold_dated_features.replace(rows)
+    report = mart.gold_dated_features.replace(rows)
+    mart.note_dated_features_current()
+    return report
+
+
+def read_dated_features(mart: Datamart) -> DataFrame:
+    """The stored features with their dates, and with any corrections merged since their build."""
+    corrected = mart.has_current_dated_features()
+    table = mart.gold_dated_features if corrected else mart.silver_customers
+    return table.read().select(*DATED_FEATURES)
 
 
 def merge_financials_feed(mart: Datamart, feed: DataFrame, attributes: DataFrame) -> WriteReport:

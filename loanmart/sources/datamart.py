@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from loanmart import schemas
+from loanmart.settings import LabelDefinition
+from loanmart.sources.files import Location
 from loanmart.sources.tables import SnapshotTable, Table
 
 
@@ -53,3 +55,26 @@ class Datamart:
             self.silver_customers,
             self.gold_features,
         ]
+
+    def label_definition(self) -> LabelDefinition | None:
+        """The definition that labels were last built by, even if it gave none."""
+        name = self._note(self.gold_labels, "definition").first_line()
+        return LabelDefinition.from_name(name) if name else None
+
+    def note_label_definition(self, definition: LabelDefinition) -> None:
+        self._note(self.gold_labels, "definition").write_line(definition.name)
+
+    def has_current_dated_features(self) -> bool:
+        """Whether the dated features exist and began from the silver customers as they are now."""
+        source = self._note(self.gold_dated_features, "source").first_line()
+        return source == self._customers_version()
+
+    def note_dated_features_current(self) -> None:
+        self._note(self.gold_dated_features, "source").write_line(self._customers_version())
+
+    def _customers_version(self) -> str:
+        return Location(self.spark, self.silver_customers.path).signature() or "none"
+
+    def _note(self, table: Table, name: str) -> Location:
+        """A line of text kept in a table's folder, where readers do not look."""
+        return Location(self.spark, f"{table.path}/_notes/{name}.txt")
