@@ -60,27 +60,49 @@ def label_changes(
     )
 
 
-def loans_without_label(loans: DataFrame, mob: int = DEFAULT_LABEL.mob) -> DataFrame:
-    """The loans that have no silver row at the labeled month on book, each with the ``reason``.
+def loans_without_label(
+    loans: DataFrame, first_month: date, as_of: date, mob: int = DEFAULT_LABEL.mob
+) -> DataFrame:
+    """The loans that had no silver row at the labeled month on book by ``as_of``, and why.
+
+    A loan's ``label_month`` lies ``mob`` months after its start, as last reported. The ``reason``
+    is the first that applies, and depends on no other loan:
 
-    ``seen_too_late`` and ``too_young`` follow from the date range. ``month_missing`` is a fault
-    of the extract, and ``ended_early`` loans bias the labels, as most of them were repaid.
+    - ``ended_early``: its term is shorter than that, or its last row, an earlier one, shows it
+      paid off. Such loans bias the labels, as they are mostly good.
+    - ``start_unknown``: no row has a readable start.
+    - ``seen_too_late``: the label month is before ``first_month``.
+    - ``too_young``: the label month is after ``as_of``.
+    - ``month_missing``: the extract should have had the row.
     """
-    latest = distinct_dates(loans)[-1:]
+    day, tenure = F.col("snapshot_date"), F.col("tenure")
+    # A balance of 0 may be a filled-in gap, so a payoff also needs more paid than was due.
+    is_paid_off = F.expr("balance <= 0 AND overdue_amt <= 0 AND paid_amt > due_amt")
+
+    def last_reported(value: Column) -> Column:
+        return F.max(F.when(value.isNotNull(), F.struct(day, value.alias("value"))))["value"]
+
+    start_month = F.trunc(last_reported(F.col("loan_start_date")), "month")
+    label_month, last_day = F.add_months(start_month, mob), F.max(day)
+    is_short = last_reported(F.when(tenure > 0, tenure)) < mob
+    stopped_before = F.coalesce(last_day < label_month, F.max("mob") < mob)
     reason = (
-        F.when(F.col("first_mob") > mob, "seen_too_late")
-        .when(F.col("last_mob") > mob, "month_missing")
-        .when(is_one_of("last_snapshot_date", latest), "too_young")
-        .otherwise("ended_early")
+        F.when(is_short | stopped_before & last_reported(is_paid_off), "ended_early")
+        .when(label_month.isNull(), "start_unknown")
+        .when(label_month < F.lit(first_month), "seen_too_late")
+        .when(label_month > F.lit(as_of), "too_young")
+        .otherwise("month_missing")
     )
-    spans = loans.groupBy("loan_id").agg(
+    known = loans.where(F.col("loan_id").isNotNull() & (day <= F.lit(as_of)))
+    spans = known.groupBy("loan_id").agg(
         F.min("mob").alias("first_mob"),
         F.max("mob").alias("last_mob"),
-        F.max("snapshot_date").alias("last_snapshot_date"),
+        last_day.alias("last_snapshot_date"),
+        label_month.alias("label_month"),
+        reason.alias("reason"),
         F.bool_or(F.col("mob") == mob).alias("is_labeled"),
     )
-    unlabeled = spans.where(F.col("loan_id").isNotNull() & ~F.col("is_labeled"))
-    return unlabeled.withColumn("reason", reason).drop("is_labeled")
+    return spans.where(~F.col("is_labeled")).drop("is_labeled")
 
 
 def definition_accuracy(

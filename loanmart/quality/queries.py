@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.book import Data, open_book
@@ -43,9 +45,15 @@ def label_store_audit(spark: SparkSession, data: Data) -> DataFrame:
     return labels.label_totals(open_book(spark, data).stored_labels)
 
 
-def unlabeled_loans(spark: SparkSession, data: Data) -> DataFrame:
-    """The loans that the label store lacks and why, since a model never learns from them."""
-    return labels.loans_without_label(open_book(spark, data).loans)
+def unlabeled_loans(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
+    """The loans that the label store lacks and why, since a model never learns from them.
+
+    Rows are expected up to ``as_of``, by default the last month of the book's range.
+    """
+    book = open_book(spark, data)
+    first_month = book.months.start
+    as_of = as_of or max(book.dates, default=first_month)
+    return labels.loans_without_label(book.loans, first_month, as_of)
 
 
 def label_definition_accuracy(spark: SparkSession, data: Data) -> DataFrame:
