@@ -45,12 +45,11 @@ def profile(features: DataFrame) -> DataFrame:
     return with_feature_names(for_every_feature(statistics).fillna(0, list(tallies)))
 
 
-def outliers(dated_features: DataFrame, reach: float = 3.0) -> DataFrame:
-    """The values more than ``reach`` interquartile ranges outside their feature's quartiles."""
-    values = feature_values(dated_features, *CUSTOMER_KEY)
+def outlier_fences(features: DataFrame, reach: float = 3.0) -> DataFrame:
+    """For each feature whose quartiles differ: ``reach`` interquartile ranges outside of them."""
     first, third = F.col("cuts")[0], F.col("cuts")[2]
-    fences = (
-        exact_quantiles(values, ["feature_no"], "value", parts=4)
+    return (
+        exact_quantiles(feature_values(features), ["feature_no"], "value", parts=4)
         .where(first != third)
         .select(
             "feature_no",
@@ -58,6 +57,12 @@ def outliers(dated_features: DataFrame, reach: float = 3.0) -> DataFrame:
             (third + reach * (third - first)).alias("upper_fence"),
         )
     )
+
+
+def outliers(dated_features: DataFrame, reach: float = 3.0) -> DataFrame:
+    """The values beyond their feature's ``outlier_fences``."""
+    values = feature_values(dated_features, *CUSTOMER_KEY)
+    fences = outlier_fences(dated_features, reach)
     outside = values.join(F.broadcast(fences), "feature_no").where(
         (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
     )

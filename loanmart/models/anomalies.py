@@ -9,22 +9,33 @@ by pair names the two values to check, and a missing value simply drops out.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.analytics.correlation import pairwise_correlations
+from loanmart.analytics.distributions import outlier_fences
 from loanmart.functions.arrays import as_array
 from loanmart.models.standardize import Standardizer
+from loanmart.operators.customers import FINANCIAL_RULES
 from loanmart.operators.feature_values import feature_names, feature_values
 from loanmart.operators.ranking import exact_quantiles
+from loanmart.runtime import run_together
 from loanmart.schemas import CUSTOMER_KEY, FEATURES, FINANCIAL_NUMBERS
 
 # Reported quantities only: codes and ratios would merely restate them.
 COMPARED = ["age", *FINANCIAL_NUMBERS, "credit_history_months"]
+# Where cleaning turns a gap, a placeholder or a negative into 0, a 0 may never have been reported.
+_MAY_BE_FILLED_IN = ["credit_history_months"] + [
+    name
+    for name, rule in FINANCIAL_RULES.items()
+    if rule.zero_filled or rule.clamped or rule.underscores_become == "0"
+]
 
 # Keeps the usual gap between two nearly identical features above rounding noise.
 _STRONGEST_CORRELATION = 0.999
+_POSITION = {name: number for number, name in enumerate(FEATURES)}
 
 
 def anomaly_scores(
@@ -32,12 +43,16 @@ def anomaly_scores(
 ) -> DataFrame:
     """Score every record and name the two features that disagree most.
 
-    The score is 0 if no two related features both have a plausible value.
+    The score is 0 if no two related features both have a plausible value. A credit history longer
+    than the customer's life is impossible, however loosely the two relate, and always reviewed.
     """
     plausible = without_implausible_values(dated_features)
     scaled = plausible.withColumn("scaled", Standardizer.fit(plausible).values(unknown=None))
     pairs, z = _related_pairs(scaled, min_correlation), F.col("scaled")
     gaps = F.transform(pairs, lambda p: F.abs(z[p.a] - p.sign * z[p.b]) / p.usual_gap)
+    lifetimes = F.try_divide("credit_history_months", 12 * (F.col("age") + 1.0))
+    gaps = F.array_append(gaps, F.when(lifetimes > 1, review_from * lifetimes))
+    pairs = F.concat(pairs, _pair_array([("age", "credit_history_months", 1.0, 1.0)]))
     widest = {
         "anomaly_score": F.coalesce(F.array_max("gaps"), F.lit(0.0)),
         "worst": F.get(pairs, F.array_position("gaps", F.array_max("gaps")).cast("int") - 1),
@@ -54,30 +69,44 @@ def anomaly_scores(
     )
 
 
-def without_implausible_values(features: DataFrame, reach: float = 3.0) -> DataFrame:
-    """Null out the values that are absurd on their own, such as a salary filled in as 0.
+def without_implausible_values(features: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Null out the zeros that may have been filled in, and the values that are absurd alone.
 
-    These lie over ``reach`` interquartile ranges beyond the quartiles on a logarithmic scale.
+    Each tail gets a fence from its own spread on a logarithmic scale: ``reach`` times the distance
+    from the median to its decile, beyond that decile. What the outlier report lists goes too.
     """
-    names, masked = list(FEATURES), {}
-    quartiles = exact_quantiles(feature_values(features), ["feature_no"], "value", parts=4)
-    for number, cuts in quartiles.collect():
-        name, (low, _, high) = names[number], map(math.asinh, cuts)
-        if name in COMPARED and low < high:
-            margin = reach * (high - low)
-            masked[name] = F.when(F.asinh(name).between(low - margin, high + margin), F.col(name))
-    return features.withColumns(masked)
+    reported = features.withColumns(
+        {name: F.when(F.col(name) != 0, F.col(name)) for name in _MAY_BE_FILLED_IN}
+    )
+    deciles, fences = run_together(
+        features.sparkSession,
+        lambda: exact_quantiles(feature_values(reported), ["feature_no"], "value", 10).collect(),
+        lambda: outlier_fences(features).collect(),
+    )
+    names, plausible = list(FEATURES), dict.fromkeys(FEATURES, F.lit(True))
+    for number, lower, upper in fences:
+        plausible[names[number]] &= F.col(names[number]).between(lower, upper)
+    for number, cuts in deciles:
+        name, (low, median, high) = names[number], map(math.asinh, cuts[::4])
+        if low < median:
+            plausible[name] &= F.asinh(name) >= low - reach * (median - low)
+        if median < high:
+            plausible[name] &= F.asinh(name) <= high + reach * (high - median)
+    return reported.withColumns({name: F.when(plausible[name], F.col(name)) for name in COMPARED})
 
 
 def _related_pairs(scaled: DataFrame, min_correlation: float) -> Column:
     """A constant array of the well-correlated pairs: feature positions and how they relate."""
-    position = {name: number for number, name in enumerate(FEATURES)}
-    columns = scaled.select(*(F.col("scaled")[position[name]].alias(name) for name in COMPARED))
+    columns = scaled.select(*(F.col("scaled")[_POSITION[name]].alias(name) for name in COMPARED))
     correlations = pairwise_correlations(columns, COMPARED)
     related = correlations.where(F.abs("correlation") >= min_correlation)
-    pairs = []
-    for a, b, _, r in sorted(related.collect()):
-        usual_gap = math.sqrt(2 * (1 - min(abs(r), _STRONGEST_CORRELATION)))
-        pairs.append(f"({position[a]}, {position[b]}, {math.copysign(1, r)}D, {usual_gap}D)")
+    return _pair_array(
+        (a, b, math.copysign(1, r), math.sqrt(2 * (1 - min(abs(r), _STRONGEST_CORRELATION))))
+        for a, b, _, r in sorted(related.collect())
+    )
+
+
+def _pair_array(pairs: Iterable[tuple[str, str, float, float]]) -> Column:
+    listed = (f"({_POSITION[a]}, {_POSITION[b]}, {sign}D, {gap}D)" for a, b, sign, gap in pairs)
     fields = "a: int, b: int, sign: double, usual_gap: double"
-    return F.expr(f"array({', '.join(pairs)})").cast(f"array<struct<{fields}>>")
+    return F.expr(f"array({', '.join(listed)})").cast(f"array<struct<{fields}>>")
