@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from loanmart.book import StoredLoanBook, open_book
 from loanmart.catalog import QUERIES
-from loanmart.plans import stages, updates
+from loanmart.plans import stages, training, updates
 from loanmart.plans.backfill import Backfill, ExtractPaths, stored_row_counts
 from loanmart.runtime import create_session
 from loanmart.schemas import DELIVERIES, LEDGER
@@ -68,9 +68,16 @@ def merge_financials_feed(spark: SparkSession, args: argparse.Namespace) -> None
     """Upsert financial records into the dated feature table, which is built first if need be."""
     book = _stored_book(spark, args)
     feed = read_extract(spark, args.feed, DELIVERIES["financials_feed"])
-    if args.rebuild or not book.mart.has_current_dated_features():
-        updates.store_dated_features(book.mart, book.customers)
-    updates.merge_financials_feed(book.mart, feed, book.attributes)
+    updates.apply_financials_feed(book.mart, feed, args.rebuild)
+
+
+def refresh_training(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the training table, marking what differs from when it was first stored."""
+    book = _stored_book(spark, args)
+    if args.rebuild or not book.mart.gold_training_baseline.exists():
+        training.store_training_table(book.mart, book.dates)
+    else:
+        training.refresh_training_table(book.mart, book.dates)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_ledger_feed, datamart, months, label, paths=["feed"])
     command = add(merge_financials_feed, datamart, paths=["feed"])
     command.add_argument("--rebuild", action="store_true", help="start again from silver")
+    command = add(refresh_training, datamart, months)
+    command.add_argument("--rebuild", action="store_true", help="make this the new baseline")
     command = add(query, months, paths=["data"])
     command.add_argument("names", nargs="+", choices=QUERIES, metavar="name", help="see: list")
     command.add_argument("--deliveries", help="the folder of feeds and uploads, if not --data")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.book import Data, LoanBook, open_book
-from loanmart.models import anomalies, baseline, early_warning, final_arrears
+from loanmart.models import anomalies, baseline, early_warning, final_arrears, monitoring
 from loanmart.models.forest import Forest
 from loanmart.models.segments import Segmentation
 from loanmart.models.training import no_rows
@@ -59,6 +59,26 @@ def customer_default_scoring(
     return store(scores, f"{target}/customer_scores")
 
 
+def default_model_monitoring(
+    spark: SparkSession,
+    data: Data,
+    target: str | None = None,
+    model_path: str | None = None,
+    monitored_from: date = monitoring.MONITORED_FROM,
+) -> DataFrame:
+    """Score every loan as of its start, and track each month's new loans for drift and accuracy.
+
+    Without ``model_path`` a baseline model is trained and saved first.
+    """
+    book, target = open_book(spark, data), target_folder(spark, target)
+    model = _saved_baseline(book, target, model_path)
+    loans = monitoring.loans_at_start(book.loan_months, book.feature_versions)
+    scored = model.score(loans) if model else no_rows(loans, score="double")
+    scores = scored.select("loan_id", "customer_id", "loan_start_date", "label", "score")
+    report = monitoring.monthly_report(store(scores, f"{target}/loan_scores"), monitored_from)
+    return store(report, f"{target}/monthly_report")
+
+
 def default_scores_out_of_time(
     spark: SparkSession, data: Data, target: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -49,9 +49,11 @@ class Journal:
         self._run = run
         self._lock = threading.Lock()
         try:
-            self._complete = json.loads(self._file.first_line() or "{}").get(run, {})
+            runs = json.loads(self._file.first_line() or "{}")
         except json.JSONDecodeError:
-            self._complete = {}
+            runs = {"unreadable": {}}
+        self._complete = runs.get(run, {})
+        self.follows_stopped_run = bool(runs)
 
     def is_complete(self, path: str) -> bool:
         return path in self._complete and self._complete[path] == self._signature(path)
@@ -76,7 +78,7 @@ class Backfill:
 
     The sources and their columns are checked before anything is written. Silver loans and labels
     are committed ``months_per_step`` months at a time, by default all at once; smaller steps
-    lose less work to a stop.
+    lose less work to a stop. A month that the ledger has no rows for keeps its files as they are.
     """
 
     def __init__(
@@ -112,7 +114,13 @@ class Backfill:
         self._journal.close()
 
     def land_loans(self) -> None:
-        land = partial(stages.land_loans, self.mart, self._ledger)
+        def land(dates: Sequence[date]) -> WriteReport:
+            # Leaves a trace of this run even if it stops right after the write.
+            self._journal.record([])
+            report = stages.land_loans(self.mart, self._ledger, dates)
+            self._keep_built(report.dates_without_rows)
+            return report
+
         self._build_snapshots(self.mart.bronze_loans, land, self.dates)
 
     def land_customers(self) -> None:
@@ -128,6 +136,16 @@ class Backfill:
         build = partial(stages.build_gold_labels, self.mart, definition=self.definition)
         self._build_snapshots(self.mart.gold_labels, build, dates)
 
+    def _keep_built(self, dates: Sequence[date]) -> None:
+        """Take these months' silver and labels as complete, unless they may be out of date."""
+        if self._journal.follows_stopped_run:
+            return
+        tables = [self.mart.silver_loans]
+        if self.mart.label_definition() == self.definition:
+            tables.append(self.mart.gold_labels)
+        for table in tables:
+            self._journal.record([table.snapshot_path(day) for day in table.stored_dates(dates)])
+
     def _run_loan_stages(self) -> None:
         self.land_loans()
         size = self.months_per_step or len(self.dates) or 1
@@ -155,7 +173,7 @@ class Backfill:
     ) -> None:
         pending = [day for day in dates if not self._journal.is_complete(table.snapshot_path(day))]
         if kept := len(dates) - len(pending):
-            log.info("%s: %d months kept from the stopped run", table.name, kept)
+            log.info("%s: %d months kept from earlier runs", table.name, kept)
         if pending:
             self.reports.append(stage(pending))
             self._journal.record([table.snapshot_path(day) for day in pending])

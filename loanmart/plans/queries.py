@@ -7,6 +7,7 @@ what they would publish without touching a live datamart. The further tables go
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from loanmart.book import Data, LoanBook, open_book
 from loanmart.functions.dates import is_one_of
 from loanmart.operators.customers import with_validity
-from loanmart.plans import stages, updates
+from loanmart.plans import stages, training, updates
+from loanmart.plans.deliveries import backfill_from_uploads, extra_cells
 from loanmart.plans.label_grid import LabelGrid
 from loanmart.runtime import run_together, store, target_folder, work_folder
 from loanmart.schemas import DATED_FEATURES
@@ -23,6 +25,7 @@ from loanmart.sources.datamart import Datamart
 
 STRICTER_LABEL = LabelDefinition(dpd=60, mob=9)
 LATE_FROM = datetime(2025, 12, 1, tzinfo=UTC)
+SECOND_DELIVERY_FROM = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def silver_loans(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,12 +39,7 @@ def silver_loans(spark: SparkSession, data: Data) -> DataFrame:
 def silver_customers(spark: SparkSession, data: Data) -> DataFrame:
     """Land both customer extracts and build silver: attributes joined to financial features."""
     book, mart = _trial(spark, data)
-    run_together(
-        spark,
-        lambda: stages.land_attributes(mart, book.raw_attributes),
-        lambda: stages.land_financials(mart, book.raw_financials),
-    )
-    stages.build_silver_customers(mart)
+    _load_customers(book, mart)
     return mart.silver_customers.read(extra_columns=True)
 
 
@@ -113,6 +111,39 @@ def feature_store_upsert(spark: SparkSession, data: Data) -> DataFrame:
     return mart.gold_dated_features.read().select(*DATED_FEATURES)
 
 
+def backfill_extra_columns(
+    spark: SparkSession, data: Data, second_from: datetime = SECOND_DELIVERY_FROM
+) -> DataFrame:
+    """The cells outside the schemas that reach silver from two deliveries of changing CSV files."""
+    book, mart = _trial(spark, data)
+    files, is_second = book.delivery("extract_files"), F.col("uploaded_at") >= F.lit(second_from)
+    for delivery in (files.where(~is_second), files.where(is_second)):
+        backfill_from_uploads(mart, delivery, book.dates)
+    return extra_cells(mart)
+
+
+def training_table_refresh(spark: SparkSession, data: Data) -> DataFrame:
+    """The models' training table after both feeds are merged, marking added and changed loans."""
+    book, mart = _trial(spark, data)
+    run_together(
+        spark,
+        partial(updates.load_snapshots, mart, book.raw_ledger, book.dates),
+        partial(_load_customers, book, mart),
+    )
+    stages.build_gold_features(mart)
+    training.store_training_table(mart, book.dates)
+
+    ledger_feed, financials_feed = book.delivery("ledger_feed"), book.delivery("financials_feed")
+    dates = book.dates_with(ledger_feed)
+    run_together(
+        spark,
+        partial(updates.apply_ledger_feed, mart, ledger_feed, dates),
+        partial(updates.apply_financials_feed, mart, financials_feed),
+    )
+    training.refresh_training_table(mart, dates)
+    return mart.gold_training.read()
+
+
 def label_definition_grid(spark: SparkSession, data: Data, target: str | None = None) -> DataFrame:
     """Labels for 30, 60 and 90 days past due at months 3, 6 and 9, stored side by side."""
     book = open_book(spark, data)
@@ -137,3 +168,12 @@ def labeled_features(spark: SparkSession, data: Data, target: str | None = None)
 
 def _trial(spark: SparkSession, data: Data) -> tuple[LoanBook, Datamart]:
     return open_book(spark, data), Datamart(spark, work_folder(spark, "datamart"))
+
+
+def _load_customers(book: LoanBook, mart: Datamart) -> None:
+    run_together(
+        book.spark,
+        lambda: stages.land_attributes(mart, book.raw_attributes),
+        lambda: stages.land_financials(mart, book.raw_financials),
+    )
+    stages.build_silver_customers(mart)

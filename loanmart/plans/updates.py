@@ -128,6 +128,14 @@ def merge_financials_feed(mart: Datamart, feed: DataFrame, attributes: DataFrame
     return upsert(table, changes, CUSTOMER_KEY, replaced=changed_keys)
 
 
+def apply_financials_feed(mart: Datamart, feed: DataFrame, rebuild: bool = False) -> WriteReport:
+    """``merge_financials_feed`` on a built datamart, starting from silver where that is newer."""
+    if rebuild or not mart.has_current_dated_features():
+        store_dated_features(mart, mart.silver_customers.read())
+    attributes = customers.to_attribute_records(mart.bronze_attributes.read())
+    return merge_financials_feed(mart, feed, attributes)
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("snapshot_month", F.trunc("snapshot_date", "month"))
 

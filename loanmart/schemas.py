@@ -89,6 +89,7 @@ DELIVERIES = {
     "ledger_feed": MESSAGE | as_text(LEDGER),
     "financials_feed": MESSAGE | as_text(FINANCIALS),
     "csv_uploads": UPLOADS,
+    "extract_files": UPLOADS,
 }
 
 LOAN_MONTH_KEY = ["loan_id", "snapshot_date"]
@@ -134,3 +135,11 @@ GOLD_LABELS = {
 }
 GOLD_FEATURES = {"customer_id": "string"} | FEATURES
 DATED_FEATURES = {"customer_id": "string", "snapshot_date": "date"} | FEATURES
+LABELED_FEATURES = {
+    "loan_id": "string",
+    "customer_id": "string",
+    "loan_start_date": "date",
+    "label_date": "date",
+    "label": "int",
+    "feature_date": "date",
+} | FEATURES

@@ -42,6 +42,10 @@ class Datamart:
             schemas.DATED_FEATURES | schemas.MESSAGE | {"snapshot_month": "date"},
             date_column="snapshot_month",
         )
+        # Nor are these: what the models learn from, now and when it was first stored.
+        training = schemas.LABELED_FEATURES
+        self.gold_training = table(Table, "gold_training", training | {"change_kind": "string"})
+        self.gold_training_baseline = table(Table, "gold_training_baseline", training)
 
     @property
     def loan_tables(self) -> list[SnapshotTable]:

@@ -6,7 +6,7 @@ none can make the job fail.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,6 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     whether it is ``accepted``. The first chunk of any other file keeps its ``rejected_text``.
     """
     lines, before = F.col("lines"), F.col("records_before")
-    header = F.coalesce(csv_text.header_names(F.get(lines, 0)), F.array())
     missing = F.array_join(F.array_except(_target_columns(), "header"), ",")
     last_record = F.greatest(F.size(lines) - 2, F.lit(0))
     chunk = {
@@ -38,7 +37,7 @@ def open_uploads(uploads: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(0), last_record, F.lit(RECORDS_PER_CHUNK))
     return (
         uploads.withColumn("lines", csv_text.file_lines(F.col("csv_text")))
-        .withColumn("header", header)
+        .withColumn("header", _header(lines))
         .withColumn("missing_columns", missing)
         .withColumn("accepted", F.col("missing_columns").eqNullSafe(""))
         .withColumn("records_before", F.explode(starts))
@@ -55,24 +54,28 @@ def scan_uploads(uploads: DataFrame, columns: Sequence[str] = ALL_EXTRACT_COLUMN
     """
 
     def position(name: Column) -> Column:
-        found = F.array_position("header", name).cast("int") - 1
-        return F.when(F.array_contains(_target_columns(), name), found)
+        return F.when(F.array_contains(_target_columns(), name), _header_position(name))
 
-    bound = F.transform("positions", lambda index: parse_text(F.get("cells", index)))
     cells = (f"get(bound, {index}) AS {name}" for index, name in enumerate(columns))
-    return (
-        open_uploads(uploads)
-        .where("accepted")
-        .withColumn("width", F.size("header"))
-        .withColumn("positions", F.transform(name_array(columns), position))
-        .select("*", F.posexplode_outer("records").alias("index", "line"))
-        .where(csv_text.is_good_record(F.col("line"), F.col("width")))
-        .withColumn("cells", csv_text.record_cells(F.col("line")))
-        .withColumn("bound", bound)
-        .selectExpr("upload_id", "records_before + index + 1 AS record_no", "target_table", *cells)
+    return _bound_records(uploads, columns, position).selectExpr(
+        "upload_id", "records_before + index + 1 AS record_no", "target_table", *cells
     )
 
 
+def uploaded_extract(uploads: DataFrame, table: str, reserved: Collection[str] = ()) -> DataFrame:
+    """The good records of one table's accepted files: its columns, then all others they name.
+
+    Blank and ``reserved`` names are left out. An extra column is null for the files without it.
+    """
+    files = uploads.where(F.col("target_table") == table)
+    headers = files.select(_header(csv_text.file_lines(F.col("csv_text"))).alias("header"))
+    accepted = headers.where(F.size(F.array_except(name_array(EXTRACTS[table]), "header")) == 0)
+    named = {name for (name,) in accepted.select(F.explode("header")).distinct().collect()}
+    columns = [*EXTRACTS[table], *sorted(named - {"", *EXTRACTS[table], *reserved})]
+    records = _bound_records(files, columns, _header_position)
+    return records.select(*(F.get("bound", n).alias(name) for n, name in enumerate(columns)))
+
+
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """For each accepted file and header name, the narrowest type that fits its good records."""
     first_names = F.transform(
@@ -98,6 +101,32 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _bound_records(
+    uploads: DataFrame, columns: Sequence[str], position: Callable[[Column], Column]
+) -> DataFrame:
+    """The good records of accepted files, with the cells of ``columns`` in the array ``bound``."""
+    bound = F.transform("positions", lambda index: parse_text(F.get("cells", index)))
+    return (
+        open_uploads(uploads)
+        .where("accepted")
+        .withColumn("width", F.size("header"))
+        .withColumn("positions", F.transform(name_array(columns), position))
+        .select("*", F.posexplode_outer("records").alias("index", "line"))
+        .where(csv_text.is_good_record(F.col("line"), F.col("width")))
+        .withColumn("cells", csv_text.record_cells(F.col("line")))
+        .withColumn("bound", bound)
+    )
+
+
+def _header(lines: Column) -> Column:
+    return F.coalesce(csv_text.header_names(F.get(lines, 0)), F.array())
+
+
+def _header_position(name: Column) -> Column:
+    """Where the header first has a name, from 0; -1 if nowhere."""
+    return F.array_position("header", name).cast("int") - 1
+
+
 def _target_columns() -> Column:
     """The sorted column names of the upload's target table, or null for an unknown one."""
     target = F.col("target_table")
