@@ -42,7 +42,7 @@ def parse_int(cell: Column) -> Column:
     """A 32-bit whole number; any fraction is dropped toward zero, so ``7.0`` and ``7.9`` are 7."""
     is_long = F.octet_length(cell) > _EXACT_DIGITS
     cut = F.when(is_long, F.regexp_replace(cell, _FINAL_FRACTION, ".0")).otherwise(cell)
-    return F.when(~cell.rlike(_FOREIGN_TO_NUMBERS), cut.try_cast("double")).try_cast("int")
+    return parse_double(cut).try_cast("int")
 
 
 def parse_date(cell: Column) -> Column:

@@ -32,6 +32,13 @@ def test_whole_numbers_drop_fractions_and_stay_in_range(either_mode):
     assert_parses(either_mode, "int", readable | limits | dict.fromkeys(unreadable))
 
 
+def test_a_long_fraction_is_never_rounded_up(either_mode):
+    nines = "9" * 25
+    readable = {f"5.{nines}": 5, f" -5.{nines} ": -5, f".{nines}": 0, f"0.5{nines}e-3": 0}
+    limits = {"2147483647.99999999": 2**31 - 1, f"2147483648.{nines}": None, f"1.2.{nines}": None}
+    assert_parses(either_mode, "int", readable | limits)
+
+
 def test_amounts_are_the_nearest_float(either_mode):
     readable = {"35000E-2": 350.0, "5.": 5.0, "0.1": float(np.float32(0.1)), "1e-60": 0.0}
     # Going through 64 bits first would land exactly between two floats and give 1.
