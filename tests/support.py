@@ -5,12 +5,15 @@ from __future__ import annotations
 import csv
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.definitions import sql_definition
@@ -59,6 +62,14 @@ def write_data_dir(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def arrive(data_dir: Path, name: str, number: int, rows: list[dict]) -> None:
+    folder = data_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    # A file must appear all at once, or a running job could read half of it.
+    pq.write_table(raw_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{number}.parquet")
+
+
 def read_raw_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -130,6 +141,26 @@ def rewritten_folders(before: Mapping[str, int], after: Mapping[str, int]) -> li
     return sorted({str(Path(name).parent).rpartition("=")[2] for name, _ in changed})
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """The rows that all stages read, shuffled and wrote meanwhile; filled in on leaving."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+
+    def stage_of_a_new_job() -> int:
+        one_task = spark.sparkContext.range(1, numSlices=1)
+        return one_task.map(lambda _: TaskContext.get().stageId()).first()
+
+    before = stage_of_a_new_job()
+    yield work
+    after = stage_of_a_new_job()
+    context.listenerBus().waitUntilEmpty()
+    for number in range(before + 1, after):
+        stage = context.statusStore().lastStageAttempt(number)
+        work["rows read"] += stage.inputRecords()
+        work["rows shuffled"] += stage.shuffleWriteRecords()
+        work["rows written"] += stage.outputRecords()
+
+
 def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type) for field in table.schema]
 

@@ -1,5 +1,5 @@
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -19,10 +19,13 @@ from tests.support import (
     data_files,
     defined_result,
     ledger_row,
+    measured_work,
+    raw_frame,
     read_raw_rows,
     rewritten_folders,
     tuples,
     write_csv,
+    write_data_dir,
 )
 
 JULY, AUGUST, SEPTEMBER = month_firsts(date(2023, 7, 1), date(2023, 9, 1))
@@ -170,6 +173,61 @@ def test_months_one_by_one_equal_the_range_and_extra_columns_pass_through(mart,
     assert "Branch" not in mart.gold_features.read(extra_columns=True).columns
 
 
+def test_months_without_new_rows_keep_their_files_but_not_an_old_definition(mart, tmp_path):
+    Backfill(mart, small_extracts(tmp_path), JULY, SEPTEMBER).build()
+    before, only_july = data_files(mart.root), small_extracts(tmp_path, THREE_LOANS[:1])
+    Backfill(mart, only_july, JULY, SEPTEMBER).build()
+    rewritten = rewritten_folders(before, data_files(mart.root))
+    assert [folder for folder in rewritten if "/" not in folder] == [str(JULY)]
+    Backfill(mart, only_july, JULY, SEPTEMBER, LabelDefinition(90, 6)).build()
+    assert tuples(mart.gold_labels.read(), "label_def") == [("90dpd_6mob",)] * 3
+
+
+def test_extra_columns_of_two_deliveries_reach_silver(spark, tmp_path):
+    def upload(number: int, year: int, table: str, extras: str, *records: tuple[str, dict]):
+        names = list(reversed(EXTRACTS[table]))
+        lines = [",".join([extras, *names])]
+        lines += [",".join([cells, *(row.get(n) or "" for n in names)]) for cells, row in records]
+        return {
+            "upload_id": number,
+            "uploaded_at": datetime(year, 6, 1, tzinfo=UTC),
+            "target_table": table,
+            "csv_text": "\n".join(lines),
+        }
+
+    july, august, _ = THREE_LOANS
+    customer = {"customer_id": "C1", "snapshot_date": str(JULY)}
+    files = [
+        upload(1, 2024, "loan_ledger", ",Sales.Area,dpd", ("0,007,9", july), ("1,old,9", august)),
+        upload(2, 2024, "customer_attributes", "gone", ("x", customer)),
+        upload(3, 2025, "loan_ledger", "a note,A Note", ('" x,""y"" ",2', august), (",2", august)),
+        upload(4, 2025, "customer_attributes", "line,annual_income", ("null,5", customer)),
+        upload(5, 2025, "customer_financials", "bureau-id", ("é\\", customer), ("1,2", customer)),
+        upload(6, 2025, "loan_ledger", "rejected") | {"csv_text": "loan_id,rejected\nL9,x"},
+    ]
+    cells = QUERIES["backfill_extra_columns"](spark, write_data_dir(tmp_path, extract_files=files))
+    assert tuples(cells) == [
+        ("silver_customers", None, "C1", JULY, "bureau-id", "é\\"),
+        ("silver_customers", None, "C1", JULY, "line", "null"),
+        ("silver_loans", "L7", "C1", JULY, "sales.area", "007"),
+        ("silver_loans", "L8", "C1", AUGUST, None, None),
+        ("silver_loans", "L8", "C1", AUGUST, "a note", ' x,"y" '),
+    ]
+
+
+def test_no_uploaded_files_give_no_cells(spark, data_dirs):
+    assert QUERIES["backfill_extra_columns"](spark, data_dirs["empty"]).count() == 0
+
+
+def test_the_silver_build_reads_each_bronze_customer_table_twice(spark, mart):
+    records = [{"customer_id": f"C{n}", "snapshot_date": "2023-01-01"} for n in range(1000)]
+    stages.land_attributes(mart, raw_frame(spark, "customer_attributes", records))
+    stages.land_financials(mart, raw_frame(spark, "customer_financials", records))
+    with measured_work(spark) as work:
+        stages.build_silver_customers(mart)
+    assert 2 * 2000 <= work["rows read"] < 2 * 2000 + 10
+
+
 def test_every_stage_reports_its_rows(mart, tmp_path):
     run = Backfill(mart, small_extracts(tmp_path, THREE_LOANS[:1] * 2), JULY, AUGUST)
     run.build()

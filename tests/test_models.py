@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanmart.models import anomalies, baseline, early_warning, final_arrears, queries
+from loanmart.analytics import distributions
+from loanmart.models import anomalies, baseline, early_warning, final_arrears, monitoring, queries
 from loanmart.models.forest import Forest
 from loanmart.models.segments import Segmentation
 from loanmart.runtime import run_together
@@ -23,6 +24,7 @@ MODEL_QUERIES = [
     queries.default_model_tuning,
     queries.default_model_gains,
     queries.customer_default_scoring,
+    queries.default_model_monitoring,
     queries.default_scores_out_of_time,
     queries.default_feature_importance,
     queries.next_month_delinquency_model,
@@ -317,6 +319,9 @@ def test_a_salary_at_odds_with_income_is_flagged_but_absurd_values_are_not(spark
     rows.loc[high[:5], "monthly_inhand_salary"] = rows.monthly_inhand_salary.quantile(0.3)
     rows.loc[high[5:10], "customer_id"] = "absurd"
     rows.loc[high[5:10], "annual_income"] = 1e9
+    rows.loc[high[10:15], ["customer_id", "total_emi_per_month"]] = "huge installment", 40_000
+    rows.loc[high[15:20], ["customer_id", "monthly_balance"]] = "filled in", 0
+    rows.loc[high[20], ["customer_id", "age", "credit_history_months"]] = "too long", 20, 300
     features = spark.createDataFrame(pa.Table.from_pandas(rows, table.schema))
     scores = anomalies.anomaly_scores(features).toArrow().to_pandas()
 
@@ -326,3 +331,65 @@ def test_a_salary_at_odds_with_income_is_flagged_but_absurd_values_are_not(spark
     assert set(at_odds.feature_b) == {"monthly_inhand_salary"}
     assert not scores[scores.customer_id == "absurd"].needs_review.any()
     assert scores.needs_review.mean() < 0.03
+
+    named = pd.concat(
+        scores[["customer_id", f"feature_{side}", f"value_{side}"]].set_axis(
+            ["customer_id", "feature", "feature_value"], axis=1
+        )
+        for side in "ab"
+    )
+    assert not (named.feature_value == 40_000).any()
+    assert not (named[named.feature == "monthly_balance"].feature_value == 0).any()
+    assert named.merge(distributions.outliers(features).toPandas()).empty
+    too_long = scores[scores.customer_id == "too long"].iloc[0]
+    assert (too_long.needs_review, too_long.feature_b) == (True, "credit_history_months")
+
+
+def test_the_most_anomalous_records_hold_no_value_that_is_absurd_alone(spark):
+    data_dir = sample_dir("sf0.1")
+    top = queries.financial_anomaly_scores(spark, data_dir).sort(F.desc("anomaly_score")).head(20)
+    usual = expected(data_dir, "gold_features")[NAMES].astype(float).quantile([0.002, 0.99])
+    for row in top:
+        for feature, value in ((row.feature_a, row.value_a), (row.feature_b, row.value_b)):
+            assert usual[feature].min() <= value <= usual[feature].max()
+
+
+def largest_gap(first: pd.Series, second: pd.Series) -> float:
+    values = np.concatenate([first, second])
+    shares = (np.searchsorted(np.sort(s), values, side="right") / len(s) for s in (first, second))
+    return np.abs(np.subtract(*shares)).max()
+
+
+def test_monitoring_scores_every_loan_as_of_its_start(spark, tmp_path):
+    report = queries.default_model_monitoring(spark, sample_dir(), str(tmp_path)).collect()
+    stored = spark.read.parquet(f"{tmp_path}/loan_scores").toPandas().set_index("loan_id")
+    labeled = expected(sample_dir(), "labeled_features").set_index("loan_id")
+    months = expected(sample_dir(), "loan_months").sort_values("snapshot_date")
+    starts = months.drop_duplicates("loan_id").set_index("loan_id").loan_start_date.dropna()
+    assert stored.loan_start_date.to_dict() == starts.to_dict()
+    assert stored.label.dropna().to_dict() == labeled.label.reindex(starts.index).dropna().to_dict()
+    both = labeled.reset_index().merge(stored.reset_index())
+    exact = ExactBaseline(labeled[labeled.label_date < CUTOFF])
+    np.testing.assert_allclose(both.score, exact.score(both), atol=0.005)
+
+    month = stored.loan_start_date.map(lambda day: day.replace(day=1))
+    earlier = stored[month < monitoring.MONITORED_FROM]
+    assert sum(row.loans for row in report) == len(stored) - len(earlier)
+    for row in report:
+        own = stored[month == row.start_month]
+        known = own.dropna(subset="label")
+        assert row[1:4] == (len(own), len(known), known.label.sum())
+        assert row.mean_score == pytest.approx(own.score.mean())
+        assert row.score_shift == pytest.approx(largest_gap(own.score, earlier.score))
+        two_labels = known.label.nunique() == 2
+        assert row.auc == (pytest.approx(auc(known.label, known.score)) if two_labels else None)
+
+
+def test_score_shift_counts_ties_and_needs_earlier_loans(spark):
+    june, july = date(2024, 6, 30), date(2024, 7, 15)
+    rows = [(june, 0.2, 0), (june, 0.2, 0), (june, 0.4, 1), (july, 0.2, None), (july, 0.4, 1)]
+    scores = spark.createDataFrame(rows, "loan_start_date date, score double, label int")
+    (report,) = monitoring.monthly_report(scores).collect()
+    assert report == (date(2024, 7, 1), 2, 1, 1, pytest.approx(0.3), pytest.approx(1 / 6), None)
+    without_earlier = monitoring.monthly_report(scores, date(2024, 1, 1))
+    assert tuples(without_earlier, "score_shift") == [(None,)] * 2

@@ -4,7 +4,6 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from loanmart.catalog import QUERIES
@@ -13,7 +12,7 @@ from loanmart.settings import MonthRange
 from loanmart.streaming.base import read_stream
 from loanmart.streaming.feed import LiveLabelStore
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, defined_result, ledger_row, raw_table, tuples
+from tests.support import arrive, assert_same_rows, defined_result, ledger_row, tuples
 
 STREAMED_TABLES = {
     "stream_silver_loans": ["ledger_feed"],
@@ -28,14 +27,6 @@ STREAMED_TABLES = {
 ARRIVALS = 3
 
 
-def arrive(data_dir: Path, name: str, number: int, rows: list[dict]) -> None:
-    folder = data_dir / f"{name}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    # A file must appear all at once, or a running job could read half of it.
-    pq.write_table(raw_table(name, rows), folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"{number}.parquet")
-
-
 def forget_commit(target: Path, batch_id: int) -> None:
     """Leave the checkpoint as if the job had died after writing a batch but before noting it."""
     for name in (f"{batch_id}", f".{batch_id}.crc"):

@@ -130,6 +130,14 @@ def test_a_financial_correction_reaches_the_dated_features(spark, loaded, tmp_pa
     ]
 
 
+def test_a_definition_is_remembered_although_it_gave_no_label(loaded, tmp_path):
+    run(loaded, "relabel", "--dpd=60", "--mob=9")
+    assert labels(loaded) == []
+    path = write_csv(tmp_path / "new.csv", list(LEDGER), [ledger_row("L1", "2023-10-01", 9, 300)])
+    run(loaded, "snapshot", f"--ledger={path}", "--date=2023-10-01")
+    assert labels(loaded) == [("L1", 1, "60dpd_9mob")]
+
+
 def test_maintaining_a_datamart_that_does_not_exist_is_an_error(mart):
     with pytest.raises(FileNotFoundError):
         run(mart, "relabel")
