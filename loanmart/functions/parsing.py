@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 _NUMBER_FORM = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 # Without any such character, a cast accepts exactly that form, and this check is much cheaper.
 _FOREIGN_TO_NUMBERS = r"[^0123456789.eE+\- \t\n\x0B\f\r]"
-_FINAL_FRACTION = r"\.\d++\s*+\z"
-# A 64-bit number never rounds so few digits up to the next whole number.
-_EXACT_DIGITS = 15
 _DATE_FORM = r"\A\s*(?!0000)\d{4}-\d\d-\d\d\s*\z"
 
 
@@ -40,9 +37,13 @@ def parse_float(cell: Column) -> Column:
 
 def parse_int(cell: Column) -> Column:
     """A 32-bit whole number; any fraction is dropped toward zero, so ``7.0`` and ``7.9`` are 7."""
-    is_long = F.octet_length(cell) > _EXACT_DIGITS
-    cut = F.when(is_long, F.regexp_replace(cell, _FINAL_FRACTION, ".0")).otherwise(cell)
-    return parse_double(cut).try_cast("int")
+    # Only a fraction that begins with a 9 can be rounded up to the next whole number, and without
+    # an exponent its digits do not matter.
+    has_exponent = cell.contains("e") | cell.contains("E")
+    safe = F.when(has_exponent, cell).otherwise(F.replace(cell, F.lit(".9"), F.lit(".0")))
+    whole = F.when(~cell.rlike(_FOREIGN_TO_NUMBERS), safe.try_cast("double")).try_cast("int")
+    # x & x is x; it is named twice for the reason given in ``_finite``.
+    return whole.bitwiseAND(whole)
 
 
 def parse_date(cell: Column) -> Column:
