@@ -172,7 +172,8 @@ def _train_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str
         for sign, codes in zip((1, -1), sides)
         for code in codes
     ]
-    examples = sample.select("lang", "place", _letters("text").alias("letters")).join(
+    featured = value_udf(_examples, "array<struct<buckets binary, values binary>>")
+    examples = sample.select("lang", "place", featured(_letters("text")).alias("examples")).join(
         F.broadcast(sample.sparkSession.createDataFrame(pa.Table.from_pylist(roles))), "lang"
     )
     by_duel = examples.repartitionById(len(duels), F.col("duel").cast("int")).groupBy("duel")
@@ -181,13 +182,24 @@ def _train_machines(sample: DataFrame, duels: Sequence[tuple[list[str], list[str
     return weights
 
 
+def _examples(letters: str) -> list[tuple[bytes, bytes]]:
+    """The features of a whole text and, for short inputs' sake, of excerpts from it.
+
+    Unlike the text, they have a bounded size, so a machine's examples fit in its task.
+    """
+    words = letters.split()
+    excerpts = (" ".join(words[len(words) // (n + 1) :][:n]) for n in _EXCERPT_WORDS)
+    features = map(_features, (letters, *excerpts))
+    return [(buckets.astype(np.uint16).tobytes(), values.tobytes()) for buckets, values in features]
+
+
 def _train_machine(texts: pa.Table) -> pa.Table:
-    """Minimise the squared hinge loss on whole texts and, for short inputs' sake, on excerpts."""
-    examples = []
-    for row in texts.sort_by([("lang", "ascending"), ("place", "ascending")]).to_pylist():
-        words = row["letters"].split()
-        excerpts = (" ".join(words[len(words) // (n + 1) :][:n]) for n in _EXCERPT_WORDS)
-        examples += [(row["sign"], *_features(part)) for part in (row["letters"], *excerpts)]
+    """The weights that minimise the squared hinge loss on one duel's examples."""
+    examples = [
+        (row["sign"], np.frombuffer(e["buckets"], np.uint16), np.frombuffer(e["values"], "f4"))
+        for row in texts.sort_by([("lang", "ascending"), ("place", "ascending")]).to_pylist()
+        for e in row["examples"]
+    ]
 
     # Errors on the rarer side cost more, so that both sides weigh the same.
     signs = [sign for sign, _, _ in examples]
