@@ -101,8 +101,7 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's best-matching licence, null if none, and all the licences that it names."""
-    docs = use_idle_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return licenses.scan(docs).selectExpr(
+    return licenses.scan(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "get(licenses, 0).license AS license",
         "get(licenses, 0).dice AS dice",
