@@ -33,12 +33,14 @@ _DITTO = 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Weights are those of an average passage of so many n-grams, so length alone favours nothing.
 _PASSAGE_NGRAMS = 256
+# A text outside so many most copied ones has too small a share of the corpus to bend a model.
+_MOST_COPIED = 20_000
 
 
 def labelled_target(docs: DataFrame, labels: DataFrame, max_docs: int = 200_000) -> DataFrame:
     """The documents labelled ``quality = 1``: at most ``max_docs`` ids, picked by their hash."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    picked = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    picked = materialize(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
     return docs.join(F.broadcast(picked), "doc_id", "left_semi")
 
 
@@ -52,7 +54,8 @@ def fit_log_ratios(
     """For each bucket of n-grams, the log of its probability in the target over that in raw text.
 
     Both models are mixed with the same share of the uniform distribution, worth ``prior_count``
-    target n-grams per bucket, so rare n-grams are neutral. If a corpus is empty, all are.
+    target n-grams per bucket, so rare n-grams are neutral. If a corpus is empty, all are. The
+    copies of a much copied text share the weight of one, so that a flood makes no text look bad.
     """
     count = partial(_count_ngrams, buckets=buckets, text=text)
     wanted, seen = run_together(raw.sparkSession, lambda: count(target), lambda: count(raw))
@@ -119,17 +122,20 @@ def ngram_buckets(utf8: bytes, buckets: int) -> np.ndarray:
 
 def _count_ngrams(docs: DataFrame, buckets: int, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(buckets)
         for batch in batches:
-            for utf8 in batch[0].to_pylist():
-                np.add.at(counts, ngram_buckets(utf8, buckets), 1)
+            for utf8, copies in zip(batch["text"].to_pylist(), batch["count"].to_pylist()):
+                np.add.at(counts, ngram_buckets(utf8, buckets), 1 / (copies or 1))
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
     bound_batches(docs.sparkSession)
-    texts = use_idle_cores(docs.select(text_of(text).cast("binary").alias("text")))
-    partial_counts = texts.mapInArrow(count, "bucket long, count long")
+    texts = docs.select(text_of(text).cast("binary").alias("text"), F.xxhash64(text).alias("hash"))
+    copied = texts.groupBy("hash").count().where("count > 1")
+    most_copied = F.broadcast(copied.orderBy(F.desc("count"), "hash").limit(_MOST_COPIED))
+    weighted = use_idle_cores(texts).join(most_copied, "hash", "left")
+    partial_counts = weighted.mapInArrow(count, "bucket long, count double")
     totals = partial_counts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(buckets)
-    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
+    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy().round()
     return counts

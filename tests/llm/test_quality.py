@@ -43,6 +43,13 @@ def test_a_clean_corpus_stays_whole(spark):
     assert all(by_id(drawn, "keep"))
 
 
+@pytest.mark.parametrize("in_target", [0, 1000])
+def test_a_flood_of_copies_makes_no_clean_text_look_bad(spark, in_target):
+    docs = texts(spark, CLEAN + CLEAN[-1:] * 1000)
+    target = texts(spark, CLEAN[:100] + CLEAN[-1:] * in_target)
+    assert all(by_id(quality.resample(docs, quality.fit_log_ratios(target, docs)), "keep"))
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     log_ratios = np.zeros(1024)
     log_ratios[quality.ngram_buckets(b"heavy", 1024)] = math.log(3) / 256
