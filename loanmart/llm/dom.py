@@ -8,6 +8,7 @@ because it may vary from page to page just as content does.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from html import unescape
 
@@ -39,6 +40,8 @@ _FURNITURE_WORDS = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that mark an article where its element does not.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     rf"""<(?: !--(?:-?>|.*?(?:-->|\Z))
@@ -48,7 +51,10 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# "col2" and "col3" are different blocks, but "post-17" and "post-18" the same block of two pages.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[a-z])\d(?!\d)")
+# Python refuses to read numbers of thousands of digits; eight already say "no such character".
+_LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Like browsers, the reader nests no deeper than this; the text of deeper elements is kept.
@@ -141,7 +147,9 @@ class _Reader:
 
     def read_text(self, text: str) -> None:
         if not self._muted:
-            self._run.append(text := unescape(text))
+            if "&" in text:
+                text = unescape(_LONG_NUMBER.sub(r"\1", text))
+            self._run.append(text)
             if self._only_links and not self._in_link:
                 self._only_links = not any(map(str.isalnum, text))
 
@@ -211,8 +219,8 @@ def _prune(node: Node, in_article: bool) -> None:
     """Drop furniture and empty blocks below a node; a block with just one run becomes a leaf."""
     kept = []
     for child in node.children:
-        if child.children and not _is_furniture(child, in_article):
-            _prune(child, in_article or child.tag == "article")
+        if child.children and not _is_furniture(child, within := in_article or _is_article(child)):
+            _prune(child, within)
             runs = child.children
             if len(runs) == 1 and not runs[0].tag:
                 child.text, child.children = runs[0].text, []
@@ -226,7 +234,11 @@ def _prune(node: Node, in_article: bool) -> None:
 def _is_furniture(node: Node, in_article: bool) -> bool:
     if node.tag in _HEADINGS or not (node.tag in _FURNITURE_BLOCKS or _marks_furniture(node.names)):
         return False
-    # A wrapper with a misleading name, or one never closed, may hold the content itself.
-    inside = {below.tag for below in node.walk()}
-    titled_story = "h1" in inside and (in_article or "article" in inside or node.tag == "form")
-    return not ("main" in inside or titled_story)
+    # A container with a misleading name, or one never closed, may hold the content itself.
+    inside = Counter(below.tag for below in node.walk())
+    has_story = in_article or inside["article"] or inside["p"] > 1
+    return not (inside["main"] or inside["h1"] and has_story)
+
+
+def _is_article(node: Node) -> bool:
+    return node.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(node.names.split())

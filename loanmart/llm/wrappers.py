@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -25,8 +26,8 @@ from loanmart.operators.dedupe import first_per_key
 from loanmart.runtime import materialize, use_idle_cores
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]+)"
-# The share of a host's varying text that its content region must hold.
-_REGION_SHARE = 0.75
+# The share of its parent's varying text from which a block is taken to hold the content.
+_CONTENT_SHARE = 0.5
 
 
 def induce_wrappers(
@@ -135,20 +136,45 @@ def _wrapper(seed: str, tallies: list[dict], quorum: float) -> str:
     packed = json.loads(seed)
     nodes = list(_unpacked(packed).walk())
     varying = {nodes[tally["node"]]: tally["varying"] for tally in tallies}
-    region, needed = nodes[0], _REGION_SHARE * varying[nodes[0]]
+    region, beside = _content_region(nodes[0], varying)
+    number = {node: n for n, node in enumerate(nodes)}
+    wrapper = {
+        "seed": packed,
+        "template": sorted(tally["node"] for tally in tallies if tally["same"] >= quorum),
+        "region": number[region],
+        "beside": [number[node] for node in beside],
+    }
+    return json.dumps(wrapper)
 
-    def titles(node: Node) -> int:
-        return sum(below.tag == "h1" and varying[below] > 0 for below in node.walk())
 
-    while needed and region.children:
-        inner = max(region.children, key=varying.get)
-        others = [node for node in region.children if node is not inner and varying[node]]
-        kindred = any(_is_plain(n) or (n.tag, n.names) == (inner.tag, inner.names) for n in others)
-        if varying[inner] < needed or _is_plain(inner) or kindred or titles(inner) < titles(region):
+def _content_region(region: Node, varying: dict[Node, int]) -> tuple[Node, list[Node]]:
+    """The innermost block with the title and the main slot, and its blocks that only stand beside.
+
+    The search stops where the text runs on in paragraphs or in several blocks of one kind.
+    """
+
+    def has_title(node: Node) -> bool:
+        return any(below.tag == "h1" and varying[below] for below in node.walk())
+
+    while slots := [node for node in region.children if varying[node]]:
+        main = max(slots, key=varying.get)
+        if _is_plain(main) or varying[main] < _CONTENT_SHARE * varying[region]:
             break
-        region = inner
-    template = sorted(tally["node"] for tally in tallies if tally["same"] >= quorum)
-    return json.dumps({"seed": packed, "template": template, "region": nodes.index(region)})
+        # A bare div says nothing of its kind, so one that has the title stands alone.
+        stands_alone = (main.tag, main.names) in (("div", ""), ("td", "")) and has_title(main)
+        kin = [node for node in slots if (node.tag, node.names) == (main.tag, main.names)]
+        if len(kin) > 1 and not stands_alone:
+            break
+        content = [
+            place
+            for place, node in enumerate(region.children)
+            if varying[node] and (node is main or _is_plain(node) or has_title(node))
+        ]
+        if len(content) > 1:
+            around = region.children[: content[0]] + region.children[content[-1] + 1 :]
+            return region, [node for node in around if node.tag in ("div", "section")]
+        region = main
+    return region, []
 
 
 def _extract_batch(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
@@ -157,24 +183,33 @@ def _extract_batch(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
     return pa.array([_extract(html, opened.get(stored)) for html, stored in pages], pa.string())
 
 
-def _open_wrapper(stored: str) -> tuple[Node, set[Node], Node]:
+class _Wrapper(NamedTuple):
+    seed: Node
+    template: set[Node]
+    region: Node
+    beside: set[Node]
+
+
+def _open_wrapper(stored: str) -> _Wrapper:
     wrapper = json.loads(stored)
     nodes = list(_unpacked(wrapper["seed"]).walk())
-    return nodes[0], {nodes[number] for number in wrapper["template"]}, nodes[wrapper["region"]]
+    template, beside = ({nodes[n] for n in wrapper[part]} for part in ("template", "beside"))
+    return _Wrapper(nodes[0], template, nodes[wrapper["region"]], beside)
 
 
-def _extract(html: str, wrapper: tuple[Node, set[Node], Node] | None) -> str:
+def _extract(html: str, wrapper: _Wrapper | None) -> str:
     region = page = parse(html)
     texts = {node: node.text for node in page.walk() if node.text}
-    constant = set()
+    constant, beside = set(), set()
     if wrapper:
-        seed, template, seed_region = wrapper
         for node, text in texts.items():
             node.text = _digest(text)
-        for other, own in align(seed, page):
-            if other is seed_region:
+        for other, own in align(wrapper.seed, page):
+            if other is wrapper.region:
                 region = own
-            if other in template and own.text == other.text:
+            if other in wrapper.beside:
+                beside.update(own.walk())
+            if other in wrapper.template and own.text == other.text:
                 constant.add(own)
 
     def size(node: Node) -> int:
@@ -187,7 +222,8 @@ def _extract(html: str, wrapper: tuple[Node, set[Node], Node] | None) -> str:
         blocks = (node for article in titled or articles for node in article.walk())
         kept = (node for node in blocks if _is_plain(node) or node not in constant)
     else:
-        kept = (node for node in _without_menus(region) if node not in constant)
+        dropped = constant | beside
+        kept = (node for node in _without_menus(region) if node not in dropped)
     return " ".join(texts[node] for node in kept if node.text)
 
 
@@ -213,5 +249,6 @@ def _is_main(node: Node) -> bool:
 
 
 def _is_plain(node: Node) -> bool:
-    """Whether a node is running text with no class of its own."""
-    return node.tag in ("", "a") or node.tag in PROSE and not node.names
+    """Whether a node is running text: it has no class of its own and lays nothing out."""
+    is_layout = node.names or node.tag == "td" and node.children
+    return node.tag in ("", "a") or node.tag in PROSE and not is_layout

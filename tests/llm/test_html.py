@@ -31,6 +31,7 @@ SINGLE_PAGES = {
     ),
     "<ul><li><a href=/>no</a></ul><div><p>yes <svg><text>no</text></svg>too</div>": "yes too",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a b c",
+    f"&#{'0' * 5000}65; &#{'9' * 5000};": "A \ufffd",
     "<div>" * 5000 + "deep": "deep",
     "<p>word " * 30_000: " ".join(["word"] * 30_000),
 }
@@ -72,6 +73,27 @@ def test_constant_nodes_are_template_and_the_main_slot_is_content(spark, monkeyp
     assert alone.startswith("Welcome to our site Alone")
 
 
+def test_varying_blocks_beside_the_story_are_no_content(spark):
+    layouts = [
+        "<div>{offer}</div><div><h1>{title}</h1>{story}</div><div>{replies}</div>",
+        "<div class=a>{offer}</div><h1>{title}</h1><div class=b>{story}</div><div>{replies}</div>",
+        "<table><tr><td><div>{offer}</div><td><h1>{title}</h1>{story}<td>{replies}</table>",
+        '<div class="has-sidebar"><div class="post-header"><h1>{title}</h1></div>{story}</div>',
+    ]
+    rows, expected = [], []
+    for n in range(40):
+        story = [prose(10 * n + part, 40) for part in range(2 + n % 3)]
+        page = layouts[n % 4].format(
+            offer=f"Offer {n}",
+            title=f"Title {n}",
+            story="".join(f"<p>{paragraph}</p>" for paragraph in story),
+            replies="".join(f"<div><p>{prose(-n - k, 20)}</p></div>" for k in range(1 + n % 3)),
+        )
+        rows.append((n, f"http://host{n % 4}.example/{n}", page))
+        expected.append(" ".join([f"Title {n}", *story]))
+    assert by_id(extract(spark, rows), "text", "page_id") == expected
+
+
 def test_near_copies_of_an_article_keep_their_common_paragraphs(spark):
     pages = [f"<article><h1>Title</h1><p>Shared</p><p>Edit {n}</p></article>" for n in range(5)]
     found = extract(spark, [(n, "http://a.example/", page) for n, page in enumerate(pages)])
