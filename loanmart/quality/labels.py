@@ -72,12 +72,12 @@ def loans_without_label(
       paid off. Such loans bias the labels, as they are mostly good.
     - ``start_unknown``: no row has a readable start.
     - ``seen_too_late``: the label month is before ``first_month``.
-    - ``too_young``: the label month is after ``as_of``.
+    - ``too_young``: the label month's first day was not yet over on ``as_of``.
     - ``month_missing``: the extract should have had the row.
     """
     day, tenure = F.col("snapshot_date"), F.col("tenure")
-    # A balance of 0 may be a filled-in gap, so a payoff also needs more paid than was due.
-    is_paid_off = F.expr("balance <= 0 AND overdue_amt <= 0 AND paid_amt > due_amt")
+    # A balance of 0 may be a filled-in gap, so a payoff also needs well over one installment paid.
+    is_paid_off = F.expr("balance <= 0 AND overdue_amt <= 0 AND paid_amt * tenure > 1.5 * loan_amt")
 
     def last_reported(value: Column) -> Column:
         return F.max(F.when(value.isNotNull(), F.struct(day, value.alias("value"))))["value"]
@@ -90,7 +90,7 @@ def loans_without_label(
         F.when(is_short | stopped_before & last_reported(is_paid_off), "ended_early")
         .when(label_month.isNull(), "start_unknown")
         .when(label_month < F.lit(first_month), "seen_too_late")
-        .when(label_month > F.lit(as_of), "too_young")
+        .when(label_month >= F.lit(as_of), "too_young")
         .otherwise("month_missing")
     )
     known = loans.where(F.col("loan_id").isNotNull() & (day <= F.lit(as_of)))

@@ -48,7 +48,8 @@ def label_store_audit(spark: SparkSession, data: Data) -> DataFrame:
 def unlabeled_loans(spark: SparkSession, data: Data, as_of: date | None = None) -> DataFrame:
     """The loans that the label store lacks and why, since a model never learns from them.
 
-    Rows are expected up to ``as_of``, by default the last month of the book's range.
+    Rows are expected for the days before ``as_of``. By default that is the first day of the book's
+    last month, whose snapshot may still be on its way.
     """
     book = open_book(spark, data)
     first_month = book.months.start

@@ -5,8 +5,9 @@ WITH loans AS (
         max(snapshot_date) AS last_snapshot_date,
         any_value(loan_start_date ORDER BY snapshot_date DESC, loan_start_date DESC) AS started,
         any_value(if(tenure > 0, tenure, NULL) ORDER BY snapshot_date DESC, tenure DESC) AS term,
-        max(snapshot_date) FILTER (balance <= 0 AND overdue_amt <= 0 AND paid_amt > due_amt)
-            AS paid_off_on
+        max(snapshot_date) FILTER (
+            balance <= 0 AND overdue_amt <= 0 AND paid_amt::DOUBLE * tenure > 1.5 * loan_amt::DOUBLE
+        ) AS paid_off_on
     FROM silver_loans ANTI JOIN gold_labels USING (loan_id)
     WHERE loan_id IS NOT NULL
     GROUP BY loan_id
@@ -20,7 +21,7 @@ SELECT
             THEN 'ended_early'
         WHEN label_month IS NULL THEN 'start_unknown'
         WHEN label_month < DATE '2023-01-01' THEN 'seen_too_late'
-        WHEN label_month > DATE '2025-12-01' THEN 'too_young'
+        WHEN label_month >= DATE '2025-12-01' THEN 'too_young'
         ELSE 'month_missing'
     END AS reason
 FROM loans

@@ -217,6 +217,7 @@ def test_unlabeled_loans_get_their_reason_from_their_own_rows(report, stray):
         ledger_row("labeled", str(JULY), 6),
         ledger_row("short", str(APRIL), 3, tenure="3"),
         *loan("repaid", "C1", APRIL, (MAY, 1, 100, 0, 900), (JUNE, 2, 900, 0, 0)),
+        ledger_row("settled", str(APRIL), 3, due_amt="800", paid_amt="800", balance="0"),
         *loan("vanished", "C1", APRIL, (MAY, 1, 100, 0, 900), (JUNE, 2, 100, 0, "n/a")),
         *loan("gap", "C1", date(2022, 7, 1), (date(2023, 2, 1), 7, 100, 0, 300)),
         *loan("old", "C1", date(2022, 6, 1), (date(2023, 1, 1), 7, 100, 0, 300)),
@@ -227,6 +228,7 @@ def test_unlabeled_loans_get_their_reason_from_their_own_rows(report, stray):
         ("gap", "month_missing"),
         ("old", "seen_too_late"),
         ("repaid", "ended_early"),
+        ("settled", "ended_early"),
         ("short", "ended_early"),
         ("undated", "start_unknown"),
         ("vanished", "month_missing"),
@@ -234,8 +236,8 @@ def test_unlabeled_loans_get_their_reason_from_their_own_rows(report, stray):
     ]
 
 
-def test_a_loan_is_too_young_as_of_any_day_before_its_label_month(report):
-    unlabeled = report("unlabeled_loans", {"as_of": date(2023, 12, 31)})
+def test_a_loan_is_too_young_until_its_label_month_has_begun(report):
+    unlabeled = report("unlabeled_loans", {"as_of": date(2024, 1, 1)})
     assert tuples(unlabeled, "loan_id", "label_month", "reason") == [
         ("A", date(2023, 10, 1), "month_missing"),
         ("B", date(2023, 10, 1), "month_missing"),
