@@ -20,6 +20,7 @@ import string
 from array import array
 from collections.abc import Callable, Iterable
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
-from loanmart.llm.common import batch_udf, text_of, value_udf
+from loanmart.llm.common import batch_udf, text_of
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -63,11 +64,18 @@ def decode(
     UTF-8, as where a list was cut inside a character, become U+FFFD.
     """
     spelling = load_vocabulary(tokenizer_file).spelling
+    unknown = max(spelling) + 1
+    table = pa.array([spelling.get(token, b"") for token in range(unknown + 1)], pa.large_binary())
 
-    def spell(tokens: list[int] | None) -> str:
-        return b"".join(filter(None, map(spelling.get, tokens or ()))).decode(errors="replace")
+    def spell(lists: pa.Array) -> pa.Array:
+        tokens = lists.flatten().fill_null(unknown).to_numpy()
+        parts = table.take(np.where((0 <= tokens) & (tokens < unknown), tokens, unknown))
+        borders = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()])
+        data, offsets = _joined(parts, borders)
+        texts = (str(data[start:stop], errors="replace") for start, stop in pairwise(offsets))
+        return pa.array(list(texts), pa.string())
 
-    return docs.withColumn(into, value_udf(spell, "string")(ids))
+    return docs.withColumn(into, batch_udf(spell, "string")(ids))
 
 
 def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:
@@ -156,9 +164,9 @@ class Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         distinct = list(map(self._word_ids.__getitem__, words.dictionary.to_pylist()))
-        _, ends, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
-        offsets = np.frombuffer(ends, np.int64)[np.searchsorted(cuts, borders)] // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(ids, np.int32))
+        packed = pa.array(distinct, pa.large_binary()).take(words.indices)
+        ids, offsets = _joined(packed, np.searchsorted(cuts, borders))
+        return pa.ListArray.from_arrays(np.int32(offsets // 4), np.frombuffer(ids, np.int32))
 
     def _encode_word(self, word: bytes) -> bytes:
         if _PLAIN_WORD.fullmatch(word) and not self._special.search(part := word.decode()):
@@ -204,6 +212,12 @@ class _Memo(dict):
         return result
 
 
+def _joined(parts: pa.LargeBinaryArray, borders: np.ndarray) -> tuple[memoryview, np.ndarray]:
+    """The bytes of all parts in a row, and where the parts with the numbers ``borders`` begin."""
+    _, starts, data = parts.buffers()
+    return memoryview(data), np.frombuffer(starts, np.int64)[borders]
+
+
 def _breaking_byte_pairs(special_tokens: Iterable[str]) -> np.ndarray:
     """For two bytes in a row, whether a text can be cut between them and encoded in parts."""
     spaces = list(string.whitespace.encode())
