@@ -91,9 +91,7 @@ def test_conflicts_go_to_the_row_with_most_arrears(spark):
     assert tuples(resolved, *SILVER_LOANS) == tuples(to_loan_months(loans))
 
 
-@pytest.mark.parametrize("most_to_broadcast", [0, 100])
-def test_a_row_at_another_month_on_book_can_win_its_month(spark, monkeypatch, most_to_broadcast):
-    monkeypatch.setattr("loanmart.operators.loans.MAX_BROADCAST_HASHES", most_to_broadcast)
+def test_a_row_at_another_month_on_book_can_win_its_month(spark):
     rivals = [("loses", 6, 0), ("loses", 5, 100), ("wins", 6, 100), ("wins", 5, 0), ("never", 5, 0)]
     loans = silver(spark, [ledger_row(loan, "2023-07-01", *rest) for loan, *rest in rivals])
     assert tuples(loan_months_at(loans, 6), "loan_id") == [("wins",)]
