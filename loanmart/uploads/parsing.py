@@ -66,6 +66,7 @@ def uploaded_extract(uploads: DataFrame, table: str, reserved: Collection[str] =
     """The good records of one table's accepted files: its columns, then all others they name.
 
     Blank and ``reserved`` names are left out. An extra column is null for the files without it.
+    An extract has one line per record, so a stray carriage return in a cell becomes a space.
     """
     files = uploads.where(F.col("target_table") == table)
     headers = files.select(_header(csv_text.file_lines(F.col("csv_text"))).alias("header"))
@@ -73,7 +74,8 @@ def uploaded_extract(uploads: DataFrame, table: str, reserved: Collection[str] =
     named = {name for (name,) in accepted.select(F.explode("header")).distinct().collect()}
     columns = [*EXTRACTS[table], *sorted(named - {"", *EXTRACTS[table], *reserved})]
     records = _bound_records(files, columns, _header_position)
-    return records.select(*(F.get("bound", n).alias(name) for n, name in enumerate(columns)))
+    cells = (F.replace(F.get("bound", n), F.lit("\r"), F.lit(" ")) for n in range(len(columns)))
+    return records.select(*cells).toDF(*columns)
 
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:

@@ -62,6 +62,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "ledger_feed": maker.feed(ledger_updates),
         "financials_feed": maker.feed(financial_updates),
         "csv_uploads": maker.uploads(sources),
+        "extract_files": [
+            upload | {"uploaded_at": upload["uploaded_at"].replace(year=2024 + number % 2)}
+            for number, upload in enumerate(maker.uploads(sources))
+        ],
     }
 
 
