@@ -15,17 +15,15 @@ from loanmart.schemas import GOLD_LABELS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition
 
 
-def to_labels(
-    loans: DataFrame, definition: LabelDefinition = DEFAULT_LABEL, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One label per silver row at the definition's month on book, plus the ``keep`` columns.
+def to_labels(loans: DataFrame, definition: LabelDefinition = DEFAULT_LABEL) -> DataFrame:
+    """One label per silver row at the definition's month on book.
 
     A label describes that month alone: a loan that was late and has caught up is good.
     """
     labeled = loans.where(F.col("mob") == definition.mob).withColumns(
         {"label": default_flag(definition.dpd), "label_def": F.lit(definition.name)}
     )
-    return labeled.select(*GOLD_LABELS, *keep)
+    return labeled.select(*GOLD_LABELS)
 
 
 def to_label_grid(loans: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -155,7 +156,11 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
     after = stage_of_a_new_job()
     context.listenerBus().waitUntilEmpty()
     for number in range(before + 1, after):
-        stage = context.statusStore().lastStageAttempt(number)
+        try:
+            stage = context.statusStore().lastStageAttempt(number)
+        except Py4JJavaError:
+            # In a long session Spark soon forgets the stages that it skipped.
+            continue
         work["rows read"] += stage.inputRecords()
         work["rows shuffled"] += stage.shuffleWriteRecords()
         work["rows written"] += stage.outputRecords()
