@@ -96,6 +96,8 @@ def _identity(docs: DataFrame) -> Column:
 
 def _repeat(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """One row for each ``key`` of ``counts``, as many times as its ``copies`` say."""
-    keyed = docs.select(_identity(docs).alias("key"), F.struct("*").alias("row"))
-    chosen = keyed.dropDuplicates(["key"]).join(counts.where("copies > 0"), "key")
+    # With a flat key, dropping repeats and joining share one shuffle of the texts.
+    keyed = docs.select(F.to_json(_identity(docs)).alias("key"), F.struct("*").alias("row"))
+    wanted = counts.where("copies > 0").withColumn("key", F.to_json("key"))
+    chosen = keyed.dropDuplicates(["key"]).join(wanted, "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
