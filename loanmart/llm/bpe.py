@@ -26,7 +26,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from loanmart.llm.common import batch_udf, text_of
@@ -63,6 +63,11 @@ def decode(
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that are not
     UTF-8, as where a list was cut inside a character, become U+FFFD.
     """
+    return docs.withColumn(into, decoded(ids, tokenizer_file))
+
+
+def decoded(ids: Column | str, tokenizer_file: str | None = None) -> Column:
+    """``decode`` as a column, which can share a Python worker with others of its projection."""
     spelling = load_vocabulary(tokenizer_file).spelling
     unknown = max(spelling) + 1
     table = pa.array([spelling.get(token, b"") for token in range(unknown + 1)], pa.large_binary())
@@ -75,7 +80,7 @@ def decode(
         texts = (str(data[start:stop], errors="replace") for start, stop in pairwise(offsets))
         return pa.array(list(texts), pa.string())
 
-    return docs.withColumn(into, batch_udf(spell, "string")(ids))
+    return batch_udf(spell, "string")(ids)
 
 
 def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:

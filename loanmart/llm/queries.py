@@ -29,12 +29,11 @@ SOURCE_WEIGHTS = (1, 2, 3)
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of both let two tokenizations be compared."""
     docs = use_idle_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    decoded = bpe.decode(bpe.encode(docs))
-    return decoded.select(
+    return bpe.encode(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         batch_udf(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded("token_ids"), 256).alias("decoded_sha256"),
     )
 
 
