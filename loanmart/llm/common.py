@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from loanmart.runtime import apply_defaults, materialize, shuffle_partitions
+from loanmart.runtime import apply_defaults, materialize, shuffle_partitions, use_idle_cores
 
 BROADCAST_BYTES = 8 << 20
 _HASH_TABLE_BYTES_PER_ROW = 48
+# The bitmap of copied texts is broadcast as at most so many rows of 64 bits.
+BITMAP_WORDS = 1 << 18
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +87,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     rows = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
     per_lane = rows.select("_key", "_lane").distinct().join(table, "_key")
     return rows.join(per_lane, ["_key", "_lane"], "left").drop("_key", "_lane")
+
+
+def distinct_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Each distinct ``text`` once (null: empty), shuffling only those that may have a copy.
+
+    Hashes that occur twice are marked in a bitmap of fixed size. A text that is marked by chance
+    is shuffled needlessly, which never changes the result. Copies collapse before the shuffle.
+    """
+    texts = docs.select(text_of(text).alias("text"))
+    word = F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    copied = texts.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1")
+    bitmap = materialize(copied.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")))
+    hashed = use_idle_cores(texts).withColumn("hash", F.xxhash64("text"))
+    marked = hashed.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_single = F.coalesce(F.col("marks").bitwiseAND(bit), F.lit(0)) == 0
+    singles, others = (marked.where(kind).select("text") for kind in (is_single, ~is_single))
+    return singles.union(others.distinct())

@@ -6,8 +6,9 @@ Adding Gumbel noise to the log weights and taking the k highest draws k document
 replacement, in proportion to weight. See Xie et al., "Data selection for language models via
 importance resampling" (NeurIPS 2023).
 
-Both models count every n-gram of every text. A task sends one row per bucket at most, texts are
-never shuffled, and the k highest are found by ranking in range slices, never in one task.
+Both models count every n-gram of every distinct text. Only texts that may have a copy are
+shuffled, a task sends one count per bucket at most, and the k highest are found by ranking in range
+slices, never in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.llm.common import bound_batches, text_of, uniform, value_udf
+from loanmart.llm.common import bound_batches, distinct_texts, text_of, uniform, value_udf
 from loanmart.operators.ranking import running_totals
 from loanmart.runtime import materialize, run_together, use_idle_cores
 
@@ -33,8 +34,6 @@ _DITTO = 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Weights are those of an average passage of so many n-grams, so length alone favours nothing.
 _PASSAGE_NGRAMS = 256
-# A text outside so many most copied ones has too small a share of the corpus to bend a model.
-_MOST_COPIED = 20_000
 
 
 def labelled_target(docs: DataFrame, labels: DataFrame, max_docs: int = 200_000) -> DataFrame:
@@ -55,7 +54,7 @@ def fit_log_ratios(
 
     Both models are mixed with the same share of the uniform distribution, worth ``prior_count``
     target n-grams per bucket, so rare n-grams are neutral. If a corpus is empty, all are. The
-    copies of a much copied text share the weight of one, so that a flood makes no text look bad.
+    copies of a text count once, so that a flood of them makes no other text look bad.
     """
     count = partial(_count_ngrams, buckets=buckets, text=text)
     wanted, seen = run_together(raw.sparkSession, lambda: count(target), lambda: count(raw))
@@ -122,20 +121,17 @@ def ngram_buckets(utf8: bytes, buckets: int) -> np.ndarray:
 
 def _count_ngrams(docs: DataFrame, buckets: int, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets)
+        counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for utf8, copies in zip(batch["text"].to_pylist(), batch["count"].to_pylist()):
-                np.add.at(counts, ngram_buckets(utf8, buckets), 1 / (copies or 1))
+            for utf8 in batch["text"].to_pylist():
+                np.add.at(counts, ngram_buckets(utf8, buckets), 1)
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
     bound_batches(docs.sparkSession)
-    texts = docs.select(text_of(text).cast("binary").alias("text"), F.xxhash64(text).alias("hash"))
-    copied = texts.groupBy("hash").count().where("count > 1")
-    most_copied = F.broadcast(copied.orderBy(F.desc("count"), "hash").limit(_MOST_COPIED))
-    weighted = use_idle_cores(texts).join(most_copied, "hash", "left")
-    partial_counts = weighted.mapInArrow(count, "bucket long, count double")
+    texts = distinct_texts(docs, text).select(F.col("text").cast("binary"))
+    partial_counts = texts.mapInArrow(count, "bucket long, count long")
     totals = partial_counts.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(buckets)
-    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy().round()
+    counts = np.zeros(buckets, np.int64)
+    counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()
     return counts

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart.llm import common
-from tests.llm.support import frame
+from tests.llm.support import frame, texts
 from tests.support import tuples
 
 
@@ -31,3 +31,12 @@ def test_broken_utf8_is_mended_before_python_sees_it(spark):
     rows = spark.sql("SELECT string(X'61FF62') AS text UNION ALL SELECT NULL")
     lengths = rows.select(common.value_udf(len, "int")(common.text_of("text")))
     assert tuples(lengths) == [(0,), (3,)]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 18], ids=["crowded", "sparse"])
+def test_every_distinct_text_comes_once_whatever_the_bitmap_holds(spark, monkeypatch, words):
+    monkeypatch.setattr(common, "BITMAP_WORDS", words)
+    values = [f"text {n}" for n in range(400)]
+    docs = texts(spark, [*values, *values[:60], *values[:1] * 200, None, ""])
+    assert tuples(common.distinct_texts(docs)) == sorted((text,) for text in [*values, ""])
+    assert common.distinct_texts(docs.limit(0)).count() == 0

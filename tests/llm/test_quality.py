@@ -50,6 +50,14 @@ def test_a_flood_of_copies_makes_no_clean_text_look_bad(spark, in_target):
     assert all(by_id(quality.resample(docs, quality.fit_log_ratios(target, docs)), "keep"))
 
 
+def test_copies_count_once_however_many_texts_have_them(spark):
+    distinct = spark.range(30_000).select(F.format_string("text %d", "id").alias("text"))
+    target, clean = texts(spark, CLEAN[:5]), texts(spark, CLEAN).select("text")
+    once = quality.fit_log_ratios(target, clean.union(distinct))
+    twice = quality.fit_log_ratios(target, clean.union(distinct).union(distinct))
+    assert np.array_equal(once, twice)
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     log_ratios = np.zeros(1024)
     log_ratios[quality.ngram_buckets(b"heavy", 1024)] = math.log(3) / 256
