@@ -119,7 +119,7 @@ def bad_rate_by_segment(spark: SparkSession, data: Data) -> DataFrame:
 def bad_rate_by_loan_type(spark: SparkSession, data: Data) -> DataFrame:
     """The default rate by the kinds of other loans that borrowers listed when they applied."""
     book = open_book(spark, data)
-    return scorecard.bad_rate_by_listed_loan(book.labeled_features, book.financials)
+    return scorecard.bad_rate_by_listed_loan(book.labeled_features, book.loan_lists)
 
 
 def feature_weight_of_evidence(spark: SparkSession, data: Data) -> DataFrame:

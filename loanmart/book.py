@@ -22,6 +22,8 @@ from loanmart.sources.extracts import read_delivery
 
 log = logging.getLogger(__name__)
 
+_LOAN_LIST = ["customer_id", "snapshot_date", "type_of_loan"]
+
 
 class LoanBook:
     """A book that is derived on the fly from a folder of raw extracts.
@@ -125,6 +127,11 @@ class LoanBook:
         """Cleaned financial records with their codes and ratios."""
         return customers.to_financial_records(self.raw_financials)
 
+    @cached_property
+    def loan_lists(self) -> DataFrame:
+        """The other loans that each financial record lists."""
+        return self.financials.select(*_LOAN_LIST)
+
     @cached_property
     def customers(self) -> DataFrame:
         """Silver customer rows."""
@@ -210,7 +217,11 @@ class StoredLoanBook(LoanBook):
 
     @cached_property
     def dated_features(self) -> DataFrame:
-        return updates.read_dated_features(self.mart)
+        return updates.read_dated_records(self.mart).select(*DATED_FEATURES)
+
+    @cached_property
+    def loan_lists(self) -> DataFrame:
+        return updates.read_dated_records(self.mart).select(*_LOAN_LIST)
 
     @cached_property
     def features(self) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.customers import versions_of
 from loanmart.operators.labels import to_labeled_features
-from loanmart.plans.updates import read_dated_features
-from loanmart.schemas import LABELED_FEATURES
+from loanmart.plans.updates import read_dated_records
+from loanmart.schemas import DATED_FEATURES, LABELED_FEATURES
 from loanmart.settings import DEFAULT_LABEL
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.tables import WriteReport
@@ -40,5 +40,6 @@ def refresh_training_table(mart: Datamart, dates: Sequence[date]) -> WriteReport
 
 
 def _labeled_features(mart: Datamart, dates: Sequence[date]) -> DataFrame:
-    loans, versions = mart.silver_loans.read(dates), versions_of(read_dated_features(mart))
+    loans = mart.silver_loans.read(dates)
+    versions = versions_of(read_dated_records(mart).select(*DATED_FEATURES))
     return to_labeled_features(loans, versions, mart.label_definition() or DEFAULT_LABEL)

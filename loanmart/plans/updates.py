@@ -20,7 +20,7 @@ from loanmart.operators.loans import to_silver_loans
 from loanmart.operators.snapshots import distinct_dates
 from loanmart.plans import stages
 from loanmart.runtime import materialize, use_idle_cores
-from loanmart.schemas import CUSTOMER_KEY, DATED_FEATURES, LOAN_MONTH_KEY, MESSAGE, SILVER_LOANS
+from loanmart.schemas import CUSTOMER_KEY, DATED_RECORDS, LOAN_MONTH_KEY, MESSAGE, SILVER_LOANS
 from loanmart.settings import DEFAULT_LABEL, LabelDefinition, MonthRange
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.tables import WriteReport
@@ -103,11 +103,11 @@ def store_dated_features(mart: Datamart, silver_customers: DataFrame) -> WriteRe
     return report
 
 
-def read_dated_features(mart: Datamart) -> DataFrame:
-    """The stored features with their dates, and with any corrections merged since their build."""
+def read_dated_records(mart: Datamart) -> DataFrame:
+    """The stored features and loan lists by date, with any corrections merged since."""
     corrected = mart.has_current_dated_features()
     table = mart.gold_dated_features if corrected else mart.silver_customers
-    return table.read().select(*DATED_FEATURES)
+    return table.read().select(*DATED_RECORDS)
 
 
 def merge_financials_feed(mart: Datamart, feed: DataFrame, attributes: DataFrame) -> WriteReport:
@@ -141,4 +141,4 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 
 def _as_dated_features(rows: DataFrame) -> DataFrame:
-    return _with_month(rows.select(*DATED_FEATURES, *MESSAGE))
+    return _with_month(rows.select(*DATED_RECORDS, *MESSAGE))

@@ -135,6 +135,8 @@ GOLD_LABELS = {
 }
 GOLD_FEATURES = {"customer_id": "string"} | FEATURES
 DATED_FEATURES = {"customer_id": "string", "snapshot_date": "date"} | FEATURES
+# What a correction of a financial record can change in the reports.
+DATED_RECORDS = DATED_FEATURES | {"type_of_loan": "string"}
 LABELED_FEATURES = {
     "loan_id": "string",
     "customer_id": "string",

@@ -39,7 +39,7 @@ class Datamart:
         self.gold_dated_features = table(
             SnapshotTable,
             "gold_dated_features",
-            schemas.DATED_FEATURES | schemas.MESSAGE | {"snapshot_month": "date"},
+            schemas.DATED_RECORDS | schemas.MESSAGE | {"snapshot_month": "date"},
             date_column="snapshot_month",
         )
         # Nor are these: what the models learn from, now and when it was first stored.

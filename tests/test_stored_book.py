@@ -20,7 +20,7 @@ RECORD = {"customer_id": "C1", "snapshot_date": "2023-01-01"}
 
 
 def load_customers(mart, income: str) -> None:
-    financials = [RECORD | {"annual_income": income}]
+    financials = [RECORD | {"annual_income": income, "type_of_loan": "Car Loan"}]
     stages.land_attributes(mart, raw_frame(mart.spark, "customer_attributes", [RECORD]))
     stages.land_financials(mart, raw_frame(mart.spark, "customer_financials", financials))
     stages.build_silver_customers(mart)
@@ -28,7 +28,8 @@ def load_customers(mart, income: str) -> None:
 
 def correct_income(mart, path, income: str) -> None:
     message = {"message_id": 1, "sent_at": datetime(2025, 1, 1, tzinfo=UTC)}
-    feed = raw_table("financials_feed", [RECORD | message | {"annual_income": income}])
+    cells = {"annual_income": income, "type_of_loan": "Boat Loan, and Home Loan"}
+    feed = raw_table("financials_feed", [RECORD | message | cells])
     pq.write_table(feed, path)
     cli.main(["merge-financials-feed", f"--datamart={mart.root}", f"--feed={path}"], mart.spark)
 
@@ -81,6 +82,17 @@ def test_a_correction_reaches_reports_and_scores_until_silver_is_rebuilt(spark,
     assert tuples(open_book(spark, built.root).features, "annual_income") == [(7,)]
 
 
+def test_a_corrected_list_of_loans_reaches_the_bad_rates(spark, built, tmp_path):
+    def loans_by_type():
+        report = QUERIES["bad_rate_by_loan_type"](spark, built.root)
+        assert all(file.endswith(".parquet") for file in report.inputFiles())
+        return tuples(report, "loan_type", "loans")
+
+    assert loans_by_type() == [("car loan", 2)]
+    correct_income(built, tmp_path / "feed.parquet", "3")
+    assert loans_by_type() == [("boat loan", 2), ("home loan", 2)]
+
+
 def test_the_training_table_shows_changes_since_its_baseline(spark, built, tmp_path):
     def refresh(*options):
         cli.main(["refresh-training", f"--datamart={built.root}", *options], spark)
