@@ -3,7 +3,8 @@
 A router, fitted on a bounded sample, files every row under one partition and sends each query to
 its most probable ones, where the rows are reranked exactly. How many it probes is not guessed: some
 queries are answered by brute force over all rows, and the number is set to reach the wanted recall
-on them. A partition of any size is cut into bounded shards, and its visitors into blocks.
+on them. Copies of a vector that would lose every tie are not searched. A partition of any size is
+cut into bounded shards, and its visitors into blocks.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.llm import vectors
@@ -65,11 +66,7 @@ def build_index(
     def likeliest(batch: pa.Array) -> pa.Array:
         return pa.array(router.logits(to_matrix(batch, dimension)).argmax(axis=1), pa.int32())
 
-    filed = materialize(usable.withColumn("part", batch_udf(likeliest, "int")("vector")))
-    sizes = np.zeros(len(router.bias), np.int64)
-    for part, size in filed.groupBy("part").count().collect():
-        sizes[part] = size
-    return Index(filed, router, sizes)
+    return _stored_index(usable.withColumn("part", batch_udf(likeliest, "int")("vector")), router)
 
 
 def nearest(
@@ -89,7 +86,7 @@ def nearest(
     never finds the row with its own key, and ties go to the smaller key. Odd queries are treated
     like odd rows in ``build_index``. Without rows or queries the result is empty.
     """
-    queries = materialize(_usable(queries, key, vector))
+    index, queries = _contenders(index, k), materialize(_usable(queries, key, vector))
     reached = recall_by_probes(index, _sample(queries, trial_queries, queries.count()), k)
     probes = min(int(np.searchsorted(reached, recall)) + 1, len(reached))
     log.info("%d of %d partitions give recall %.3f", probes, len(reached), reached[probes - 1])
@@ -153,8 +150,6 @@ def rerank(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, board: Lead
     A matrix product rounds by position, so it only draws up a shortlist. The scores that count are
     summed from left to right, which gives equal vectors equal scores in every task.
     """
-    contenders = _first_copies(points, board.k + 1)
-    ids, points = ids[contenders], points[contenders]
     rounding = 4 * np.finfo(float).eps * points.shape[1] * np.abs(points).max(axis=0)
     place, per_step = min(board.k + 1, len(ids)), math.ceil(_SCORES_PER_STEP / len(ids))
     for start in range(0, len(queries), per_step):
@@ -168,12 +163,22 @@ def rerank(ids: np.ndarray, points: np.ndarray, queries: np.ndarray, board: Lead
         board.offer(start + asker, scores, ids[row])
 
 
-def _first_copies(points: np.ndarray, count: int) -> np.ndarray:
-    """The positions of each vector's first ``count`` copies; later ones lose every tie to these."""
-    as_bytes = np.ascontiguousarray(points).view(f"V{points[0].nbytes}").ravel()
-    order = np.argsort(as_bytes, kind="stable")
-    fresh = as_bytes[order[count:]] != as_bytes[order[:-count]]
-    return np.concatenate([order[:count], order[count:][fresh]])
+def _stored_index(filed: DataFrame, router: Router) -> Index:
+    filed, sizes = materialize(filed), np.zeros(len(router.bias), np.int64)
+    for part, size in filed.groupBy("part").count().collect():
+        sizes[part] = size
+    return Index(filed, router, sizes)
+
+
+def _contenders(index: Index, k: int) -> Index:
+    """The rows that can be among a query's k nearest: each vector's first k + 1 copies.
+
+    Later copies lose every tie to these, even if one is the query's own row. Spark also leaves
+    them out before the shuffle, so a hot vector fills no task.
+    """
+    copy = F.row_number().over(Window.partitionBy("part", "vector").orderBy("id"))
+    numbered = index.rows.withColumn("copy", copy)
+    return _stored_index(numbered.where(F.col("copy") <= k + 1).drop("copy"), index.router)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart.definitions import sql_definition
-from loanmart.llm import kdtree, neighbours, partition_router, queries
+from loanmart.llm import kdtree, neighbours, partition_router, queries, vectors
 from loanmart.llm.vectors import Leaderboard
 from tests.llm.support import frame
 from tests.support import assert_same_rows, read_raw_rows, sample_dir, tuples
@@ -109,6 +109,21 @@ def test_a_hot_vector_is_split_into_shards_and_its_ties_go_to_small_ids(spark):
     assert tuples(found) == brute_force(rows, range(0, 900, 10), 5)
 
 
+def test_copies_that_lose_every_tie_reach_no_shard(spark, monkeypatch):
+    searched, search_in_waves = [], vectors.search_in_waves
+
+    def recording(shards, *arguments):
+        searched.extend(tuples(shards, "id"))
+        return search_in_waves(shards, *arguments)
+
+    monkeypatch.setattr(vectors, "search_in_waves", recording)
+    rows = [*((n, [1.0, 2.0]) for n in range(500)), (500, [-1.0, 0.5])]
+    table = embeddings(spark, rows)
+    found = neighbours.nearest(neighbours.build_index(table), table.where("vec_id % 250 = 0"), 3)
+    assert tuples(found) == brute_force(rows, [0, 250, 500], 3)
+    assert searched == [(0,), (1,), (2,), (3,), (500,)]
+
+
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(40, 32)).repeat(100, axis=0) + random.normal(0, 0.3, (4000, 32))
