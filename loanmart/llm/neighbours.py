@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 _SAMPLE_ROWS_PER_PARTITION = 32
 _SCORES_PER_STEP = 1 << 21
+# A router cannot tell near copies apart, so a partition is cut from so many times the mean size.
+_CROWDED = 2
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def nearest(
     steps = routed.agg(F.max(F.size("parts"))).first()[0] or 1
 
     shard_rows = shard_rows or math.ceil(vectors.CELL_VALUES / dimension)
-    borders = F.lit(np.cumsum([0, *(sizes // shard_rows + 1)]))
+    borders = F.lit(np.cumsum([0, *shards_per_partition(sizes, shard_rows)]))
     first, beyond = borders[F.col("part")], borders[F.col("part") + 1]
     shard = first + F.pmod(F.xxhash64("id"), beyond - first)
 
@@ -117,6 +119,11 @@ def nearest(
     return best.withColumnRenamed("id", key)
 
 
+def shards_per_partition(sizes: np.ndarray, shard_rows: int) -> np.ndarray:
+    """Enough shards that each fits in a task and none takes much longer than the others."""
+    return sizes // min(shard_rows, math.floor(_CROWDED * sizes.mean()) + 1) + 1
+
+
 def recall_by_probes(index: Index, trial: pa.Table, k: int) -> np.ndarray:
     """The recall of a few queries (id, vector) against brute force, at 1, 2, ... probes."""
     dimension = index.dimension

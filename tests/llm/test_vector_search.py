@@ -124,6 +124,13 @@ def test_copies_that_lose_every_tie_reach_no_shard(spark, monkeypatch):
     assert searched == [(0,), (1,), (2,), (3,), (500,)]
 
 
+def test_a_crowded_partition_is_cut_even_where_it_would_fit_in_a_task():
+    sizes = np.array([3000, *[100] * 60, 0])
+    assert list(neighbours.shards_per_partition(sizes, 30_000)) == [11, *[1] * 61]
+    assert list(neighbours.shards_per_partition(sizes, 80)) == [38, *[2] * 60, 1]
+    assert list(neighbours.shards_per_partition(np.array([0]), 80)) == [1]
+
+
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(40, 32)).repeat(100, axis=0) + random.normal(0, 0.3, (4000, 32))
