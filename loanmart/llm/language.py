@@ -8,9 +8,10 @@ coordinate descent (Hsieh et al., ICML 2008). Prediction reads whole texts and n
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,8 @@ FAMILIES = {
 # With a weight per bucket and machine, these two bound the model at 128 MB.
 MAX_MACHINES = 1024
 _BUCKET_BITS = 15
+# Pairs grow with the square of a family's size, so unlisted languages form several small ones.
+_UNLISTED_PER_FAMILY = 8
 _LONGEST_NGRAM = 4
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 _EXCERPT_WORDS = (1, 4)
@@ -92,8 +95,8 @@ def fit(
     """Learn from at most ``max_texts_per_language`` distinct whole texts of each language.
 
     Rows with a null language or without a letter teach nothing, and repeated texts count once.
-    Languages that ``families`` does not list form one more family. Without any usable row, the
-    model calls every text undetermined.
+    Languages are grouped by ``group_into_families``; about 190 fit into ``MAX_MACHINES``, and more
+    are refused. Without any usable row, the model calls every text undetermined.
     """
     usable = labelled.select(
         F.col(lang).cast("string").alias("lang"), text_of(text).alias("text")
@@ -101,10 +104,7 @@ def fit(
     per_language = usable.groupBy("lang").agg(F.approx_count_distinct("text"))
     sizes = dict(per_language.limit(MAX_MACHINES + 2).collect())
 
-    family_of = {code: family for family, codes in families.items() for code in codes}
-    members: dict[str, list[str]] = {}
-    for code in sorted(sizes):
-        members.setdefault(family_of.get(code, OTHER_FAMILY), []).append(code)
+    members = group_into_families(sizes, families)
     # Each tournament maps its classes to their languages; each duel is two lists of languages.
     fields = [members, *({code: [code] for code in codes} for codes in members.values())]
     duels = [duel for field in fields for duel in combinations(field.values(), 2)]
@@ -120,6 +120,29 @@ def fit(
     return LanguageModel(tournaments[0], dict(zip(members, tournaments[1:])))
 
 
+def group_into_families(
+    codes: Iterable[str], families: Mapping[str, Sequence[str]] = FAMILIES
+) -> dict[str, list[str]]:
+    """The given languages by family, both in the order of their codes.
+
+    A tag such as ``pt-BR`` or ``SR_Latn`` stays a language of its own, in the family of its first
+    part. Unlisted languages fill the families ``other``, ``other-2`` and so on, eight to each.
+    """
+    listed = {code: family for family, members in families.items() for code in members}
+    family_of = {
+        code: listed.get(code) or listed.get(re.split("[-_]", code)[0].lower())
+        for code in sorted(codes)
+    }
+    unlisted = [code for code, family in family_of.items() if family is None]
+    for number, group in enumerate(batched(unlisted, _UNLISTED_PER_FAMILY), 1):
+        name = OTHER_FAMILY if number == 1 else f"{OTHER_FAMILY}-{number}"
+        family_of |= dict.fromkeys(group, name)
+    grouped: dict[str, list[str]] = {}
+    for code, family in family_of.items():
+        grouped.setdefault(family, []).append(code)
+    return grouped
+
+
 def identify(
     docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language"
 ) -> DataFrame:

@@ -39,6 +39,28 @@ def test_families_come_first_and_close_relatives_have_their_own_machines(model):
     assert model.within["germanic"].weights.shape[1] == 3
 
 
+def test_regional_tags_join_the_family_of_their_language():
+    assert language.group_into_families(["pt-BR", "pt", "SR_Latn", "hr", "zh-TW", ""]) == {
+        "romance": ["pt", "pt-BR"],
+        "slavic": ["SR_Latn", "hr"],
+        "other": ["", "zh-TW"],
+    }
+
+
+def test_fifty_unlisted_languages_are_learned_in_small_families(spark):
+    # Made-up languages, each sharing half of its characters with the next.
+    scripts = {f"x{n}": [chr(0x4E00 + 3 * n + k) for k in range(6)] for n in range(50)}
+
+    def written(seeds: range):
+        rows = [(n, prose(n, 30, signs), code) for n in seeds for code, signs in scripts.items()]
+        return frame(spark, SCHEMA, rows)
+
+    many = language.fit(written(range(6)))
+    assert [len(family.classes) for family in many.within.values()] == [8] * 6 + [2]
+    found = language.identify(written(range(10, 12)), many)
+    assert found.where("language.lang = lang").count() >= 97
+
+
 def test_close_relatives_are_told_apart_on_held_out_texts(spark, model):
     found = language.identify(frame(spark, SCHEMA, corpus(range(100, 140))), model)
     assert found.where("language.lang = lang").count() >= 0.97 * 200
