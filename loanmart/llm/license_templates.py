@@ -88,9 +88,16 @@ def _commons_notices() -> list[tuple[str, str]]:
     return notices
 
 
+def _spdx_tags() -> list[tuple[str, str]]:
+    """The one-line tags that source files carry in place of a header."""
+    names = sorted({*_NAMES, *dict(_commons_notices()), "Unlicense"})
+    return [(name, f"SPDX-License-Identifier: {name}") for name in names]
+
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((licence, f"under {name}") for licence, names in _NAMES.items() for name in names),
     *_commons_notices(),
+    *_spdx_tags(),
     ("AGPL-3.0", _GNU_HEADER.format(kind="Affero General", version="3")),
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD_TEXT.format(third_clause="")),
