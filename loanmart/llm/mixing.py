@@ -7,6 +7,7 @@ source must repeat. So no token is taken twice before every token of its shard i
 
 Everything is built-in SQL. Texts are read once and only their sizes are shuffled. A source of n
 documents has about sqrt(n) shards, so neither a shard nor a source's list of shards gets large.
+Repeated rows are counted before the shuffle and dealt to the shards in short runs.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 _WORD = r"[^\x20\x09-\x0D]+"
 # A small mix gets shorter blocks, so that rounding to whole blocks hardly moves a source's share.
 _BLOCKS_PER_LIGHTEST_SOURCE = 1024
+_ROWS_PER_RUN = 1024
 
 
 def word_count(text: str) -> Column:
@@ -73,18 +75,17 @@ def mix(
     The result depends on the rows and the seed, not on partitioning.
     """
     tokens = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
-    sized = materialize(
-        docs.select(F.col(key).alias("id"), F.col(source).alias("source"), tokens.alias("size"))
-    )
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*")) / 2).alias("shards")
+    sized = docs.select(F.col(key).alias("id"), F.col(source).alias("source"), tokens.alias("size"))
+    runs = materialize(_runs(sized, seed))
+    sources = runs.groupBy("source").agg(
+        F.sum("tokens").alias("source_size"), F.ceil(F.sqrt(F.count("*")) / 2).alias("shards")
     )
     sources = _with_targets(weighting(sources), budget_share, max_repeats, block_tokens)
-    sharded = look_up(sized, sources, ["source"], spread_by="id").withColumn(
-        "shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("shards"))
+    sharded = look_up(runs, sources, ["source"], spread_by="lot").withColumn(
+        "shard", F.pmod("lot", "shards")
     )
     quotas = _shard_quotas(sharded, max_repeats)
-    placed = look_up(sharded, quotas, ["source", "shard"], spread_by="id")
+    placed = look_up(sharded, quotas, ["source", "shard"], spread_by="lot")
     copies = F.coalesce(F.round(F.try_divide("taken", "size")), F.lit(0)).cast("int")
     return _take_blocks(placed, max_repeats, seed).select(
         F.col("id").alias(key),
@@ -118,6 +119,22 @@ def apportion(parties: DataFrame, group: Sequence[str], party: str) -> DataFrame
     return won.groupBy(*parties.columns).agg(F.max("_seat").alias("seats"))
 
 
+def _runs(sized: DataFrame, seed: int) -> DataFrame:
+    """Bounded runs of equal rows: their number of ``rows``, their ``tokens`` and a seeded ``lot``.
+
+    Lots differ between the runs of one key, so a hot or null key is spread like any others.
+    """
+    counted = sized.groupBy("id", "source", "size").count()
+    starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_ROWS_PER_RUN))
+    rows = F.least(F.col("count") - F.col("first"), F.lit(_ROWS_PER_RUN))
+    return counted.withColumn("first", F.explode(starts)).select(
+        *("id", "source", "size"),
+        rows.alias("rows"),
+        (rows * F.col("size")).alias("tokens"),
+        F.xxhash64(F.lit(seed), "id", "size", "first").alias("lot"),
+    )
+
+
 def _share(
     rows: DataFrame, group: Sequence[str], total: Column, weight: Column, cap: Column, into: str
 ) -> DataFrame:
@@ -157,7 +174,7 @@ def _shard_quotas(sharded: DataFrame, max_repeats: int) -> DataFrame:
     shards = materialize(
         sharded.where("size > 0 AND weight > 0")
         .groupBy("source", "shard", "weight", "block", "house")
-        .agg(F.sum("size").alias("ring"))
+        .agg(F.sum("tokens").alias("ring"))
         .withColumn("cap", F.expr(f"(ring * {max_repeats} + block - 1) DIV block"))
     )
     sources = shards.groupBy("source", "house", F.col("weight").alias("votes"))
@@ -170,21 +187,21 @@ def _shard_quotas(sharded: DataFrame, max_repeats: int) -> DataFrame:
 
 def _take_blocks(placed: DataFrame, max_repeats: int, seed: int) -> DataFrame:
     """Add ``taken``: how often the shard's chosen blocks cover each token of the document."""
-    order = Window.partitionBy("source", "shard").orderBy(
-        F.xxhash64("id", F.lit(seed)), "id", "size"
-    )
+    order = Window.partitionBy("source", "shard").orderBy("lot", "id", "size", "rows")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     draw = F.xxhash64(F.lit(seed), "source", "shard")
     first_block = F.pmod(draw, F.expr("(ring + block - 1) DIV block"))
-    run = placed.withColumns(
+    laid = placed.withColumns(
         {
-            "position": F.sum("size").over(so_far) - F.col("size"),
+            "position": F.sum("tokens").over(so_far) - F.col("tokens"),
             "start": first_block * F.col("block"),
         }
     ).withColumn("stop", F.expr(f"start + least(quota * block, ring * {max_repeats})"))
+    rows = laid.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    rows = rows.withColumn("position", F.expr("position + place * size"))
 
     def passed_by(point: str) -> Column:
         this_lap = f"least(greatest({point} % ring - position, 0), size)"
         return F.expr(f"({point} DIV ring) * size + {this_lap}")
 
-    return run.withColumn("taken", F.coalesce(passed_by("stop") - passed_by("start"), F.lit(0)))
+    return rows.withColumn("taken", F.coalesce(passed_by("stop") - passed_by("start"), F.lit(0)))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,22 @@ def test_the_query_comes_near_every_target_without_python(spark):
         assert taken == pytest.approx(target, rel=0.002)
     assert mixed.where("taken > 3 * size OR taken < 0").count() == 0
     assert not re.search("Python|Arrow|Pandas", physical_plan(mixed))
+
+
+def test_a_null_key_and_a_repeated_row_are_spread_over_the_shards(spark, monkeypatch):
+    quotas = Mock(wraps=mixing._shard_quotas)
+    monkeypatch.setattr(mixing, "_shard_quotas", quotas)
+    docs = spark.range(90_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+        "'web' AS source",
+        "IF(id % 3 = 1, 7, 1 + id % 500) AS words",
+    )
+    weights = mixing.fixed_weights({"web": 1})
+    mixed = mixing.mix(docs, weights, size=F.col("words"), budget_share=0.5, block_tokens=1)
+    shards = quotas.call_args.args[0].groupBy("shard").sum("rows").collect()
+    assert max(rows for _, rows in shards) < 9_000
+
+    rows = mixed.select("size", "taken", "target").collect()
+    assert len(rows) == 90_000 and all(0 <= row.taken <= row.size for row in rows)
+    assert 2 * rows[0].target == sum(row.size for row in rows)
+    assert sum(row.taken for row in rows) == pytest.approx(rows[0].target, abs=1)
