@@ -26,6 +26,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -68,7 +69,31 @@ def decode(
 
 def decoded(ids: Column | str, tokenizer_file: str | None = None) -> Column:
     """``decode`` as a column, which can share a Python worker with others of its projection."""
-    spelling = load_vocabulary(tokenizer_file).spelling
+    return batch_udf(_batch_decoder(load_vocabulary(tokenizer_file)), "string")(ids)
+
+
+def encode_verified(
+    docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", into: str = "encoding"
+) -> DataFrame:
+    """Like ``encode``, but ``into`` is a struct of ``token_ids`` and ``round_trips``.
+
+    The latter says whether the ids decode to the text again (null: empty). One Python worker runs
+    both directions, so neither the ids nor the text are handed over a second time.
+    """
+    vocabulary = load_vocabulary(tokenizer_file)
+    encoder, spell = Encoder(vocabulary), _batch_decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode_batch(texts)
+        same = pc.equal(spell(ids), texts)
+        return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trips"])
+
+    verified = batch_udf(there_and_back, "token_ids array<int>, round_trips boolean")
+    return docs.withColumn(into, verified(text_of(text)))
+
+
+def _batch_decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    spelling = vocabulary.spelling
     unknown = max(spelling) + 1
     table = pa.array([spelling.get(token, b"") for token in range(unknown + 1)], pa.large_binary())
 
@@ -80,7 +105,7 @@ def decoded(ids: Column | str, tokenizer_file: str | None = None) -> Column:
         texts = (str(data[start:stop], errors="replace") for start, stop in pairwise(offsets))
         return pa.array(list(texts), pa.string())
 
-    return batch_udf(spell, "string")(ids)
+    return spell
 
 
 def load_vocabulary(tokenizer_file: str | None = None) -> Vocabulary:

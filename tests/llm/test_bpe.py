@@ -1,3 +1,4 @@
+import copy
 import hashlib
 import json
 import os
@@ -67,6 +68,22 @@ def test_odd_texts_are_encoded_whole_and_come_back(spark, library):
     assert "Exchange" not in physical_plan(both)
 
 
+def test_verified_encoding_takes_one_python_step(spark, library):
+    verified = bpe.encode_verified(texts(spark, ODD_TEXTS)).select("doc_id", "encoding.*")
+    assert physical_plan(verified).count("EvalPython") == 1
+    expected = [(n, ids, True) for n, ids in enumerate(library_ids(library, ODD_TEXTS))]
+    assert tuples(verified) == expected
+
+
+def test_verified_encoding_notices_a_text_that_does_not_come_back(spark, monkeypatch):
+    # Made-up damage: the token for "a" is spelled wrongly.
+    damaged = copy.copy(bpe.load_vocabulary())
+    damaged.spelling = damaged.spelling | {64: b"?"}
+    monkeypatch.setattr(bpe, "load_vocabulary", lambda _: damaged)
+    verified = bpe.encode_verified(texts(spark, ["a", "b"]))
+    assert by_id(verified, "encoding.round_trips") == [False, True]
+
+
 def test_cut_characters_and_unknown_ids_decode_as_in_the_library(spark, library):
     cut = library_ids(library, ["a😀"])[0][:-1]
     lists = [cut, [64, 99_999, 50_256], [], None, [None, 65, -1]]
