@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.llm import bpe, language, mixing, quality, simhash
-from loanmart.llm.common import read_table, text_of, unused_name
+from loanmart.llm.common import read_table, unused_name
 from loanmart.llm.queries import SOURCE_WEIGHTS
 from loanmart.runtime import store, use_idle_cores, work_folder
 
@@ -63,12 +63,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, their number, and whether they decode to its text (null: empty)."""
-    encoded = bpe.encode(use_idle_cores(docs.select("doc_id", "lang", "source", "text")))
-    hashed = encoded.withColumn("original", F.xxhash64(text_of("text")))
-    return bpe.decode(hashed).select(
-        *("doc_id", "lang", "source", "token_ids"),
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.xxhash64("text") == F.col("original")).alias("round_trips"),
+    texts = use_idle_cores(docs.select("doc_id", "lang", "source", "text"))
+    return bpe.encode_verified(texts).select(
+        *("doc_id", "lang", "source", "encoding.token_ids"),
+        F.size("encoding.token_ids").cast("long").alias("n_tokens"),
+        "encoding.round_trips",
     )
 
 
