@@ -8,10 +8,12 @@ because it may vary from page to page just as content does.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from html import unescape
 
+import numpy as np
+
 # HTML elements by how they are read.
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,8 +61,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # Like browsers, the reader nests no deeper than this; the text of deeper elements is kept.
 _MAX_DEPTH = 120
-# Longer lists of siblings are aligned half by half, which keeps the time about linear.
+# Larger alignments are split where the best one passes, which saves memory and changes no pair.
 _MAX_ALIGNMENT_CELLS = 4096
+# What a pair with equal text adds to a mapping; any other pair adds 1.
+_SAME_TEXT_SCORE = 3
 
 
 class Node:
@@ -98,14 +102,23 @@ def align(first: Node, second: Node) -> list[tuple[Node, Node]]:
 
     This is simple tree matching (Yang, 1991): nodes match if their tags and names do, and the
     lists of children are aligned by dynamic programming. Equal text counts extra, so that a
-    constant block finds its counterpart among siblings that look alike.
+    constant block finds its counterpart among siblings that look alike. The mapping is exact at
+    every size, so the time grows with the product of the lists' lengths.
     """
+
+    def shape(node: Node) -> tuple:
+        return node.tag, node.names, node.text, len(node.children)
+
+    # Equal trees have only one best mapping, and every seed meets itself.
+    if all(shape(a) == shape(b) for a, b in zip(first.walk(), second.walk())):
+        return list(zip(first.walk(), second.walk()))
     return [(first, second), *_align_children(first.children, second.children)[1]]
 
 
 def _align_children(left: list[Node], right: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
     if len(left) * len(right) > _MAX_ALIGNMENT_CELLS and min(len(left), len(right)) > 1:
-        i, j = len(left) // 2, len(right) // 2
+        i = len(left) // 2
+        j = _best_split(left, right, i)
         front, back = _align_children(left[:i], right[:j]), _align_children(left[i:], right[j:])
         return front[0] + back[0], front[1] + back[1]
 
@@ -115,7 +128,7 @@ def _align_children(left: list[Node], right: list[Node]) -> tuple[int, list[tupl
         for j, b in enumerate(right):
             score = 0
             if a.tag == b.tag and a.names == b.names:
-                score = above[j] + (3 if a.text and a.text == b.text else 1)
+                score = above[j] + (_SAME_TEXT_SCORE if a.text and a.text == b.text else 1)
                 if a.children and b.children:
                     inner, below[i, j] = _align_children(a.children, b.children)
                     score += inner
@@ -134,6 +147,50 @@ def _align_children(left: list[Node], right: list[Node]) -> tuple[int, list[tupl
     return best[-1][-1], pairs
 
 
+def _best_split(left: list[Node], right: list[Node], middle: int) -> int:
+    """How many of ``right`` go with ``left[:middle]`` in the best alignment (Hirschberg, 1975).
+
+    Only one row of the table is held. Each cell knows where the way back from it meets the middle
+    row, so that ties fall just as in the whole table.
+    """
+    above, crossing = np.zeros(len(right) + 1, np.int64), np.arange(len(right) + 1)
+    for i, scores in enumerate(_score_rows(left, right)):
+        row = np.maximum.accumulate(np.append(0, np.maximum(above[1:], above[:-1] + scores)))
+        if i >= middle:
+            turns = np.searchsorted(row, row)
+            crossing = crossing[turns - (row > above[turns])]
+        above = row
+    return int(crossing[-1])
+
+
+def _score_rows(left: list[Node], right: list[Node]) -> Iterator[np.ndarray]:
+    """For each node of ``left``, its ``_score`` with every node of ``right``."""
+    numbers, places = {}, defaultdict(list)
+    kinds = np.array([numbers.setdefault((b.tag, b.names), len(numbers)) for b in right])
+    for j, b in enumerate(right):
+        places[b.tag, b.names, b.text].append(j)
+    places = {key: np.array(found) for key, found in places.items()}
+    for a in left:
+        scores = (kinds == numbers.get((a.tag, a.names), -1)).astype(np.int64)
+        if (alike := places.get((a.tag, a.names, a.text))) is not None:
+            scores[alike] = _SAME_TEXT_SCORE if a.text else [_score(a, right[j]) for j in alike]
+        yield scores
+
+
+def _score(a: Node, b: Node) -> int:
+    """The worth of the best mapping between two trees, found without listing its pairs."""
+    if a.tag != b.tag or a.names != b.names:
+        return 0
+    if not (a.children and b.children):
+        return _SAME_TEXT_SCORE if a.text and a.text == b.text else 1
+    row = [0] * (len(b.children) + 1)
+    for child in a.children:
+        above, row = row, [0]
+        for j, other in enumerate(b.children):
+            row.append(max(above[j] + _score(child, other), row[j], above[j + 1]))
+    return 1 + row[-1]
+
+
 class _Reader:
     """Builds the tree from tags and text. A run of text is a leaf, tagged ``a`` if all is link."""
 

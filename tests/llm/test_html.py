@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -112,6 +113,30 @@ def test_very_long_lists_are_aligned_whole():
     assert len(dom.align(dom.parse(page), dom.parse(page))) == 3001
 
 
+def test_a_very_long_page_loses_the_notices_at_its_end(spark):
+    notices = "".join(f"<p>Notice {letter}</p>" for letter in "ABCD")
+    sizes = [1, 2, 3, 4, 5, 6, 7, 8, 677, 678, 5000]
+    stories = [[f"Line {k} of {size}" for k in range(size)] for size in sizes]
+    rows = [
+        (n, "http://a.example/", f"<h1>Title {n}</h1><p>{'<p>'.join(story)}{notices}")
+        for n, story in enumerate(stories)
+    ]
+    expected = [" ".join([f"Title {n}", *story]) for n, story in enumerate(stories)]
+    assert by_id(extract(spark, rows), "text", "page_id") == expected
+
+
+def test_split_alignments_have_the_pairs_of_the_whole_table(monkeypatch):
+    pick = random.Random(1)
+    parts = ["<p>a", "<p>b", "<p>c", "<h2>a</h2>", "<div>", "<div class=x>", "</div>", "</div>"]
+    for _ in range(300):
+        trees = [dom.parse("".join(pick.choices(parts, k=pick.randint(0, 60)))) for _ in "ab"]
+        found = []
+        for cells in (1, 10**9):
+            monkeypatch.setattr(dom, "_MAX_ALIGNMENT_CELLS", cells)
+            found.append(set(dom.align(*trees)))
+        assert found[0] == found[1]
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;x", "<!--", "<p", "<div", "</div>", "<svg>", "<a>"])))
 def test_any_text_can_be_read_as_a_page(parts):
