@@ -17,10 +17,10 @@ import numpy as np
 # HTML elements by how they are read.
 _RAW_TEXT = "iframe|noembed|noframes|noscript|script|style|textarea|title"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = {f"h{level}" for level in range(1, 7)}
+HEADINGS = {f"h{level}" for level in range(1, 7)}
 _FURNITURE_BLOCKS = set("aside dialog footer form header menu nav search".split())
 _FURNITURE_INLINE = set("audio button canvas object select svg template video".split())
-PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre summary td th".split())
+PROSE = HEADINGS | set("blockquote caption dd dt figcaption li p pre summary td th".split())
 _BLOCKS = PROSE | _FURNITURE_BLOCKS | set(
     "address article center details div dl fieldset figure hgroup legend main ol section table "
     "tbody tfoot thead tr ul".split()
@@ -33,7 +33,7 @@ _ENDS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
-    **dict.fromkeys([*_HEADINGS, "p"], _HEADINGS),
+    **dict.fromkeys([*HEADINGS, "p"], HEADINGS),
 }
 # Words of a class, id or role that mark menus, sidebars, notices, adverts and reader comments.
 _FURNITURE_WORDS = set(
@@ -289,7 +289,7 @@ def _prune(node: Node, in_article: bool) -> None:
 
 
 def _is_furniture(node: Node, in_article: bool) -> bool:
-    if node.tag in _HEADINGS or not (node.tag in _FURNITURE_BLOCKS or _marks_furniture(node.names)):
+    if node.tag in HEADINGS or not (node.tag in _FURNITURE_BLOCKS or _marks_furniture(node.names)):
         return False
     # A container with a misleading name, or one never closed, may hold the content itself.
     inside = Counter(below.tag for below in node.walk())

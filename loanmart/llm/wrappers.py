@@ -21,13 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.llm.common import batch_udf, look_up, text_of, value_udf
-from loanmart.llm.dom import PROSE, Node, align, parse
+from loanmart.llm.dom import HEADINGS, PROSE, Node, align, parse
 from loanmart.operators.dedupe import first_per_key
 from loanmart.runtime import materialize, use_idle_cores
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]+)"
 # The share of its parent's varying text from which a block is taken to hold the content.
 _CONTENT_SHARE = 0.5
+# The share of its running text that makes an article a near copy, whatever else differs.
+_NEAR_COPY_SHARE = 0.8
+_VOTE_FIELDS = ("same", "copied", "varying")
 
 
 def induce_wrappers(
@@ -36,7 +39,8 @@ def induce_wrappers(
     """A ``wrapper`` (JSON) for each ``host`` with at least ``min_pages`` distinct pages.
 
     A node is template if ``constant_share`` of those pages have its text in its place. Pages with
-    the same blocks count once, so copies of an article do not make it template. The seed is the
+    the same blocks count once, so copies of an article do not make it template, and near copies of
+    the seed's article have no say on the paragraphs that they share with it. The seed is the
     smallest page of the host's most common layout. Pages without a host teach nothing.
     """
     outline = value_udf(_outline, "layout string, skeleton string")
@@ -50,21 +54,20 @@ def induce_wrappers(
     seeds = first_per_key(layouts, ["host"], [F.desc("pages"), F.desc("page")])
     seeds = materialize(seeds.select("host", F.col("page.skeleton").alias("seed")))
 
-    vote = value_udf(_votes, "array<struct<node int, same int, varying long>>")
+    vote = value_udf(_votes, "array<struct<node int, same int, copied int, varying long>>")
     ballots = look_up(distinct, seeds, ["host"], spread_by="skeleton").select(
         "host", vote("seed", "skeleton").alias("votes")
     )
     by_node = ballots.select("host", F.inline("votes")).groupBy("host", "node")
     tallies = by_node.agg(
-        F.count("*").alias("pages"), F.sum("same").alias("same"), F.sum("varying").alias("varying")
+        F.count("*").alias("pages"), *(F.sum(field).alias(field) for field in _VOTE_FIELDS)
     )
     # A host has a tally for each node of its seed; every page votes on the root.
     hosts = tallies.groupBy("host").agg(
         F.max("pages").alias("pages"),
-        F.collect_list(F.struct("node", "same", "varying")).alias("tallies"),
+        F.collect_list(F.struct("node", *_VOTE_FIELDS)).alias("tallies"),
     )
-    quorum = F.greatest(F.col("pages") * constant_share, F.lit(2.0))
-    wrapper = value_udf(_wrapper, "string")("seed", "tallies", quorum)
+    wrapper = value_udf(_wrapper, "string")("seed", "tallies", "pages", F.lit(constant_share))
     known = hosts.where(F.col("pages") >= min_pages).join(seeds, "host")
     return known.select("host", wrapper.alias("wrapper"))
 
@@ -73,9 +76,10 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Per row (page_id, url, html): ``page_id``, ``url`` and the main ``text`` of the whole page.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined in
-    page order by a space. Where a page marks its article, that is the content, and the article's
-    plain paragraphs stay even if they are constant. A page whose host has no wrapper loses only
-    what its markup declares to be furniture, and its bare links outside an article.
+    page order by a space. Where a page marks its article, the content is sought there: the article
+    loses its template and the ``div`` blocks beside its content region. A page whose host has no
+    wrapper loses only what its markup declares to be furniture or leaves outside its article, and
+    its bare links outside an article.
 
     A null or empty html gives an empty text. Every row stays, repeated or not, with a null id or
     URL too. Other columns are ignored, and an empty table gives an empty result.
@@ -117,30 +121,72 @@ def _unpacked(packed: list) -> Node:
     return Node(tag, names, children=list(map(_unpacked, content)))
 
 
-def _votes(seed: str, skeleton: str) -> list[tuple[int, int, int]]:
-    """For each seed node found in a page: its number, whether its text is the same, and how much
-    text that is new and no link lies under it."""
+def _length(leaf: Node) -> int:
+    """The length of the text that a skeleton's leaf stands for."""
+    return int(leaf.text.partition(" ")[0])
+
+
+def _votes(seed: str, skeleton: str) -> list[tuple[int, int, int, int]]:
+    """For each seed node found in a page: its number, whether its text is the same in another
+    story, whether it is in a near copy, and how much text that is new and no link lies under it."""
     seed_tree, page = _unpacked(json.loads(seed)), _unpacked(json.loads(skeleton))
     number = {node: n for n, node in enumerate(seed_tree.walk())}
     pairs = align(seed_tree, page)
-    same = {own for other, own in pairs if own.text and own.text == other.text}
-    varying = {}
-    for node in reversed(list(page.walk())):
-        is_new = node.text and node.tag != "a" and node not in same
-        own = int(node.text.partition(" ")[0]) if is_new else 0
-        varying[node] = own + sum(map(varying.get, node.children))
-    return [(number[other], int(own in same), varying[own]) for other, own in pairs]
+    equal = {own for other, own in pairs if own.text and own.text == other.text}
+    copied = set() if skeleton == seed else set(_copied_paragraphs(page, equal))
+    same = equal - copied
+    new = (node for node in page.walk() if node.text and node.tag != "a" and node not in equal)
+    varying = _summed_up(page, {node: _length(node) for node in new})
+    return [
+        (number[other], int(own in same), int(own in copied), varying[own]) for other, own in pairs
+    ]
+
 
+def _copied_paragraphs(page: Node, equal: set[Node]) -> Iterator[Node]:
+    """The running text that a page's articles share with the seed by being near copies of it.
 
-def _wrapper(seed: str, tallies: list[dict], quorum: float) -> str:
+    A near copy has the seed's headings, or nearly all its text is the seed's, or most of it is,
+    counted in characters as well as in paragraphs.
+    """
+    for article in _articles(page):
+        headings = [node for node in article.walk() if node.tag in HEADINGS]
+        titles = {node for heading in headings for node in heading.walk() if node.text}
+        running = {node for node in article.walk() if node.text and _is_plain(node)} | titles
+        if shared := running & equal:
+            share = sum(map(_length, shared)) / sum(map(_length, running))
+            mostly = share > 0.5 and 2 * len(shared - titles) > len(running - titles)
+            if titles and titles <= equal or share >= _NEAR_COPY_SHARE or mostly:
+                yield from shared
+
+
+def _summed_up(tree: Node, amounts: dict[Node, int]) -> dict[Node, int]:
+    """For each node, its own amount and those of all nodes below it."""
+    sums = {}
+    for node in reversed(list(tree.walk())):
+        sums[node] = amounts.get(node, 0) + sum(map(sums.get, node.children))
+    return sums
+
+
+def _wrapper(seed: str, tallies: list[dict], pages: int, constant_share: float) -> str:
     packed = json.loads(seed)
-    nodes = list(_unpacked(packed).walk())
-    varying = {nodes[tally["node"]]: tally["varying"] for tally in tallies}
-    region, beside = _content_region(nodes[0], varying)
+    nodes = list((root := _unpacked(packed)).walk())
+    template, copied = [], {}
+    for tally in tallies:
+        if tally["same"] >= max(constant_share * (pages - tally["copied"]), 2):
+            template.append(tally["node"])
+        elif tally["copied"]:
+            copied[nodes[tally["node"]]] = tally["copied"] * _length(nodes[tally["node"]])
+    # What only near copies share is content, just like text that varies.
+    varying = _summed_up(root, copied)
+    for tally in tallies:
+        varying[nodes[tally["node"]]] += tally["varying"]
+
+    titled = list(filter(_has_h1, _articles(root)))
+    region, beside = _content_region(titled[0] if len(titled) == 1 else root, varying)
     number = {node: n for n, node in enumerate(nodes)}
     wrapper = {
         "seed": packed,
-        "template": sorted(tally["node"] for tally in tallies if tally["same"] >= quorum),
+        "template": sorted(template),
         "region": number[region],
         "beside": [number[node] for node in beside],
     }
@@ -215,16 +261,28 @@ def _extract(html: str, wrapper: _Wrapper | None) -> str:
     def size(node: Node) -> int:
         return sum(len(texts.get(below, "")) for below in node.walk() if below not in constant)
 
-    region = next((node for node in region.walk() if _is_main(node)), region)
+    main = next((node for node in region.walk() if _is_main(node)), region)
     articles = list(_articles(page))
-    titled = [node for node in articles if any(below.tag == "h1" for below in node.walk())]
-    if titled or articles and 2 * sum(map(size, articles)) >= size(region):
-        blocks = (node for article in titled or articles for node in article.walk())
-        kept = (node for node in blocks if _is_plain(node) or node not in constant)
+    titled = list(filter(_has_h1, articles))
+    if titled or articles and 2 * sum(map(size, articles)) >= size(main):
+        content = set(region.walk()) - beside
+        blocks = (node for article in titled or articles for node in _around(article, content))
     else:
-        dropped = constant | beside
-        kept = (node for node in _without_menus(region) if node not in dropped)
-    return " ".join(texts[node] for node in kept if node.text)
+        blocks = (node for node in _without_menus(main) if node not in beside)
+    return " ".join(texts[node] for node in blocks if node.text and node not in constant)
+
+
+def _around(node: Node, content: set[Node]) -> Iterator[Node]:
+    """An article's nodes in page order, but for the ``div`` blocks that stand beside the content.
+
+    A section, figure or list says itself that it belongs to the article, however small its slot.
+    """
+    if not content.isdisjoint(node.walk()):
+        yield node
+        for child in node.children:
+            yield from _around(child, content)
+    elif node.tag != "div":
+        yield from node.walk()
 
 
 def _articles(node: Node) -> Iterator[Node]:
@@ -244,6 +302,10 @@ def _without_menus(node: Node) -> Iterator[Node]:
             yield from _without_menus(child)
 
 
+def _has_h1(node: Node) -> bool:
+    return any(below.tag == "h1" for below in node.walk())
+
+
 def _is_main(node: Node) -> bool:
     return node.tag == "main"
 

@@ -101,6 +101,32 @@ def test_near_copies_of_an_article_keep_their_common_paragraphs(spark):
     assert by_id(found, "text", "page_id") == [f"Title Shared Edit {n}" for n in range(5)]
 
 
+def test_template_and_slots_decide_inside_an_article(spark):
+    layouts = [
+        "<article><h1>{title}</h1>{story}<p>Subscribe to our newsletter</p></article>",
+        "<article><div class=a>{offer}</div><h1>{title}</h1><div class=b>{story}</div></article>",
+        "<article><div class=a><h1>{title}</h1>{story}</div><div class=b>{offer}</div></article>",
+        "<article><h1>Our site</h1><h2>{title}</h2>{story}</article><div>{offer}</div>",
+    ]
+    rows, expected = [], []
+    for n in range(40):
+        story = [prose(10 * n + part, 40) for part in range(1 + n % 3)]
+        page = layouts[n % 4].format(
+            offer=f"Offer {n}", title=f"Title {n}", story="<p>" + "<p>".join(story)
+        )
+        rows.append((n, f"http://host{n % 4}.example/{n}", page))
+        expected.append(" ".join([f"Title {n}", *story]))
+    assert by_id(extract(spark, rows), "text", "page_id") == expected
+
+
+def test_near_copies_keep_their_story_and_lose_what_other_stories_have_too(spark):
+    stories = [[f"Title {n % 2}", prose(1, 60), f"Edit {n}"] for n in range(18)]
+    stories += [[f"Other {n}", prose(n, 90), prose(n + 10, 90)] for n in (2, 3)]
+    page = "<article><h1>{}</h1><p>{}<p>{}<p>Subscribe to our newsletter</article>"
+    rows = [(n, "http://a.example/", page.format(*story)) for n, story in enumerate(stories)]
+    assert by_id(extract(spark, rows), "text", "page_id") == list(map(" ".join, stories))
+
+
 def test_tree_matching_keeps_order_and_levels():
     first = dom.parse("<div><p>a</p><p>end</p></div><ul><li>b</li></ul>")
     second = dom.parse("<h1>x</h1><div><p>y</p><p>z</p><p>end</p></div><ol><li>b</li></ol>")
