@@ -3,7 +3,9 @@
 Every distinct page of a host is aligned with one seed page by simple tree matching, and votes on
 the seed's nodes. Nodes whose text is constant become the template. The others are slots, and the
 smallest subtree with most of the slots' text is the content region. To extract, a page is aligned
-with the wrapper and loses what matches the template or lies outside the content.
+with the wrapper and loses what matches the template or lies outside the content. Pages that keep
+their text in other containers than the seed are grouped by container, and each such variant of the
+host gets a seed and a wrapper of its own.
 
 Induction shuffles only skeletons, which have hashes in place of text, and votes that are summed
 before the shuffle. A host of any size is spread over many tasks.
@@ -12,6 +14,7 @@ before the shuffle. A host of any size is spread over many tasks.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,46 +33,45 @@ _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]+)"
 _CONTENT_SHARE = 0.5
 # The share of its running text that makes an article a near copy, whatever else differs.
 _NEAR_COPY_SHARE = 0.8
-_VOTE_FIELDS = ("same", "copied", "varying")
+# The share of its new text in places that the seed lacks from which a page is laid out otherwise.
+_VARIANT_SHARE = 0.25
+_VOTE_FIELDS = ("same", "copied", "varying", "guests")
+_VOTES = "array<struct<node int, same int, copied int, varying long, guests int>>"
 
 
 def induce_wrappers(
     pages: DataFrame, constant_share: float = 0.8, min_pages: int = 2
 ) -> DataFrame:
-    """A ``wrapper`` (JSON) for each ``host`` with at least ``min_pages`` distinct pages.
+    """A ``wrapper`` (JSON) per ``host`` and ``variant`` with at least ``min_pages`` distinct pages.
 
-    A node is template if ``constant_share`` of those pages have its text in its place. Pages with
-    the same blocks count once, so copies of an article do not make it template, and near copies of
-    the seed's article have no say on the paragraphs that they share with it. The seed is the
-    smallest page of the host's most common layout. Pages without a host teach nothing.
+    The host's seed is the smallest page of its most common layout. The pages that align with it
+    have the empty variant; the others are grouped by the place of their text, and each group gets
+    its seed in the same way. Pages without a host teach nothing.
+
+    A node is template if ``constant_share`` of its variant's pages have its text in its place.
+    Pages with the same blocks count once, so copies of an article do not make it template, and
+    near copies of the seed's article have no say on the paragraphs that they share with it.
     """
     outline = value_udf(_outline, "layout string, skeleton string")
     hosted = pages.select(host_of("url").alias("host"), text_of("html").alias("html"))
     outlined = use_idle_cores(hosted.where("host IS NOT NULL")).withColumn("page", outline("html"))
     distinct = materialize(outlined.select("host", "page.*").dropna().distinct())
 
-    layouts = distinct.groupBy("host", "layout").agg(
-        F.count("*").alias("pages"), F.min(F.struct(F.length("skeleton"), "skeleton")).alias("page")
-    )
-    seeds = first_per_key(layouts, ["host"], [F.desc("pages"), F.desc("page")])
-    seeds = materialize(seeds.select("host", F.col("page.skeleton").alias("seed")))
+    ballot = value_udf(_ballot, f"variant string, votes {_VOTES}")("seed", "skeleton")
+    seeds = _seeds(distinct, ["host"])
+    cast = look_up(distinct, seeds, ["host"], spread_by="skeleton").withColumn("ballot", ballot)
+    unfit = F.when(F.col("ballot.variant") != "", F.col("skeleton"))
+    ballots = materialize(cast.select("host", "layout", "ballot.*", unfit.alias("skeleton")))
+    main = _tally(ballots, seeds, ["host"], constant_share, min_pages)
+    main = main.select("host", F.lit("").alias("variant"), "wrapper")
 
-    vote = value_udf(_votes, "array<struct<node int, same int, copied int, varying long>>")
-    ballots = look_up(distinct, seeds, ["host"], spread_by="skeleton").select(
-        "host", vote("seed", "skeleton").alias("votes")
-    )
-    by_node = ballots.select("host", F.inline("votes")).groupBy("host", "node")
-    tallies = by_node.agg(
-        F.count("*").alias("pages"), *(F.sum(field).alias(field) for field in _VOTE_FIELDS)
-    )
-    # A host has a tally for each node of its seed; every page votes on the root.
-    hosts = tallies.groupBy("host").agg(
-        F.max("pages").alias("pages"),
-        F.collect_list(F.struct("node", *_VOTE_FIELDS)).alias("tallies"),
-    )
-    wrapper = value_udf(_wrapper, "string")("seed", "tallies", "pages", F.lit(constant_share))
-    known = hosts.where(F.col("pages") >= min_pages).join(seeds, "host")
-    return known.select("host", wrapper.alias("wrapper"))
+    others, keys = ballots.where("variant != ''").drop("votes"), ["host", "variant"]
+    if others.isEmpty():
+        return main
+    seeds = _seeds(others, keys)
+    votes = value_udf(_votes, _VOTES)("seed", "skeleton")
+    ballots = look_up(others, seeds, keys, spread_by="skeleton").withColumn("votes", votes)
+    return main.unionByName(_tally(ballots, seeds, keys, constant_share, min_pages))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -85,7 +87,15 @@ def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     URL too. Other columns are ignored, and an empty table gives an empty result.
     """
     hosted = pages.select("page_id", "url", host_of("url").alias("host"), "html")
-    wrapped = look_up(use_idle_cores(hosted), wrappers, ["host"], spread_by="page_id")
+    wrappers = materialize(wrappers)
+    main = wrappers.where("variant = ''").drop("variant")
+    wrapped = look_up(use_idle_cores(hosted), main, ["host"], spread_by="page_id")
+    further = wrappers.where("variant != ''").withColumnRenamed("wrapper", "further")
+    if not further.isEmpty():
+        variant = batch_udf(_variant_batch, "string")(text_of("html"), "wrapper")
+        placed = wrapped.withColumn("variant", variant)
+        wrapped = look_up(placed, further, ["host", "variant"], spread_by="page_id")
+        wrapped = wrapped.withColumn("wrapper", F.coalesce("further", "wrapper"))
     text = batch_udf(_extract_batch, "string")(text_of("html"), "wrapper")
     return wrapped.select("page_id", "url", text.alias("text"))
 
@@ -95,6 +105,34 @@ def host_of(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _seeds(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group of pages, the ``seed``: the smallest skeleton of its most common layout."""
+    layouts = pages.groupBy(*keys, "layout").agg(
+        F.count("*").alias("pages"), F.min(F.struct(F.length("skeleton"), "skeleton")).alias("page")
+    )
+    seeds = first_per_key(layouts, keys, [F.desc("pages"), F.desc("page")])
+    return materialize(seeds.select(*keys, F.col("page.skeleton").alias("seed")))
+
+
+def _tally(
+    ballots: DataFrame, seeds: DataFrame, keys: list[str], constant_share: float, min_pages: int
+) -> DataFrame:
+    """The ``wrapper`` of each seed on which enough pages voted."""
+    by_node = ballots.select(*keys, F.inline("votes")).groupBy(*keys, "node")
+    tallies = by_node.agg(
+        F.count("*").alias("pages"), *(F.sum(field).alias(field) for field in _VOTE_FIELDS)
+    )
+    # A seed has a tally for each of its nodes; every page votes on the root.
+    groups = tallies.groupBy(*keys).agg(
+        F.max("pages").alias("pages"),
+        F.max(F.col("pages") - F.col("guests")).alias("aligned"),
+        F.collect_list(F.struct("node", *_VOTE_FIELDS)).alias("tallies"),
+    )
+    wrapper = value_udf(_wrapper, "string")("seed", "tallies", "aligned", F.lit(constant_share))
+    known = groups.where(F.col("pages") >= min_pages).join(seeds, keys)
+    return known.select(*keys, wrapper.alias("wrapper"))
+
+
 def _outline(html: str) -> tuple[str, str] | None:
     """A hash of the kinds of block that a page has, and its skeleton; None if it has no text."""
 
@@ -126,9 +164,50 @@ def _length(leaf: Node) -> int:
     return int(leaf.text.partition(" ")[0])
 
 
-def _votes(seed: str, skeleton: str) -> list[tuple[int, int, int, int]]:
+def _variant(seed: Node, page: Node) -> str:
+    """Empty if a page aligns with the seed, else a hash of the place that has its text instead.
+
+    A page that only adds to the seed's blocks, or only lacks some of them, still aligns.
+    """
+    seed_places, places = dict(_places(seed)), dict(_places(page))
+    known_places, known_texts = set(seed_places.values()), {leaf.text for leaf in seed_places}
+    if known_places <= set(places.values()):
+        return ""
+    new = Counter()
+    for leaf, place in places.items():
+        if leaf.text not in known_texts:
+            new[place] += _length(leaf)
+    moved = Counter({place: size for place, size in new.items() if place not in known_places})
+    if moved.total() <= _VARIANT_SHARE * new.total():
+        return ""
+    return _digest(max(moved, key=moved.get))
+
+
+def _places(node: Node, path: str = "") -> Iterator[tuple[Node, str]]:
+    """Each text that is no link, and the kinds of block that lead to it."""
+    for child in node.children:
+        place = f"{path}/" if _is_plain(child) else f"{path}/{child.tag} {child.names}"
+        if child.text and child.tag != "a":
+            yield child, place
+        yield from _places(child, place)
+
+
+def _ballot(seed: str, skeleton: str) -> tuple[str, list[tuple[int, ...]]]:
+    """A page's variant and its votes on the host's seed.
+
+    A page of another variant is a guest: it confirms the texts that it shares and denies none.
+    """
+    variant = _variant(_unpacked(json.loads(seed)), _unpacked(json.loads(skeleton)))
+    votes = _votes(seed, skeleton)
+    if variant:
+        votes = [(node, same, 0, 0, 1) for node, same, *_ in votes if same or node == 0]
+    return variant, votes
+
+
+def _votes(seed: str, skeleton: str) -> list[tuple[int, ...]]:
     """For each seed node found in a page: its number, whether its text is the same in another
-    story, whether it is in a near copy, and how much text that is new and no link lies under it."""
+    story, whether it is in a near copy, how much text that is new and no link lies under it, and
+    that the vote is no guest's."""
     seed_tree, page = _unpacked(json.loads(seed)), _unpacked(json.loads(skeleton))
     number = {node: n for n, node in enumerate(seed_tree.walk())}
     pairs = align(seed_tree, page)
@@ -138,7 +217,8 @@ def _votes(seed: str, skeleton: str) -> list[tuple[int, int, int, int]]:
     new = (node for node in page.walk() if node.text and node.tag != "a" and node not in equal)
     varying = _summed_up(page, {node: _length(node) for node in new})
     return [
-        (number[other], int(own in same), int(own in copied), varying[own]) for other, own in pairs
+        (number[other], int(own in same), int(own in copied), varying[own], 0)
+        for other, own in pairs
     ]
 
 
@@ -172,7 +252,8 @@ def _wrapper(seed: str, tallies: list[dict], pages: int, constant_share: float)
     nodes = list((root := _unpacked(packed)).walk())
     template, copied = [], {}
     for tally in tallies:
-        if tally["same"] >= max(constant_share * (pages - tally["copied"]), 2):
+        voters = pages - tally["copied"] + tally["guests"]
+        if tally["same"] >= max(constant_share * voters, 2):
             template.append(tally["node"])
         elif tally["copied"]:
             copied[nodes[tally["node"]]] = tally["copied"] * _length(nodes[tally["node"]])
@@ -224,9 +305,20 @@ def _content_region(region: Node, varying: dict[Node, int]) -> tuple[Node, list[
 
 
 def _extract_batch(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
+    return pa.array([_extract(*page) for page in _with_wrappers(htmls, wrappers)], pa.string())
+
+
+def _variant_batch(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
+    def variant(html: str, wrapper: _Wrapper | None) -> str:
+        outline = wrapper and _outline(html)
+        return _variant(wrapper.seed, _unpacked(json.loads(outline[1]))) if outline else ""
+
+    return pa.array([variant(*page) for page in _with_wrappers(htmls, wrappers)], pa.string())
+
+
+def _with_wrappers(htmls: pa.Array, wrappers: pa.Array) -> Iterator[tuple[str, _Wrapper | None]]:
     opened = {stored: _open_wrapper(stored) for stored in wrappers.unique().drop_null().to_pylist()}
-    pages = zip(htmls.to_pylist(), wrappers.to_pylist())
-    return pa.array([_extract(html, opened.get(stored)) for html, stored in pages], pa.string())
+    return zip(htmls.to_pylist(), map(opened.get, wrappers.to_pylist()))
 
 
 class _Wrapper(NamedTuple):

@@ -127,6 +127,22 @@ def test_near_copies_keep_their_story_and_lose_what_other_stories_have_too(spark
     assert by_id(extract(spark, rows), "text", "page_id") == list(map(" ".join, stories))
 
 
+def test_each_layout_of_a_host_gets_a_wrapper(spark):
+    layouts = [
+        *["<div class=a>{story}<p>Tell your friends</p></div><div class=b>{offer}</div>"] * 7,
+        *["<div class=c>{offer}</div><section>{story}<p>Write to us</p></section>"] * 3,
+        *["<table><tr><td>{story}<p>Come again</p></table>"] * 2,
+        "<div class=once>{story}</div>",
+    ]
+    rows, expected = [], []
+    for n, layout in enumerate(layouts):
+        story = [prose(10 * n + part, 40) for part in range(2 + n % 3)]
+        page = layout.format(story="<p>" + "<p>".join(story), offer=f"Offer {n}")
+        rows.append((n, f"http://a.example/{n}", "<div>Welcome to our site</div>" + page))
+        expected.append(" ".join(story))
+    assert by_id(extract(spark, rows), "text", "page_id") == expected
+
+
 def test_tree_matching_keeps_order_and_levels():
     first = dom.parse("<div><p>a</p><p>end</p></div><ul><li>b</li></ul>")
     second = dom.parse("<h1>x</h1><div><p>y</p><p>z</p><p>end</p></div><ol><li>b</li></ol>")
