@@ -3,14 +3,16 @@
 For sets of bigrams S and T, Dice is 2|S ∩ T| / (|S| + |T|). A passage can reach the threshold t
 only if it shares at least t|T| / (2 - t) bigrams with the template T. That size bound prunes the
 templates twice: by how many of any template's bigrams the document has, then by how many of this
-template's. What is left is compared with each passage of its own length, so a notice is found
-wherever it stands and however its lines are wrapped.
+template's. What is left is compared with every passage that begins and ends on one of its bigrams
+and has at most (2 - t)|T| / t distinct ones. No other passage can do better and reach t, so a
+notice is found wherever it stands, shortened or added to, and however its lines are wrapped.
 
 The scan is one projection of built-in functions: no shuffle, no join and no Python.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from loanmart.llm.common import text_of
 from loanmart.llm.license_templates import TEMPLATES
 
+_ENDS_IN_VERSION = re.compile(r"\bv?\d+\W*$", re.IGNORECASE)
+_LONGEST_ARRAY = (1 << 31) - 16
+
 
 def scan(
     docs: DataFrame,
@@ -32,8 +37,11 @@ def scan(
     ``templates`` are pairs of a licence's name and one of its wordings. Letter case, punctuation,
     white space and the spelling of "licence" are ignored. A finding has ``license``, ``dice`` and
     the passage's ``first_word`` and ``last_word``, counted from 1. Each template reports its best
-    passage, the first of equals. Of overlapping passages the best stays; at equal Dice the longer
-    one, then the earlier template.
+    passage; of equals, the first to end and then the shortest. Of overlapping passages the best
+    stays; at equal Dice the longer one, then the earlier template.
+
+    Where a wording ends in a version number, a passage without that number counts as at least as
+    long as the wording: "LGPL-2.0" does not become "LGPL-2.1" by leaving out its last digit.
 
     Null, empty and one-word texts have no findings. Every row stays, repeated or not.
     """
@@ -74,44 +82,79 @@ def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     hashed = spark.sql("SELECT 1").select(F.transform(wordings, _bigrams)).first()[0]
     if not hashed or not all(hashed):
         raise ValueError("a scan needs templates, each of at least two words")
-    return [Row(license=name, bigrams=bigrams) for (name, _), bigrams in zip(templates, hashed)]
+    return [
+        Row(license=name, bigrams=bigrams, versioned=bool(_ENDS_IN_VERSION.search(wording)))
+        for (name, wording), bigrams in zip(templates, hashed)
+    ]
 
 
 def _template_literal(place: int, template: Row, threshold: float) -> Column:
     distinct = set(template.bigrams)
+    largest = (2 - threshold) * len(distinct) / threshold if threshold > 0 else _LONGEST_ARRAY
     return F.struct(
         F.lit(template.license).alias("license"),
         F.lit(-place).alias("precedence"),
         F.expr(f"array({_long_literals(distinct)})").alias("bigrams"),
-        F.lit(len(template.bigrams)).alias("length"),
+        F.lit(template.bigrams[-1] if template.versioned else None).cast("long").alias("version"),
+        F.lit(int(min(largest + 1e-9, _LONGEST_ARRAY))).alias("largest"),
         F.lit(threshold * len(distinct) / (2 - threshold) - 1e-9).alias("least_shared"),
     )
 
 
 def _best_passage(bigrams: Column, template: Column) -> Column:
-    """Of the passages that begin with one of the template's bigrams, the most similar."""
-    wanted, length = template["bigrams"], template["length"]
-    # Near the end of the text a passage begins earlier instead of being shorter.
-    last_start = F.greatest(F.size(bigrams) - length + 1, F.lit(1))
+    """Of the passages that begin and end with one of the template's bigrams, the most similar.
+
+    One pass keeps the distinct bigrams seen last, the latest first. The prefixes of that list are
+    the sets of all passages that end here, however long repeats have made them.
+    """
+    wanted, version = template["bigrams"], template["version"]
+
+    def entry(bigram: Column, place: Column) -> Column:
+        shared = F.array_contains(wanted, bigram)
+        return F.struct(bigram.alias("bigram"), (place + 1).alias("place"), shared.alias("shared"))
+
+    def best_ending(recent: Column) -> Column:
+        sizes = F.transform(recent, lambda seen, n: F.when(seen["shared"], n + 1))
 
-    def dice(passage: Column) -> Column:
-        return 2 * F.size(F.array_intersect(passage, wanted)) / (F.size(passage) + F.size(wanted))
+        def scored(size: Column, n: Column) -> Column:
+            whole = version.isNull() | F.array_position(recent["bigram"], version).between(1, size)
+            counted = F.when(whole, size).otherwise(F.greatest(size, F.size(wanted)))
+            start = F.element_at(recent, size)["place"]
+            return F.struct(
+                (2 * (n + 1) / (counted + F.size(wanted))).alias("dice"),
+                start.alias("start"),
+                (recent[0]["place"] - start + 1).alias("length"),
+            )
 
-    def scored(bigram: Column, place: Column) -> Column:
-        start = F.least(place + 1, last_start)
-        score = _let(F.array_distinct(F.slice(bigrams, start, length)), dice)
+        return F.array_max(F.transform(F.filter(sizes, lambda size: size.isNotNull()), scored))
+
+    def step(state: Column, new: Column) -> Column:
+        def better(found: Column) -> Column:
+            return F.when(found["dice"] > state["best"]["dice"], found).otherwise(state["best"])
+
+        def advanced(recent: Column) -> Column:
+            best = _let(F.when(new["shared"], best_ending(recent)), better)
+            return F.struct(recent.alias("recent"), best.alias("best"))
+
+        others = F.filter(state["recent"], lambda seen: seen["bigram"] != new["bigram"])
+        return _let(F.slice(F.concat(F.array(new), others), 1, template["largest"]), advanced)
+
+    def passage(state: Column) -> Column:
+        best = state["best"]
         # The fields are in the order in which passages are compared.
-        passage = F.struct(
-            score.alias("dice"),
-            F.least(length, F.size(bigrams)).alias("length"),
+        return F.struct(
+            best["dice"].alias("dice"),
+            best["length"].alias("length"),
             template["precedence"].alias("precedence"),
-            (-start).alias("earliness"),
-            start.alias("start"),
+            best["start"].alias("start"),
             template["license"].alias("license"),
         )
-        return F.when(F.array_contains(wanted, bigram), passage)
 
-    return F.array_max(F.transform(bigrams, scored))
+    nothing = F.struct(
+        F.array().cast("array<struct<bigram long, place int, shared boolean>>").alias("recent"),
+        F.expr("named_struct('dice', -1D, 'start', 0, 'length', 0)").alias("best"),
+    )
+    return F.aggregate(F.transform(bigrams, entry), nothing, step, passage)
 
 
 def _best_of_overlaps(passages: Column) -> Column:
