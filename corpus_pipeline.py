@@ -16,8 +16,10 @@ from loanmart.llm.common import read_table, unused_name
 from loanmart.llm.queries import SOURCE_WEIGHTS
 from loanmart.runtime import store, use_idle_cores, work_folder
 
-# A text that says nothing for any language scores 0.25.
+# A text on which both the families and their languages tie scores 0.25.
 MIN_LANGUAGE_SCORE = 0.3
+# A text in a script that was not learned has no known letters, whatever its score.
+MIN_KNOWN_LETTER_SHARE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,14 +37,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language can be told, by a model of their own ``lang`` column.
 
-    Texts without a letter go. Without any language to learn, all others stay.
+    Texts go if they have no letter, if the languages tie on them, or if most of their letters are
+    foreign to the winning language. Without any language to learn, all texts with a letter stay.
     """
     model = language.fit(docs)
     if not model.within:
         return docs.where(language.has_letter("text"))
     found = unused_name(docs, "language")
-    identified = language.identify(use_idle_cores(docs), model, into=found)
-    return identified.where(F.col(found)["score"] >= MIN_LANGUAGE_SCORE).drop(found)
+    recognition = language.recognition(model, language.fit_alphabets(docs))
+    decided = F.col(found)["score"] >= MIN_LANGUAGE_SCORE
+    familiar = F.col(found)["known_share"] >= MIN_KNOWN_LETTER_SHARE
+    return use_idle_cores(docs).withColumn(found, recognition).where(decided & familiar).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.llm.common import text_of, uniform, value_udf
+from loanmart.runtime import use_idle_cores
 
 UNDETERMINED = "und"
 OTHER_FAMILY = "other"
@@ -51,6 +52,10 @@ _EPOCHS = 8
 _ERROR_COST = 2.0
 # Turns a margin into a confidence: a text on the edge of the margin gets 0.95.
 _MARGIN_SLOPE = 3.0
+# A letter is rare in a language if just one of its texts has it, or at most this share of them.
+_RARE_LETTER_SHARE = 0.001
+# Rare letters that together weigh less than this are strays, as from a mislabelled text.
+_STRAY_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -155,6 +160,44 @@ def identify(
     return docs.withColumn(into, predict(F.when(has_letter(text), _letters(text))))
 
 
+def fit_alphabets(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, str]:
+    """The letters of each language in lower case, learned from all its texts, without strays."""
+    signs = value_udf(lambda own: list(filter(str.isalpha, set(own.lower()))), "array<string>")
+    usable = use_idle_cores(labelled.where(F.col(lang).isNotNull()))
+    used = usable.select(F.col(lang).cast("string"), signs(text_of(text))).toDF("lang", "signs")
+    # Each text shares a weight of 1 among its letters, so the weights add up to the texts.
+    uses = used.selectExpr("lang", "try_divide(1, size(signs)) AS weight", "explode(signs) AS sign")
+    counted = uses.groupBy("lang", "sign").agg(
+        F.count("*").alias("texts"), F.sum("weight").alias("weight")
+    )
+    own = Window.partitionBy("lang")
+    counted = counted.withColumn("total", F.round(F.sum("weight").over(own)))
+    rare = F.col("texts") <= F.greatest(F.col("total") * _RARE_LETTER_SHARE, F.lit(1))
+    light = F.sum(F.when(rare, F.col("weight"))).over(own) < F.col("total") * _STRAY_WEIGHT
+    kept = counted.withColumn("stray", rare & light).where("NOT stray")
+    return dict(kept.groupBy("lang").agg(F.concat_ws("", F.collect_list("sign"))).collect())
+
+
+def recognition(model: LanguageModel, alphabets: Mapping[str, str], text: str = "text") -> Column:
+    """A text's ``score`` as in ``identify``, and the ``known_share`` of its letters.
+
+    The score only compares the learned languages with each other, and some language always wins.
+    The share of the letters that are in the winner's alphabet does not depend on its rivals.
+    """
+    known = {code: np.array([ord(sign) for sign in signs]) for code, signs in alphabets.items()}
+
+    def recognise(letters: str | None) -> tuple[float, float]:
+        _, code, score = model.predict(letters)
+        if letters is None or code not in known:
+            return score, 0.0
+        counts = np.bincount(np.frombuffer(letters.lower().encode("utf-32-le"), np.uint32))
+        total = sum(counts[sign] for sign in np.flatnonzero(counts) if chr(sign).isalpha())
+        return score, float(counts[known[code][known[code] < len(counts)]].sum() / max(total, 1))
+
+    judge = value_udf(recognise, "score double, known_share double")
+    return judge(F.when(has_letter(text), _letters(text)))
+
+
 def has_letter(text: str) -> Column:
     return text_of(text).rlike(r"\p{L}")
 

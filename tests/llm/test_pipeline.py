@@ -72,6 +72,18 @@ def test_without_languages_to_learn_only_letterless_texts_go(spark, data_dir):
     assert tuples(kept, "doc_id") == [(1,)]
 
 
+@pytest.mark.parametrize("codes", [["en"], ["en", "zh"]], ids=["one language", "two languages"])
+def test_texts_in_an_unlearned_script_go(spark, data_dir, codes):
+    # Made-up words; one of the Cyrillic texts is mislabelled on purpose.
+    scripts = {"en": list("abcdefg"), "zh": list("的一是不了人我在"), "ru": list("напостов")}
+    rows = [(n, prose(n, 30, scripts[code]), code, "a") for code in codes for n in range(40)]
+    rows.append((50, prose(50, 30, scripts["en"]) + " нет", None, "a"))
+    foreign = [(60, prose(60, 30, scripts["ru"]), code, "a") for code in (None, "en")]
+    docs = frame(spark, SCHEMA, rows + foreign)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, data_dir)
+    assert Counter(tuples(kept)) == Counter(rows)
+
+
 def test_the_whole_run_tokenizes_no_junk_and_no_copies(spark):
     data_dir = sample_dir("sf0.001")
     ids = {doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, data_dir), "doc_id")}
