@@ -26,8 +26,11 @@ from loanmart.sources.upsert import finish_upsert
 
 
 def land_loans(mart: Datamart, ledger: DataFrame, dates: Sequence[date]) -> WriteReport:
-    """Keep the raw ledger rows of ``dates`` in bronze. A date without rows writes nothing."""
-    return mart.bronze_loans.replace_snapshots(on_dates(ledger, dates), dates)
+    """Keep the raw ledger rows of ``dates`` in bronze. A date without rows writes nothing.
+
+    The text is not shuffled: each split of the extract writes one file for each date it holds.
+    """
+    return mart.bronze_loans.replace_snapshots(on_dates(ledger, dates), dates, clustered=True)
 
 
 def land_attributes(mart: Datamart, attributes: DataFrame) -> WriteReport:

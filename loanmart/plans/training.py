@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from loanmart.operators.customers import versions_of
 from loanmart.operators.labels import to_labeled_features
+from loanmart.operators.prefilter import split_by_keys
 from loanmart.plans.updates import read_dated_records
-from loanmart.schemas import DATED_FEATURES, LABELED_FEATURES
+from loanmart.schemas import DATED_FEATURES, LABELED_FEATURES, LOAN_MONTH_KEY
 from loanmart.settings import DEFAULT_LABEL
 from loanmart.sources.datamart import Datamart
 from loanmart.sources.tables import WriteReport
@@ -40,6 +41,9 @@ def refresh_training_table(mart: Datamart, dates: Sequence[date]) -> WriteReport
 
 
 def _labeled_features(mart: Datamart, dates: Sequence[date]) -> DataFrame:
-    loans = mart.silver_loans.read(dates)
+    definition = mart.label_definition() or DEFAULT_LABEL
+    stored = mart.silver_loans.read(dates)
+    # Only the rows at the label's month on book matter, and their rivals for that loan and date.
+    loans, _ = split_by_keys(stored, stored.where(F.col("mob") == definition.mob), LOAN_MONTH_KEY)
     versions = versions_of(read_dated_records(mart).select(*DATED_FEATURES))
-    return to_labeled_features(loans, versions, mart.label_definition() or DEFAULT_LABEL)
+    return to_labeled_features(loans, versions, definition)

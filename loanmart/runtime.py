@@ -71,9 +71,9 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
     return target.rstrip("/") if target else work_folder(spark, "query")
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows`` and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.options(**options).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

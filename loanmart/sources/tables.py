@@ -13,7 +13,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.runtime import run_together
+from loanmart.runtime import apply_defaults, run_together
 from loanmart.schemas import Schema, ddl, quoted
 from loanmart.sources.extracts import CSV_OPTIONS, bind_columns, csv_reader, union_by_name
 from loanmart.sources.files import Location
@@ -21,6 +21,9 @@ from loanmart.sources.files import Location
 log = logging.getLogger(__name__)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A task that keeps a file open for each date need not sort, and spill, its rows first. This stays
+# set in the session: taking it back would fail a write that another thread has planned meanwhile.
+_SPLIT_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
 @dataclass(frozen=True)
@@ -193,6 +196,7 @@ class SnapshotTable(Table):
         run_together(self.spark, *(partial(clear, day) for day in dates))
 
     def _writer(self, rows: DataFrame, overwrite: str = "static") -> DataFrameWriter:
+        apply_defaults(rows.sparkSession, _SPLIT_WRITE_DEFAULTS)
         writer = super()._writer(rows).partitionBy(self.date_column)
         return writer.option("partitionOverwriteMode", overwrite)
 
@@ -201,8 +205,13 @@ class SnapshotTable(Table):
         return rows.withColumn(self.date_column, F.col(self.date_column).cast("date"))
 
 
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """How Parquet tables are written: with Zstandard, unless the session has chosen a codec."""
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
+
+
 def _overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    options = CSV_OPTIONS if file_format == "csv" else {}
+    options = CSV_OPTIONS if file_format == "csv" else parquet_options(rows.sparkSession)
     return rows.write.format(file_format).options(**options).mode("overwrite")
 
 

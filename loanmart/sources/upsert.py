@@ -14,10 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanmart.operators.dedupe import replace_by_key
+from loanmart.operators.prefilter import split_by_keys
 from loanmart.operators.snapshots import distinct_dates
 from loanmart.runtime import store
 from loanmart.sources.files import Location
-from loanmart.sources.tables import SnapshotTable, WriteReport
+from loanmart.sources.tables import SnapshotTable, WriteReport, parquet_options
 
 
 def upsert(
@@ -39,8 +40,11 @@ def upsert(
         return table.replace_snapshots(rows, dates)
 
     stored = table.read(dates, extra_columns=True)
-    merged = table.cluster(replace_by_key(stored, rows, keys, replaced))
-    staged = store(merged, _staged_rows_path(table))
+    # Most rows stay as they are, and lie together by date already: they need no shuffle.
+    in_doubt, untouched = split_by_keys(stored, replaced, keys)
+    settled = table.cluster(replace_by_key(in_doubt, rows, keys, replaced))
+    merged = settled.unionByName(untouched, allowMissingColumns=True)
+    staged = store(merged, _staged_rows_path(table), **parquet_options(table.spark))
     _staged_dates(table).write_line(json.dumps([day.isoformat() for day in dates]))
     report = _publish(table, staged, dates)
     # Free the space of the copy that was staged above.
