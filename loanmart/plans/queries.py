@@ -131,7 +131,7 @@ def training_table_refresh(spark: SparkSession, data: Data) -> DataFrame:
         partial(_load_customers, book, mart),
     )
     stages.build_gold_features(mart)
-    training.store_training_table(mart, book.dates)
+    training.store_training_table(mart, book.dates, labels_current=True)
 
     ledger_feed, financials_feed = book.delivery("ledger_feed"), book.delivery("financials_feed")
     dates = book.dates_with(ledger_feed)
@@ -140,7 +140,7 @@ def training_table_refresh(spark: SparkSession, data: Data) -> DataFrame:
         partial(updates.apply_ledger_feed, mart, ledger_feed, dates),
         partial(updates.apply_financials_feed, mart, financials_feed),
     )
-    training.refresh_training_table(mart, dates)
+    training.refresh_training_table(mart, dates, labels_current=True)
     return mart.gold_training.read()
 
 

@@ -18,32 +18,44 @@ from loanmart.sources.datamart import Datamart
 from loanmart.sources.tables import WriteReport
 
 
-def store_training_table(mart: Datamart, dates: Sequence[date]) -> WriteReport:
-    """Build the training table, and keep it as the baseline that refreshes are compared with."""
-    mart.gold_training_baseline.replace(_labeled_features(mart, dates))
+def store_training_table(
+    mart: Datamart, dates: Sequence[date], *, labels_current: bool = False
+) -> WriteReport:
+    """Build the training table, and keep it as the baseline that refreshes are compared with.
+
+    Pass ``labels_current`` if the labels of all ``dates`` were built from silver as it is now,
+    under one definition. They then say which loans and dates matter, which saves a scan of silver.
+    """
+    mart.gold_training_baseline.replace(_labeled_features(mart, dates, labels_current))
     baseline = mart.gold_training_baseline.read()
     return mart.gold_training.replace(baseline.withColumn("change_kind", F.lit("same")))
 
 
-def refresh_training_table(mart: Datamart, dates: Sequence[date]) -> WriteReport:
+def refresh_training_table(
+    mart: Datamart, dates: Sequence[date], *, labels_current: bool = False
+) -> WriteReport:
     """Rebuild the training table from the stored loans and features, as the feeds have left them.
 
     ``change_kind`` says whether a loan was ``added`` since the baseline, ``changed`` in any column
     or is the ``same``. As the baseline stands still, the result does not depend on how often the
-    table was refreshed on the way.
+    table was refreshed on the way. ``labels_current`` is as in ``store_training_table``.
     """
     row = F.struct(*LABELED_FEATURES)
     baseline = mart.gold_training_baseline.read().select("loan_id", row.alias("before"))
     before = F.col("before")
     kind = F.when(before.isNull(), "added").when(before == row, "same").otherwise("changed")
-    compared = _labeled_features(mart, dates).join(baseline, "loan_id", "left")
+    compared = _labeled_features(mart, dates, labels_current).join(baseline, "loan_id", "left")
     return mart.gold_training.replace(compared.select(*LABELED_FEATURES, kind.alias("change_kind")))
 
 
-def _labeled_features(mart: Datamart, dates: Sequence[date]) -> DataFrame:
+def _labeled_features(mart: Datamart, dates: Sequence[date], labels_current: bool) -> DataFrame:
     definition = mart.label_definition() or DEFAULT_LABEL
     stored = mart.silver_loans.read(dates)
     # Only the rows at the label's month on book matter, and their rivals for that loan and date.
-    loans, _ = split_by_keys(stored, stored.where(F.col("mob") == definition.mob), LOAN_MONTH_KEY)
+    if labels_current:
+        labeled = mart.gold_labels.read(dates)
+    else:
+        labeled = stored.where(F.col("mob") == definition.mob)
+    loans, _ = split_by_keys(stored, labeled, LOAN_MONTH_KEY)
     versions = versions_of(read_dated_records(mart).select(*DATED_FEATURES))
     return to_labeled_features(loans, versions, definition)

@@ -73,7 +73,10 @@ def merge_ledger_feed(mart: Datamart, feed: DataFrame, dates: Sequence[date]) ->
     messages = accepted_ledger_messages(feed, dates)
     concerned = distinct_dates(messages)
     finish_upsert(silver)
-    changes = materialize(newer_messages(messages, silver.read(concerned), LOAN_MONTH_KEY))
+    # Parquet cannot skip rows by a column that its files lack, so it would read them all in vain.
+    merged_before = mart.silver_loans.has_column("message_id", concerned)
+    stored = silver.read(concerned) if merged_before else silver.empty()
+    changes = materialize(newer_messages(messages, stored, LOAN_MONTH_KEY))
     upsert(mart.silver_loans, changes, LOAN_MONTH_KEY)
     return concerned
 

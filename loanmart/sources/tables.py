@@ -148,6 +148,10 @@ class SnapshotTable(Table):
         rows = self._read_csv(paths)
         return rows if extra_columns else rows.select(*self.schema)
 
+    def has_column(self, name: str, dates: Iterable[date]) -> bool:
+        """Whether any file of these dates has the column. No rows are read to find out."""
+        return name.lower() in map(str.lower, self.read(dates, extra_columns=True).columns)
+
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for evenly sized files; a large date gets many tasks."""
         return rows.hint("rebalance", self.date_column)

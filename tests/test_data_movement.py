@@ -1,4 +1,4 @@
-"""Building and updating a datamart shuffles only the rows that have to meet."""
+"""Building and updating a datamart reads and shuffles only the rows that it has to."""
 
 from datetime import UTC, date, datetime
 
@@ -54,6 +54,49 @@ def test_the_training_table_shuffles_only_the_label_month_and_its_rivals(spark,
     assert work["rows shuffled"] < len(LEDGER_ROWS) / 2
 
 
+def test_only_months_that_were_merged_before_are_searched_for_messages(spark, mart):
+    def feed(year: int, overdue: int):
+        sent_at = datetime(year, 1, 1, tzinfo=UTC)
+        messages = [
+            ledger_row("L0", day.isoformat(), mob, overdue, message_id=mob, sent_at=sent_at)
+            for mob, day in enumerate(MONTHS)
+        ]
+        return raw_frame(spark, "ledger_feed", messages)
+
+    stages.load_silver_loans(mart, raw_frame(spark, "loan_ledger", LEDGER_ROWS), MONTHS)
+    with measured_work(spark) as work:
+        updates.merge_ledger_feed(mart, feed(2025, 100), MONTHS)
+    # Rewriting the months takes three passes: two to stage them and one to publish them.
+    assert work["rows read"] < 3.5 * len(LEDGER_ROWS)
+    before = data_files(mart.silver_loans.path)
+    updates.merge_ledger_feed(mart, feed(2024, 200), MONTHS)
+    assert data_files(mart.silver_loans.path) == before
+
+
+def test_current_labels_save_a_scan_and_give_the_same_training_table(spark, mart):
+    odd_rows = [
+        ledger_row("L0", "2023-07-01", 5, 100),
+        ledger_row("L1", "2023-07-01", 6, 100),
+        ledger_row("L2", "2023-06-01", 6, customer_id=None),
+        ledger_row(None, "2023-07-01", 6),
+        ledger_row("", "2023-07-01", 6),
+        {},
+    ]
+    ledger = raw_frame(spark, "loan_ledger", LEDGER_ROWS + odd_rows * 2)
+    stages.load_silver_loans(mart, ledger, MONTHS)
+    stages.build_gold_labels(mart, MONTHS)
+    mart.silver_customers.replace(mart.silver_customers.empty())
+    for build in (training.store_training_table, training.refresh_training_table):
+        with measured_work(spark) as from_silver:
+            build(mart, MONTHS)
+        expected = tuples(mart.gold_training.read())
+        with measured_work(spark) as from_labels:
+            build(mart, MONTHS, labels_current=True)
+        assert tuples(mart.gold_training.read()) == expected
+        assert [row[0] for row in expected] == sorted(LOANS[1:])
+        assert from_labels["rows read"] < from_silver["rows read"]
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
 def test_tables_use_zstandard_unless_the_session_chose_a_codec(spark, tmp_path, chosen, used):
     session = spark.newSession()
