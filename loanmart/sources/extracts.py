datamart_backfill_restart: read one line of a CSV file for its header

Symptom: Every start and restart of a backfill read most of each CSV folder just to find the headers, and failed if a file was split over several tasks.
Evidence: On a ledger of 2.3 million rows the header search read 4,670,446 lines, because Spark kept feeding the Python worker after it had its answer.
Fix: Each task now stops at its first non-blank line inside Spark, only the start of a file can give a header, and files that shared a task are read in a further pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 789 -> 587 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 8.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3329 -> 2680 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 67.35 -> 50.50 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 763 -> 664 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 8.39 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.schemas import DELIVERIES, ddl, quoted
@@ -22,6 +22,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _LARGER_THAN_ANY_FILE = str(2**40)
+_NOT_WHITE_SPACE = r"[^\s\p{Z}\x1c-\x1f\x85]"
 
 
 class MissingColumnsError(ValueError):
@@ -88,28 +89,35 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
         header = location.first_line()
         return {header: [literal_pattern(path)]} if header else {}
 
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, line in zip(batch["file_path"], batch["line"]):
-                if (header := line.as_py().removeprefix("\ufeff")).strip():
-                    yield pa.record_batch({"header": [header], "file": [file.as_py()]})
-                    return
-
-    # In this session each file is one task, which stops reading as soon as it has the header.
+    # In this session each file is one task.
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", _LARGER_THAN_ANY_FILE)
     session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(literal_pattern(path), recursiveFileLookup=True).select(
-        "_metadata.file_path", F.make_valid_utf8("value").alias("line")
+    by_header, unread = defaultdict(list), [literal_pattern(path)]
+    # A file that gave no header is blank or shared a task after all, so it is tried again.
+    while unread:
+        lines = session.read.text(unread, recursiveFileLookup=True)
+        if not (headers := _first_header_of_each_task(lines)):
+            break
+        for file, header in headers.items():
+            by_header[header].append(literal_pattern(unquote(file)))
+        unread = [literal_pattern(unquote(file)) for file in lines.inputFiles() - headers.keys()]
+    return {header: sorted(files) for header, files in sorted(by_header.items())}
+
+
+def _first_header_of_each_task(lines: DataFrame) -> dict[str, str]:
+    """Headers by file, from a scan of text in which no task reads past the first that it finds."""
+    text = F.regexp_replace(F.make_valid_utf8("value"), "^\ufeff", "")
+    candidates = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select(F.input_file_name().alias("file"), text.alias("header"))
+        .where(F.col("header").rlike(_NOT_WHITE_SPACE))
     )
-    headers = lines.mapInArrow(first_line, "header string, file string")
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect()
-    return {
-        header: [literal_pattern(unquote(file)) for file in files]
-        for header, files in sorted(groups)
-    }
+    # The limit stops every task after one row, and the observation keeps the rows that it drops.
+    seen = Observation()
+    observed = candidates.observe(seen, F.collect_list(F.struct("file", "header")).alias("rows"))
+    return dict(reversed(seen.get["rows"])) if observed.limit(1).count() else {}
 
 
 def delivery_path(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.conf import RuntimeConfig
 
 from loanmart import runtime
 from loanmart.plans import stages
@@ -14,7 +15,15 @@ from loanmart.sources.extracts import MissingColumnsError, read_extract
 from loanmart.sources.tables import SnapshotTable
 from loanmart.sources.upsert import finish_upsert, upsert
 from tests.awkward_data import ODD_NAMES
-from tests.support import data_files, ledger_row, raw_frame, rewritten_folders, tuples, write_csv
+from tests.support import (
+    data_files,
+    ledger_row,
+    measured_work,
+    raw_frame,
+    rewritten_folders,
+    tuples,
+    write_csv,
+)
 
 JANUARY, FEBRUARY, MARCH = MONTHS = [date(2024, month, 1) for month in (1, 2, 3)]
 
@@ -90,6 +99,42 @@ def test_each_file_of_an_extract_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_finding_the_headers_reads_one_line_of_each_file(spark, tmp_path):
+    for number in range(40):
+        text = "a,b\n" + "1,2\n" * 500 if number % 2 else "b,a\n" + "2,1\n" * 500
+        (tmp_path / f"{number}.csv").write_text(text)
+    with measured_work(spark) as work:
+        extract = read_extract(spark, str(tmp_path), ["a", "b"])
+    assert work["rows read"] == 40
+    assert tuples(extract.groupBy("a", "b").count()) == [("1", "2", 40 * 500)]
+
+
+def test_headers_are_found_when_files_are_split_or_share_a_task(spark, tmp_path, monkeypatch):
+    fixed = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    put = RuntimeConfig.set
+    monkeypatch.setattr(
+        RuntimeConfig, "set", lambda conf, name, value: put(conf, name, fixed.get(name, value))
+    )
+    (tmp_path / "large.csv").write_text("a,b\n" + "1,2\n" * 2100)
+    for number in range(3):
+        (tmp_path / f"small [{number}%].csv").write_text("b,a\n2,1\n")
+    extract = read_extract(spark, str(tmp_path), ["a", "b"])
+    assert tuples(extract.groupBy("a", "b").count()) == [("1", "2", 2103)]
+
+
+def test_blank_lines_and_blank_files_are_no_headers(spark, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "blank.csv").write_text("\n \t\n\ufeff\u00a0\u3000\x1c\x85\n", encoding="utf-8")
+    with pytest.raises(MissingColumnsError, match="no header line"):
+        read_extract(spark, str(tmp_path), ["a", "b"])
+    (tmp_path / "only header.csv").write_text("a,b")
+    # Made-up damage: a header with a byte that is not UTF-8.
+    (tmp_path / "late.csv.gz").write_bytes(gzip.compress(b"\n  \nb,a,n\xe9\n,1,x\n,1,x\n"))
+    extract = read_extract(spark, str(tmp_path), ["a", "b"])
+    assert extract.columns == ["a", "b", "n\ufffd"]
+    assert tuples(extract) == [("1", None, "x")] * 2
+
+
 def test_one_file_without_a_column_fails_the_extract(spark, tmp_path):
     (tmp_path / "whole.csv").write_text("a,b\n1,2\n")
     (tmp_path / "short.csv").write_text("a,c\n1,3\n")
