@@ -44,7 +44,7 @@ def distinct_dates(rows: DataFrame, column: str = "snapshot_date") -> list[date]
 
 def coverage(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Each date with its ``row_count``, and ``is_missing`` where that is 0."""
-    present = on_dates(rows, dates).select("snapshot_date", F.lit(1).alias("rows"))
+    present = on_dates(rows, dates).groupBy("snapshot_date").agg(F.count("*").alias("rows"))
     expected = date_spine(rows.sparkSession, dates).withColumn("rows", F.lit(0))
     return (
         present.unionByName(expected)

@@ -19,7 +19,7 @@ from loanmart.runtime import run_together
 from loanmart.schemas import ATTRIBUTES, FINANCIALS, LEDGER
 from loanmart.settings import DEFAULT_LABEL, FIRST_MONTH, LAST_MONTH, LabelDefinition, month_firsts
 from loanmart.sources.datamart import Datamart
-from loanmart.sources.extracts import read_extract
+from loanmart.sources.extracts import read_extract, union_by_name
 from loanmart.sources.files import Location
 from loanmart.sources.tables import SnapshotTable, Table, WriteReport
 
@@ -181,10 +181,12 @@ class Backfill:
 
 def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """Count the stored tables: loan tables per date, zeros included, and the others whole."""
-    per_date = [(table, coverage(table.read(dates), dates)) for table in mart.loan_tables]
-    whole = [
-        (table, table.read().agg(F.count("*").alias("row_count"))) for table in mart.customer_tables
+    per_date = [
+        (table, coverage(table.for_counting().read(dates), dates)) for table in mart.loan_tables
     ]
+    # Footers without rows add up to null, and Spark would drop a coalesce around a count.
+    count = F.greatest(F.count("*"), F.lit(0)).alias("row_count")
+    whole = [(table, table.for_counting().read().agg(count)) for table in mart.customer_tables]
     named = (rows.withColumn("table_name", F.lit(table.name)) for table, rows in per_date + whole)
     counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
     return counts.select("table_name", "snapshot_date", "row_count")
@@ -192,15 +194,14 @@ def stored_row_counts(mart: Datamart, dates: Sequence[date]) -> DataFrame:
 
 def monthly_totals(mart: Datamart, dates: Sequence[date]) -> DataFrame:
     """Per date, the rows stored in each loan layer and the bad labels, to check a run by."""
-    one = F.lit(1)
-    measures = [
-        (mart.bronze_loans, {"bronze_rows": one}),
-        (mart.silver_loans, {"silver_rows": one}),
-        (mart.gold_labels, {"label_rows": one, "bad_labels": F.col("label")}),
+    silver = mart.silver_loans.for_counting().read(dates)
+    layers = [
+        mart.bronze_loans.read(dates).selectExpr("snapshot_date", "1 AS bronze_rows"),
+        silver.groupBy("snapshot_date").agg(F.count("*").alias("silver_rows")),
+        mart.gold_labels.read(dates).selectExpr(
+            "snapshot_date", "1 AS label_rows", "label AS bad_labels"
+        ),
     ]
-    rows = date_spine(mart.spark, dates)
-    for table, counted in measures:
-        layer = table.read(dates).withColumns(counted).select("snapshot_date", *counted)
-        rows = rows.unionByName(layer, allowMissingColumns=True)
+    rows = union_by_name([date_spine(mart.spark, dates), *layers])
     totals = (F.sum(name).alias(name) for name in rows.columns[1:])
     return rows.groupBy("snapshot_date").agg(*totals).fillna(0)

@@ -84,6 +84,16 @@ class Table:
         """The same Parquet table with more declared columns, null in files that lack them."""
         return replace(self, schema={**self.schema, **optional})
 
+    def for_counting(self) -> Self:
+        """The same table, read so that Spark takes counts of Parquet rows from the file footers."""
+        if self.format != "parquet":
+            return self
+        # Only Spark's newer reader can do that. A session of its own leaves the caller's as it is.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return replace(self, spark=session)
+
     def empty(self) -> DataFrame:
         """A frame with the declared columns and no rows."""
         columns = (f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in self.schema.items())

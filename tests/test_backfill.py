@@ -228,6 +228,36 @@ def test_the_silver_build_reads_each_bronze_customer_table_twice(spark, mart):
     assert 2 * 2000 <= work["rows read"] < 2 * 2000 + 10
 
 
+def test_recounts_take_the_rows_of_parquet_tables_from_their_footers(spark, mart, tmp_path):
+    ledger = [THREE_LOANS[0], ledger_row(None, str(JULY), 6), ledger_row("L1", str(AUGUST), 2), {}]
+    run = Backfill(mart, small_extracts(tmp_path, ledger * 500), JULY, SEPTEMBER)
+    run.build()
+    with measured_work(spark) as counting:
+        counts = stored_row_counts(mart, run.dates)
+        counted = {(name, day): rows for name, day, rows in counts.collect()}
+    with measured_work(spark) as totalling:
+        totals = tuples(monthly_totals(mart, run.dates))
+
+    assert counts.sparkSession is spark
+    assert [counted[table.name, None] for table in mart.customer_tables] == [1] * 4
+    assert totals == [
+        (JULY, 1000, 1000, 1000, 500),
+        (AUGUST, 500, 500, 0, 0),
+        (SEPTEMBER, 0, 0, 0, 0),
+    ]
+    for day, *rows, _ in totals:
+        assert [counted[table.name, day] for table in mart.loan_tables] == rows
+    # CSV has no footers, and bad labels can only be found by reading the labels.
+    assert counting["rows read"] < 1500 + 20
+    assert totalling["rows read"] < 1500 + 1000 + 20
+
+
+def test_extracts_without_rows_are_counted_as_zero(mart, data_dirs, tmp_path):
+    counts = Backfill(mart, deliver(data_dirs["empty"], tmp_path), JULY, JULY).run()
+    assert [row.row_count for row in counts.collect()] == [0] * 7
+    assert tuples(monthly_totals(mart, [JULY])) == [(JULY, 0, 0, 0, 0)]
+
+
 def test_every_stage_reports_its_rows(mart, tmp_path):
     run = Backfill(mart, small_extracts(tmp_path, THREE_LOANS[:1] * 2), JULY, AUGUST)
     run.build()
